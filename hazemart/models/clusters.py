@@ -44,8 +44,8 @@ def k_means(rows: DataFrame, vector: str, width: int, k: int) -> tuple[DataFrame
         if gain <= TOLERANCE * sum(cluster.cost for cluster in clusters):
             break
     distance = F.sqrt(F.get(_squared_distances(vector, means), "cluster_no"))
-    listed = rows.sparkSession.sql(f"SELECT posexplode({_literal(means)}) AS (cluster_no, {vector})")
-    return assigned.withColumn("distance", distance).drop("cost"), listed
+    listing = f"SELECT posexplode({_literal(means)}) AS (cluster_no, {vector})"
+    return assigned.withColumn("distance", distance).drop("cost"), rows.sparkSession.sql(listing)
 
 
 def _weighted_sample(rows: DataFrame, vector: str, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,10 +112,9 @@ def _assign(rows: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
 
 
 def _squared_distances(vector: str, centres: np.ndarray) -> Column:
-    return F.expr(
-        f"""transform({_literal(centres)}, centre -> aggregate(
-            zip_with({vector}, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, x) -> total + x))"""
-    )
+    squares = f"zip_with({vector}, centre, (a, b) -> (a - b) * (a - b))"
+    total = f"aggregate({squares}, 0D, (total, square) -> total + square)"
+    return F.expr(f"transform({_literal(centres)}, centre -> {total})")
 
 
 def _literal(centres: np.ndarray) -> str:

@@ -39,8 +39,8 @@ def hourly_situations(warehouse: TableStore) -> DataFrame:
 
     def history(order: WindowSpec) -> dict[str, Column]:
         day_total = trailing_total(F.sum("valeur"), order, DAY).cast("double")
-        day_mean = day_total / trailing_total(F.count("*"), order, DAY)
-        state = F.struct("seuil_oms_depasse", "valeur", day_mean.alias("day_mean"), "date_heure_utc")
+        day_mean = (day_total / trailing_total(F.count("*"), order, DAY)).alias("day_mean")
+        state = F.struct("seuil_oms_depasse", "valeur", day_mean, "date_heure_utc")
         return {"state": state, "state_before": value_before("state", order, HOUR)}
 
     facts = star.facts.select(*SERIES_IDS, "date_heure_utc", "valeur", "seuil_oms_depasse")
@@ -53,7 +53,7 @@ def hourly_situations(warehouse: TableStore) -> DataFrame:
             "parameter_code",
             F.col("seuil_oms_depasse").alias("exceeded"),
             _situation("state").alias("situation"),
-            F.when(F.isnotnull("state_before"), _situation("state_before")).alias("situation_before"),
+            _situation("state_before").alias("situation_before"),
         )
     )
 
@@ -109,4 +109,5 @@ def _situation(state: str) -> Column:
         band("day_mean", width=0.3, count=6),
         (F.hour(local_time(f"{state}.date_heure_utc", "zone")) / 3).cast("int"),
     )
-    return F.struct(*[feature.alias(name) for name, feature in zip(FEATURES, features, strict=True)])
+    named = [feature.alias(name) for name, feature in zip(FEATURES, features, strict=True)]
+    return F.when(F.isnotnull(state), F.struct(*named))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemart.session import materialize
+from hazemart.sources.scratch import materialize
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:

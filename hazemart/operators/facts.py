@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazemart.functions.pollutants import air_quality_score, exceeds_who_threshold
 from hazemart.functions.weather_bands import CLASS_SOURCE, weather_bands
+from hazemart.operators.responses import never_broadcast
 from hazemart.operators.stations import of_active_stations
 from hazemart.operators.weather import STATION_HOUR
 from hazemart.tables import (
@@ -39,7 +40,7 @@ def build_hourly_facts(means: DataFrame, weather: DataFrame, stations: DataFrame
     """
     return (
         of_active_stations(means, stations)
-        .join(weather, STATION_HOUR)
+        .join(never_broadcast(weather), STATION_HOUR)
         .withColumns(
             {
                 "date_heure_utc": F.col("bucket_utc"),

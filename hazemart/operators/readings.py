@@ -18,6 +18,7 @@ from hazemart.operators.stations import of_active_stations
 from hazemart.tables import READING_COLUMNS, READINGS
 
 SERIES_HOUR = ("station_code", "bucket_utc", "parameter_code")
+IS_COMPLETE = "date_heure_utc IS NOT NULL AND valeur IS NOT NULL"
 
 # The most readings that the service puts in one response.
 PAGE_SIZE = 1000
@@ -109,7 +110,7 @@ def flatten_measurements(parsed: DataFrame, stations: DataFrame) -> DataFrame:
 
 def countable_readings(readings: DataFrame) -> DataFrame:
     """The rows that have a time, a value and a tracked pollutant."""
-    return readings.where("date_heure_utc IS NOT NULL AND valeur IS NOT NULL").where(is_tracked())
+    return readings.where(IS_COMPLETE).where(is_tracked())
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:

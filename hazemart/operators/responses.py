@@ -13,23 +13,52 @@ from pyspark.sql import functions as F
 
 from hazemart.tables import REJECT_COLUMNS
 
-END_MARK = "end of the response body"
+_END_MARK = '{"end_of_body":true}'
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
-def with_document(responses: DataFrame) -> DataFrame:
-    """Add ``document``: ``api_result`` as a variant, or null unless all of it is valid JSON.
+def with_document(responses: DataFrame, body: str = "api_result") -> DataFrame:
+    """Add ``document``: the body as a variant, or null unless all of it is valid JSON.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing the body as the
-    first element of an array whose second element is known forces it to read to the end.
+    Spark's parsers stop after the first value and ignore what follows. Parsing the body as the
+    first element of an array whose second element is known forces them to read to the end.
     """
-    wrapped = F.expr(f"""try_parse_json(concat('[', api_result, ',"{END_MARK}"]'))""")
+    wrapped = F.expr(f"try_parse_json(concat('[', {body}, ',{_END_MARK}]'))")
     document = F.expr(
-        f"""CASE WHEN try_variant_get(document, '$[1]', 'string') = '{END_MARK}'
+        """CASE WHEN try_variant_get(document, '$[1].end_of_body', 'boolean')
             THEN try_variant_get(document, '$[0]', 'variant') END"""
     )
     return responses.withColumn("document", wrapped).withColumn("document", document)
 
 
+def with_field(responses: DataFrame, name: str, sql_type: str) -> DataFrame:
+    """Add ``is_json`` and the body's top-level field ``name``, whose misshapen parts are null.
+
+    A body of the expected shape is read straight into the type, at half the cost of a variant.
+    Only the others go through :func:`with_document`, which tells invalid from misshapen JSON.
+    """
+    direct = F.from_json(
+        F.expr(f"""concat('{{"items":[', api_result, ',{_END_MARK}]}}')"""),
+        f"items array<struct<{name}: {sql_type}, end_of_body: boolean>>, fault string",
+        _STRICT_JSON,
+    )
+    regular = "(direct.fault IS NULL AND get(direct.items, 1).end_of_body IS TRUE)"
+    return (
+        with_document(responses.withColumn("direct", direct), f"if({regular}, NULL, api_result)")
+        .selectExpr(
+            "*",
+            f"{regular} OR document IS NOT NULL AS is_json",
+            f"""if({regular}, direct.items[0].{name},
+                try_variant_get(document, '$.{name}', '{sql_type}')) AS {name}""",
+        )
+        .drop("direct", "document")
+    )
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
@@ -40,6 +69,14 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select("*", F.inline_outer(F.array(values)))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make a join with rows that come out of responses a shuffled one.
+
+    Spark estimates such rows at the size of the compressed bodies, a small fraction of the truth.
+    """
+    return rows.hint("merge")
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The usable rows of a parser's output."""
     return parsed.where("reason IS NULL").drop("reason", "content")

@@ -45,15 +45,7 @@ def merge_spans(
     for each further column the aggregate function that combines it.
     """
     order = Window.partitionBy(*key).orderBy("start_utc")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    combined = {"start_utc": "min", "end_utc": "max", **measures}
-    return (
-        spans.withColumn("opens_run", F.when(link(order), 0).otherwise(1))
-        .withColumn("run", F.sum("opens_run").over(so_far))
-        .groupBy(*key, "run")
-        .agg(*[F.expr(f"{combine}({name}) AS {name}") for name, combine in combined.items()])
-        .drop("run")
-    )
+    return _combine_runs(_number_runs(spans, order, link), key, measures)
 
 
 def find_runs(
@@ -62,29 +54,39 @@ def find_runs(
     time: str,
     link: Link,
     measures: Mapping[str, str],
-    keep: str = "true",
+    min_points: int = 1,
     block: timedelta = BLOCK,
 ) -> DataFrame:
-    """The longest runs of linked points in each series that meet the SQL condition ``keep``.
+    """The longest runs of linked points in each series, with their number of ``points``.
 
-    Runs are found block by block. Only the first and last run of a block can go on in another, so
-    only those meet in the task that stitches a series together.
+    Runs are found block by block. Only those that touch an end of their block can go on in
+    another, so only those meet in the task that stitches a series together.
     """
-    spans = points.withColumns(
-        {"start_utc": F.col(time), "end_utc": F.col(time), "block": _block_of(time, block)}
-    )
-    pieces = merge_spans(spans, [*key, "block"], link, measures)
+    measures = {"points": "sum", **measures}
     in_block = Window.partitionBy(*key, "block").orderBy("start_utc")
-    is_inner = F.lag("block").over(in_block).isNotNull() & F.lead("block").over(in_block).isNotNull()
+    spans = (
+        points.selectExpr("*", f"{time} AS start_utc", f"{time} AS end_utc", "1L AS points")
+        .withColumn("block", _block_of(time, block))
+        .withColumn("at_end", _is_first_or_last(in_block))
+    )
+    numbered = _number_runs(spans, in_block, link)
+    if min_points > 1:
+        # Lone points are usually most of the data, and need not be aggregated to be discarded.
+        is_lone = F.col("opens_run") & F.lead("opens_run").over(in_block)
+        numbered = numbered.withColumn("is_lone", is_lone).where("at_end OR NOT is_lone")
     # An inner run is complete, and stays alone under a key of its own.
-    keyed = pieces.withColumn("inner_start", F.when(is_inner, F.col("start_utc")))
+    pieces = (
+        _combine_runs(numbered, [*key, "block"], {**measures, "at_end": "bool_or"})
+        .where(f"at_end OR points >= {min_points}")
+        .withColumn("inner_start", F.expr("if(at_end, NULL, start_utc)"))
+    )
     runs = merge_spans(
-        keyed.where(f"inner_start IS NULL OR ({keep})"),
+        pieces,
         [*key, "inner_start"],
         lambda order: link(order) & (F.col("block") != F.lag("block").over(order)),
         measures,
     )
-    return runs.drop("inner_start").where(keep)
+    return runs.drop("inner_start").where(f"points >= {min_points}")
 
 
 def find_gaps(
@@ -92,9 +94,8 @@ def find_gaps(
 ) -> DataFrame:
     """Neighbouring points over ``step`` apart, as ``last_before_utc`` and ``first_after_utc``."""
     in_block = Window.partitionBy(*key, "block").orderBy("first_after_utc")
-    before, after = F.lag("first_after_utc"), F.lead("first_after_utc")
+    before = F.lag("first_after_utc")
     is_gap = F.col("first_after_utc") > F.col("last_before_utc") + interval(step)
-    is_inner = before.over(in_block).isNotNull() & after.over(in_block).isNotNull()
     # The first point of a block finds its predecessor among the first and last points of all.
     among_ends = Window.partitionBy(*key, "inner_block").orderBy("first_after_utc")
     return (
@@ -103,7 +104,7 @@ def find_gaps(
         .withColumns(
             {
                 "last_before_utc": before.over(in_block),
-                "inner_block": F.when(is_inner, F.col("block")),
+                "inner_block": F.when(~_is_first_or_last(in_block), F.col("block")),
             }
         )
         .where(is_gap | F.isnull("inner_block"))
@@ -151,5 +152,21 @@ def value_before(column: str, order: WindowSpec, span: timedelta) -> Column:
     return F.max(column).over(order.rangeBetween(-micros(span), -micros(span)))
 
 
+def _number_runs(spans: DataFrame, order: WindowSpec, link: Link) -> DataFrame:
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = spans.withColumn("opens_run", ~F.coalesce(link(order), F.lit(False)))
+    return marked.withColumn("run", F.count_if("opens_run").over(so_far))
+
+
+def _combine_runs(spans: DataFrame, key: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    combined = {"start_utc": "min", "end_utc": "max", **measures}
+    totals = [F.expr(f"{combine}({name}) AS {name}") for name, combine in combined.items()]
+    return spans.groupBy(*key, "run").agg(*totals).drop("run")
+
+
+def _is_first_or_last(in_block: WindowSpec) -> Column:
+    return F.lag("block").over(in_block).isNull() | F.lead("block").over(in_block).isNull()
+
+
 def _block_of(time: str, block: timedelta) -> Column:
     return F.floor(epoch_micros(time) / micros(block))

@@ -15,18 +15,24 @@ from pyspark.sql import functions as F
 from hazemart.functions import geo
 from hazemart.operators.components import with_component
 from hazemart.operators.weather import STATION_HOUR
-from hazemart.session import materialize
+from hazemart.sources.scratch import materialize
 from hazemart.tables import WEATHER_MEASURES
 
 POSITION = ["latitude", "longitude"]
 
+# How close two stations of one site stand, and from how far away weather may be borrowed.
+LINK_M = 2000
+REACH_M = 10_000
+
 # A search goes one level down, to cells this many times narrower, while a cell holds more points.
 CELL_CAPACITY = 128
 REFINEMENT = 8
 NARROWEST_CELL_M = 8
 
 
-def site_groups(stations: DataFrame, link_m: int = 2000, capacity: int = CELL_CAPACITY) -> DataFrame:
+def site_groups(
+    stations: DataFrame, link_m: int = LINK_M, capacity: int = CELL_CAPACITY
+) -> DataFrame:
     """Group stations into sites: chains of stations, each within ``link_m`` of the next.
 
     Gives each station its ``site_code`` (the site's least station code), the site's size and its
@@ -45,7 +51,9 @@ def site_groups(stations: DataFrame, link_m: int = 2000, capacity: int = CELL_CA
     reached = materialize(_count_in_reach(points, link_m, width, capacity), "neighbours")
     totals = reached.groupBy(*POSITION, "home").agg(F.expr("sum(stations) - 1 AS neighbours"))
     located = with_component(totals, "home", reached.selectExpr("home AS a", "reached AS b"))
-    members = materialize(stations.select("station_code", *POSITION).join(located, POSITION), "sites")
+    members = materialize(
+        stations.join(located, POSITION).select("station_code", "component", "neighbours"), "sites"
+    )
     sites = members.groupBy("component").agg(
         F.min("station_code").alias("site_code"), F.count("*").alias("site_stations")
     )
@@ -58,7 +66,7 @@ def borrow_weather(
     hours: DataFrame,
     weather: DataFrame,
     stations: DataFrame,
-    reach_m: int = 10_000,
+    reach_m: int = REACH_M,
     capacity: int = CELL_CAPACITY,
 ) -> DataFrame:
     """Give each station-hour the weather of the nearest station in reach that has that hour.
@@ -77,7 +85,6 @@ def borrow_weather(
         .withColumns(geo.cartesian())
     )
     in_cell, probe = ["bucket_utc", "cell"], [*STATION_HOUR, *geo.AXES]
-    # Outer joins carry the hours without a donor through to the end.
     frontier = _start_search(hours.join(located, "station_code").select(*probe), widths, limit)
     for coarse, fine in pairwise(widths):
         boxes = donors.groupBy(
@@ -86,27 +93,23 @@ def borrow_weather(
         # Some donor is no farther than this. Two metres of slack keep those that would tie with it.
         bound = F.min("farthest").over(Window.partitionBy(*STATION_HOUR)) + 2
         frontier = (
-            frontier.join(boxes, in_cell, "left")
-            .withColumns(geo.box_distances())
+            _in_reach(frontier.join(boxes, in_cell), limit)
+            .select(*probe, F.col("child").alias("cell"), "nearest", "farthest")
             .withColumn("bound", bound)
-            .where("bound IS NULL OR nearest <= bound")
-            .selectExpr(*probe, "coalesce(child, cell) AS cell")
+            .where("nearest <= bound")
         )
     offers = donors.select(
         "bucket_utc", geo.cell_of(widths[-1]).alias("cell"), geo.point_box().alias("box"), "offer"
     )
     bid = F.struct(geo.whole_metres("nearest").alias("distance_m"), "offer")
-    return (
-        frontier.join(offers, in_cell, "left")
-        .withColumns(geo.box_distances())
-        .groupBy(*STATION_HOUR)
-        .agg(F.min(F.when(F.col("nearest") < limit, bid)).alias("best"))
-        .select(
-            *STATION_HOUR,
-            "best.offer.donor_code",
-            "best.distance_m",
-            *[f"best.offer.{measure}" for measure in WEATHER_MEASURES],
-        )
+    best = _in_reach(frontier.join(offers, in_cell), limit).groupBy(*STATION_HOUR).agg(
+        F.min(bid).alias("best")
+    )
+    return hours.join(best, STATION_HOUR, "left").select(
+        *STATION_HOUR,
+        "best.offer.donor_code",
+        "best.distance_m",
+        *[f"best.offer.{measure}" for measure in WEATHER_MEASURES],
     )
 
 
@@ -127,21 +130,21 @@ def _count_in_reach(points: DataFrame, reach_m: int, width: float, capacity: int
             )
         return placed.selectExpr("parent", "struct(cell, home AS reached, box, stations) AS part")
 
-    def in_reach(candidates: DataFrame) -> DataFrame:
-        unpacked = candidates.select(*probe, "part.*").withColumns(geo.box_distances())
-        return unpacked.where(F.col("nearest") < limit)
-
     top, *lower = [parts(coarse, fine) for coarse, fine in pairwise([*widths, None])]
     start = _start_search(points.select(*probe), widths, limit)
-    frontier = in_reach(start.join(top, F.expr("cell = parent")))
+    frontier = _in_reach(start.join(top, F.expr("cell = parent")).select(*probe, "part.*"), limit)
     for level in lower:
         # A cell that lies wholly in reach finds no partner and is carried along as one count.
         opened = frontier.join(level, F.expr(f"cell = parent AND farthest >= {limit}D"), "left")
         whole = F.expr("coalesce(part, struct(cell, reached, box, stations))")
-        frontier = in_reach(opened.withColumn("part", whole))
+        frontier = _in_reach(opened.withColumn("part", whole).select(*probe, "part.*"), limit)
     return frontier.groupBy(*POSITION, "home", "reached").agg(F.sum("stations").alias("stations"))
 
 
+def _in_reach(candidates: DataFrame, limit: float) -> DataFrame:
+    return candidates.withColumns(geo.box_distances()).where(F.col("nearest") < limit)
+
+
 def _cell_widths(points: DataFrame, widest: float, capacity: int) -> list[float]:
     """Widths from ``widest`` down to the first at which no cell has over ``capacity`` points."""
     widths = [widest]

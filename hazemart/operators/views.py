@@ -113,4 +113,5 @@ ANALYTICAL_VIEWS = {
     "vw_air_indicators_active_countries": active_country_indicators,
     "vw_correlation_sante_pollution": station_vs_country_pm25,
 }
-VIEWS = {**ANALYTICAL_VIEWS, "vw_etl_refresh_status": refresh_status}
+STATUS_VIEW = "vw_etl_refresh_status"
+VIEWS = {**ANALYTICAL_VIEWS, STATUS_VIEW: refresh_status}

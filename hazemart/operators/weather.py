@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemart.functions.parsing import first_reason, iso_time, json_get, number
+from hazemart.functions.parsing import first_reason, iso_time, number
 from hazemart.functions.weather_bands import CLASS_SOURCE, weather_bands
 from hazemart.operators.merge import best_per_key
-from hazemart.operators.responses import accepted, with_columns_once, with_document
+from hazemart.operators.responses import accepted, with_columns_once, with_field
 from hazemart.tables import WEATHER_BANDS, WEATHER_HOURS
 
 # The service's hourly variables, and the columns that they become.
@@ -38,12 +38,11 @@ def explode_weather(responses: DataFrame) -> DataFrame:
     shape = ", ".join(f"{array}: array<string>" for array in _ARRAYS)
     any_array = ", ".join(f"hourly.{array}" for array in _ARRAYS)
     return (
-        with_document(responses)
-        .withColumn("hourly", json_get("document", "hourly", f"struct<{shape}>"))
+        with_field(responses, "hourly", f"struct<{shape}>")
         .selectExpr(
             "fetch_id",
             "station_code",
-            "document IS NOT NULL AS is_json",
+            "is_json",
             f"if(coalesce({any_array}) IS NULL, api_result, NULL) AS unreadable_body",
             f"least({', '.join(map(length, VARIABLES))}) AS measure_count",
             f"{length('time')} AS time_count",
@@ -64,8 +63,8 @@ def explode_weather(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_weather(entries: DataFrame) -> DataFrame:
-    """Type the rows of :func:`explode_weather`, with a ``reason`` on those that are unusable.
+def parse_weather(responses: DataFrame) -> DataFrame:
+    """Every array position as a typed row, with a ``reason`` on those that are unusable.
 
     A position needs a time, temperature, humidity and wind. Rain may be null or empty, which means
     none, but a rain array that ends early does not make the remaining hours dry.
@@ -86,7 +85,7 @@ def parse_weather(entries: DataFrame) -> DataFrame:
     )
     as_given = f"to_json(struct({', '.join(_ARRAYS)}))"
     return (
-        with_columns_once(entries, {"bucket_utc": iso_time("time"), **measures})
+        with_columns_once(explode_weather(responses), {"bucket_utc": iso_time("time"), **measures})
         .withColumn("reason", reason)
         .selectExpr(
             *STATION_HOUR,
@@ -108,10 +107,10 @@ def latest_weather(versions: DataFrame) -> DataFrame:
 
 
 def clean_weather(parsed: DataFrame) -> DataFrame:
-    """One row per station and hour, with wind also in m/s and a rain flag."""
+    """The usable positions, with wind also in m/s and a rain flag. An hour may have several."""
     wind_type = WEATHER_HOURS.columns["vitesse_vent_10m_ms"]
     return (
-        latest_weather(accepted(parsed))
+        accepted(parsed)
         .selectExpr(
             "*",
             f"CAST(wind_speed_10m_kmh / {KMH_PER_METRE_PER_SECOND} AS {wind_type})"
@@ -122,15 +121,20 @@ def clean_weather(parsed: DataFrame) -> DataFrame:
     )
 
 
+def weather_positions(responses: DataFrame) -> DataFrame:
+    """All usable positions, straight from raw responses, for callers that need no rejects."""
+    return clean_weather(parse_weather(responses))
+
+
 def weather_hours(responses: DataFrame) -> DataFrame:
-    """Clean weather straight from raw responses, for callers that need no rejects."""
-    return clean_weather(parse_weather(explode_weather(responses)))
+    """One clean row per station and hour, straight from raw responses."""
+    return latest_weather(weather_positions(responses))
 
 
 def weather_times(responses: DataFrame) -> DataFrame:
     """Every entry of the time arrays as ``bucket_utc``, null if unreadable, measures or not."""
-    times = F.explode(json_get("document", "hourly.time", "array<string>"))
-    entries = with_document(responses).select("station_code", times.alias("time"))
+    arrays = with_field(responses, "hourly", "struct<time: array<string>>")
+    entries = arrays.select("station_code", F.explode_outer("hourly.time").alias("time"))
     return with_columns_once(entries, {"bucket_utc": iso_time("time")}).drop("time")
 
 
@@ -143,15 +147,15 @@ def count_by_class(weather: DataFrame, count_column: str) -> DataFrame:
     )
 
 
-def prefill_classes(entries: DataFrame) -> DataFrame:
+def prefill_classes(responses: DataFrame) -> DataFrame:
     """The classes with which a rebuild seeds the dimension, and the ``positions`` in each.
 
     Unlike clean weather this ignores times, does not round and lets nulls fall in the last band,
-    so it can name classes that no fact uses.
+    so it can name classes that no fact uses. Each fetch counts once.
     """
     measures = {column: number(variable, "double") for variable, column in VARIABLES.items()}
     readable = " AND ".join(
         f"({variable} IS NULL OR {column} IS NOT NULL)" for variable, column in VARIABLES.items()
     )
-    positions = with_columns_once(entries.where("has_measures"), measures).where(readable)
-    return count_by_class(positions, "positions")
+    entries = explode_weather(responses.dropDuplicates(["fetch_id"])).where("has_measures")
+    return count_by_class(with_columns_once(entries, measures).where(readable), "positions")

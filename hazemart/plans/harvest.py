@@ -16,7 +16,8 @@ from hazemart.operators.readings import PAGE_SIZE
 from hazemart.operators.responses import with_document
 from hazemart.operators.stations import best_locations, parse_locations, sensor_catalog
 from hazemart.operators.weather import VARIABLES
-from hazemart.session import in_parallel, materialize
+from hazemart.session import in_parallel
+from hazemart.sources.scratch import materialize
 from hazemart.sources.services import Service, fetch
 from hazemart.sources.store import TableStore
 from hazemart.tables import (

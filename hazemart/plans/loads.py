@@ -12,16 +12,13 @@ from pyspark.sql import DataFrame
 
 from hazemart.operators.facts import build_hourly_facts, resolve_fact_keys
 from hazemart.operators.indicators import annual_facts, validate_indicators
-from hazemart.operators.readings import hourly_means, with_hour
-from hazemart.operators.weather import (
-    count_by_class,
-    explode_weather,
-    parse_weather,
-    prefill_classes,
-)
+from hazemart.operators.readings import hourly_means, parse_measurements, with_hour
+from hazemart.operators.responses import rejected
+from hazemart.operators.weather import count_by_class, parse_weather, prefill_classes
 from hazemart.plans import dimensions, staging
 from hazemart.plans.writes import append_unseen, days_of, merge_facts
-from hazemart.session import in_parallel, materialize, persisted
+from hazemart.session import in_parallel, persisted
+from hazemart.sources.scratch import materialize
 from hazemart.sources.store import TableStore
 from hazemart.tables import (
     ANNUAL_FACT,
@@ -29,6 +26,7 @@ from hazemart.tables import (
     HOURLY_FACT,
     INDICATOR_QUARANTINE,
     LOCATION_RESPONSES,
+    MEASUREMENT_QUARANTINE,
     MEASUREMENT_RESPONSES,
     POLLUTANTS,
     READINGS,
@@ -47,8 +45,7 @@ def add_weather(warehouse: TableStore, delivery: TableStore) -> list[str]:
     Only the delivery is parsed. Earlier weather is already stored as clean hours.
     """
     responses = delivery.read(WEATHER_RESPONSES)
-    entries = explode_weather(delivery.read_spread(WEATHER_RESPONSES))
-    with persisted(parse_weather(entries)) as parsed:
+    with persisted(parse_weather(delivery.read_spread(WEATHER_RESPONSES))) as parsed:
         days, *_ = in_parallel(
             warehouse.spark,
             lambda: staging.stage_weather_hours(warehouse, parsed),
@@ -63,8 +60,7 @@ def prefill_weather_classes(warehouse: TableStore, delivery: TableStore) -> Data
 
     Returns those classes with the number of positions in each.
     """
-    responses = delivery.read(WEATHER_RESPONSES).dropDuplicates(["fetch_id"])
-    classes = materialize(prefill_classes(explode_weather(responses)), "classes")
+    classes = materialize(prefill_classes(delivery.read(WEATHER_RESPONSES)), "classes")
     dimensions.load_weather_classes(warehouse, classes)
     return classes
 
@@ -91,19 +87,21 @@ def load_stations_and_readings(warehouse: TableStore, delivery: TableStore, now:
     Readings are judged by the refreshed stations, so those of a new station load at once.
     """
 
-    def parse() -> None:
+    def refreshed_stations() -> DataFrame:
         locations = delivery.read_spread(LOCATION_RESPONSES)
-        with staging.parsed_stations(warehouse, locations, now) as stations:
-            dimensions.load_stations(warehouse, stations)
-        responses = delivery.read_spread(MEASUREMENT_RESPONSES)
-        staging.stage_readings(warehouse, responses, warehouse.read(STATIONS), now)
+        dimensions.load_stations(warehouse, staging.choose_stations(warehouse, locations, now))
+        return warehouse.read(STATIONS)
 
-    in_parallel(
-        warehouse.spark,
-        parse,
-        lambda: warehouse.replace(LOCATION_RESPONSES, delivery.read(LOCATION_RESPONSES)),
-        lambda: warehouse.replace(MEASUREMENT_RESPONSES, delivery.read(MEASUREMENT_RESPONSES)),
-    )
+    responses = delivery.read_spread(MEASUREMENT_RESPONSES)
+    with persisted(parse_measurements(responses)) as parsed:
+        stations, *_ = in_parallel(
+            warehouse.spark,
+            refreshed_stations,
+            lambda: staging.quarantine(warehouse, MEASUREMENT_QUARANTINE, rejected(parsed)),
+            lambda: warehouse.replace(LOCATION_RESPONSES, delivery.read(LOCATION_RESPONSES)),
+            lambda: warehouse.replace(MEASUREMENT_RESPONSES, delivery.read(MEASUREMENT_RESPONSES)),
+        )
+        staging.stage_readings(warehouse, parsed, stations, now)
 
 
 def load_hourly_facts(

@@ -83,9 +83,8 @@ def retire_stale_stations(
     """
     still_active = F.col("is_active") & seen_recently(now, horizon)
     warehouse.rewrite(STATIONS, warehouse.read(STATIONS).withColumn("is_active", still_active))
-    monitored = (
-        warehouse.read(STATIONS).groupBy("id_pays").agg(F.bool_or("is_active").alias("is_monitored"))
-    )
+    stations = warehouse.read(STATIONS)
+    monitored = stations.groupBy("id_pays").agg(F.bool_or("is_active").alias("is_monitored"))
     countries = warehouse.read(COUNTRIES).join(monitored, "id_pays", "left")
     flag = F.expr("source_active_station AND is_monitored IS TRUE")
     warehouse.rewrite(COUNTRIES, countries.withColumn("source_active_station", flag))

@@ -8,21 +8,26 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from hazemart.operators.refresh_log import FactSizes, close_run, latest_running, open_run
-from hazemart.operators.views import ANALYTICAL_VIEWS
+from hazemart.operators.views import ANALYTICAL_VIEWS, STATUS_VIEW
 from hazemart.plans import loads, staging, warehouse_setup
 from hazemart.session import in_parallel
 from hazemart.sources.store import TableStore
 from hazemart.tables import FACTS, REFRESH_LOG
 
 
-def full_rebuild(warehouse: TableStore, delivery: TableStore, now: datetime) -> None:
+def full_rebuild(
+    warehouse: TableStore, delivery: TableStore, now: datetime, indicators: TableStore | None = None
+) -> None:
     """Empty the warehouse, except for its run log, and load it from a delivery.
 
     It stops at the first step that fails, and logs no run.
+
+    Args:
+        indicators: the folder with the annual CSV files, if they are not in the delivery.
     """
     warehouse_setup.reset(warehouse)
     loads.prefill_weather_classes(warehouse, delivery)
-    _load_delivery(warehouse, delivery, now)
+    _load_delivery(warehouse, delivery, indicators or delivery, now)
     warehouse_setup.publish_views(warehouse, ANALYTICAL_VIEWS)
 
 
@@ -30,6 +35,7 @@ def incremental_refresh(
     warehouse: TableStore,
     delivery: TableStore,
     now: datetime,
+    indicators: TableStore | None = None,
     clock: Callable[[], datetime] | None = None,
 ) -> int:
     """Merge a delivery into the stored warehouse, and return the id under which the run is logged.
@@ -40,22 +46,25 @@ def incremental_refresh(
 
     Args:
         now: the run's start, and the insert time of its new facts.
+        indicators: the folder with the annual CSV files, if they are not in the delivery.
         clock: tells the time at which the run ends; without it that is ``now`` too.
     """
     end_time = clock or (lambda: now)
     warehouse_setup.create_missing_tables(warehouse)
     run_id = start_run(warehouse, fact_sizes(warehouse), now)
     try:
-        _load_delivery(warehouse, delivery, now)
-        finish_run(warehouse, run_id, fact_sizes(warehouse), end_time())
-        # A view is bound to the files that exist when it is made, so this follows the last write.
+        _load_delivery(warehouse, delivery, indicators or delivery, now)
         warehouse_setup.publish_views(warehouse)
+        finish_run(warehouse, run_id, fact_sizes(warehouse), end_time())
     except Exception as error:
         cause = f"{type(error).__name__}: {error}".splitlines()[0]
         log = warehouse.read(REFRESH_LOG)
         failed = close_run(log, run_id, FactSizes(None, None), end_time(), "failed", cause)
         warehouse.rewrite(REFRESH_LOG, failed)
         raise
+    # A view is bound to the files that existed when it was made, and the log has changed since.
+    for name in (REFRESH_LOG.name, STATUS_VIEW):
+        warehouse.spark.catalog.refreshTable(name)
     return run_id
 
 
@@ -83,10 +92,12 @@ def finish_latest_run(warehouse: TableStore, sizes: FactSizes, now: datetime) ->
         finish_run(warehouse, run.id_refresh, sizes, now)
 
 
-def _load_delivery(warehouse: TableStore, delivery: TableStore, now: datetime) -> None:
+def _load_delivery(
+    warehouse: TableStore, delivery: TableStore, indicators: TableStore, now: datetime
+) -> None:
     in_parallel(
         warehouse.spark,
         lambda: loads.load_pollution(warehouse, delivery, now),
-        lambda: staging.stage_indicators(warehouse, delivery),
+        lambda: staging.stage_indicators(warehouse, indicators),
     )
     loads.load_staged_indicators(warehouse, now)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 from functools import partial, reduce
 
@@ -12,20 +10,19 @@ from pyspark.sql import functions as F
 
 from hazemart.functions.times import instant
 from hazemart.operators.indicators import CSV_FIELDS, INDICATORS, Indicator
-from hazemart.operators.readings import flatten_measurements, parse_measurements
+from hazemart.operators.readings import flatten_measurements
 from hazemart.operators.responses import accepted, rejected
 from hazemart.operators.stations import best_locations, parse_locations
 from hazemart.operators.weather import clean_weather, latest_weather
 from hazemart.plans.writes import append_unseen, days_of
 from hazemart.session import in_parallel, persisted
-from hazemart.sources.files import scratch_folder
 from hazemart.sources.indicator_files import data_records, read_indicator_csv, write_indicator_csv
+from hazemart.sources.scratch import materialize, scratch_folder
 from hazemart.sources.store import TableStore
 from hazemart.tables import (
     INDICATOR_QUARANTINE,
     INDICATOR_RECORDS,
     LOCATION_QUARANTINE,
-    MEASUREMENT_QUARANTINE,
     READINGS,
     WEATHER_HOURS,
     WEATHER_QUARANTINE,
@@ -38,27 +35,23 @@ def quarantine(warehouse: TableStore, table: Table, rejects: DataFrame) -> None:
     append_unseen(warehouse, table, rejects, list(table.columns))
 
 
-@contextmanager
-def parsed_stations(
-    warehouse: TableStore, responses: DataFrame, now: datetime
-) -> Iterator[DataFrame]:
-    """Quarantine the unusable location items, and lend out the best record of each station."""
+def choose_stations(warehouse: TableStore, responses: DataFrame, now: datetime) -> DataFrame:
+    """Quarantine the unusable location items, and return the best record of each station."""
     with persisted(parse_locations(responses)) as parsed:
-        quarantine(warehouse, LOCATION_QUARANTINE, rejected(parsed))
-        yield best_locations(parsed, now)
+        stations, _ = in_parallel(
+            warehouse.spark,
+            lambda: materialize(best_locations(parsed, now), "stations"),
+            lambda: quarantine(warehouse, LOCATION_QUARANTINE, rejected(parsed)),
+        )
+    return stations
 
 
 def stage_readings(
-    warehouse: TableStore, responses: DataFrame, stations: DataFrame, now: datetime
+    warehouse: TableStore, parsed: DataFrame, stations: DataFrame, now: datetime
 ) -> None:
     """Replace the typed reading staging by the active stations' readings, received ``now``."""
-    with persisted(parse_measurements(responses)) as parsed:
-        readings = flatten_measurements(parsed, stations)
-        in_parallel(
-            warehouse.spark,
-            lambda: warehouse.replace(READINGS, readings.withColumn("received_at_utc", instant(now))),
-            lambda: quarantine(warehouse, MEASUREMENT_QUARANTINE, rejected(parsed)),
-        )
+    readings = flatten_measurements(parsed, stations)
+    warehouse.replace(READINGS, readings.withColumn("received_at_utc", instant(now)))
 
 
 def stage_weather_hours(warehouse: TableStore, parsed: DataFrame) -> list[str]:
@@ -92,11 +85,10 @@ def stage_indicators(warehouse: TableStore, delivery: TableStore) -> None:
         return
 
     def stage(indicator: Indicator) -> None:
-        with scratch_folder(spark, "indicators") as folder:
-            path = f"{folder}/{indicator.file_name}"
-            write_indicator_csv(records.where(F.col("dataset") == indicator.dataset), path)
-            fields = read_indicator_csv(spark, path, indicator.staging, header=False)
-            warehouse.replace(indicator.staging, fields)
+        path = f"{scratch_folder(spark, 'indicators')}/{indicator.file_name}"
+        write_indicator_csv(records.where(F.col("dataset") == indicator.dataset), path)
+        fields = read_indicator_csv(spark, path, indicator.staging, header=False)
+        warehouse.replace(indicator.staging, fields)
 
     datasets = tuple(indicator.dataset for indicator in INDICATORS)
     records = delivery.read(INDICATOR_RECORDS).where(f"dataset IN {datasets}")
@@ -115,7 +107,9 @@ def stage_indicators(warehouse: TableStore, delivery: TableStore) -> None:
 def staged_indicators(warehouse: TableStore) -> DataFrame:
     """Both CSV staging tables as one, told apart by ``dataset``."""
     files = [
-        warehouse.read(each.staging).toDF(*CSV_FIELDS).selectExpr(f"'{each.dataset}' AS dataset", "*")
+        warehouse.read(each.staging)
+        .toDF(*CSV_FIELDS)
+        .selectExpr(f"'{each.dataset}' AS dataset", "*")
         for each in INDICATORS
     ]
     return reduce(DataFrame.unionByName, files)

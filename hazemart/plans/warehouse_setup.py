@@ -2,36 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hazemart.operators.views import VIEWS
+from hazemart.plans.loads import add_weather
 from hazemart.session import in_parallel
 from hazemart.sources.store import TableStore
-from hazemart.tables import REFRESH_LOG, WAREHOUSE, Table
+from hazemart.tables import (
+    DIMENSIONS,
+    FACTS,
+    REFRESH_LOG,
+    WAREHOUSE,
+    WEATHER_HOURS,
+    WEATHER_RESPONSES,
+    Table,
+)
 
 
 def create_missing_tables(warehouse: TableStore) -> None:
-    """Create the tables that do not exist yet, empty and with their declared schemas."""
-    _create(warehouse, [table for table in WAREHOUSE if not warehouse.exists(table)])
+    """Create the missing dimensions, facts and run log, empty and with their declared schemas.
+
+    Staging and quarantine tables are created by the first load that writes them.
+    """
+    model = (*DIMENSIONS, *FACTS, REFRESH_LOG)
+    _create(warehouse, [table for table in model if not warehouse.exists(table)])
 
 
 def reset(warehouse: TableStore) -> None:
     """Drop the views and leave every table empty, except that the run log keeps its rows."""
     for name in VIEWS:
         warehouse.spark.catalog.dropTempView(name)
-    kept = [REFRESH_LOG] if warehouse.exists(REFRESH_LOG) else []
-    _create(warehouse, [table for table in WAREHOUSE if table not in kept])
+    stored = [table for table in WAREHOUSE if warehouse.exists(table)]
+    _create(warehouse, [table for table in stored if table is not REFRESH_LOG])
+    create_missing_tables(warehouse)
+
 
+def import_tables(warehouse: TableStore, source: TableStore, tables: Sequence[Table]) -> None:
+    """Copy tables of any layout into the partitioned one that loads can update.
 
-def import_tables(warehouse: TableStore, source: TableStore, tables: Iterable[Table]) -> None:
-    """Copy tables of any layout into the partitioned one that loads can update. It is done once."""
-    copies = [partial(warehouse.replace, table, source.read(table)) for table in tables]
+    None of them may exist in the warehouse yet, so an import never overwrites anything.
+    """
+    if taken := [table.name for table in tables if warehouse.exists(table)]:
+        raise FileExistsError(f"{warehouse.root} already holds {', '.join(taken)}")
+    copies = [partial(warehouse.append, table, source.read(table)) for table in tables]
     in_parallel(warehouse.spark, *copies)
 
 
+def import_warehouse(warehouse: TableStore, source: TableStore) -> None:
+    """Take over whichever of a warehouse's tables ``source`` has. This is done once.
+
+    Raw weather is loaded rather than copied, so that its hours are there for later readings.
+    """
+    weather = (WEATHER_RESPONSES, WEATHER_HOURS)
+    copied = [table for table in WAREHOUSE if table not in weather and source.exists(table)]
+    import_tables(warehouse, source, copied)
+    create_missing_tables(warehouse)
+    if source.exists(WEATHER_RESPONSES):
+        add_weather(warehouse, source)
+
+
 def publish_views(
     warehouse: TableStore, views: Mapping[str, Callable[[TableStore], DataFrame]] = VIEWS
 ) -> None:

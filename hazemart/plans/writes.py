@@ -46,7 +46,7 @@ def check_rows(table: Table, rows: DataFrame, unique: Sequence[str]) -> list[str
 
 
 def merge_members(warehouse: TableStore, dimension: Table, members: DataFrame) -> None:
-    """Upsert members on their natural key. Stored ones keep their ids and new ones get their own."""
+    """Upsert members on their natural key. Stored ones keep their ids, new ones get unused ones."""
     batch = members.withColumn(dimension.id_column, surrogate_id(dimension.key))
     stored = warehouse.read_or_empty(dimension)
     with persisted(upsert(stored, batch, dimension.key, keep=[dimension.id_column])) as merged:

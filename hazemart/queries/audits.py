@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from hazemart.functions.parsing import first_reason, json_get
 from hazemart.functions.pollutants import is_converted, is_tracked, standard_unit, standard_value
 from hazemart.functions.times import DAY, HOUR, epoch_micros, micros
-from hazemart.operators.readings import PAGE_SIZE, SERIES_HOUR, distinct_readings, with_hour
+from hazemart.operators.readings import (
+    IS_COMPLETE,
+    PAGE_SIZE,
+    SERIES_HOUR,
+    distinct_readings,
+    parse_measurements,
+    with_hour,
+)
 from hazemart.operators.request_windows import SERIES, WINDOW, measurement_marks
-from hazemart.operators.responses import accepted, with_document
+from hazemart.operators.responses import never_broadcast, rejected, with_document
 from hazemart.operators.series import find_gaps, find_runs, unchanged
 from hazemart.operators.star import SERIES_IDS, Star
-from hazemart.operators.weather import STATION_HOUR, VARIABLES, explode_weather, parse_weather
+from hazemart.operators.stations import parse_locations
+from hazemart.operators.weather import STATION_HOUR, VARIABLES, parse_weather, weather_positions
+from hazemart.sources.scratch import materialize
 from hazemart.sources.store import TableStore
 from hazemart.tables import (
     LOCATION_RESPONSES,
@@ -27,8 +36,6 @@ from hazemart.tables import (
     WEATHER_RESPONSES,
 )
 
-IS_COMPLETE = "date_heure_utc IS NOT NULL AND valeur IS NOT NULL"
-
 # Each kind of response, with its table and the array that holds its data.
 PAYLOADS = {
     "location": (LOCATION_RESPONSES, "results"),
@@ -70,20 +77,40 @@ def payload_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What a load of the landed responses would quarantine, by source and reason."""
+    tables = TableStore(spark, folder)
+    parsed = {
+        "location": parse_locations(tables.read_spread(LOCATION_RESPONSES)),
+        "measurement": parse_measurements(tables.read_spread(MEASUREMENT_RESPONSES)),
+        "weather": parse_weather(tables.read_spread(WEATHER_RESPONSES)),
+    }
+    rejects = [rejected(rows).withColumn("source", F.lit(name)) for name, rows in parsed.items()]
+    return (
+        reduce(DataFrame.union, rejects)
+        .groupBy("source", "reason")
+        .agg(F.expr("count(*) AS rejects"), F.expr("count(DISTINCT fetch_id) AS responses"))
+    )
+
+
 def weather_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Station-hours whose weather was staged more than once, and whether the copies agree."""
     responses = TableStore(spark, folder).read_spread(WEATHER_RESPONSES)
+    measures = list(VARIABLES.values())
+    copies = weather_positions(responses).groupBy(*STATION_HOUR, "fetch_id", *measures).count()
+    # The two distinct counts triple their input, so they only see the few hours that overlap.
+    overlapping = (
+        copies.groupBy(*STATION_HOUR).agg(F.sum("count").alias("positions")).where("positions > 1")
+    )
     return (
-        accepted(parse_weather(explode_weather(responses)))
-        .groupBy(*STATION_HOUR)
+        copies.join(never_broadcast(overlapping), STATION_HOUR)
+        .groupBy(*STATION_HOUR, "positions")
         .agg(
-            F.expr("count(*) AS positions"),
             F.expr("count(DISTINCT fetch_id) AS fetches"),
-            F.expr(f"count(DISTINCT {', '.join(VARIABLES.values())}) AS versions"),
+            F.expr(f"count(DISTINCT {', '.join(measures)}) AS versions"),
             F.expr("min(fetch_id) AS first_fetch_id"),
             F.expr("max(fetch_id) AS last_fetch_id"),
         )
-        .where("positions > 1")
     )
 
 
@@ -94,13 +121,14 @@ def reading_loss_report(spark: SparkSession, folder: str) -> DataFrame:
         tables.read(STATIONS).groupBy("station_code").agg(F.expr("bool_or(is_active) AS is_active"))
     )
     covered = (
-        accepted(parse_weather(explode_weather(tables.read_spread(WEATHER_RESPONSES))))
+        weather_positions(tables.read_spread(WEATHER_RESPONSES))
         .selectExpr(*STATION_HOUR, "true AS has_weather")
         .distinct()
     )
     hours = (
         with_hour(tables.read(READINGS).groupBy(*READING_COLUMNS).count())
-        .groupBy(*STATION_HOUR, F.expr(IS_COMPLETE).alias("complete"), is_tracked().alias("tracked"))
+        .withColumns({"complete": F.expr(IS_COMPLETE), "tracked": is_tracked()})
+        .groupBy(*STATION_HOUR, "complete", "tracked")
         .agg(F.expr("sum(count) AS delivered"), F.expr("count(*) AS readings"))
     )
     outcome = first_reason(
@@ -112,7 +140,7 @@ def reading_loss_report(spark: SparkSession, folder: str) -> DataFrame:
         loaded="true",
     )
     return (
-        hours.join(covered, STATION_HOUR, "left")
+        hours.join(never_broadcast(covered), STATION_HOUR, "left")
         .join(stations, "station_code", "left")
         .groupBy("station_code", outcome.alias("outcome"))
         .agg(F.expr("sum(delivered) AS row_count"), F.expr("sum(readings) AS distinct_readings"))
@@ -169,16 +197,23 @@ def late_readings(spark: SparkSession, folder: str) -> DataFrame:
     star = Star(tables, STATIONS, POLLUTANTS)
     marks = measurement_marks(star.facts, tables.read(STATIONS), tables.read(POLLUTANTS))
     delay = epoch_micros("received_at_utc") - epoch_micros("date_heure_utc")
-    late = (
+    late = materialize(
         with_hour(tables.read(READINGS).where(IS_COMPLETE))
         .groupBy(*SERIES_HOUR)
         .agg(F.count("*").alias("delivered"), F.max(delay).alias("delay"))
         .join(marks, SERIES)
-        .where("bucket_utc <= mark_utc")
+        .where("bucket_utc <= mark_utc"),
+        "late-hours",
+    )
+    # The late hours now have a measured size. While it is small, the fact is filtered unshuffled.
+    stored = (
+        star.details()
+        .selectExpr(*SERIES, "date_heure_utc AS bucket_utc", "true AS is_stored")
+        .join(late, list(SERIES_HOUR), "left_semi")
+        .distinct()
     )
-    stored = star.details().selectExpr(*SERIES, "date_heure_utc AS bucket_utc", "true AS is_stored")
     return (
-        late.join(stored.distinct(), list(SERIES_HOUR), "left")
+        late.join(stored, list(SERIES_HOUR), "left")
         .groupBy(*SERIES, "mark_utc")
         .agg(
             F.expr("sum(delivered) AS late_rows"),
@@ -197,16 +232,10 @@ def stuck_sensor_runs(spark: SparkSession, folder: str, min_points: int = 12) ->
         .read(READINGS)
         .where(IS_COMPLETE)
         .groupBy(*sensor, "date_heure_utc")
-        .agg(F.expr("1L AS points"), F.expr("max(valeur) AS valeur"))
+        .agg(F.max("valeur").alias("valeur"))
     )
     return find_runs(
-        points,
-        sensor,
-        "date_heure_utc",
-        unchanged("valeur"),
-        {"points": "sum", "valeur": "max"},
-        keep=f"points >= {min_points}",
-        block=DAY,
+        points, sensor, "date_heure_utc", unchanged("valeur"), {"valeur": "max"}, min_points, DAY
     )
 
 

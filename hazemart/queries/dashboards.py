@@ -53,7 +53,7 @@ _EXCEEDANCES = {
 def filtered_star_extract(
     spark: SparkSession, folder: str, selection: Selection = RECENT_EURASIAN_PM25
 ) -> DataFrame:
-    """The detail rows behind a selection of country, station, continent, city, year and pollutant."""
+    """The detail rows behind a selection of places, years and pollutants."""
     star = _star(spark, folder, selection, STATIONS, COUNTRIES, POLLUTANTS)
     return star.details().selectExpr(
         "continent",
@@ -247,7 +247,9 @@ def death_rate_comparison(spark: SparkSession, folder: str, year: int = 2019) ->
     )
 
 
-def insert_batches(spark: SparkSession, folder: str, selection: Selection = EVERYTHING) -> DataFrame:
+def insert_batches(
+    spark: SparkSession, folder: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """What each load added to the hourly fact, which shows that refreshes are incremental."""
     facts = _star(spark, folder, selection).facts
     return facts.groupBy("inserted_at_utc").agg(
@@ -266,7 +268,9 @@ def station_drilldown(
     return _drill_down(star, ["pays_code"], ["station_code"])
 
 
-def city_drilldown(spark: SparkSession, folder: str, selection: Selection = EVERYTHING) -> DataFrame:
+def city_drilldown(
+    spark: SparkSession, folder: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Totals from all data down through continent, city and year to pollutant."""
     star = _star(spark, folder, selection, STATIONS, COUNTRIES, POLLUTANTS)
     return _drill_down(star, ["continent"], ["pays_code", "ville"])

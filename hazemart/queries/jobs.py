@@ -110,18 +110,17 @@ def drop_unused_columns(spark: SparkSession, folder: str) -> DataFrame:
     def profile(table: Table) -> DataFrame:
         copy = spark.read.parquet(export.path(table))
         columns = ", ".join(
-            f"struct('{name}' AS column_name, {place} AS column_no, count(`{name}`) AS filled_cells)"
+            f"('{name}' AS column_name, {place} AS column_no, count(`{name}`) AS filled_cells)"
             for place, name in enumerate(copy.columns, start=1)
         )
-        return copy.selectExpr(f"array({columns}) AS columns").selectExpr(
-            f"'{table.name}' AS table_name", "inline(columns)"
-        )
+        counted = copy.selectExpr(f"array({columns}) AS columns")
+        return counted.selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
 
     return reduce(DataFrame.union, map(profile, maintenance.UNUSED_COLUMNS))
 
 
 def retire_stale_stations(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
-    """Switch off long-silent stations and their countries, and show each station's old and new flag."""
+    """Switch off long-silent stations and their countries, and show the old and new flags."""
     source = TableStore(spark, folder)
     warehouse = new_store(source, "retirement", COUNTRIES, STATIONS)
     maintenance.retire_stale_stations(warehouse, now)

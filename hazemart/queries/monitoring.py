@@ -12,7 +12,8 @@ from hazemart.functions.times import instant
 from hazemart.operators import refresh_log, views
 from hazemart.operators.constraints import null_cells, violations
 from hazemart.operators.weather import weather_times
-from hazemart.session import in_parallel, work_folder
+from hazemart.session import in_parallel
+from hazemart.sources.scratch import work_folder
 from hazemart.sources.store import TableStore
 from hazemart.tables import (
     ANNUAL_FACT,

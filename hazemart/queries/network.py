@@ -4,29 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemart.operators import spatial
 from hazemart.operators.readings import countable_readings, with_hour
+from hazemart.operators.spatial import LINK_M, REACH_M, borrow_weather, site_groups
 from hazemart.operators.stations import of_active_stations
 from hazemart.operators.weather import STATION_HOUR, weather_hours
-from hazemart.session import materialize
+from hazemart.sources.scratch import materialize
 from hazemart.sources.store import TableStore
 from hazemart.tables import READINGS, STATIONS, WEATHER_RESPONSES
 
 
-def station_site_groups(spark: SparkSession, folder: str, link_m: int = 2000) -> DataFrame:
+def station_site_groups(spark: SparkSession, folder: str, link_m: int = LINK_M) -> DataFrame:
     """Group active stations that stand close together into monitoring sites.
 
     Sites are a steadier unit than cities, whose names are unreliable, and show where a dense
     cluster of stations outweighs lone ones.
     """
-    return spatial.site_groups(TableStore(spark, folder).read(STATIONS).where("is_active"), link_m)
+    return site_groups(TableStore(spark, folder).read(STATIONS).where("is_active"), link_m)
 
 
-def nearest_station_weather(spark: SparkSession, folder: str, reach_m: int = 10_000) -> DataFrame:
-    """For the hours that the load drops for lack of weather, that of the nearest station with any."""
+def nearest_station_weather(spark: SparkSession, folder: str, reach_m: int = REACH_M) -> DataFrame:
+    """Rescue the hours that the load drops for lack of weather, with the nearest station's."""
     tables = TableStore(spark, folder)
     stations = tables.read(STATIONS)
     weather = materialize(weather_hours(tables.read_spread(WEATHER_RESPONSES)), "weather")
     measured = with_hour(countable_readings(tables.read(READINGS))).select(STATION_HOUR).distinct()
     lacking = of_active_stations(measured, stations).join(weather, STATION_HOUR, "left_anti")
-    return spatial.borrow_weather(lacking, weather, stations, reach_m)
+    return borrow_weather(materialize(lacking, "hours"), weather, stations, reach_m)

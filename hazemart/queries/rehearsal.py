@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from hazemart.plans.warehouse_setup import import_tables
-from hazemart.session import work_folder
+from hazemart.sources.scratch import work_folder
 from hazemart.sources.store import TableStore
 from hazemart.tables import Table
 

@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemart.operators import backlog, request_windows, stations
-from hazemart.operators.responses import accepted
-from hazemart.operators.weather import explode_weather, parse_weather
+from hazemart.operators.weather import weather_positions
 from hazemart.queries.rehearsal import AS_OF
 from hazemart.sources.store import TableStore
 from hazemart.tables import (
@@ -69,7 +68,7 @@ def weather_request_windows(spark: SparkSession, folder: str, now: datetime = AS
 def backlog_catch_up(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Which backlogs repeated seven-day refreshes would clear, and which stall behind a gap."""
     tables = TableStore(spark, folder)
-    weather = accepted(parse_weather(explode_weather(tables.read_spread(WEATHER_RESPONSES))))
+    weather = weather_positions(tables.read_spread(WEATHER_RESPONSES))
     marks = measurement_watermarks(spark, folder)
     return backlog.catch_up(tables.read(READINGS), weather, tables.read(STATIONS), marks, now)
 

@@ -13,4 +13,5 @@ WITH weather AS {{weather_hours}}, lacking AS (
     WHERE distance_m <= 10000
 )
 SELECT * FROM lacking LEFT JOIN offers USING (station_code, bucket_utc)
-QUALIFY row_number() OVER (PARTITION BY station_code, bucket_utc ORDER BY distance_m, donor_code) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY station_code, bucket_utc ORDER BY distance_m, donor_code) = 1

@@ -1,8 +1,10 @@
 -- A verdict on every response.
 WITH responses AS (
     SELECT 'location' AS source, fetch_id, station_code, api_result FROM stg_pollution_json_raw
-    UNION ALL SELECT 'measurement', fetch_id, station_code, api_result FROM stg_sensor_measurements_raw
-    UNION ALL SELECT 'weather', fetch_id, station_code, api_result FROM stg_meteo_json_raw
+    UNION ALL
+    SELECT 'measurement', fetch_id, station_code, api_result FROM stg_sensor_measurements_raw
+    UNION ALL
+    SELECT 'weather', fetch_id, station_code, api_result FROM stg_meteo_json_raw
 ), parsed AS (
     SELECT *, {{valid_json(api_result)}} AS document,
         document -> if(source = 'weather', '$.hourly.time', '$.results') AS data

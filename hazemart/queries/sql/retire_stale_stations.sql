@@ -4,6 +4,6 @@ WITH stations AS (
 )
 SELECT station_code, pays_code, is_active AS was_active, stays AS is_active,
     ({{as_of}}::DATE - datetime_last_utc::DATE)::INT AS days_silent,
-    if(pays_code IS NULL, NULL, source_active_station AND bool_or(stays) OVER (PARTITION BY id_pays))
-        AS country_active
+    if(pays_code IS NULL, NULL,
+        source_active_station AND bool_or(stays) OVER (PARTITION BY id_pays)) AS country_active
 FROM stations LEFT JOIN dim_pays USING (id_pays)

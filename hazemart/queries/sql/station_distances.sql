@@ -1,4 +1,4 @@
--- The great-circle distance in whole metres between stations within 11 km of latitude of each other.
+-- Great-circle distances in whole metres, for all pairs of stations that may be within 11 km.
 SELECT a.station_code, b.station_code AS other_code, a.is_active AND b.is_active AS both_active,
     round(2 * 6371000 * asin(least(1, sqrt(
         pow(sin(radians(b.latitude - a.latitude) / 2), 2)

@@ -16,11 +16,16 @@ from hazemart.operators.indicators import DEATH_RATE, EXPOSURE
 from hazemart.operators.merge import best_per_key
 from hazemart.operators.request_windows import SERIES
 from hazemart.operators.star import SERIES_IDS, Selection, Star
-from hazemart.session import materialize, work_folder
+from hazemart.sources.scratch import materialize, work_folder
 from hazemart.sources.store import TableStore
-from hazemart.tables import COUNTRIES, POLLUTANTS, READINGS, STATIONS, WEATHER_MEASURES, Table
+from hazemart.tables import COUNTRIES, POLLUTANTS, READINGS, STATIONS, Table
 
-WEATHER_FACTORS = dict(zip(("temperature", "humidity", "wind", "rain"), WEATHER_MEASURES, strict=True))
+WEATHER_FACTORS = {
+    "temperature": "temperature_c",
+    "humidity": "humidite_relative_pct",
+    "wind": "vitesse_vent_10m_ms",
+    "rain": "precipitation_mm",
+}
 
 # A rank error of 0.1%, and a standard error of 0.8% on distinct counts.
 PERCENTILE_ACCURACY = 1000
@@ -62,7 +67,8 @@ def weather_regression(spark: SparkSession, folder: str) -> DataFrame:
     """How much temperature, humidity, wind and rain together move each pollutant's level."""
     facts = Star(TableStore(spark, folder), POLLUTANTS).details()
     results = ["intercept", *[f"coef_{name}" for name in WEATHER_FACTORS], "r2"]
-    return least_squares(facts, ["parameter_code"], list(WEATHER_MEASURES), "valeur").selectExpr(
+    fits = least_squares(facts, ["parameter_code"], list(WEATHER_FACTORS.values()), "valeur")
+    return fits.selectExpr(
         "parameter_code",
         "row_count AS fact_rows",
         *[f"fit[{place}] AS {name}" for place, name in enumerate(results)],
@@ -132,7 +138,7 @@ def exceedance_forecast(
 
 
 def next_hour_outlook(spark: SparkSession, folder: str) -> DataFrame:
-    """For each series with a threshold, the chance of exceeding it in the hour after its last fact."""
+    """The chance that each series exceeds its threshold in the hour after its last fact."""
     situations = forecast.hourly_situations(TableStore(spark, folder))
     model = materialize(forecast.train(forecast.examples(situations)), "forecast")
     latest = best_per_key(
@@ -177,7 +183,8 @@ def station_profile_clusters(
     """
     profiles = materialize(daily_profiles(spark, folder), "profiles")
     assigned, means = k_means(profiles, "profile", width=24, k=clusters)
-    TableStore(spark, model_folder or work_folder(spark, "clusters")).replace(CLUSTER_PROFILES, means)
+    models = TableStore(spark, model_folder or work_folder(spark, "clusters"))
+    models.replace(CLUSTER_PROFILES, means)
     return assigned.select("station_code", "peak_hour", "cluster_no", "distance")
 
 

@@ -74,21 +74,20 @@ def exceedance_episodes(spark: SparkSession, folder: str) -> DataFrame:
     flagged = star.facts.where("seuil_oms_depasse").selectExpr(
         *SERIES_IDS,
         "date_heure_utc",
-        "1L AS hours",
         "valeur AS total",
         "struct(-valeur AS negated, date_heure_utc AS time) AS peak",
     )
-    measures = {"hours": "sum", "total": "sum", "peak": "min"}
+    measures = {"total": "sum", "peak": "min"}
     episodes = find_runs(flagged, SERIES_IDS, "date_heure_utc", within(HOUR), measures)
     return star.label(episodes).selectExpr(
         "station_code",
         "parameter_code",
         "start_utc",
         "end_utc",
-        "hours",
+        "points AS hours",
         "-peak.negated AS peak_value",
         "peak.time AS peak_utc",
-        "double(total) / hours AS mean_value",
+        "double(total) / points AS mean_value",
     )
 
 
@@ -99,14 +98,18 @@ def local_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
         star.label_locally(star.facts)
         .selectExpr("*", "weekday(local_time) >= 5 AS is_weekend", "hour(local_time) AS local_hour")
         .groupBy("pays_code", "parameter_code", "is_weekend", "local_hour")
-        .agg(F.expr("count(*) AS fact_rows"), F.expr("double(sum(valeur)) / count(*) AS mean_value"))
+        .agg(
+            F.expr("count(*) AS fact_rows"), F.expr("double(sum(valeur)) / count(*) AS mean_value")
+        )
     )
 
 
 def dominant_pollutant(spark: SparkSession, folder: str) -> DataFrame:
     """Each station-hour's pollutants side by side, and the one that drives its overall score."""
     star = Star(TableStore(spark, folder), STATIONS, POLLUTANTS)
-    values = [f"max(if(parameter_code = '{code}', valeur, NULL)) AS value_{code}" for code in TRACKED]
+    values = [
+        f"max(if(parameter_code = '{code}', valeur, NULL)) AS value_{code}" for code in TRACKED
+    ]
     return (
         star.details()
         .groupBy("station_code", "date_heure_utc")

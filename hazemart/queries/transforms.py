@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazemart.operators import readings, weather
 from hazemart.operators.facts import build_hourly_facts
+from hazemart.operators.responses import rejected
 from hazemart.plans import dimensions, staging
 from hazemart.queries.rehearsal import AS_OF, new_store
-from hazemart.session import materialize, persisted
+from hazemart.session import in_parallel, persisted
+from hazemart.sources.scratch import materialize
 from hazemart.sources.store import TableStore
 from hazemart.tables import (
     COUNTRIES,
     HOURS,
     LOCATION_RESPONSES,
+    MEASUREMENT_QUARANTINE,
     MEASUREMENT_RESPONSES,
     POLLUTANTS,
     READINGS,
@@ -39,8 +42,7 @@ def parse_stations(spark: SparkSession, folder: str, now: datetime = AS_OF) -> D
     """Pick each station's best valid record and tell whether it is active; quarantine the rest."""
     source = TableStore(spark, folder)
     responses = source.read_spread(LOCATION_RESPONSES)
-    with staging.parsed_stations(new_store(source, "stations"), responses, now) as stations:
-        return materialize(stations, "stations")
+    return staging.choose_stations(new_store(source, "stations"), responses, now)
 
 
 def flatten_measurements(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
@@ -48,7 +50,12 @@ def flatten_measurements(spark: SparkSession, folder: str, now: datetime = AS_OF
     source = TableStore(spark, folder)
     warehouse = new_store(source, "readings")
     responses = source.read_spread(MEASUREMENT_RESPONSES)
-    staging.stage_readings(warehouse, responses, source.read(STATIONS), now)
+    with persisted(readings.parse_measurements(responses)) as parsed:
+        in_parallel(
+            spark,
+            lambda: staging.stage_readings(warehouse, parsed, source.read(STATIONS), now),
+            lambda: staging.quarantine(warehouse, MEASUREMENT_QUARANTINE, rejected(parsed)),
+        )
     return warehouse.read(READINGS).drop("received_at_utc")
 
 
@@ -56,8 +63,7 @@ def weather_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Stage one clean row of weather per station and hour; quarantine the unreadable."""
     source = TableStore(spark, folder)
     warehouse = new_store(source, "weather-hours")
-    entries = weather.explode_weather(source.read_spread(WEATHER_RESPONSES))
-    with persisted(weather.parse_weather(entries)) as parsed:
+    with persisted(weather.parse_weather(source.read_spread(WEATHER_RESPONSES))) as parsed:
         staging.stage_weather_hours(warehouse, parsed)
     return warehouse.read(WEATHER_HOURS).drop("fetch_id", "position")
 
@@ -84,8 +90,7 @@ def country_dimension_upsert(spark: SparkSession, folder: str, now: datetime = A
     source = TableStore(spark, folder)
     warehouse = new_store(source, "countries", COUNTRIES)
     responses = source.read_spread(LOCATION_RESPONSES)
-    with staging.parsed_stations(warehouse, responses, now) as stations:
-        dimensions.load_countries(warehouse, stations)
+    dimensions.load_countries(warehouse, staging.choose_stations(warehouse, responses, now))
     return _marking_new(warehouse, source, COUNTRIES)
 
 
@@ -94,8 +99,7 @@ def station_dimension_upsert(spark: SparkSession, folder: str, now: datetime = A
     source = TableStore(spark, folder)
     warehouse = new_store(source, "stations", COUNTRIES, STATIONS)
     responses = source.read_spread(LOCATION_RESPONSES)
-    with staging.parsed_stations(warehouse, responses, now) as stations:
-        dimensions.load_stations(warehouse, stations)
+    dimensions.load_stations(warehouse, staging.choose_stations(warehouse, responses, now))
     return (
         _marking_new(warehouse, source, STATIONS)
         .join(warehouse.read(COUNTRIES), "id_pays", "left")

@@ -1,9 +1,7 @@
-"""Session settings, the shared work folder and helpers for running the steps of a job."""
+"""Session settings, and helpers for running the steps of a job."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -42,34 +40,6 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
-
-    Only a local session may leave it unset, and then gets a temporary one.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hazemart-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/hazemart/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back without their lineage."""
-    spark = rows.sparkSession
-    path = work_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` inside a ``with`` block. Lineage is kept, so lost blocks are recomputed."""

@@ -3,56 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-from hazemart.session import work_folder
-
 
 class Location:
     """A file or folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether anything is stored here."""
-        return self._files.exists(self._path)
+        return self.file_system.exists(self.path)
 
-    def children(self) -> list[str]:
+    def children(self) -> Iterator[str]:
         """The names in this folder that Spark does not treat as hidden."""
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return [name for name in names if not name.startswith(("_", "."))]
+        names = (entry.getPath().getName() for entry in self.file_system.listStatus(self.path))
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def files_and_bytes(self) -> tuple[int, int]:
         """The number of files at any depth, and their total size."""
-        summary = self._files.getContentSummary(self._path)
+        summary = self.file_system.getContentSummary(self.path)
         return summary.getFileCount(), summary.getLength()
 
     def make_folder(self) -> None:
         """Create this folder and its parents, if they are missing."""
-        self._files.mkdirs(self._path)
+        self.file_system.mkdirs(self.path)
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder to a path that is still free."""
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise OSError(f"could not move {self._path} to {target._path}")
+        if target.exists() or not self.file_system.rename(self.path, target.path):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
         """Store a small UTF-8 file."""
-        with closing(self._files.create(self._path, True)) as stream:
+        with closing(self.file_system.create(self.path, True)) as stream:
             stream.write(text.encode())
-
-
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a new folder on shared storage, and remove it when the ``with`` block ends."""
-    path = work_folder(spark, purpose)
-    folder = Location(spark, path)
-    folder.make_folder()
-    try:
-        yield path
-    finally:
-        folder._files.delete(folder._path, True)

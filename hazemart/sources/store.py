@@ -15,7 +15,8 @@ PERIOD = "period"
 PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
 # The only partition of a table that has no time column.
 UNDATED = "all"
-ROW_GROUP_BYTES = 128 * 1024 * 1024
+ROW_GROUP_BYTES = 128 * 1024**2
+MIN_TASK_BYTES = 128 * 1024
 
 
 class TableStore:
@@ -85,9 +86,9 @@ class TableStore:
         shuffled.
         """
         rows = self.read(table)
-        cores = self.spark.sparkContext.defaultParallelism
         files, size = self._location(table).files_and_bytes()
-        return rows.repartition(cores) if files + size // ROW_GROUP_BYTES < cores else rows
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+        return rows.repartition(tasks) if files + size // ROW_GROUP_BYTES < tasks else rows
 
     def create(self, table: Table) -> None:
         """Leave the table empty, with one file that tells other readers its schema."""
@@ -125,11 +126,13 @@ class TableStore:
 
     def _periods(self, table: Table) -> list[str] | None:
         """The table's stored periods, or None if it is laid out in another way."""
-        location = self._location(table)
-        names = location.children() if location.exists() else []
-        if not all(name.startswith(f"{PERIOD}=") for name in names):
-            return None
-        return [name.removeprefix(f"{PERIOD}=") for name in names]
+        location, periods = self._location(table), []
+        for name in location.children() if location.exists() else ():
+            column, _, period = name.partition("=")
+            if column != PERIOD:
+                return None
+            periods.append(period)
+        return periods
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazemart.operators.readings import countable_readings, with_hour
 from hazemart.operators.responses import accepted
-from hazemart.operators.weather import STATION_HOUR, explode_weather, parse_weather
+from hazemart.operators.weather import STATION_HOUR, parse_weather
 from hazemart.plans.staging import stage_weather_hours
 from hazemart.plans.writes import days_of
 from hazemart.session import in_parallel, persisted
@@ -42,7 +42,7 @@ def update_enriched_readings(
 
     def apply_batch(readings: DataFrame, responses: DataFrame) -> None:
         with (
-            persisted(parse_weather(explode_weather(responses))) as parsed,
+            persisted(parse_weather(responses)) as parsed,
             persisted(touched_hours(readings, accepted(parsed))) as touched,
         ):
             days, _ = in_parallel(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from hazemart.functions.times import epoch_micros
 from hazemart.session import in_parallel
-from hazemart.sources.files import Location, scratch_folder
+from hazemart.sources.files import Location
+from hazemart.sources.scratch import scratch_folder
 from hazemart.sources.store import TableStore
 from hazemart.tables import Table
 
@@ -77,17 +78,17 @@ def replay(
     Each delivery is written aside and then moved in, so a stream never sees half a file.
     """
     spark = source.spark
-    with scratch_folder(spark, "replay") as waiting:
-        cuts = [partial(_cut, source, each, deliveries, f"{waiting}/{each.name}") for each in tables]
-        in_parallel(spark, *cuts)
+    waiting = scratch_folder(spark, "replay")
+    cuts = [partial(_cut, source, each, deliveries, f"{waiting}/{each.name}") for each in tables]
+    in_parallel(spark, *cuts)
+    for table in tables:
+        Location(spark, landing.path(table)).make_folder()
+    for number in range(deliveries):
         for table in tables:
-            Location(spark, landing.path(table)).make_folder()
-        for number in range(deliveries):
-            for table in tables:
-                files = Location(spark, f"{waiting}/{table.name}/delivery={number}")
-                if files.exists():
-                    files.move_to(Location(spark, f"{landing.path(table)}/delivery-{number}"))
-            yield number
+            files = Location(spark, f"{waiting}/{table.name}/delivery={number}")
+            if files.exists():
+                files.move_to(Location(spark, f"{landing.path(table)}/delivery-{number}"))
+        yield number
 
 
 def _cut(source: TableStore, table: Table, deliveries: int, path: str) -> None:

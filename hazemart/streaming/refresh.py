@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from hazemart.operators.readings import parse_measurements
 from hazemart.operators.responses import accepted, rejected
 from hazemart.operators.stations import of_active_stations
-from hazemart.operators.weather import STATION_HOUR, explode_weather, parse_weather
+from hazemart.operators.weather import STATION_HOUR, parse_weather
 from hazemart.plans.loads import load_hourly_facts
 from hazemart.plans.staging import quarantine, stage_weather_hours
 from hazemart.plans.writes import days_of
@@ -40,15 +40,16 @@ def streaming_refresh(
     def apply_batch(measurements: DataFrame, weather_responses: DataFrame) -> None:
         with (
             persisted(parse_measurements(measurements)) as parsed_readings,
-            persisted(parse_weather(explode_weather(weather_responses))) as parsed_weather,
+            persisted(parse_weather(weather_responses)) as parsed_weather,
         ):
+            rejects = rejected(parsed_readings)
             readings = of_active_stations(accepted(parsed_readings), warehouse.read(STATIONS))
             with persisted(touched_hours(readings, accepted(parsed_weather))) as touched:
                 days, *_ = in_parallel(
                     warehouse.spark,
                     lambda: days_of(touched, "bucket_utc"),
                     lambda: remember(warehouse, STREAMED_READINGS, readings),
-                    lambda: quarantine(warehouse, MEASUREMENT_QUARANTINE, rejected(parsed_readings)),
+                    lambda: quarantine(warehouse, MEASUREMENT_QUARANTINE, rejects),
                     lambda: stage_weather_hours(warehouse, parsed_weather),
                 )
                 weather = warehouse.read_periods(WEATHER_HOURS, days)
