@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def surrogate_id(key: Sequence[str]) -> Column:
+def surrogate_id(key: Sequence[str], salt: int = 0) -> Column:
     """A non-negative 63-bit id derived from the natural key.
 
     Unlike a counter it needs no global order, is the same when a task or a load is repeated, and
-    does not hand a new member the id of a removed one that old facts still point at. Loads check
-    that the ids of a dimension are unique before they write it.
+    does not hand a new member the id of a removed one that old facts still point at.
     """
-    return F.expr(f"shiftrightunsigned(xxhash64({', '.join(key)}), 1)")
+    return F.expr(f"shiftrightunsigned(xxhash64({salt}, {', '.join(key)}), 1)")
 
 
 def upsert(

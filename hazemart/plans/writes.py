@@ -14,6 +14,8 @@ from hazemart.session import persisted
 from hazemart.sources.store import UNDATED, TableStore
 from hazemart.tables import Table
 
+ID_DRAWS = 3
+
 
 class IntegrityError(ValueError):
     """Rows were about to be written with a missing value or a repeated key."""
@@ -46,13 +48,23 @@ def check_rows(table: Table, rows: DataFrame, unique: Sequence[str]) -> list[str
 
 
 def merge_members(warehouse: TableStore, dimension: Table, members: DataFrame) -> None:
-    """Upsert members on their natural key. Stored ones keep their ids, new ones get unused ones."""
-    batch = members.withColumn(dimension.id_column, surrogate_id(dimension.key))
-    stored = warehouse.read_or_empty(dimension)
-    with persisted(upsert(stored, batch, dimension.key, keep=[dimension.id_column])) as merged:
-        # A key repeated in the batch repeats its id too, so this one check covers both.
-        check_rows(dimension, merged, [dimension.id_column])
-        warehouse.rewrite(dimension, merged)
+    """Upsert members on their natural key. Stored ones keep their ids, new ones get unused ones.
+
+    The merged ids are checked before they are written. If a new id happens to be taken, the new
+    ids are drawn again. A key that is repeated in the batch repeats its id in every draw.
+    """
+    stored, id_column = warehouse.read_or_empty(dimension), dimension.id_column
+    for salt in range(ID_DRAWS):
+        batch = members.withColumn(id_column, surrogate_id(dimension.key, salt))
+        with persisted(upsert(stored, batch, dimension.key, keep=[id_column])) as merged:
+            try:
+                check_rows(dimension, merged, [id_column])
+            except IntegrityError:
+                if salt + 1 == ID_DRAWS:
+                    raise
+            else:
+                warehouse.rewrite(dimension, merged)
+                return
 
 
 def merge_facts(warehouse: TableStore, fact: Table, rows: DataFrame, now: datetime) -> None:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 import duckdb
@@ -48,6 +50,16 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def functions_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def arrow_table(table: Table, rows: Rows) -> pa.Table:
     """Rows in the table's schema. Times and decimals may be given as text or plain numbers."""
     rows = list(rows)

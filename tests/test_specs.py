@@ -2,55 +2,78 @@
 
 from __future__ import annotations
 
-import inspect
 import pkgutil
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.resources import files
 
 import pytest
-from pyspark.sql import functions as F
 
 from hazemart import queries
-from hazemart.queries import jobs, transforms
 from hazemart.queries.specs import spec_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_same_rows, functions_in, run_sql
 
 MODULES = [
     import_module(f"{queries.__name__}.{found.name}")
     for found in pkgutil.iter_modules(queries.__path__)
 ]
-SPECIFIED = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and (files(queries) / f"sql/{name}.sql").is_file()
-}
-DIMENSION_LOADS = {
-    "merged_countries": transforms.country_dimension_upsert,
-    "merged_stations": transforms.station_dimension_upsert,
-    "merged_pollutants": transforms.pollutant_catalog_upsert,
-    "merged_weather_classes": transforms.weather_class_upsert,
-    "prefilled_weather_classes": jobs.weather_load,
+QUERIES = functions_in(*MODULES)
+SPECIFIED = [name for name in QUERIES if (files(queries) / f"sql/{name}.sql").is_file()]
+# The SQL for these leaves the ids of new members open.
+DIMENSION_SPECS = {
+    "country_dimension_upsert": "merged_countries",
+    "station_dimension_upsert": "merged_stations",
+    "pollutant_catalog_upsert": "merged_pollutants",
+    "weather_class_upsert": "merged_weather_classes",
+    "weather_load": "prefilled_weather_classes",
 }
 
+pytestmark = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+
+
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The columns and rows of each selected case. Tiny queries mostly wait, so several run at once.
+
+    Each gets a session of its own, whose time zone is deliberately not UTC.
+    """
+
+    def run(name: str, folder: str) -> tuple[list[str], list]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+        result = QUERIES[name](session, folder)
+        return result.columns, result.collect()
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def folder(request: pytest.FixtureRequest) -> str:
-    return request.getfixturevalue(request.param)
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_query_matches_its_sql(spark, folder, name):
-    assert_matches_sql(SPECIFIED[name](spark, folder), folder, spec_sql(name))
+def test_query_matches_its_sql(results, request, tables, name):
+    columns, rows = results[name, tables].result()
+    expected_columns, expected = run_sql(request.getfixturevalue(tables), spec_sql(name))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected)
+    assert rows or tables != "awkward", "the awkward tables should give every query some rows"
 
 
-@pytest.mark.parametrize("spec", DIMENSION_LOADS)
-def test_dimension_matches_its_sql_and_new_ids_are_distinct(spark, folder, spec):
-    members = DIMENSION_LOADS[spec](spark, folder)
-    id_column = members.columns[0]
-    ids = [member[id_column] for member in members.collect()]
+@pytest.mark.parametrize("name", DIMENSION_SPECS)
+def test_dimension_matches_its_sql_and_has_distinct_ids(results, request, tables, name):
+    columns, members = results[name, tables].result()
+    ids = [member[0] for member in members]
     assert None not in ids and len(set(ids)) == len(ids)
 
-    was_stored = ~F.col("is_new") if "is_new" in members.columns else F.lit(False)
-    stated = members.withColumn(id_column, F.when(was_stored, F.col(id_column)))
-    assert_matches_sql(stated, folder, spec_sql(spec))
+    sql = spec_sql(DIMENSION_SPECS[name])
+    expected_columns, expected = run_sql(request.getfixturevalue(tables), sql)
+    stated = [(None, *row[1:]) if getattr(row, "is_new", True) else row for row in members]
+    assert columns == expected_columns
+    assert_same_rows(stated, expected)
