@@ -8,11 +8,13 @@ history and gives the same model every time.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hazemart.functions.pollutants import WHO_THRESHOLDS, by_pollutant
-from hazemart.functions.times import DAY, HOUR, local_time
+from hazemart.functions.times import DAY, HOUR, instant, local_time
 from hazemart.operators.series import trailing_total, value_before, with_trailing
 from hazemart.operators.star import SERIES_IDS, Selection, Star
 from hazemart.sources.store import TableStore
@@ -22,6 +24,8 @@ from hazemart.tables import POLLUTANTS, STATIONS, Table
 FEATURES = ("was_exceeded", "level_band", "level_step", "day_band", "time_of_day")
 # How many examples a situation needs for its own rate to count as much as the coarser one's.
 PRIOR_WEIGHT = 30
+# The features of an hour reach back over the day that ends with the hour before it.
+MEMORY = DAY + HOUR
 
 MODEL = Table(
     "exceedance_model",
@@ -29,10 +33,13 @@ MODEL = Table(
 )
 
 
-def hourly_situations(warehouse: TableStore) -> DataFrame:
+def hourly_situations(
+    warehouse: TableStore, since: datetime | None = None, before: datetime | None = None
+) -> DataFrame:
     """Each fact that has a threshold, with the ``situation`` it leaves and the one it followed.
 
     ``situation_before`` is that of the fact exactly an hour earlier, or null if there is none.
+    ``since`` and ``before`` narrow the hours, and with them what is read.
     """
     selection = Selection(parameter_code=list(WHO_THRESHOLDS))
     star = Star(warehouse, STATIONS, POLLUTANTS, selection=selection)
@@ -44,8 +51,14 @@ def hourly_situations(warehouse: TableStore) -> DataFrame:
         return {"state": state, "state_before": value_before("state", order, HOUR)}
 
     facts = star.facts.select(*SERIES_IDS, "date_heure_utc", "valeur", "seuil_oms_depasse")
+    time = F.col("date_heure_utc")
+    if before:
+        facts = facts.where(time < instant(before))
+    if since:
+        facts = facts.where(time >= instant(since - MEMORY))
+    states = with_trailing(facts, SERIES_IDS, "date_heure_utc", MEMORY, history)
     return (
-        star.label_locally(with_trailing(facts, SERIES_IDS, "date_heure_utc", DAY + HOUR, history))
+        star.label_locally(states.where(time >= instant(since)) if since else states)
         .withColumn("threshold", by_pollutant(WHO_THRESHOLDS))
         .select(
             "station_code",

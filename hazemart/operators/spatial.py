@@ -57,7 +57,8 @@ def site_groups(
     sites = members.groupBy("component").agg(
         F.min("station_code").alias("site_code"), F.count("*").alias("site_stations")
     )
-    return members.join(sites, "component").select(
+    # Spark can split a huge site over tasks only if both sides of the join are shuffled anew.
+    return members.join(sites.hint("rebalance"), "component").select(
         "station_code", "site_code", "site_stations", "neighbours"
     )
 

@@ -16,8 +16,8 @@ from hazemart.operators.readings import hourly_means, parse_measurements, with_h
 from hazemart.operators.responses import rejected
 from hazemart.operators.weather import count_by_class, parse_weather, prefill_classes
 from hazemart.plans import dimensions, staging
-from hazemart.plans.writes import append_unseen, days_of, merge_facts
-from hazemart.session import in_parallel, persisted
+from hazemart.plans.writes import days_of, merge_facts
+from hazemart.session import in_parallel, persisted, precomputed
 from hazemart.sources.scratch import materialize
 from hazemart.sources.store import TableStore
 from hazemart.tables import (
@@ -36,21 +36,18 @@ from hazemart.tables import (
     WEATHER_RESPONSES,
 )
 
-WEATHER_FETCH = ["fetch_id", "station_code", "start_date", "end_date"]
-
 
 def add_weather(warehouse: TableStore, delivery: TableStore) -> list[str]:
     """Append the delivered weather to what is staged, and return the days that it covers.
 
     Only the delivery is parsed. Earlier weather is already stored as clean hours.
     """
-    responses = delivery.read(WEATHER_RESPONSES)
-    with persisted(parse_weather(delivery.read_spread(WEATHER_RESPONSES))) as parsed:
+    with precomputed(parse_weather(delivery.read_spread(WEATHER_RESPONSES))) as parsed:
         days, *_ = in_parallel(
             warehouse.spark,
             lambda: staging.stage_weather_hours(warehouse, parsed),
             lambda: dimensions.load_hours(warehouse, parsed),
-            lambda: append_unseen(warehouse, WEATHER_RESPONSES, responses, WEATHER_FETCH),
+            lambda: staging.stage_weather_responses(warehouse, delivery.read(WEATHER_RESPONSES)),
         )
     return days
 
@@ -87,21 +84,19 @@ def load_stations_and_readings(warehouse: TableStore, delivery: TableStore, now:
     Readings are judged by the refreshed stations, so those of a new station load at once.
     """
 
-    def refreshed_stations() -> DataFrame:
+    def load_stations() -> None:
         locations = delivery.read_spread(LOCATION_RESPONSES)
         dimensions.load_stations(warehouse, staging.choose_stations(warehouse, locations, now))
-        return warehouse.read(STATIONS)
 
-    responses = delivery.read_spread(MEASUREMENT_RESPONSES)
-    with persisted(parse_measurements(responses)) as parsed:
-        stations, *_ = in_parallel(
+    with persisted(parse_measurements(delivery.read_spread(MEASUREMENT_RESPONSES))) as parsed:
+        in_parallel(
             warehouse.spark,
-            refreshed_stations,
+            load_stations,
             lambda: staging.quarantine(warehouse, MEASUREMENT_QUARANTINE, rejected(parsed)),
             lambda: warehouse.replace(LOCATION_RESPONSES, delivery.read(LOCATION_RESPONSES)),
             lambda: warehouse.replace(MEASUREMENT_RESPONSES, delivery.read(MEASUREMENT_RESPONSES)),
         )
-        staging.stage_readings(warehouse, parsed, stations, now)
+        staging.stage_readings(warehouse, parsed, warehouse.read(STATIONS), now)
 
 
 def load_hourly_facts(

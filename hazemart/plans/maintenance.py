@@ -16,6 +16,7 @@ from hazemart.sources.files import Location
 from hazemart.sources.store import TableStore
 from hazemart.tables import (
     ANNUAL_FACT,
+    AUDIT_COLUMN,
     COUNTRIES,
     FACTS,
     HOURLY_FACT,
@@ -25,8 +26,6 @@ from hazemart.tables import (
     Table,
 )
 
-AUDIT_COLUMN = "inserted_at_utc"
-AUDIT_DESCRIPTION = "When a load first stored this row, in UTC. Later updates leave it unchanged."
 DESCRIPTIONS_FILE = "_column_descriptions.json"
 
 # The columns that no report reads. Some exist only in warehouses of an older schema.
@@ -44,7 +43,7 @@ def add_audit_column(warehouse: TableStore, now: datetime) -> None:
 
     Files that lack the column read as null in it, and only their periods are rewritten. So an
     interrupted migration can be resumed, and a finished one changes nothing when it is repeated.
-    The description lies beside the data files, which need no rewrite for its sake.
+    New files carry the description; for the sake of old ones it is also stored beside them.
     """
 
     def migrate(fact: Table) -> None:
@@ -55,7 +54,7 @@ def add_audit_column(warehouse: TableStore, now: datetime) -> None:
             stamp = F.coalesce(AUDIT_COLUMN, instant(now))
             warehouse.rewrite(fact, stored.withColumn(AUDIT_COLUMN, stamp))
         descriptions = Location(warehouse.spark, f"{warehouse.path(fact)}/{DESCRIPTIONS_FILE}")
-        descriptions.write_text(json.dumps({AUDIT_COLUMN: AUDIT_DESCRIPTION}))
+        descriptions.write_text(json.dumps(fact.descriptions))
 
     in_parallel(warehouse.spark, *[partial(migrate, fact) for fact in FACTS])
 

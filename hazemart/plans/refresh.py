@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from textwrap import shorten
 
 from pyspark.sql import functions as F
 
+from hazemart.operators.indicators import INDICATORS
 from hazemart.operators.refresh_log import FactSizes, close_run, latest_running, open_run
 from hazemart.operators.views import ANALYTICAL_VIEWS, STATUS_VIEW
 from hazemart.plans import loads, staging, warehouse_setup
 from hazemart.session import in_parallel
+from hazemart.sources.files import Location
 from hazemart.sources.store import TableStore
-from hazemart.tables import FACTS, REFRESH_LOG
+from hazemart.tables import FACTS, INDICATOR_RECORDS, REFRESH_LOG, RESPONSES
+
+# Enough of an error for the log to name its cause, without the stack trace that follows.
+MESSAGE_LENGTH = 500
 
 
 def full_rebuild(
@@ -20,14 +26,22 @@ def full_rebuild(
 ) -> None:
     """Empty the warehouse, except for its run log, and load it from a delivery.
 
-    It stops at the first step that fails, and logs no run.
+    Nothing is emptied unless the delivery is complete. The job stops at the first step that
+    fails, and logs no run.
 
     Args:
         indicators: the folder with the annual CSV files, if they are not in the delivery.
     """
+    _check_delivery(warehouse, delivery, indicators or delivery)
     warehouse_setup.reset(warehouse)
-    loads.prefill_weather_classes(warehouse, delivery)
-    _load_delivery(warehouse, delivery, indicators or delivery, now)
+    in_parallel(
+        warehouse.spark,
+        lambda: loads.load_weather(warehouse, delivery),
+        lambda: loads.load_stations_and_readings(warehouse, delivery, now),
+        lambda: staging.stage_indicators(warehouse, indicators or delivery),
+    )
+    loads.load_staged_readings(warehouse, now)
+    loads.load_staged_indicators(warehouse, now)
     warehouse_setup.publish_views(warehouse, ANALYTICAL_VIEWS)
 
 
@@ -53,11 +67,17 @@ def incremental_refresh(
     warehouse_setup.create_missing_tables(warehouse)
     run_id = start_run(warehouse, fact_sizes(warehouse), now)
     try:
-        _load_delivery(warehouse, delivery, indicators or delivery, now)
+        _check_delivery(warehouse, delivery, indicators or delivery)
+        in_parallel(
+            warehouse.spark,
+            lambda: loads.load_pollution(warehouse, delivery, now),
+            lambda: staging.stage_indicators(warehouse, indicators or delivery),
+        )
+        loads.load_staged_indicators(warehouse, now)
         warehouse_setup.publish_views(warehouse)
         finish_run(warehouse, run_id, fact_sizes(warehouse), end_time())
     except Exception as error:
-        cause = f"{type(error).__name__}: {error}".splitlines()[0]
+        cause = shorten(f"{type(error).__name__}: {error}", MESSAGE_LENGTH)
         log = warehouse.read(REFRESH_LOG)
         failed = close_run(log, run_id, FactSizes(None, None), end_time(), "failed", cause)
         warehouse.rewrite(REFRESH_LOG, failed)
@@ -92,12 +112,13 @@ def finish_latest_run(warehouse: TableStore, sizes: FactSizes, now: datetime) ->
         finish_run(warehouse, run.id_refresh, sizes, now)
 
 
-def _load_delivery(
-    warehouse: TableStore, delivery: TableStore, indicators: TableStore, now: datetime
-) -> None:
-    in_parallel(
-        warehouse.spark,
-        lambda: loads.load_pollution(warehouse, delivery, now),
-        lambda: staging.stage_indicators(warehouse, indicators),
-    )
-    loads.load_staged_indicators(warehouse, now)
+def _check_delivery(warehouse: TableStore, delivery: TableStore, indicators: TableStore) -> None:
+    """Refuse a delivery that is incomplete, or that staging it would overwrite."""
+    spark = warehouse.spark
+    if Location(spark, delivery.root).is_same(Location(spark, warehouse.root)):
+        raise ValueError("a delivery cannot be loaded into its own folder")
+    needed = [delivery.path(table) for table in RESPONSES]
+    if not indicators.exists(INDICATOR_RECORDS):
+        needed += [f"{indicators.root}/{indicator.file_name}" for indicator in INDICATORS]
+    if missing := [path for path in needed if not Location(spark, path).exists()]:
+        raise FileNotFoundError(f"the delivery lacks {', '.join(missing)}")

@@ -15,7 +15,7 @@ from hazemart.operators.responses import accepted, rejected
 from hazemart.operators.stations import best_locations, parse_locations
 from hazemart.operators.weather import clean_weather, latest_weather
 from hazemart.plans.writes import append_unseen, days_of
-from hazemart.session import in_parallel, persisted
+from hazemart.session import in_parallel, precomputed
 from hazemart.sources.indicator_files import data_records, read_indicator_csv, write_indicator_csv
 from hazemart.sources.scratch import materialize, scratch_folder
 from hazemart.sources.store import TableStore
@@ -26,6 +26,7 @@ from hazemart.tables import (
     READINGS,
     WEATHER_HOURS,
     WEATHER_QUARANTINE,
+    WEATHER_RESPONSES,
     Table,
 )
 
@@ -37,7 +38,7 @@ def quarantine(warehouse: TableStore, table: Table, rejects: DataFrame) -> None:
 
 def choose_stations(warehouse: TableStore, responses: DataFrame, now: datetime) -> DataFrame:
     """Quarantine the unusable location items, and return the best record of each station."""
-    with persisted(parse_locations(responses)) as parsed:
+    with precomputed(parse_locations(responses)) as parsed:
         stations, _ = in_parallel(
             warehouse.spark,
             lambda: materialize(best_locations(parsed, now), "stations"),
@@ -54,6 +55,12 @@ def stage_readings(
     warehouse.replace(READINGS, readings.withColumn("received_at_utc", instant(now)))
 
 
+def stage_weather_responses(warehouse: TableStore, responses: DataFrame) -> None:
+    """Append the fetches that the raw weather staging lacks. Later requests resume after them."""
+    fetch = ["fetch_id", "station_code", "start_date", "end_date"]
+    append_unseen(warehouse, WEATHER_RESPONSES, responses, fetch)
+
+
 def stage_weather_hours(warehouse: TableStore, parsed: DataFrame) -> list[str]:
     """Merge parsed weather into the stored clean hours, and return the days that it touches.
 

@@ -29,7 +29,9 @@ from hazemart.tables import (
     WEATHER_RESPONSES,
 )
 
+# Inserts count as recent for this long. The default snapshot is one taken just after a load.
 RECENT = timedelta(minutes=15)
+AFTER_LOAD = datetime(2024, 12, 31, 2, 15)
 
 
 def list_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,9 +118,7 @@ def validation_report(
     return spark.read.schema(sections["checks"].schema).parquet(f"{report}/checks")
 
 
-def refresh_snapshot(
-    spark: SparkSession, folder: str, now: datetime = datetime(2024, 12, 31, 2, 15)
-) -> DataFrame:
+def refresh_snapshot(spark: SparkSession, folder: str, now: datetime = AFTER_LOAD) -> DataFrame:
     """One row on facts, staging and recent inserts, to compare before and after a refresh."""
     tables = TableStore(spark, folder)
     is_recent = F.col("inserted_at_utc") >= instant(now - RECENT)

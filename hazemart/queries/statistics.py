@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazemart.functions.times import HOUR, hour_start, instant, interval
+from hazemart.functions.times import HOUR, hour_start, interval
 from hazemart.models import forecast
 from hazemart.models.clusters import k_means
 from hazemart.models.regression import least_squares
 from hazemart.operators import views
 from hazemart.operators.indicators import DEATH_RATE, EXPOSURE
 from hazemart.operators.merge import best_per_key
+from hazemart.operators.readings import IS_COMPLETE
 from hazemart.operators.request_windows import SERIES
 from hazemart.operators.star import SERIES_IDS, Selection, Star
 from hazemart.sources.scratch import materialize, work_folder
@@ -103,7 +104,7 @@ def approx_network_coverage(spark: SparkSession, folder: str) -> DataFrame:
     days = (
         TableStore(spark, folder)
         .read(READINGS)
-        .where("date_heure_utc IS NOT NULL AND valeur IS NOT NULL")
+        .where(IS_COMPLETE)
         .groupBy(F.to_date("date_heure_utc").alias("day"))
         .agg(
             F.expr("count(*) AS row_count"),
@@ -131,10 +132,11 @@ def exceedance_forecast(
     The model is stored in ``model_folder``, by default a new folder on shared storage.
     """
     models = TableStore(spark, model_folder or work_folder(spark, "forecast"))
-    examples = forecast.examples(forecast.hourly_situations(TableStore(spark, folder)))
-    is_past = F.col("date_heure_utc") < instant(split)
-    models.replace(forecast.MODEL, forecast.train(examples.where(is_past)))
-    return forecast.score(examples.where(~is_past), models.read(forecast.MODEL))
+    warehouse = TableStore(spark, folder)
+    past = forecast.examples(forecast.hourly_situations(warehouse, before=split))
+    models.replace(forecast.MODEL, forecast.train(past))
+    later = forecast.examples(forecast.hourly_situations(warehouse, since=split))
+    return forecast.score(later, models.read(forecast.MODEL))
 
 
 def next_hour_outlook(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from hazemart.operators.facts import build_hourly_facts
 from hazemart.operators.responses import rejected
 from hazemart.plans import dimensions, staging
 from hazemart.queries.rehearsal import AS_OF, new_store
-from hazemart.session import in_parallel, persisted
+from hazemart.session import in_parallel, precomputed
 from hazemart.sources.scratch import materialize
 from hazemart.sources.store import TableStore
 from hazemart.tables import (
@@ -50,7 +50,7 @@ def flatten_measurements(spark: SparkSession, folder: str, now: datetime = AS_OF
     source = TableStore(spark, folder)
     warehouse = new_store(source, "readings")
     responses = source.read_spread(MEASUREMENT_RESPONSES)
-    with persisted(readings.parse_measurements(responses)) as parsed:
+    with precomputed(readings.parse_measurements(responses)) as parsed:
         in_parallel(
             spark,
             lambda: staging.stage_readings(warehouse, parsed, source.read(STATIONS), now),
@@ -63,7 +63,7 @@ def weather_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Stage one clean row of weather per station and hour; quarantine the unreadable."""
     source = TableStore(spark, folder)
     warehouse = new_store(source, "weather-hours")
-    with persisted(weather.parse_weather(source.read_spread(WEATHER_RESPONSES))) as parsed:
+    with precomputed(weather.parse_weather(source.read_spread(WEATHER_RESPONSES))) as parsed:
         staging.stage_weather_hours(warehouse, parsed)
     return warehouse.read(WEATHER_HOURS).drop("fetch_id", "position")
 

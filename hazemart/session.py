@@ -32,6 +32,7 @@ PREFERRED_SETTINGS = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's SQL settings to a session that the caller created."""
+    _activate(spark)
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     for key, value in PREFERRED_SETTINGS.items():
@@ -50,12 +51,34 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def precomputed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`persisted`, but fill the cache first, so that parallel steps do not race to."""
+    with persisted(rows):
+        rows.count()
+        yield rows
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that write to different tables side by side, and return their results.
 
     If one fails, the others finish first and its error is raised, so that nothing is still
     writing when the caller stops.
     """
+
+    @inheritable_thread_target(spark)
+    def run(step: Callable[[], Any]) -> Any:
+        _activate(spark)
+        return step()
+
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(run, step) for step in steps]
     return [step.result() for step in running]
+
+
+def _activate(spark: SparkSession) -> None:
+    """Make this the thread's session.
+
+    Spark files a cached plan under the active session's settings, and would not find it again.
+    """
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)

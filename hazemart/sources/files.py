@@ -19,6 +19,11 @@ class Location:
         """Whether anything is stored here."""
         return self.file_system.exists(self.path)
 
+    def is_same(self, other: Location) -> bool:
+        """Whether both name one place, with or without a scheme and a working directory."""
+        qualified = self.file_system.makeQualified(self.path)
+        return qualified.equals(other.file_system.makeQualified(other.path))
+
     def children(self) -> Iterator[str]:
         """The names in this folder that Spark does not treat as hidden."""
         names = (entry.getPath().getName() for entry in self.file_system.listStatus(self.path))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from hazemart.functions.times import iso_day
 from hazemart.session import configure
 from hazemart.sources.files import Location
 from hazemart.tables import Table
@@ -135,19 +137,22 @@ class TableStore:
         return periods
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
+        typed = rows.selectExpr(
+            *[f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
+        )
+        for name, description in table.descriptions.items():
+            typed = typed.withMetadata(name, {"comment": description})
         if not _is_partitioned(table):
-            return rows.selectExpr(*typed).write
+            return typed.write
         periods = self._periods(table)
         if periods is None:
             raise ValueError(f"{self.path(table)} is not partitioned by period: import it first")
         if table.time_column is None:
-            return rows.selectExpr(*typed, f"'{UNDATED}' AS {PERIOD}").write.partitionBy(PERIOD)
+            return typed.withColumn(PERIOD, F.lit(UNDATED)).write.partitionBy(PERIOD)
         length = next((len(name) for name in periods if name != UNDATED), self._period_length)
-        period = f"left(CAST(to_date({table.time_column}) AS string), {length}) AS {PERIOD}"
         # Rebalancing packs quiet periods into few files and splits a busy one over many tasks.
         return (
-            rows.selectExpr(*typed, period)
+            typed.withColumn(PERIOD, F.substring(iso_day(table.time_column), 1, length))
             .hint("rebalance", PERIOD)
             .sortWithinPartitions(PERIOD, *table.key)
             .write.partitionBy(PERIOD)

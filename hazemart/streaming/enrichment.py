@@ -10,7 +10,7 @@ from hazemart.operators.responses import accepted
 from hazemart.operators.weather import STATION_HOUR, parse_weather
 from hazemart.plans.staging import stage_weather_hours
 from hazemart.plans.writes import days_of
-from hazemart.session import in_parallel, persisted
+from hazemart.session import persisted
 from hazemart.sources.store import TableStore
 from hazemart.streaming.history import touched_hours
 from hazemart.streaming.landing import BATCH_BYTES, consume_pair, landed
@@ -45,11 +45,8 @@ def update_enriched_readings(
             persisted(parse_weather(responses)) as parsed,
             persisted(touched_hours(readings, accepted(parsed))) as touched,
         ):
-            days, _ = in_parallel(
-                target.spark,
-                lambda: days_of(touched, "bucket_utc"),
-                lambda: stage_weather_hours(target, parsed),
-            )
+            days = days_of(touched, "bucket_utc")
+            stage_weather_hours(target, parsed)
             stored = with_hour(target.read_periods(ENRICHED_READINGS, days))
             weather = target.read_periods(WEATHER_HOURS, days)
             affected = stored.join(touched, STATION_HOUR, "left_semi").select(*READING_COLUMNS)

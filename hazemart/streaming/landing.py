@@ -13,7 +13,7 @@ from hazemart.session import in_parallel
 from hazemart.sources.files import Location
 from hazemart.sources.scratch import scratch_folder
 from hazemart.sources.store import TableStore
-from hazemart.tables import Table
+from hazemart.tables import RESPONSES, Table
 
 # A backlog is worked off in batches of about this much input, so that a stop loses little work.
 BATCH_BYTES = 64 * 1024**3
@@ -92,9 +92,11 @@ def replay(
 
 
 def _cut(source: TableStore, table: Table, deliveries: int, path: str) -> None:
-    arrival = F.col("fetch_id") if "fetch_id" in table.columns else epoch_micros("received_at_utc")
+    if table in RESPONSES:
+        rows, arrival = source.read_spread(table), F.col("fetch_id")
+    else:
+        rows, arrival = source.read(table), epoch_micros("received_at_utc")
     shares = [number / deliveries for number in range(1, deliveries)]
     ends = source.read(table).select(arrival.alias("at")).approxQuantile("at", shares, 0.01)
     number = sum((F.when(arrival > end, 1).otherwise(0) for end in ends), F.lit(0))
-    rows = source.read_spread(table).withColumn("delivery", number)
-    rows.write.partitionBy("delivery").parquet(path)
+    rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(path)

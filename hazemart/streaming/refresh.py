@@ -11,7 +11,7 @@ from hazemart.operators.responses import accepted, rejected
 from hazemart.operators.stations import of_active_stations
 from hazemart.operators.weather import STATION_HOUR, parse_weather
 from hazemart.plans.loads import load_hourly_facts
-from hazemart.plans.staging import quarantine, stage_weather_hours
+from hazemart.plans.staging import quarantine, stage_weather_hours, stage_weather_responses
 from hazemart.plans.writes import days_of
 from hazemart.session import in_parallel, persisted
 from hazemart.sources.store import TableStore
@@ -38,27 +38,29 @@ def streaming_refresh(
     """
 
     def apply_batch(measurements: DataFrame, weather_responses: DataFrame) -> None:
+        parsed_readings = parse_measurements(measurements)
+        parsed_weather = parse_weather(weather_responses)
+        readings = of_active_stations(accepted(parsed_readings), warehouse.read(STATIONS))
         with (
-            persisted(parse_measurements(measurements)) as parsed_readings,
-            persisted(parse_weather(weather_responses)) as parsed_weather,
+            persisted(parsed_readings),
+            persisted(parsed_weather),
+            persisted(touched_hours(readings, accepted(parsed_weather))) as touched,
         ):
-            rejects = rejected(parsed_readings)
-            readings = of_active_stations(accepted(parsed_readings), warehouse.read(STATIONS))
-            with persisted(touched_hours(readings, accepted(parsed_weather))) as touched:
-                days, *_ = in_parallel(
-                    warehouse.spark,
-                    lambda: days_of(touched, "bucket_utc"),
-                    lambda: remember(warehouse, STREAMED_READINGS, readings),
-                    lambda: quarantine(warehouse, MEASUREMENT_QUARANTINE, rejects),
-                    lambda: stage_weather_hours(warehouse, parsed_weather),
-                )
-                weather = warehouse.read_periods(WEATHER_HOURS, days)
-                load_hourly_facts(
-                    warehouse,
-                    recall(warehouse, STREAMED_READINGS, touched, days),
-                    weather.join(touched, STATION_HOUR, "left_semi"),
-                    now,
-                )
+            days = days_of(touched, "bucket_utc")
+            in_parallel(
+                warehouse.spark,
+                lambda: remember(warehouse, STREAMED_READINGS, readings),
+                lambda: quarantine(warehouse, MEASUREMENT_QUARANTINE, rejected(parsed_readings)),
+                lambda: stage_weather_hours(warehouse, parsed_weather),
+                lambda: stage_weather_responses(warehouse, weather_responses),
+            )
+            weather = warehouse.read_periods(WEATHER_HOURS, days)
+            load_hourly_facts(
+                warehouse,
+                recall(warehouse, STREAMED_READINGS, touched, days),
+                weather.join(touched, STATION_HOUR, "left_semi"),
+                now,
+            )
 
     consume_pair(
         landed(landing, MEASUREMENT_RESPONSES, batch_bytes),

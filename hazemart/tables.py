@@ -21,6 +21,7 @@ class Table:
         id_column: the surrogate id of a dimension.
         time_column: the timestamp by which a table that grows with time is partitioned.
         max_lengths: the most characters that a text column should hold.
+        descriptions: comments on columns, which are stored in the files and shown to SQL clients.
     """
 
     name: str
@@ -29,11 +30,15 @@ class Table:
     id_column: str | None = None
     time_column: str | None = None
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    descriptions: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> str:
         """The columns as a DDL string."""
-        return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
+        comments = {name: f" COMMENT {text!r}" for name, text in self.descriptions.items()}
+        return ", ".join(
+            f"{name} {sql_type}{comments.get(name, '')}" for name, sql_type in self.columns.items()
+        )
 
 
 READING_COLUMNS = {
@@ -52,6 +57,8 @@ WEATHER_MEASURES = {
     "precipitation_mm": "decimal(6,2)",
 }
 WEATHER_BANDS = ("temp_bande", "humidite_bande", "vent_bande", "pluie_classe")
+AUDIT_COLUMN = "inserted_at_utc"
+AUDIT_DESCRIPTION = "When a load first stored this row, in UTC. Later updates leave it unchanged."
 
 # Landed data and staging.
 
@@ -230,6 +237,7 @@ HOURLY_FACT = Table(
     key=("id_station", "id_polluant", "date_heure_utc"),
     time_column="date_heure_utc",
     max_lengths={"unite": 30},
+    descriptions={AUDIT_COLUMN: AUDIT_DESCRIPTION},
 )
 ANNUAL_FACT = Table(
     "fait_indicateur_air_annuel",
@@ -245,6 +253,7 @@ ANNUAL_FACT = Table(
     },
     key=("id_pays", "annee", "indicator_code"),
     max_lengths={"indicator_code": 50, "indicator_nom": 180, "unite": 80, "source_fichier": 120},
+    descriptions={AUDIT_COLUMN: AUDIT_DESCRIPTION},
 )
 REFRESH_LOG = Table(
     "etl_refresh_log",
@@ -285,16 +294,8 @@ COUNTRY_NAME_CONFLICTS = Table(
 
 DIMENSIONS = (COUNTRIES, STATIONS, HOURS, POLLUTANTS, WEATHER_CLASSES)
 FACTS = (HOURLY_FACT, ANNUAL_FACT)
-STAGING = (
-    LOCATION_RESPONSES,
-    MEASUREMENT_RESPONSES,
-    WEATHER_RESPONSES,
-    READINGS,
-    WEATHER_HOURS,
-    STREAMED_READINGS,
-    EXPOSURE_CSV,
-    DEATH_RATE_CSV,
-)
+RESPONSES = (LOCATION_RESPONSES, MEASUREMENT_RESPONSES, WEATHER_RESPONSES)
+STAGING = (*RESPONSES, READINGS, WEATHER_HOURS, STREAMED_READINGS, EXPOSURE_CSV, DEATH_RATE_CSV)
 SET_ASIDE = (
     LOCATION_QUARANTINE,
     MEASUREMENT_QUARANTINE,

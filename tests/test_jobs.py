@@ -9,7 +9,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from hazemart import tables
 from hazemart.functions.times import HOUR
@@ -101,14 +100,23 @@ def test_a_killed_refresh_is_healed_by_the_next(spark, warehouse, delivery, tmp_
     assert contents(warehouse) == contents(unbroken)
 
 
-def test_a_failed_refresh_stops_and_is_logged(spark, warehouse, delivery, tmp_path):
-    nothing_landed = TableStore(spark, str(tmp_path / "missing"))
-    with pytest.raises(AnalysisException):
-        refresh.incremental_refresh(warehouse, nothing_landed, NOW, delivery, lambda: NOW + HOUR)
+def test_a_failed_refresh_stops_and_is_logged(warehouse, delivery):
+    Path(delivery.path(tables.WEATHER_RESPONSES)).write_text("made-up bytes that are not Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        refresh.incremental_refresh(warehouse, delivery, NOW, clock=lambda: NOW + HOUR)
     [run] = warehouse.read(tables.REFRESH_LOG).collect()
     assert (run.status, run.finished_at_utc) == ("failed", NOW + HOUR)
-    assert "PATH_NOT_FOUND" in run.message
-    assert warehouse.read(tables.ANNUAL_FACT).isEmpty()
+    assert "FAILED_READ_FILE" in run.message
+    assert refresh.fact_sizes(warehouse) == (0, 0)
+
+
+def test_a_rebuild_empties_nothing_without_a_usable_delivery(spark, warehouse, delivery):
+    warehouse.replace(tables.HOURLY_FACT, frame(spark, tables.HOURLY_FACT, [{}]))
+    with pytest.raises(FileNotFoundError, match=EXPOSURE.file_name):
+        refresh.full_rebuild(warehouse, delivery, NOW, indicators=warehouse)
+    with pytest.raises(ValueError, match="own folder"):
+        refresh.full_rebuild(warehouse, TableStore(spark, f"file:{warehouse.root}/"), NOW)
+    assert warehouse.read(tables.HOURLY_FACT).count() == 1
 
 
 def test_readings_use_imported_weather_and_replace_their_hour(spark, warehouse, delivery, tmp_path):
@@ -142,7 +150,7 @@ def test_rejects_are_summed_up_without_loading(spark, delivery):
 def test_the_migration_rewrites_only_what_lacks_the_column(spark, warehouse):
     hourly = tables.HOURLY_FACT
     old_columns = {name: kind for name, kind in hourly.columns.items() if name != "inserted_at_utc"}
-    old = replace(hourly, columns=old_columns)
+    old = replace(hourly, columns=old_columns, descriptions={})
     warehouse.append(old, frame(spark, old, [{"date_heure_utc": "2020-01-01"}]))
     for fact in tables.FACTS:
         warehouse.append(fact, frame(spark, fact, [{}]))
@@ -160,7 +168,9 @@ def test_the_migration_rewrites_only_what_lacks_the_column(spark, warehouse):
     assert rows_of(warehouse.read(hourly), "inserted_at_utc") == [(at("2025-01-01"),), (NOW,)]
     for fact in tables.FACTS:
         described = Path(warehouse.path(fact), maintenance.DESCRIPTIONS_FILE).read_text()
-        assert json.loads(described) == {"inserted_at_utc": maintenance.AUDIT_DESCRIPTION}
+        assert json.loads(described) == {"inserted_at_utc": tables.AUDIT_DESCRIPTION}
+        column = spark.read.parquet(warehouse.path(fact)).schema["inserted_at_utc"]
+        assert column.metadata == {"comment": tables.AUDIT_DESCRIPTION}
 
 
 def test_the_export_drops_old_columns_and_keeps_unknown_ones(spark, tmp_path):

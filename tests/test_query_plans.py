@@ -8,11 +8,14 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from hazemart.operators.responses import rejected
 from hazemart.operators.star import Selection
+from hazemart.operators.weather import parse_weather
 from hazemart.plans.warehouse_setup import import_tables
 from hazemart.queries import audits, dashboards, monitoring, time_series, transforms, views
+from hazemart.session import in_parallel, persisted
 from hazemart.sources.store import TableStore
-from hazemart.tables import COUNTRIES, HOURLY_FACT, POLLUTANTS, STATIONS
+from hazemart.tables import COUNTRIES, HOURLY_FACT, POLLUTANTS, STATIONS, WEATHER_RESPONSES
 from tests.support import assert_same_rows, functions_in, run_sql
 
 REPORTS = functions_in(audits, dashboards, monitoring, time_series, views)
@@ -40,6 +43,17 @@ def test_weather_bodies_are_parsed_once(spark, awkward):
     assert (plan.count("from_json("), plan.count("parseJson(")) == (1, 1)
 
 
+def test_rows_cached_in_a_parallel_step_are_not_parsed_again(spark, awkward):
+    responses = TableStore(spark, awkward).read(WEATHER_RESPONSES)
+
+    def step() -> str:
+        with persisted(spark.range(1)), persisted(parse_weather(responses)) as parsed:
+            return plan_of(rejected(parsed))
+
+    [plan] = in_parallel(spark, step)
+    assert "InMemoryTableScan" in plan
+
+
 def test_a_year_filter_skips_other_periods_and_reaches_the_files(spark, awkward, warehouse):
     star = [HOURLY_FACT, STATIONS, COUNTRIES, POLLUTANTS]
     import_tables(warehouse, TableStore(spark, awkward), star)
