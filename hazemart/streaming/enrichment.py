@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,9 @@ from hazemart.operators.readings import countable_readings, with_hour
 from hazemart.operators.responses import accepted
 from hazemart.operators.weather import STATION_HOUR, parse_weather
 from hazemart.plans.staging import stage_weather_hours
-from hazemart.plans.writes import days_of
-from hazemart.session import persisted
+from hazemart.session import in_parallel, precomputed
 from hazemart.sources.store import TableStore
-from hazemart.streaming.history import touched_hours
+from hazemart.streaming.history import TouchedHours
 from hazemart.streaming.landing import BATCH_BYTES, consume_pair, landed
 from hazemart.tables import (
     READING_COLUMNS,
@@ -39,30 +40,26 @@ def update_enriched_readings(
     weather for a station-hour, that hour's readings are joined anew, so revised weather replaces
     earlier weather. A stream-stream join could do neither without keeping all state for ever.
     """
-
-    def apply_batch(readings: DataFrame, responses: DataFrame) -> None:
-        with (
-            persisted(parse_weather(responses)) as parsed,
-            persisted(touched_hours(readings, accepted(parsed))) as touched,
-        ):
-            days = days_of(touched, "bucket_utc")
-            stage_weather_hours(target, parsed)
-            stored = with_hour(target.read_periods(ENRICHED_READINGS, days))
-            weather = target.read_periods(WEATHER_HOURS, days)
-            affected = stored.join(touched, STATION_HOUR, "left_semi").select(*READING_COLUMNS)
-            rejoined = (
-                with_hour(affected.unionByName(readings).distinct())
-                .join(weather.join(touched, STATION_HOUR, "left_semi"), STATION_HOUR, "left")
-                .withColumn("has_weather", F.isnotnull("temperature_c"))
-                .select(stored.columns)
-            )
-            others = stored.join(touched, STATION_HOUR, "left_anti")
-            target.rewrite(ENRICHED_READINGS, others.unionByName(rejoined))
-
     consume_pair(
         countable_readings(landed(landing, READINGS, batch_bytes)).select(*READING_COLUMNS),
         landed(landing, WEATHER_RESPONSES, batch_bytes),
-        apply_batch,
+        partial(_apply_batch, target),
         target,
         ENRICHED_READINGS.name,
     )
+
+
+def _apply_batch(target: TableStore, readings: DataFrame, responses: DataFrame) -> None:
+    with precomputed(parse_weather(responses)) as parsed:
+        touched, _ = in_parallel(
+            target.spark,
+            lambda: TouchedHours(with_hour(readings), accepted(parsed)),
+            lambda: stage_weather_hours(target, parsed),
+        )
+    affected = touched.rows(target, ENRICHED_READINGS).select(*READING_COLUMNS)
+    rejoined = (
+        with_hour(affected.unionByName(readings).distinct())
+        .join(touched.rows(target, WEATHER_HOURS), STATION_HOUR, "left")
+        .withColumn("has_weather", F.isnotnull("temperature_c"))
+    )
+    touched.replace_rows(target, ENRICHED_READINGS, rejoined)

@@ -7,26 +7,39 @@ and a batch reads only the periods in which it has rows.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from hazemart.operators.readings import countable_readings, with_hour
+from hazemart.operators.readings import with_hour
 from hazemart.operators.weather import STATION_HOUR
+from hazemart.plans.writes import days_of
+from hazemart.sources.scratch import materialize
 from hazemart.sources.store import TableStore
 from hazemart.tables import Table
 
 
-def touched_hours(readings: DataFrame, weather: DataFrame) -> DataFrame:
-    """The station-hours for which a batch has a reading or weather."""
-    return with_hour(readings).select(STATION_HOUR).union(weather.select(STATION_HOUR)).distinct()
+class TouchedHours:
+    """The station-hours in which a batch has rows, and what is stored for them.
 
+    Their size is measured, so Spark filters the stored rows by broadcast while a batch is small
+    and shuffles them only when it is not.
+    """
 
-def remember(store: TableStore, history: Table, readings: DataFrame) -> None:
-    """Append readings to a history. Copies do no harm there, since a reading counts once."""
-    store.append(history, countable_readings(readings))
+    def __init__(self, *batches: DataFrame) -> None:
+        hours = reduce(DataFrame.union, [batch.select(STATION_HOUR) for batch in batches])
+        self._hours = materialize(hours.distinct(), "touched-hours")
+        self._days = days_of(self._hours, "bucket_utc")
 
+    def rows(self, store: TableStore, table: Table) -> DataFrame:
+        """The table's rows in these hours."""
+        return self._nearby(store, table).join(self._hours, STATION_HOUR, "left_semi")
 
-def recall(store: TableStore, history: Table, hours: DataFrame, days: Collection[str]) -> DataFrame:
-    """All remembered readings that match a row of ``hours``, which lie on ``days``."""
-    return with_hour(store.read_periods(history, days)).join(hours, hours.columns, "left_semi")
+    def replace_rows(self, store: TableStore, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the table's content for these hours, and keep all other hours."""
+        others = self._nearby(store, table).join(self._hours, STATION_HOUR, "left_anti")
+        store.rewrite(table, others.select(*table.columns).union(rows.select(*table.columns)))
+
+    def _nearby(self, store: TableStore, table: Table) -> DataFrame:
+        stored = store.read_periods(table, self._days)
+        return stored if "bucket_utc" in table.columns else with_hour(stored)

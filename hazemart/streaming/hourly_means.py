@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hazemart.operators.readings import SERIES_HOUR, countable_readings, hourly_means, with_hour
-from hazemart.plans.writes import days_of
-from hazemart.session import in_parallel, persisted
+from hazemart.session import in_parallel
 from hazemart.sources.store import TableStore
-from hazemart.streaming.history import recall, remember
+from hazemart.streaming.history import TouchedHours
 from hazemart.streaming.landing import BATCH_BYTES, consume, landed
 from hazemart.tables import READING_COLUMNS, READINGS, Table
 
@@ -33,20 +32,18 @@ def update_hourly_means(
 ) -> None:
     """Bring the stored hourly means up to date with all landed readings.
 
-    An hour can span batches, so each touched hour is recomputed from all of its readings.
+    An hour can span batches, so each touched hour is recomputed from all of its readings. A
+    repeated batch stores its readings again, which does no harm, since equal ones count once.
     """
 
     def apply_batch(readings: DataFrame) -> None:
-        hours = with_hour(countable_readings(readings)).select(*SERIES_HOUR).distinct()
-        with persisted(hours) as touched:
-            days, _ = in_parallel(
-                target.spark,
-                lambda: days_of(touched, "bucket_utc"),
-                lambda: remember(target, AVERAGED_READINGS, readings),
-            )
-            means = hourly_means(recall(target, AVERAGED_READINGS, touched, days))
-            stored = target.read_periods(HOURLY_MEANS, days)
-            others = stored.join(touched, touched.columns, "left_anti")
-            target.rewrite(HOURLY_MEANS, others.unionByName(means))
-
-    consume(landed(landing, READINGS, batch_bytes), apply_batch, target, HOURLY_MEANS.name)
+        touched, _ = in_parallel(
+            target.spark,
+            lambda: TouchedHours(with_hour(readings)),
+            lambda: target.append(AVERAGED_READINGS, readings),
+        )
+        means = hourly_means(touched.rows(target, AVERAGED_READINGS))
+        touched.replace_rows(target, HOURLY_MEANS, means)
+
+    stream = countable_readings(landed(landing, READINGS, batch_bytes))
+    consume(stream, apply_batch, target, HOURLY_MEANS.name)

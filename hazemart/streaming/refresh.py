@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hazemart.operators.readings import parse_measurements
+from hazemart.operators.readings import parse_measurements, with_hour
 from hazemart.operators.responses import accepted, rejected
 from hazemart.operators.stations import of_active_stations
-from hazemart.operators.weather import STATION_HOUR, parse_weather
+from hazemart.operators.weather import parse_weather
 from hazemart.plans.loads import load_hourly_facts
 from hazemart.plans.staging import quarantine, stage_weather_hours, stage_weather_responses
-from hazemart.plans.writes import days_of
 from hazemart.session import in_parallel, persisted
 from hazemart.sources.store import TableStore
-from hazemart.streaming.history import recall, remember, touched_hours
+from hazemart.streaming.history import TouchedHours
 from hazemart.streaming.landing import BATCH_BYTES, consume_pair, landed
 from hazemart.tables import (
     MEASUREMENT_QUARANTINE,
@@ -36,36 +36,34 @@ def streaming_refresh(
     its latest weather. So an hour spread over batches gets the mean of all its readings, and
     readings that precede their weather load once it lands. Stations are taken as stored.
     """
-
-    def apply_batch(measurements: DataFrame, weather_responses: DataFrame) -> None:
-        parsed_readings = parse_measurements(measurements)
-        parsed_weather = parse_weather(weather_responses)
-        readings = of_active_stations(accepted(parsed_readings), warehouse.read(STATIONS))
-        with (
-            persisted(parsed_readings),
-            persisted(parsed_weather),
-            persisted(touched_hours(readings, accepted(parsed_weather))) as touched,
-        ):
-            days = days_of(touched, "bucket_utc")
-            in_parallel(
-                warehouse.spark,
-                lambda: remember(warehouse, STREAMED_READINGS, readings),
-                lambda: quarantine(warehouse, MEASUREMENT_QUARANTINE, rejected(parsed_readings)),
-                lambda: stage_weather_hours(warehouse, parsed_weather),
-                lambda: stage_weather_responses(warehouse, weather_responses),
-            )
-            weather = warehouse.read_periods(WEATHER_HOURS, days)
-            load_hourly_facts(
-                warehouse,
-                recall(warehouse, STREAMED_READINGS, touched, days),
-                weather.join(touched, STATION_HOUR, "left_semi"),
-                now,
-            )
-
     consume_pair(
         landed(landing, MEASUREMENT_RESPONSES, batch_bytes),
         landed(landing, WEATHER_RESPONSES, batch_bytes),
-        apply_batch,
+        partial(_apply_batch, warehouse, now),
         warehouse,
         "streaming_refresh",
     )
+
+
+def _apply_batch(
+    warehouse: TableStore, now: datetime, measurements: DataFrame, weather_responses: DataFrame
+) -> None:
+    with (
+        persisted(parse_measurements(measurements)) as parsed_readings,
+        persisted(parse_weather(weather_responses)) as parsed_weather,
+    ):
+        readings = of_active_stations(accepted(parsed_readings), warehouse.read(STATIONS))
+        touched = TouchedHours(with_hour(readings), accepted(parsed_weather))
+        in_parallel(
+            warehouse.spark,
+            lambda: warehouse.append(STREAMED_READINGS, readings),
+            lambda: quarantine(warehouse, MEASUREMENT_QUARANTINE, rejected(parsed_readings)),
+            lambda: stage_weather_hours(warehouse, parsed_weather),
+            lambda: stage_weather_responses(warehouse, weather_responses),
+        )
+    load_hourly_facts(
+        warehouse,
+        touched.rows(warehouse, STREAMED_READINGS),
+        touched.rows(warehouse, WEATHER_HOURS),
+        now,
+    )
