@@ -56,6 +56,7 @@ def add_audit_column(warehouse: TableStore, now: datetime) -> None:
         descriptions = Location(warehouse.spark, f"{warehouse.path(fact)}/{DESCRIPTIONS_FILE}")
         descriptions.write_text(json.dumps(fact.descriptions))
 
+    warehouse.restore_lost_periods()
     in_parallel(warehouse.spark, *[partial(migrate, fact) for fact in FACTS])
 
 
@@ -80,6 +81,7 @@ def retire_stale_stations(
 
     Nothing is switched on or deleted, and all ids and facts stay.
     """
+    warehouse.restore_lost_periods()
     still_active = F.col("is_active") & seen_recently(now, horizon)
     warehouse.rewrite(STATIONS, warehouse.read(STATIONS).withColumn("is_active", still_active))
     stations = warehouse.read(STATIONS)

@@ -33,6 +33,7 @@ def full_rebuild(
         indicators: the folder with the annual CSV files, if they are not in the delivery.
     """
     _check_delivery(warehouse, delivery, indicators or delivery)
+    warehouse.restore_lost_periods()
     warehouse_setup.reset(warehouse)
     in_parallel(
         warehouse.spark,
@@ -64,6 +65,7 @@ def incremental_refresh(
         clock: tells the time at which the run ends; without it that is ``now`` too.
     """
     end_time = clock or (lambda: now)
+    warehouse.restore_lost_periods()
     warehouse_setup.create_missing_tables(warehouse)
     run_id = start_run(warehouse, fact_sizes(warehouse), now)
     try:

@@ -84,12 +84,28 @@ def stage_indicators(warehouse: TableStore, delivery: TableStore) -> None:
 
     The delivery holds either the two files under their usual names, or a table of their records.
     """
-    spark = warehouse.spark
-    if not delivery.exists(INDICATOR_RECORDS):
-        for each in INDICATORS:
-            path = f"{delivery.root}/{each.file_name}"
-            warehouse.replace(each.staging, read_indicator_csv(spark, path, each.staging))
+    if delivery.exists(INDICATOR_RECORDS):
+        _stage_indicator_records(warehouse, delivery.read(INDICATOR_RECORDS))
         return
+    for each in INDICATORS:
+        path = f"{delivery.root}/{each.file_name}"
+        warehouse.replace(each.staging, read_indicator_csv(warehouse.spark, path, each.staging))
+
+
+def staged_indicators(warehouse: TableStore) -> DataFrame:
+    """Both CSV staging tables as one, told apart by ``dataset``."""
+    files = [
+        warehouse.read(each.staging)
+        .toDF(*CSV_FIELDS)
+        .selectExpr(f"'{each.dataset}' AS dataset", "*")
+        for each in INDICATORS
+    ]
+    return reduce(DataFrame.unionByName, files)
+
+
+def _stage_indicator_records(warehouse: TableStore, records: DataFrame) -> None:
+    """Lay the records out as CSV files and stage those. Badly quoted ones are quarantined."""
+    spark = warehouse.spark
 
     def stage(indicator: Indicator) -> None:
         path = f"{scratch_folder(spark, 'indicators')}/{indicator.file_name}"
@@ -98,10 +114,9 @@ def stage_indicators(warehouse: TableStore, delivery: TableStore) -> None:
         warehouse.replace(indicator.staging, fields)
 
     datasets = tuple(indicator.dataset for indicator in INDICATORS)
-    records = delivery.read(INDICATOR_RECORDS).where(f"dataset IN {datasets}")
     malformed = (
         data_records(records)
-        .where("NOT is_well_quoted")
+        .where(f"dataset IN {datasets} AND NOT is_well_quoted")
         .selectExpr("dataset", "'bad_quotes' AS reason", "record_text AS content")
     )
     in_parallel(
@@ -109,14 +124,3 @@ def stage_indicators(warehouse: TableStore, delivery: TableStore) -> None:
         *[partial(stage, indicator) for indicator in INDICATORS],
         lambda: quarantine(warehouse, INDICATOR_QUARANTINE, malformed),
     )
-
-
-def staged_indicators(warehouse: TableStore) -> DataFrame:
-    """Both CSV staging tables as one, told apart by ``dataset``."""
-    files = [
-        warehouse.read(each.staging)
-        .toDF(*CSV_FIELDS)
-        .selectExpr(f"'{each.dataset}' AS dataset", "*")
-        for each in INDICATORS
-    ]
-    return reduce(DataFrame.unionByName, files)

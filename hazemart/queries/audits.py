@@ -97,13 +97,14 @@ def weather_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Station-hours whose weather was staged more than once, and whether the copies agree."""
     responses = TableStore(spark, folder).read_spread(WEATHER_RESPONSES)
     measures = list(VARIABLES.values())
-    copies = weather_positions(responses).groupBy(*STATION_HOUR, "fetch_id", *measures).count()
+    versions = weather_positions(responses).groupBy(*STATION_HOUR, "fetch_id", *measures)
+    copies = materialize(versions.count(), "weather-copies")
     # The two distinct counts triple their input, so they only see the few hours that overlap.
     overlapping = (
         copies.groupBy(*STATION_HOUR).agg(F.sum("count").alias("positions")).where("positions > 1")
     )
     return (
-        copies.join(never_broadcast(overlapping), STATION_HOUR)
+        copies.join(overlapping, STATION_HOUR)
         .groupBy(*STATION_HOUR, "positions")
         .agg(
             F.expr("count(DISTINCT fetch_id) AS fetches"),

@@ -23,6 +23,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of a persisted batch by its data, like those of any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A response can be hundreds of kilobytes, and a batch of them has to fit a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Ten years of monthly folders are listed sooner than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Codes and units need no ICU case tables, which take seconds to load in each JVM.
@@ -41,6 +43,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Give a SQL setting another value inside a ``with`` block."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` inside a ``with`` block. Lineage is kept, so lost blocks are recomputed."""
@@ -53,7 +66,7 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def precomputed(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`persisted`, but fill the cache first, so that parallel steps do not race to."""
+    """Like :func:`persisted`, but filled at once, so that parallel steps do not each fill it."""
     with persisted(rows):
         rows.count()
         yield rows

@@ -29,6 +29,12 @@ class Location:
         names = (entry.getPath().getName() for entry in self.file_system.listStatus(self.path))
         return (name for name in names if not name.startswith(("_", ".")))
 
+    def matches(self) -> list[str]:
+        """The paths that match this one as a glob pattern, most recently changed first."""
+        entries = self.file_system.globStatus(self.path) or ()
+        newest_first = sorted(entries, key=lambda entry: -entry.getModificationTime())
+        return [entry.getPath().toString() for entry in newest_first]
+
     def files_and_bytes(self) -> tuple[int, int]:
         """The number of files at any depth, and their total size."""
         summary = self.file_system.getContentSummary(self.path)

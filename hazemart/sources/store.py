@@ -120,6 +120,20 @@ class TableStore:
             "partitionOverwriteMode", "dynamic"
         ).parquet(self.path(table))
 
+    def restore_lost_periods(self) -> None:
+        """Repair what an application leaves if it dies in the very moment of a rewrite's commit.
+
+        Spark then has removed a partition and not yet moved in its successor, which lies complete
+        in a hidden folder. Jobs call this before they merge, or they would take the period for
+        empty. It must not run while another job writes.
+        """
+        for marker in Location(self.spark, f"{self.root}/*/.spark-staging-*/_SUCCESS").matches():
+            table, staging, _ = marker.rsplit("/", 2)
+            for name in Location(self.spark, f"{table}/{staging}").children():
+                partition = Location(self.spark, f"{table}/{name}")
+                if not partition.exists():
+                    Location(self.spark, f"{table}/{staging}/{name}").move_to(partition)
+
     def _location(self, table: Table) -> Location:
         return Location(self.spark, self.path(table))
 

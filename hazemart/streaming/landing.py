@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemart.functions.times import epoch_micros
-from hazemart.session import in_parallel
+from hazemart.session import in_parallel, setting
 from hazemart.sources.files import Location
 from hazemart.sources.scratch import scratch_folder
 from hazemart.sources.store import TableStore
@@ -29,20 +29,28 @@ def landed(landing: TableStore, table: Table, batch_bytes: int = BATCH_BYTES) ->
 
 
 def consume(
-    stream: DataFrame, apply_batch: Callable[[DataFrame], None], target: TableStore, job: str
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame], None],
+    target: TableStore,
+    job: str,
+    state_partitions: int | None = None,
 ) -> None:
     """Apply all batches that have landed since the job last ran, then return.
 
     Progress is kept with the target's tables. After a stop the unfinished batch is delivered
     again, so ``apply_batch`` must be safe to repeat.
     """
-    query = (
+    spark = stream.sparkSession
+    target.restore_lost_periods()
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: apply_batch(batch))
         .option("checkpointLocation", f"{target.root}/_checkpoints/{job}")
         .trigger(availableNow=True)
-        .start()
     )
+    partitions = "spark.sql.shuffle.partitions"
+    with setting(spark, partitions, state_partitions or spark.conf.get(partitions)):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

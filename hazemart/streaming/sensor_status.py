@@ -44,12 +44,19 @@ def sensor_states(readings: DataFrame) -> DataFrame:
 
 
 def update_sensor_states(
-    target: TableStore, landing: TableStore, batch_bytes: int = BATCH_BYTES
+    target: TableStore,
+    landing: TableStore,
+    batch_bytes: int = BATCH_BYTES,
+    state_partitions: int | None = None,
 ) -> None:
     """Bring the stored sensor states up to date with all landed readings.
 
     Spark's state store holds one small row per sensor. A batch emits the totals of the sensors
     that it changed, not increments, so storing it twice counts nothing twice.
+
+    Args:
+        state_partitions: fixed by the first run. Each one commits a file per batch, whatever the
+            batch's size, so the default is one per core.
     """
 
     def apply_batch(changed: DataFrame) -> None:
@@ -57,7 +64,8 @@ def update_sensor_states(
         target.rewrite(SENSOR_STATES, upsert(stored, changed, SENSOR_STATES.key))
 
     states = sensor_states(landed(landing, READINGS, batch_bytes))
-    consume(states, apply_batch, target, SENSOR_STATES.name)
+    partitions = state_partitions or target.spark.sparkContext.defaultParallelism
+    consume(states, apply_batch, target, SENSOR_STATES.name, partitions)
 
 
 def sensor_status(target: TableStore, now: datetime, patience: timedelta = DAY) -> DataFrame:

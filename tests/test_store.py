@@ -79,6 +79,19 @@ def test_a_rewrite_whose_tasks_fail_leaves_the_table_as_it_was(spark, warehouse)
     assert rows_of(warehouse.read(POLLUTANTS)) == [(1, "pm25", "x", "x")]
 
 
+def test_a_period_lost_in_a_commit_is_restored_but_unfinished_output_is_not(spark, warehouse):
+    warehouse.replace(HOURLY_FACT, facts_at(spark, STORED))
+    table = Path(warehouse.path(HOURLY_FACT))
+    for job, period in (("committed", "period=2024-01"), ("unfinished", "period=2024-02")):
+        (table / f".spark-staging-{job}").mkdir()
+        (table / period).rename(table / f".spark-staging-{job}" / period)
+    (table / ".spark-staging-committed" / "_SUCCESS").touch()
+
+    warehouse.restore_lost_periods()
+
+    assert rows_of(warehouse.read(HOURLY_FACT), "date_heure_utc") == [(at(t),) for t in STORED[:3]]
+
+
 def test_a_new_member_never_takes_a_stored_id(spark, warehouse):
     newcomer = frame(spark, POLLUTANTS, [{"parameter_code": "nox"}])
     [(wanted,)] = newcomer.select(surrogate_id(POLLUTANTS.key)).collect()
