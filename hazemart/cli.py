@@ -5,11 +5,12 @@ from __future__ import annotations
 import argparse
 import os
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazemart.operators.request_windows import LOOK_BACK
 from hazemart.plans import harvest, maintenance, refresh, warehouse_setup
 from hazemart.queries.monitoring import validation_report
 from hazemart.sources.registry import read_registry
@@ -56,6 +57,7 @@ def _harvest(warehouse: TableStore, options: argparse.Namespace) -> DataFrame:
         Service(options.weather_url, transport=transport),
         options.now,
         options.backfill,
+        timedelta(days=options.look_back),
     )
 
 
@@ -157,6 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--credential-variable", help="environment variable with the API key")
     fetching.add_argument("--connections", type=int, help="requests under way at once per service")
     fetching.add_argument("--backfill", action="store_true", help="fetch all due windows and pages")
+    fetching.add_argument(
+        "--look-back", type=int, default=LOOK_BACK.days, help="days of history for a new series"
+    )
     for load in (command(_rebuild, "delivery"), command(_refresh, "delivery")):
         load.add_argument("--indicators", help="folder of the CSV files, if not the delivery")
     command(_stream, "landing").add_argument("job", choices=["refresh", *READING_STREAMS])

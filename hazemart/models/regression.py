@@ -26,12 +26,13 @@ def least_squares(
     normal equations is then solved in fractions. So a fit that is not unique is recognised without
     any tolerance. Gives ``row_count`` and ``fit``: the intercept, the coefficients and R², or null.
     """
-    terms = ["1", *predictors, target]
-    sums = [f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2)]
+    terms = [*predictors, target]
+    sums = ["count(*)", *[f"sum({term})" for term in terms]]
+    sums += [f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2)]
 
     @F.pandas_udf("array<double>")
     def fit(groups: pd.Series) -> pd.Series:
-        return groups.map(lambda products: _solve(products, len(terms)))
+        return groups.map(lambda products: _solve(products, 1 + len(terms)))
 
     return (
         rows.groupBy(*key)

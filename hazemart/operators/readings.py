@@ -13,7 +13,7 @@ from hazemart.functions.pollutants import (
     standard_value,
 )
 from hazemart.functions.times import hour_start
-from hazemart.operators.responses import accepted, with_columns_once, with_document
+from hazemart.operators.responses import accepted, body_get, with_columns_once, with_document
 from hazemart.operators.stations import of_active_stations
 from hazemart.tables import READING_COLUMNS, READINGS
 
@@ -41,7 +41,7 @@ def explode_measurements(responses: DataFrame) -> DataFrame:
     """
     return (
         with_document(responses)
-        .withColumn("results", json_get("document", "results", "array<variant>"))
+        .withColumn("results", body_get("results", "array<variant>"))
         .selectExpr(
             "fetch_id",
             "station_code",

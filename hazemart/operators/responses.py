@@ -22,17 +22,25 @@ _STRICT_JSON = {
 
 
 def with_document(responses: DataFrame, body: str = "api_result") -> DataFrame:
-    """Add ``document``: the body as a variant, or null unless all of it is valid JSON.
+    """Add ``document``, to be read with :func:`body_get`; null unless the body is valid JSON.
 
     Spark's parsers stop after the first value and ignore what follows. Parsing the body as the
     first element of an array whose second element is known forces them to read to the end.
     """
     wrapped = F.expr(f"try_parse_json(concat('[', {body}, ',{_END_MARK}]'))")
-    document = F.expr(
-        """CASE WHEN try_variant_get(document, '$[1].end_of_body', 'boolean')
-            THEN try_variant_get(document, '$[0]', 'variant') END"""
-    )
-    return responses.withColumn("document", wrapped).withColumn("document", document)
+    whole = F.expr("if(try_variant_get(document, '$[1].end_of_body', 'boolean'), document, NULL)")
+    return responses.withColumn("document", wrapped).withColumn("document", whole)
+
+
+def body_get(path: str | None, sql_type: str) -> Column:
+    """The field at a dotted ``path`` of the parsed body, or with no path the body itself."""
+    return F.try_variant_get("document", f"$[0].{path}" if path else "$[0]", sql_type)
+
+
+def body_array_size(path: str) -> Column:
+    """The length of the array at a dotted ``path`` of the parsed body; null if there is none."""
+    # Elements that are read as a struct without fields are neither copied nor converted.
+    return F.array_size(body_get(path, "array<struct<>>"))
 
 
 def with_field(responses: DataFrame, name: str, sql_type: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,16 +55,10 @@ class Selection:
     annee: Collection[int] | None = None
     parameter_code: Collection[str] | None = None
 
-    def restricts(self, dimension: Table) -> bool:
-        """Whether any filter is set on a column of the dimension."""
-        return any(getattr(self, column, None) is not None for column in dimension.columns)
-
-    def apply(self, members: DataFrame) -> DataFrame:
-        """The rows of a dimension that pass the filters on its columns."""
-        for column, values in vars(self).items():
-            if values is not None and column in members.columns:
-                members = members.where(F.col(column).isin(list(values)))
-        return members
+    def on(self, dimension: Table) -> dict[str, Collection]:
+        """The filters that are set on columns of the dimension."""
+        filters = vars(self)
+        return {name: filters[name] for name in dimension.columns if filters.get(name) is not None}
 
 
 EVERYTHING = Selection()
@@ -91,15 +86,20 @@ class Star:
     def facts(self) -> DataFrame:
         """The selected facts, not yet matched to the dimensions."""
         selection, facts = self._selection, self._facts_of_selected_years()
-        if selection.restricts(POLLUTANTS):
+        if selection.on(POLLUTANTS):
             facts = facts.join(self._members(POLLUTANTS), "id_polluant", "left_semi")
-        if selection.restricts(STATIONS) or selection.restricts(COUNTRIES):
-            stations = self._members(STATIONS)
-            if selection.restricts(COUNTRIES):
-                stations = stations.join(self._members(COUNTRIES), "id_pays", "left_semi")
-            facts = facts.join(stations, "id_station", "left_semi")
+        if selection.on(STATIONS) or selection.on(COUNTRIES):
+            facts = facts.join(self.stations, "id_station", "left_semi")
         return facts
 
+    @cached_property
+    def stations(self) -> DataFrame:
+        """The selected stations, whether or not they have facts."""
+        stations = self._members(STATIONS)
+        if self._selection.on(COUNTRIES):
+            return stations.join(self._members(COUNTRIES), "id_pays", "left_semi")
+        return stations
+
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the dimensions' columns to rows that carry their ids; drop rows with unknown ids."""
         for dimension in self._dimensions:
@@ -132,8 +132,8 @@ class Star:
 
         A level is one or more columns. Those of the levels below a row's depth are null.
         """
-        columns = [column for level in levels for column in level]
-        prefixes = [sum(map(list, levels[:depth]), []) for depth in range(len(levels) + 1)]
+        columns = list(chain(*levels))
+        prefixes = [list(chain(*levels[:depth])) for depth in range(len(levels) + 1)]
         depth = " + ".join(f"(1 - grouping({level[0]}))" for level in levels)
         return (
             self.subtotals(columns)
@@ -143,7 +143,10 @@ class Star:
         )
 
     def _members(self, dimension: Table) -> DataFrame:
-        return self._selection.apply(self._warehouse.read(dimension))
+        members = self._warehouse.read(dimension)
+        for column, values in self._selection.on(dimension).items():
+            members = members.where(F.col(column).isin(list(values)))
+        return members
 
     def _facts_of_selected_years(self) -> DataFrame:
         years = self._selection.annee

@@ -19,7 +19,7 @@ from hazemart.functions.parsing import (
 from hazemart.functions.pollutants import is_tracked
 from hazemart.functions.times import as_utc, instant
 from hazemart.operators.merge import best_per_key
-from hazemart.operators.responses import accepted, with_columns_once, with_document
+from hazemart.operators.responses import accepted, body_get, with_columns_once, with_document
 from hazemart.tables import STATION_REGISTRY, STATIONS
 
 # How long a station may stay silent and still count as active.
@@ -64,7 +64,7 @@ def explode_locations(responses: DataFrame) -> DataFrame:
 
     Invalid JSON gives one row without an item, which keeps the text as ``unreadable_body``.
     """
-    items = F.coalesce(json_get("document", "results", "array<variant>"), F.array("document"))
+    items = F.coalesce(body_get("results", "array<variant>"), F.array(body_get(None, "variant")))
     return (
         with_document(responses)
         .withColumn("unreadable_body", F.expr("if(document IS NULL, api_result, NULL)"))

@@ -5,19 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazemart.operators.facts import LABELLED_FACT
 from hazemart.operators.indicators import EXPOSURE
 from hazemart.operators.refresh_log import with_rows_added
 from hazemart.operators.star import (
+    EVERYTHING,
     EXCEEDANCES,
     LATEST_INSERT,
     MEAN_AQI,
     MEAN_HUMIDITY,
     MEAN_TEMPERATURE,
     MEAN_VALUE,
+    Selection,
     Star,
 )
 from hazemart.sources.store import TableStore
-from hazemart.tables import ANNUAL_FACT, COUNTRIES, POLLUTANTS, REFRESH_LOG, STATIONS
+from hazemart.tables import (
+    ANNUAL_FACT,
+    COUNTRIES,
+    POLLUTANTS,
+    REFRESH_LOG,
+    STATIONS,
+    WEATHER_CLASSES,
+)
 
 
 def active_station_countries(warehouse: TableStore) -> DataFrame:
@@ -37,9 +47,9 @@ def active_station_countries(warehouse: TableStore) -> DataFrame:
     )
 
 
-def annual_station_pollution(warehouse: TableStore) -> DataFrame:
+def annual_station_pollution(warehouse: TableStore, selection: Selection = EVERYTHING) -> DataFrame:
     """Mean level, score and weather, and hours above the threshold, per station and year."""
-    return Star(warehouse, STATIONS, COUNTRIES, POLLUTANTS).summarize(
+    return Star(warehouse, STATIONS, COUNTRIES, POLLUTANTS, selection=selection).summarize(
         ["pays_nom", "station_code", "station_nom", "annee", "parameter_code", "parameter_nom"],
         valeur_moyenne=MEAN_VALUE,
         aqi_moyen=MEAN_AQI,
@@ -61,14 +71,14 @@ def active_country_indicators(warehouse: TableStore) -> DataFrame:
     )
 
 
-def country_year_pm25(warehouse: TableStore) -> DataFrame:
+def country_year_pm25(warehouse: TableStore, selection: Selection = EVERYTHING) -> DataFrame:
     """Station PM2.5 per country and year. Monitored years without PM2.5 have a count of 0."""
 
     def pm25(total: str) -> str:
         return f"{total} FILTER (WHERE parameter_code = 'pm25')"
 
     facts = pm25("sum(facts)")
-    return Star(warehouse, STATIONS, COUNTRIES, POLLUTANTS).summarize(
+    return Star(warehouse, STATIONS, COUNTRIES, POLLUTANTS, selection=selection).summarize(
         ["id_pays", "pays_code", "pays_nom", "annee"],
         station_pm25_moyen=f"double({pm25('sum(value_sum)')}) / {facts}",
         station_pm25_aqi_moyen=f"{pm25('sum(aqi_sum)')} / {facts}",
@@ -77,7 +87,7 @@ def country_year_pm25(warehouse: TableStore) -> DataFrame:
     )
 
 
-def station_vs_country_pm25(warehouse: TableStore) -> DataFrame:
+def station_vs_country_pm25(warehouse: TableStore, selection: Selection = EVERYTHING) -> DataFrame:
     """What a country's stations measured, minus its published exposure for the same year."""
     exposure = (
         warehouse.read(ANNUAL_FACT)
@@ -85,7 +95,7 @@ def station_vs_country_pm25(warehouse: TableStore) -> DataFrame:
         .selectExpr("id_pays", "annee", "indicator_valeur AS country_pm25_exposure")
     )
     return (
-        country_year_pm25(warehouse)
+        country_year_pm25(warehouse, selection)
         .where("station_pm25_nb_mesures > 0")
         .join(exposure, ["id_pays", "annee"])
         .selectExpr(
@@ -102,6 +112,12 @@ def station_vs_country_pm25(warehouse: TableStore) -> DataFrame:
     )
 
 
+def labelled_hourly_fact(warehouse: TableStore) -> DataFrame:
+    """The stored hourly fact with codes and weather bands in place of its ids."""
+    star = Star(warehouse, STATIONS, POLLUTANTS, WEATHER_CLASSES)
+    return star.details().select(*LABELLED_FACT, "inserted_at_utc")
+
+
 def refresh_status(warehouse: TableStore) -> DataFrame:
     """Every refresh run with the rows that it added."""
     return with_rows_added(warehouse.read(REFRESH_LOG))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemart.functions.parsing import json_get
 from hazemart.operators import request_windows
 from hazemart.operators.merge import upsert
 from hazemart.operators.readings import PAGE_SIZE
-from hazemart.operators.responses import with_document
+from hazemart.operators.responses import body_array_size, with_document
 from hazemart.operators.stations import best_locations, parse_locations, sensor_catalog
 from hazemart.operators.weather import VARIABLES
 from hazemart.session import in_parallel
@@ -69,7 +68,7 @@ def fetch_measurements(
     )
     answers = page = fetch(windows.withColumn("full_url", first_page), service, last_fetch_id)
     for page_no in count(2) if all_pages else ():
-        readings = F.array_size(json_get("document", "results", "array<variant>"))
+        readings = body_array_size("results")
         unfinished = with_document(page).where(readings >= PAGE_SIZE).select(*windows.columns)
         url = F.concat(first_page, F.lit(f"&page={page_no}"))
         following = fetch(unfinished.withColumn("full_url", url), service, _last_id(page))
@@ -98,7 +97,7 @@ def fetch_weather(
     )
     if store.exists(WEATHER_RESPONSES):
         last_fetch_id = max(last_fetch_id, _last_id(store.read(WEATHER_RESPONSES)))
-    has_times = json_get("document", "hourly.time", "array<variant>").isNotNull()
+    has_times = body_array_size("hourly.time").isNotNull()
     answers = (
         with_document(fetch(requests, service, last_fetch_id))
         .withColumn("staged", F.expr(SUCCESSFUL) & has_times)
@@ -116,6 +115,7 @@ def harvest(
     weather: Service,
     now: datetime,
     backfill: bool = False,
+    look_back: timedelta = request_windows.LOOK_BACK,
 ) -> DataFrame:
     """Fetch all that is due into a delivery folder, for a refresh or a rebuild to load.
 
@@ -125,6 +125,7 @@ def harvest(
 
     Args:
         backfill: ask for every due window and page of readings, not only each sensor's next.
+        look_back: how far back to start a series that has no facts yet.
     """
 
     def last_id(table: Table) -> int:
@@ -143,7 +144,7 @@ def harvest(
             warehouse.read_or_empty(HOURLY_FACT), stored, warehouse.read_or_empty(POLLUTANTS)
         )
         sensors = sensor_catalog(responses, stations)
-        spans = request_windows.with_due_span(sensors, stations, marks, now)
+        spans = request_windows.with_due_span(sensors, stations, marks, now, look_back)
         plan = request_windows.backfill_windows if backfill else request_windows.next_windows
         windows = request_windows.as_request_text(plan(spans))
         after = last_id(MEASUREMENT_RESPONSES)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazemart.functions.parsing import first_reason, json_get
+from hazemart.functions.parsing import first_reason
 from hazemart.functions.pollutants import is_converted, is_tracked, standard_unit, standard_value
 from hazemart.functions.times import DAY, HOUR, epoch_micros, micros
 from hazemart.operators.readings import (
@@ -19,7 +19,7 @@ from hazemart.operators.readings import (
     with_hour,
 )
 from hazemart.operators.request_windows import SERIES, WINDOW, measurement_marks
-from hazemart.operators.responses import never_broadcast, rejected, with_document
+from hazemart.operators.responses import body_array_size, never_broadcast, rejected, with_document
 from hazemart.operators.series import find_gaps, find_runs, unchanged
 from hazemart.operators.star import SERIES_IDS, Star
 from hazemart.operators.stations import parse_locations
@@ -49,7 +49,7 @@ def payload_audit(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableStore(spark, folder)
     measured = [
         with_document(tables.read_spread(table))
-        .withColumn("elements", F.array_size(json_get("document", path, "array<variant>")))
+        .withColumn("elements", body_array_size(path))
         .selectExpr(
             f"'{source}' AS source",
             "fetch_id",

@@ -102,17 +102,15 @@ def quality_kpis(spark: SparkSession, folder: str, selection: Selection = EVERYT
     )
 
 
-def station_map(spark: SparkSession, folder: str) -> DataFrame:
+def station_map(spark: SparkSession, folder: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Every active station with its position, its number of facts and their mean score."""
     warehouse = TableStore(spark, folder)
-    totals = (
-        warehouse.read(HOURLY_FACT)
-        .groupBy("id_station")
-        .agg(F.count("*").alias("facts"), F.avg("indice_aqi").alias("mean_aqi"))
+    star = Star(warehouse, selection=selection)
+    totals = star.facts.groupBy("id_station").agg(
+        F.count("*").alias("facts"), F.avg("indice_aqi").alias("mean_aqi")
     )
     return (
-        warehouse.read(STATIONS)
-        .where("is_active")
+        star.stations.where("is_active")
         .join(totals, "id_station", "left")
         .join(warehouse.read(COUNTRIES), "id_pays", "left")
         .selectExpr(

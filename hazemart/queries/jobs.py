@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from hazemart.functions.times import instant
 from hazemart.operators import views
-from hazemart.operators.facts import LABELLED_FACT
-from hazemart.operators.star import Star
 from hazemart.operators.weather import weather_hours
 from hazemart.plans import loads, maintenance, refresh
 from hazemart.queries.rehearsal import AS_OF, new_store
@@ -55,7 +53,7 @@ def pollution_load(spark: SparkSession, folder: str, now: datetime = AS_OF) -> D
     source = TableStore(spark, folder)
     warehouse = new_store(source, "pollution", COUNTRIES, *HOURLY_STAR)
     loads.load_pollution(warehouse, source, now)
-    return labelled_hourly_fact(warehouse)
+    return views.labelled_hourly_fact(warehouse)
 
 
 def hourly_fact_upsert(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
@@ -64,7 +62,7 @@ def hourly_fact_upsert(spark: SparkSession, folder: str, now: datetime = AS_OF)
     warehouse = new_store(source, "hourly-fact", *HOURLY_STAR)
     with persisted(weather_hours(source.read_spread(WEATHER_RESPONSES))) as weather:
         loads.load_hourly_facts(warehouse, source.read(READINGS), weather, now)
-    return labelled_hourly_fact(warehouse)
+    return views.labelled_hourly_fact(warehouse)
 
 
 def weather_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,9 +136,3 @@ def retire_stale_stations(spark: SparkSession, folder: str, now: datetime = AS_O
             F.col("source_active_station").alias("country_active"),
         )
     )
-
-
-def labelled_hourly_fact(warehouse: TableStore) -> DataFrame:
-    """The stored hourly fact with codes and weather bands in place of its ids."""
-    star = Star(warehouse, STATIONS, POLLUTANTS, WEATHER_CLASSES)
-    return star.details().select(*LABELLED_FACT, "inserted_at_utc")

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from hazemart.functions.times import HOUR, hour_start, interval
 from hazemart.models import forecast
 from hazemart.models.clusters import k_means
+from hazemart.models.profiles import CLUSTER_PROFILES, HOURS_PER_DAY, daily_profiles
 from hazemart.models.regression import least_squares
 from hazemart.operators import views
 from hazemart.operators.indicators import DEATH_RATE, EXPOSURE
 from hazemart.operators.merge import best_per_key
 from hazemart.operators.readings import IS_COMPLETE
 from hazemart.operators.request_windows import SERIES
-from hazemart.operators.star import SERIES_IDS, Selection, Star
+from hazemart.operators.star import SERIES_IDS, Star
 from hazemart.sources.scratch import materialize, work_folder
 from hazemart.sources.store import TableStore
-from hazemart.tables import COUNTRIES, POLLUTANTS, READINGS, STATIONS, Table
+from hazemart.tables import COUNTRIES, POLLUTANTS, READINGS, STATIONS
 
 WEATHER_FACTORS = {
     "temperature": "temperature_c",
@@ -32,8 +33,6 @@ WEATHER_FACTORS = {
 PERCENTILE_ACCURACY = 1000
 SKETCH_BITS = 14
 
-CLUSTER_PROFILES = Table("cluster_profiles", {"cluster_no": "int", "profile": "array<double>"})
-
 
 def weather_pollution_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each pollutant follows temperature, humidity, wind and rain at each station."""
@@ -150,32 +149,6 @@ def next_hour_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.score(latest.select(*SERIES, next_hour, "situation.*"), model)
 
 
-def daily_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's PM2.5 means for the 24 local hours, relative to their average, and its peak.
-
-    Stations that lack an hour, or whose average is not positive, have no profile.
-    """
-    pm25 = Selection(parameter_code=["pm25"])
-    star = Star(TableStore(spark, folder), STATIONS, POLLUTANTS, selection=pm25)
-    return (
-        star.label_locally(star.facts)
-        .groupBy("station_code", F.hour("local_time").alias("hour"))
-        .agg(F.expr("CAST(sum(valeur) / count(*) AS decimal(28,20)) AS mean"))
-        .groupBy("station_code")
-        .agg(
-            F.expr("sort_array(collect_list(struct(hour, mean))).mean AS means"),
-            F.expr("double(round(sum(mean), 18)) / 24 AS average"),
-        )
-        .where("size(means) = 24 AND average > 0")
-        .selectExpr(
-            "station_code",
-            "int(array_position(means, array_max(means)) - 1) AS peak_hour",
-            # Rounding makes cycles of the same shape equal, whatever their level.
-            "transform(means, mean -> round(double(mean) / average, 12)) AS profile",
-        )
-    )
-
-
 def station_profile_clusters(
     spark: SparkSession, folder: str, clusters: int = 4, model_folder: str | None = None
 ) -> DataFrame:
@@ -183,8 +156,8 @@ def station_profile_clusters(
 
     Each cluster's mean profile is stored in ``model_folder``, by default a new shared folder.
     """
-    profiles = materialize(daily_profiles(spark, folder), "profiles")
-    assigned, means = k_means(profiles, "profile", width=24, k=clusters)
+    profiles = materialize(daily_profiles(TableStore(spark, folder)), "profiles")
+    assigned, means = k_means(profiles, "profile", HOURS_PER_DAY, clusters)
     models = TableStore(spark, model_folder or work_folder(spark, "clusters"))
     models.replace(CLUSTER_PROFILES, means)
     return assigned.select("station_code", "peak_hour", "cluster_no", "distance")

@@ -12,7 +12,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemart.queries.jobs import HOURLY_STAR, labelled_hourly_fact
+from hazemart.operators.views import labelled_hourly_fact
+from hazemart.queries.jobs import HOURLY_STAR
 from hazemart.queries.rehearsal import AS_OF, new_store
 from hazemart.sources.store import TableStore
 from hazemart.streaming import alerts, enrichment, hourly_means, refresh, sensor_status

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazemart.operators import views
 from hazemart.operators.refresh_log import with_recency
+from hazemart.operators.star import EVERYTHING, Selection
 from hazemart.plans import warehouse_setup
 from hazemart.sources.store import TableStore
 
@@ -15,9 +16,11 @@ def active_station_countries(spark: SparkSession, folder: str) -> DataFrame:
     return views.active_station_countries(TableStore(spark, folder))
 
 
-def annual_station_pollution(spark: SparkSession, folder: str) -> DataFrame:
+def annual_station_pollution(
+    spark: SparkSession, folder: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The main view: annual level, score, exceedances and weather per station and pollutant."""
-    return views.annual_station_pollution(TableStore(spark, folder))
+    return views.annual_station_pollution(TableStore(spark, folder), selection)
 
 
 def active_country_indicators(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,14 +28,18 @@ def active_country_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return views.active_country_indicators(TableStore(spark, folder))
 
 
-def country_year_pm25(spark: SparkSession, folder: str) -> DataFrame:
+def country_year_pm25(
+    spark: SparkSession, folder: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Station PM2.5 per country and year, also for monitored years that have none."""
-    return views.country_year_pm25(TableStore(spark, folder)).drop("id_pays")
+    return views.country_year_pm25(TableStore(spark, folder), selection).drop("id_pays")
 
 
-def station_vs_country_pm25(spark: SparkSession, folder: str) -> DataFrame:
+def station_vs_country_pm25(
+    spark: SparkSession, folder: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Measured PM2.5 against the country's published exposure for the same year."""
-    return views.station_vs_country_pm25(TableStore(spark, folder))
+    return views.station_vs_country_pm25(TableStore(spark, folder), selection)
 
 
 def refresh_status(spark: SparkSession, folder: str) -> DataFrame:

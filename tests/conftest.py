@@ -45,7 +45,7 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample() -> str:
-    """A sample with enough history to judge models on."""
+    """A sample with enough history to test models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -13,9 +13,9 @@ import pytest
 from hazemart import tables
 from hazemart.functions.times import HOUR
 from hazemart.operators.indicators import DEATH_RATE, EXPOSURE
+from hazemart.operators.views import labelled_hourly_fact
 from hazemart.plans import loads, maintenance, refresh, warehouse_setup
 from hazemart.queries import audits, monitoring
-from hazemart.queries.jobs import labelled_hourly_fact
 from hazemart.sources.store import TableStore
 from tests.bodies import GATEWAY_ERROR, location, reading, results, weather
 from tests.support import at, data_files, frame, rows_of, write_tables

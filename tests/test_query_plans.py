@@ -16,7 +16,7 @@ from hazemart.queries import audits, dashboards, monitoring, time_series, transf
 from hazemart.session import in_parallel, persisted
 from hazemart.sources.store import TableStore
 from hazemart.tables import COUNTRIES, HOURLY_FACT, POLLUTANTS, STATIONS, WEATHER_RESPONSES
-from tests.support import assert_same_rows, functions_in, run_sql
+from tests.support import assert_matches_sql, functions_in, rows_of
 
 REPORTS = functions_in(audits, dashboards, monitoring, time_series, views)
 
@@ -75,9 +75,20 @@ def test_a_year_filter_skips_other_periods_and_reaches_the_files(spark, awkward,
 )
 def test_filters_apply_also_to_cards_that_do_not_show_them(spark, awkward, selection, condition):
     sql = """
-        SELECT year(date_heure_utc) AS annee, parameter_code, count(*)
+        SELECT year(date_heure_utc) AS annee, parameter_code, count(*) AS fact_rows
         FROM fait_pollution_heure JOIN dim_polluant USING (id_polluant)
         LEFT JOIN dim_station USING (id_station) LEFT JOIN dim_pays USING (id_pays)"""
     trend = dashboards.annual_trend(spark, awkward, selection)
-    _, expected = run_sql(awkward, f"{sql} WHERE {condition} GROUP BY ALL")
-    assert_same_rows(trend.select("annee", "parameter_code", "fact_rows").collect(), expected)
+    counts = trend.select("annee", "parameter_code", "fact_rows")
+    assert_matches_sql(counts, awkward, f"{sql} WHERE {condition} GROUP BY ALL")
+
+
+def test_the_map_keeps_selected_stations_that_have_no_selected_facts(spark, awkward):
+    points = dashboards.station_map(spark, awkward, Selection(continent=["Asia"], annee=[1999]))
+    assert rows_of(points, "station_code", "fact_rows", "mean_aqi") == [("B", 0, None)]
+
+
+def test_views_take_the_same_filters(spark, awkward):
+    filtered = views.station_vs_country_pm25(spark, awkward, Selection(pays_code=["IND"]))
+    expected = views.station_vs_country_pm25(spark, awkward).where("pays_code = 'IND'")
+    assert rows_of(filtered) == rows_of(expected) != []
