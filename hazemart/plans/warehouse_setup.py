@@ -32,7 +32,10 @@ def create_missing_tables(warehouse: TableStore) -> None:
 
 
 def reset(warehouse: TableStore) -> None:
-    """Drop the views and leave every table empty, except that the run log keeps its rows."""
+    """Drop the views and leave every table empty, except that the run log keeps its rows.
+
+    Streaming jobs keep their progress, and go on with the files that land after the reset.
+    """
     for name in VIEWS:
         warehouse.spark.catalog.dropTempView(name)
     stored = [table for table in WAREHOUSE if warehouse.exists(table)]

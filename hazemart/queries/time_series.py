@@ -106,13 +106,14 @@ def local_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def dominant_pollutant(spark: SparkSession, folder: str) -> DataFrame:
     """Each station-hour's pollutants side by side, and the one that drives its overall score."""
-    star = Star(TableStore(spark, folder), STATIONS, POLLUTANTS)
+    warehouse = TableStore(spark, folder)
     values = [
         f"max(if(parameter_code = '{code}', valeur, NULL)) AS value_{code}" for code in TRACKED
     ]
-    return (
-        star.details()
-        .groupBy("station_code", "date_heure_utc")
+    hours = (
+        Star(warehouse, POLLUTANTS)
+        .details()
+        .groupBy("id_station", "date_heure_utc")
         .agg(
             F.expr("count(*) AS pollutants"),
             F.expr("max(indice_aqi) AS overall_aqi"),
@@ -121,3 +122,5 @@ def dominant_pollutant(spark: SparkSession, folder: str) -> DataFrame:
             *map(F.expr, values),
         )
     )
+    named = hours.join(warehouse.read(STATIONS), "id_station")
+    return named.select("station_code", *hours.columns).drop("id_station")

@@ -20,7 +20,10 @@ BATCH_BYTES = 64 * 1024**3
 
 
 def landed(landing: TableStore, table: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The stream of the Parquet files that land, at any depth, in the table's folder."""
+    """The stream of the Parquet files that land, at any depth, in the table's folder.
+
+    A file counts however old its modification time is, since a copied backlog keeps its dates.
+    """
     return (
         landing.spark.readStream.schema(table.schema)
         .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
 from hazemart.cli import main
 from hazemart.queries.specs import spec_sql
+from hazemart.sources.services import Transport
 from hazemart.sources.store import TableStore
 from hazemart.streaming.alerts import current_alerts
-from hazemart.tables import READINGS
-from tests.support import land, run_sql
+from hazemart.tables import HOURLY_FACT, MEASUREMENT_RESPONSES, READINGS
+from tests.bodies import location, reading, results, weather
+from tests.support import land, rows_of, run_sql
 
 
 def test_import_refresh_and_read(spark, awkward, tmp_path, capsys):
@@ -36,6 +40,32 @@ def test_import_refresh_and_read(spark, awkward, tmp_path, capsys):
     assert pq.read_table(tmp_path / "kpis")["fact_rows"].to_pylist() == [facts]
 
 
+def test_harvest_and_rebuild(spark, warehouse, awkward, tmp_path, monkeypatch):
+    # The credential is made up for the test.
+    monkeypatch.setenv("AIR_API_KEY", "not-a-real-key")
+    bodies = {
+        ("air/locations/1", "not-a-real-key"): results(location()),
+        ("air/sensors/11/measurements", "not-a-real-key"): results(reading(20)),
+        ("weather", None): weather(["2025-01-01T00:00"]),
+    }
+
+    def send(request, headers, timeout):
+        return 200, bodies[request["full_url"].partition("?")[0], headers.get("X-API-Key")]
+
+    monkeypatch.setattr("hazemart.cli.Transport", partial(Transport, send))
+    registry = tmp_path / "stations.csv"
+    registry.write_text("pays_code,pays_nom,station_code,city,location_id\nFRA,France,A,,1\n")
+    delivery = TableStore(spark, str(tmp_path / "delivery"))
+    common = [warehouse.root, delivery.root, "--now", "2025-01-04T02:00"]
+    services = ["--air-url=air", "--weather-url=weather", "--credential-variable=AIR_API_KEY"]
+
+    main(["harvest", *common, *services, f"--registry={registry}", "--backfill", "--look-back=20"])
+    main(["rebuild", *common, "--indicators", awkward])
+
+    assert delivery.read(MEASUREMENT_RESPONSES).count() == 3
+    assert rows_of(warehouse.read(HOURLY_FACT), "valeur") == [(20,)]
+
+
 def test_stream(spark, warehouse, tmp_path):
     landing = TableStore(spark, str(tmp_path / "landing"))
     land(landing, READINGS, [{"valeur": 16}])

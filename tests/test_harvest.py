@@ -58,6 +58,11 @@ def test_http_errors_keep_their_body_and_redirects_get_no_credential(monkeypatch
     assert http_get(request, {"X-API-Key": CREDENTIAL}, 10) == (503, "fermé")
 
 
+def test_the_default_transport_runs_on_the_executors(spark):
+    requests = spark.sql("SELECT 'data:,caf%C3%A9' AS full_url")
+    assert rows_of(fetch(requests, Service("", attempts=1)), "api_result") == [("café",)]
+
+
 def test_a_request_is_sent_once_and_its_credential_is_stored_nowhere(spark, warehouse, tmp_path):
     log = tmp_path / "sent"
 
