@@ -38,9 +38,10 @@ def upsert(
 
 
 def unseen(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The batch rows whose key is not stored yet. Nulls in the key are equal."""
-    same_key = F.expr(" AND ".join(f"batch.{column} <=> stored.{column}" for column in key))
-    return batch.alias("batch").join(stored.alias("stored"), same_key, "left_anti")
+    """The batch rows whose ``key`` expressions match no stored row. Nulls are equal."""
+    identity = f"struct({', '.join(key)}) AS row_key"
+    known = stored.selectExpr(identity)
+    return batch.selectExpr("*", identity).join(known, "row_key", "left_anti").drop("row_key")
 
 
 def best_per_key(rows: DataFrame, key: Sequence[str], preference: Sequence[str]) -> DataFrame:

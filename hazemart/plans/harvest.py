@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemart.operators import request_windows
 from hazemart.operators.merge import upsert
 from hazemart.operators.readings import PAGE_SIZE
-from hazemart.operators.responses import body_array_size, with_document
+from hazemart.operators.responses import body_array_size, body_get, with_document
 from hazemart.operators.stations import best_locations, parse_locations, sensor_catalog
 from hazemart.operators.weather import VARIABLES
 from hazemart.session import in_parallel
@@ -59,25 +60,17 @@ def fetch_measurements(
         all_pages: go on to the next page of every window whose page came back full. By default
             only the first is asked for.
     """
-    first_page = F.format_string(
+    url = F.format_string(
         f"%s/sensors/%s/measurements?limit={PAGE_SIZE}&datetime_from=%s&datetime_to=%s",
         F.lit(service.base_url),
         "sensor_id",
         "datetime_from",
         "datetime_to",
     )
-    answers = page = fetch(windows.withColumn("full_url", first_page), service, last_fetch_id)
-    for page_no in count(2) if all_pages else ():
-        readings = body_array_size("results")
-        unfinished = with_document(page).where(readings >= PAGE_SIZE).select(*windows.columns)
-        url = F.concat(first_page, F.lit(f"&page={page_no}"))
-        following = fetch(unfinished.withColumn("full_url", url), service, _last_id(page))
-        # A service that ignores the page number repeats itself, which ends the window too.
-        page = following.join(page, [*windows.columns, "api_result"], "left_anti")
-        page = materialize(page, "page")
-        if page.isEmpty():
-            break
-        answers = answers.unionByName(page)
+    answers = fetch(windows.withColumn("full_url", url), service, last_fetch_id)
+    if all_pages:
+        pages = _further_pages(answers, windows.columns, url, service)
+        answers = reduce(DataFrame.unionByName, pages, answers)
     store.replace(MEASUREMENT_RESPONSES, answers.where(SUCCESSFUL))
     return answers.withColumn("staged", F.expr(SUCCESSFUL))
 
@@ -90,11 +83,9 @@ def fetch_weather(
     Only answers with an array of times are staged, so an error never advances a station's mark.
     """
     query = ", ".join(f"'{name}=' || url_encode(string({name}))" for name in WEATHER_PARAMETERS)
-    requests = windows.withColumns(
-        {"hourly": F.lit(",".join(VARIABLES)), "timezone": F.lit("GMT")}
-    ).withColumn(
-        "full_url", F.concat(F.lit(f"{service.base_url}?"), F.expr(f"concat_ws('&', {query})"))
-    )
+    url = F.concat(F.lit(f"{service.base_url}?"), F.expr(f"concat_ws('&', {query})"))
+    constants = {"hourly": F.lit(",".join(VARIABLES)), "timezone": F.lit("GMT")}
+    requests = windows.withColumns(constants).withColumn("full_url", url)
     if store.exists(WEATHER_RESPONSES):
         last_fetch_id = max(last_fetch_id, _last_id(store.read(WEATHER_RESPONSES)))
     has_times = body_array_size("hourly.time").isNotNull()
@@ -168,5 +159,23 @@ def harvest(
     )
 
 
+def _further_pages(
+    page: DataFrame, window: list[str], url: Column, service: Service
+) -> Iterator[DataFrame]:
+    """The second, third and later pages, each for all windows whose page before was full."""
+    readings = F.sha2(body_get("results", "string"), 256)
+    for page_no in count(2):
+        full = with_document(page).where(body_array_size("results") >= PAGE_SIZE)
+        unfinished = materialize(full.select(*window, readings.alias("readings")), "full-pages")
+        if unfinished.isEmpty():
+            return
+        numbered = F.concat(url, F.lit(f"&page={page_no}"))
+        answers = fetch(unfinished.withColumn("full_url", numbered), service, _last_id(page))
+        # A service that ignores the page number repeats its readings, which ends the window too.
+        page = with_document(answers).where(~readings.eqNullSafe(F.col("readings")))
+        page = page.drop("document", "readings")
+        yield page
+
+
 def _last_id(responses: DataFrame) -> int:
     return responses.agg(F.max("fetch_id")).first()[0] or 0

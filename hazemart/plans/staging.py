@@ -32,8 +32,12 @@ from hazemart.tables import (
 
 
 def quarantine(warehouse: TableStore, table: Table, rejects: DataFrame) -> None:
-    """Add rejects to a quarantine table, unless an earlier run has done so."""
-    append_unseen(warehouse, table, rejects, list(table.columns))
+    """Add rejects to a quarantine table, unless an earlier run has done so.
+
+    Contents can be whole bodies, so they are compared by digest.
+    """
+    key = ["sha2(content, 256)" if name == "content" else name for name in table.columns]
+    append_unseen(warehouse, table, rejects, key)
 
 
 def choose_stations(warehouse: TableStore, responses: DataFrame, now: datetime) -> DataFrame:
