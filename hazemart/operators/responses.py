@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from hazemart.tables import REJECT_COLUMNS
 
 _END_MARK = '{"end_of_body":true}'
+# The direct reader takes numbers through doubles, which could change an array entry this long.
+_LONG_ENTRY = r"[\[,]\s*+-?[\d.]{17}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,20 +51,19 @@ def with_field(responses: DataFrame, name: str, sql_type: str) -> DataFrame:
     A body of the expected shape is read straight into the type, at half the cost of a variant.
     Only the others go through :func:`with_document`, which tells invalid from misshapen JSON.
     """
+    exact = f"if(api_result RLIKE r'{_LONG_ENTRY}', NULL, api_result)"
     direct = F.from_json(
-        F.expr(f"""concat('{{"items":[', api_result, ',{_END_MARK}]}}')"""),
+        F.expr(f"""concat('{{"items":[', {exact}, ',{_END_MARK}]}}')"""),
         f"items array<struct<{name}: {sql_type}, end_of_body: boolean>>, fault string",
         _STRICT_JSON,
     )
     regular = "(direct.fault IS NULL AND get(direct.items, 1).end_of_body IS TRUE)"
+    field = F.when(F.expr(regular), F.expr(f"direct.items[0].{name}")).otherwise(
+        body_get(name, sql_type)
+    )
     return (
         with_document(responses.withColumn("direct", direct), f"if({regular}, NULL, api_result)")
-        .selectExpr(
-            "*",
-            f"{regular} OR document IS NOT NULL AS is_json",
-            f"""if({regular}, direct.items[0].{name},
-                try_variant_get(document, '$.{name}', '{sql_type}')) AS {name}""",
-        )
+        .withColumns({"is_json": F.expr(f"{regular} OR document IS NOT NULL"), name: field})
         .drop("direct", "document")
     )
 

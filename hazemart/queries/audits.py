@@ -235,6 +235,7 @@ def stuck_sensor_runs(spark: SparkSession, folder: str, min_points: int = 12) ->
         .groupBy(*sensor, "date_heure_utc")
         .agg(F.max("valeur").alias("valeur"))
     )
+    # Readings lie much closer together than hourly facts, so their blocks are single days.
     return find_runs(
         points, sensor, "date_heure_utc", unchanged("valeur"), {"valeur": "max"}, min_points, DAY
     )

@@ -172,6 +172,17 @@ def test_a_short_rain_array_ends_the_weather_but_not_the_calendar(spark):
     assert weather_times(rows).count() == 3
 
 
+def test_a_misshapen_measure_leaves_the_times_readable(spark):
+    parsed = parse_weather(responses(spark, WEATHER_RESPONSES, weather(HOURS[:1], precipitation=0)))
+    assert rows_of(parsed, "bucket_utc", "reason") == [(at(HOURS[0]), "uneven_arrays")]
+
+
+def test_weather_is_rounded_from_all_its_digits(spark):
+    body = weather(HOURS[:2], temperature_2m=[1.005, 7]).replace("7]", "1.00499999999999999999]")
+    hours = weather_hours(responses(spark, WEATHER_RESPONSES, body))
+    assert rows_of(hours, "hour(bucket_utc)", "string(temperature_c)") == [(0, "1.01"), (1, "1.00")]
+
+
 def test_a_later_fetch_wins_an_hour_only_if_its_entry_is_usable(spark):
     first = weather(HOURS, wind_speed_10m=[10, 10, 10])
     second = weather(HOURS, wind_speed_10m=["n/a", 30, 0.09])
