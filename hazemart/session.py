@@ -23,6 +23,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of a persisted batch by its data, like those of any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The heavy aggregates have nearly a group per row, which a small first-level map only slows.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Readings take a few bytes each in Parquet, so a megabyte of them is already worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # A response can be hundreds of kilobytes, and a batch of them has to fit a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Ten years of monthly folders are listed sooner than a listing job starts.
