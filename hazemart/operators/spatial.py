@@ -103,9 +103,8 @@ def borrow_weather(
         "bucket_utc", geo.cell_of(widths[-1]).alias("cell"), geo.point_box().alias("box"), "offer"
     )
     bid = F.struct(geo.whole_metres("nearest").alias("distance_m"), "offer")
-    best = _in_reach(frontier.join(offers, in_cell), limit).groupBy(*STATION_HOUR).agg(
-        F.min(bid).alias("best")
-    )
+    candidates = _in_reach(frontier.join(offers, in_cell), limit)
+    best = candidates.groupBy(*STATION_HOUR).agg(F.min(bid).alias("best"))
     return hours.join(best, STATION_HOUR, "left").select(
         *STATION_HOUR,
         "best.offer.donor_code",
