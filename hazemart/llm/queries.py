@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hazemart.llm.embedding_dedup import embedding_groups
 from hazemart.llm.frames import read_table, text_or_empty
 from hazemart.llm.jaccard_join import similarity_groups
 from hazemart.llm.language_id import identify_language, train_language_model
@@ -35,6 +36,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan_mix(docs, rotating_weights(docs)).usage()
 
 
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the one vector kept of its group."""
+    return embedding_groups(read_table(spark, folder, "embeddings"))
+
+
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates: five-word shingles, similarity 0.8 or more."""
     return similarity_groups(read_table(spark, folder, "documents"))
