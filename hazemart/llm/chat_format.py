@@ -90,7 +90,7 @@ def format_conversations(
         ``turns_per_part`` turn numbers, so that an endless conversation is spread over tasks. Any
         other has the single part 0. Parts in order, end to end, are the whole conversation.
     """
-    first_reserved = _first_reserved_id(tokenizer)
+    first_reserved = tokenizer.n_ids
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
@@ -129,7 +129,7 @@ def parse_conversations(
         Its place, its ``turns``, the unescaped ``loss_text`` under the mask, and the decoded
         ``text``. With a lossless tokenizer, the turns are exactly those that were formatted.
     """
-    first_reserved = _first_reserved_id(tokenizer)
+    first_reserved = tokenizer.n_ids
     start, middle, end = map(re.escape, template.controls[1:])
     turn_pattern = re.compile(f"{start}(.*?){middle}(.*?){end}", re.DOTALL)
     turns_type = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
@@ -161,10 +161,6 @@ def parse_conversations(
     return formatted.mapInArrow(parse, PARSED)
 
 
-def _first_reserved_id(tokenizer: SharedTokenizer) -> int:
-    return max(tokenizer.model.get_vocab().values()) + 1
-
-
 def _assemble(
     parts: pa.RecordBatch, encoder: Encoder, template: ChatTemplate, first_reserved: int
 ) -> pa.RecordBatch:

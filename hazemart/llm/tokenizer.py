@@ -30,11 +30,13 @@ class SharedTokenizer:
 
     Attributes:
         version: the file's name and a digest of its content.
+        n_ids: the first id that no token of the file has, special or not.
         splits_at_spaces: whether a text's ids are those of its words, one after the other.
     """
 
     broadcast: Broadcast
     version: str
+    n_ids: int
     splits_at_spaces: bool
 
     @classmethod
@@ -51,11 +53,14 @@ class SharedTokenizer:
             raise ValueError(f"{file} is too large to be a tokenizer")
         content = file.read_bytes()
         definition = json.loads(content) | {"truncation": None, "padding": None}
+        model = Tokenizer.from_str(json.dumps(definition))
+        n_ids = max(model.get_vocab().values()) + 1
         if not match_special_tokens:
-            definition["added_tokens"] = []
+            model = Tokenizer.from_str(json.dumps(definition | {"added_tokens": []}))
         return cls(
-            spark.sparkContext.broadcast(Tokenizer.from_str(json.dumps(definition))),
+            spark.sparkContext.broadcast(model),
             f"{file.stem}@{hashlib.sha256(content).hexdigest()[:12]}",
+            n_ids,
             _splits_at_spaces(definition),
         )
 
