@@ -71,7 +71,7 @@ def embedding_groups(embeddings: DataFrame, settings: CapSettings = CapSettings(
     distinct, copies = _collapse_copies(rows.where("vector IS NOT NULL"))
     balls = stored(_balls(distinct, settings), "balls")
     found = stored(_verify(balls, _candidates(balls, settings), settings.cosine), "vector-links")
-    groups = components(found.where("a <> b").select("a", "b")).toDF("ball", "component")
+    groups = components(found).toDF("ball", "component")
     results = (
         balls.select("ball", F.inline(F.arrays_zip("members.id", "members.copies")))
         .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id")

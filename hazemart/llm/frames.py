@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazemart.operators.components import with_component
 from hazemart.session import setting
 from hazemart.sources.scratch import materialize
 
@@ -63,15 +62,33 @@ def unkeyed(rows: DataFrame, like: DataFrame, **results: Column) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of each ``node`` in the edges ``a``-``b``: the least node it can reach."""
-    both_ways = edges.select(
-        F.inline(F.expr("array(named_struct('a', a, 'b', b), named_struct('a', b, 'b', a))"))
-    )
-    nodes = both_ways.select(F.col("a").alias("node")).distinct()
-    labelled = stored(with_component(nodes, "node", both_ways), "labels")
-    # Stored, so that both sides of the join are shuffled and a huge component can be split.
-    least = stored(labelled.groupBy("component").agg(F.min("node").alias("least")), "components")
-    return labelled.join(least, "component").select("node", F.col("least").alias("component"))
+    """For each ``node`` of the edges ``a``-``b`` that can reach a lesser one, the least of them.
+
+    In each pass a node takes its least neighbour as parent. The edge to the parent moves up to the
+    grandparent, and any other edge moves to the parents of its ends, until only stars are left (Liu
+    and Tarjan, "Simple concurrent labeling algorithms for connected components", 2019). Nothing is
+    ever grouped by the centre of a star.
+    """
+    downwards = ("greatest(a, b) AS a", "least(a, b) AS b")
+    edges = stored(edges.where("a <> b").selectExpr(*downwards).distinct(), "edges")
+    while not edges.isEmpty():
+        # Stored, so that both sides of each join are shuffled and a hub can be split.
+        parents = stored(edges.groupBy("a").agg(F.min("b").alias("parent")), "parents")
+        moved = (
+            edges.join(parents, "a")
+            .join(parents.toDF("b", "above_b"), "b", "left")
+            .selectExpr(
+                "if(b = parent, a, parent) AS a",
+                "coalesce(above_b, b) AS b",
+                "b <> parent OR above_b IS NOT NULL AS has_moved",
+            )
+            .selectExpr(*downwards, "has_moved")
+        )
+        moved = stored(moved.groupBy("a", "b").agg(F.max("has_moved").alias("has_moved")), "edges")
+        edges = moved.where("a <> b").select("a", "b")
+        if moved.where("has_moved AND a <> b").isEmpty():
+            break
+    return edges.toDF("node", "component")
 
 
 def _column(name: str) -> Column:

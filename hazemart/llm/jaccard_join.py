@@ -56,8 +56,8 @@ def similarity_groups(docs: DataFrame, settings: JaccardSettings = JaccardSettin
     )
     sets = profiles.where("id IS NOT NULL AND rarest IS NOT NULL")
     paged = stored(_join_pages(sets, _regions(sets), settings), "page-groups")
-    across = stored(_join_across_pages(sets, paged.where("n_pages > 1"), settings), "page-links")
-    links = paged.selectExpr("id AS a", "label AS b").union(across).where("a <> b")
+    across = _join_across_pages(sets, paged.where("n_pages > 1"), settings)
+    links = paged.selectExpr("id AS a", "label AS b").union(across)
     groups = components(links).withColumnRenamed("node", "id")
     return profiles.join(groups, "id", "left").selectExpr(
         "id AS doc_id", "n_shingles", "coalesce(component, id) AS component_id"
@@ -79,8 +79,9 @@ def _regions(sets: DataFrame) -> DataFrame:
     hubs = routes.groupBy("route").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
     # Stored, so that both sides of the join are shuffled and a hot route can be split.
     hubs = stored(hubs.where("hub < last").drop("last"), "routes")
-    spokes = routes.join(hubs, "route").where("id <> hub").selectExpr("id AS a", "hub AS b")
-    return components(stored(spokes.distinct(), "spokes")).toDF("id", "region")
+    stars = components(routes.join(hubs, "route").selectExpr("id AS a", "hub AS b"))
+    centres = stars.selectExpr("component AS node", "component").distinct()
+    return stars.union(centres).toDF("id", "region")
 
 
 def _n_pages(settings: JaccardSettings, counted: Column) -> Column:
