@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,7 +19,7 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# These only affect speed, and give way to any value that the user has set.
+# These only affect speed. The library leaves them to the owner of the session; see `tune`.
 PREFERRED_SETTINGS = {
     # Split the join partition of a hot station even when that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -35,12 +37,25 @@ PREFERRED_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# The errors so far of each group of parallel steps that this thread works for.
+_FAILURES: ContextVar[tuple[list[BaseException], ...]] = ContextVar("failures", default=())
+CANCEL_INTERVAL_SECONDS = 0.05
+
+
+class StepCancelled(Exception):
+    """A step was not begun because another step of its job had failed."""
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's SQL settings to a session that the caller created."""
+    """Apply the settings on which results depend to a session that the caller created."""
     _activate(spark)
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    return spark
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of the preferred settings that have not been given another value."""
     for key, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -79,18 +94,41 @@ def precomputed(rows: DataFrame) -> Iterator[DataFrame]:
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that write to different tables side by side, and return their results.
 
-    If one fails, the others finish first and its error is raised, so that nothing is still
-    writing when the caller stops.
+    When one fails, the others' Spark jobs are cancelled and they begin no further write. The first
+    error is raised once all have stopped, so that nothing is still writing when the caller goes on.
     """
+    context, tag = spark.sparkContext, f"steps-{uuid.uuid4().hex}"
+    failures: list[BaseException] = []
+    watched = (*_FAILURES.get(), failures)
 
-    @inheritable_thread_target(spark)
     def run(step: Callable[[], Any]) -> Any:
         _activate(spark)
-        return step()
+        _FAILURES.set(watched)
+        context.addJobTag(tag)
+        try:
+            raise_if_cancelled()
+            return step()
+        except BaseException as error:
+            for group in watched:
+                group.append(error)
+            raise
 
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(run, step) for step in steps]
-    return [step.result() for step in running]
+        # Wrapped anew for each thread, or all would share one set of job properties.
+        started = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
+        running = wait(started, return_when=FIRST_EXCEPTION).not_done
+        while running:
+            context.cancelJobsWithTag(tag)
+            running = wait(running, CANCEL_INTERVAL_SECONDS).not_done
+    if failures:
+        raise failures[0]
+    return [step.result() for step in started]
+
+
+def raise_if_cancelled() -> None:
+    """Stop a step of :func:`in_parallel` if one that runs beside it has failed."""
+    if any(_FAILURES.get()):
+        raise StepCancelled
 
 
 def _activate(spark: SparkSession) -> None:

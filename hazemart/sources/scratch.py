@@ -7,13 +7,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazemart.session import raise_if_cancelled
 from hazemart.sources.files import Location
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary one.
+    Only a local session may leave it unset. Its single machine then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -44,6 +45,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     The result has no lineage, outlives any executor and has a measured size for planning joins.
     """
+    raise_if_cancelled()
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from hazemart.session import configure
+from hazemart.session import configure, tune
 from hazemart.sources.store import TableStore
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
@@ -18,13 +18,14 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # Thousands of tiny queries spend their time compiling, not running.
         .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.codegen.cache.maxEntries", "5000")
@@ -33,20 +34,20 @@ def spark() -> Iterator[SparkSession]:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    yield configure(session)
+    yield tune(configure(session))
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The smallest of the shared sample folders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample() -> str:
     """A sample with enough history to test models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +66,9 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 def warehouse(spark: SparkSession, tmp_path: Path) -> TableStore:
     """A warehouse that holds nothing yet."""
     return TableStore(spark, str(tmp_path / "warehouse"))
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
