@@ -1,20 +1,28 @@
-"""k-means over a column of vectors, with a start that is both good and repeatable.
+"""k-means over a column of vectors, restarted many times on all rows.
 
-A single random start often ends in a poor split, and restarting on all data multiplies the passes.
-So the restarts run on a weighted sample of fixed size, and only the best is refined on all rows.
+A single random start often ends in a poor split. All restarts therefore advance together: each pass
+over the rows serves every one of them, and only their centres are ever collected.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_SIZE = 1024
+# Tasks get this module's code with their closure, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESTARTS = 64
-MAX_PASSES = 50
-# Refinement ends when a pass lowers the sum of squared distances by less than this share.
+# A restart ends when a pass lowers its sum of squared distances by less than this share.
 TOLERANCE = 1e-4
+# Centres and costs are rounded to these places, so that the order of additions decides nothing.
+PLACES = 10
 
 
 def k_means(rows: DataFrame, vector: str, width: int, k: int) -> tuple[DataFrame, DataFrame]:
@@ -23,92 +31,94 @@ def k_means(rows: DataFrame, vector: str, width: int, k: int) -> tuple[DataFrame
     Returns the rows with ``cluster_no`` and the ``distance`` to their cluster's mean, and those
     means. ``rows`` is read several times and should be stored or cached.
     """
-    points, weights = _weighted_sample(rows, vector, width)
-    if not len(points):
+    points = rows.select(F.col(vector).alias("point"), F.xxhash64(vector).alias("lot"))
+    starts = _seeds(points.groupBy("point", "lot").count(), width, k)
+    if not starts.size:
         nothing = rows.selectExpr("*", "int(NULL) AS cluster_no", "double(NULL) AS distance")
         return nothing, nothing.select("cluster_no", vector)
-    means = _best_start(points, weights, min(k, len(points)))
-    for _ in range(MAX_PASSES):
-        trial = _assign(rows, vector, means)
-        clusters = sorted(
-            trial.groupBy("cluster_no")
-            .agg(_mean(vector, width), F.count("*").alias("size"), F.sum("cost").alias("cost"))
-            .collect()
-        )
-        # Each starting centre is nearest to a sampled row, so only a later pass can empty one.
-        if len(clusters) < len(means):
-            break
-        assigned, centres = trial, means
-        means = np.array([cluster.mean for cluster in clusters])
-        gain = np.dot([cluster.size for cluster in clusters], ((means - centres) ** 2).sum(axis=1))
-        if gain <= TOLERANCE * sum(cluster.cost for cluster in clusters):
-            break
+    costs = _squared_distances(vector, _best_centres(points.select("point"), starts))
+    assigned = rows.withColumn("cluster_no", costs).withColumn(
+        "cluster_no", F.expr("int(array_position(cluster_no, array_min(cluster_no)) - 1)")
+    )
+    mean = F.array(*(F.avg(F.col(vector)[i]) for i in range(width)))
+    means = np.array([row[1] for row in sorted(assigned.groupBy("cluster_no").agg(mean).collect())])
     distance = F.sqrt(F.get(_squared_distances(vector, means), "cluster_no"))
     listing = f"SELECT posexplode({_literal(means)}) AS (cluster_no, {vector})"
-    return assigned.withColumn("distance", distance).drop("cost"), rows.sparkSession.sql(listing)
+    return assigned.withColumn("distance", distance), rows.sparkSession.sql(listing)
 
 
-def _weighted_sample(rows: DataFrame, vector: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``SAMPLE_SIZE`` distinct vectors, weighted so that they stand for all rows.
+def _seeds(distinct: DataFrame, width: int, k: int) -> np.ndarray:
+    """The k-means++ centres of each restart, by restart, cluster and coordinate.
 
-    Vectors far from the mean are likelier to be drawn (Bachem, Lucic and Krause, 2018), so small
-    outlying groups are not missed. The draw is a priority sample on a hash of the vector.
+    Each next centre wins a race of exponential waits, divided by its squared distance to the
+    centres so far. The waits are hashes of the vectors, so partitioning does not change the winner.
     """
-    squares = F.expr(f"avg(aggregate({vector}, 0D, (total, x) -> total + x * x))")
-    mean, mean_square = rows.agg(_mean(vector, width), squares).first()
-    if mean_square is None:
-        return np.empty((0, width)), np.empty(0)
-    variance = max(mean_square - float(np.dot(mean, mean)), np.finfo(float).eps)
-    remoteness = _squared_distances(vector, np.array([mean]))[0] / variance
-    uniform = F.expr(f"(shiftrightunsigned(xxhash64({vector}), 11) + 1) / {2**53}")
-    drawn = (
-        rows.groupBy(vector)
-        .count()
-        .withColumn("importance", F.col("count") * (1 + remoteness))
-        .withColumn("priority", F.col("importance") / uniform)
-        .orderBy(F.desc("priority"))
-        .limit(SAMPLE_SIZE + 1)
-        .collect()
-    )
-    cutoff = drawn.pop().priority if len(drawn) > SAMPLE_SIZE else 0
-    weights = [row["count"] * max(1, cutoff / row.importance) for row in drawn]
-    return np.array([row[vector] for row in drawn]), np.array(weights)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The centres of the best of several k-means++ runs on the sample."""
-    random = np.random.default_rng(0)
-
-    def costs(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres, odds = np.empty((0, points.shape[1])), weights
-        for _ in range(k):
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * costs(centres).min(axis=1)
-        nearest = costs(centres).argmin(axis=1)
-        for _ in range(MAX_PASSES):
-            shares = np.eye(k)[nearest] * weights[:, None]
-            moved = shares.T @ points / shares.sum(axis=0)[:, None]
-            previous, nearest = nearest, costs(moved).argmin(axis=1)
-            if len(np.unique(nearest)) < k:
-                break
-            centres = moved
-            if (nearest == previous).all():
-                break
-        return centres
-
-    return min((run() for _ in range(RESTARTS)), key=lambda run: weights @ costs(run).min(axis=1))
-
-
-def _assign(rows: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
-    return rows.withColumn("cost", _squared_distances(vector, centres)).withColumns(
-        {
-            "cluster_no": F.expr("int(array_position(cost, array_min(cost)) - 1)"),
-            "cost": F.array_min("cost"),
-        }
-    )
+    centres = np.empty((RESTARTS, 0, width))
+    multipliers = np.random.default_rng(0).integers(2**64, size=(k, RESTARTS), dtype=np.uint64) | 1
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, lots = _matrix(batch), batch["lot"].to_numpy().view(np.uint64)
+            winners = []
+            for restart, own in enumerate(centres):
+                remoteness = _costs(points, own).min(axis=0) if len(own) else 1
+                wait = -np.log(((lots * multipliers[len(own), restart] >> 12) + 0.5) / 2**52)
+                speed = batch["count"].to_numpy() * remoteness / wait
+                winners.append((restart, speed.max(), points[speed.argmax()]))
+            yield pa.record_batch(list(zip(*winners, strict=True)), ["restart", "speed", "point"])
+
+    for _ in range(k):
+        runners = distinct.mapInArrow(race, "restart long, speed double, point array<double>")
+        fastest = runners.where("speed > 0").groupBy("restart").agg(F.max_by("point", "speed"))
+        if not (chosen := sorted(fastest.collect())):
+            break
+        centres = np.concatenate([centres, [[point] for _, point in chosen]], axis=1)
+    return centres
+
+
+def _best_centres(points: DataFrame, starts: np.ndarray) -> np.ndarray:
+    """Run Lloyd's algorithm from all starts until each has settled, and take the cheapest."""
+    best, costs = starts.copy(), np.full(len(starts), np.inf)
+    running, centres = np.arange(len(starts)), starts
+    while len(running):
+        totals = _cluster_totals(points, centres)
+        # Each seed is nearest to itself, so only a later pass can empty a cluster. It is undone.
+        is_whole = totals[:, :, 0].all(axis=1)
+        running, centres, totals = running[is_whole], centres[is_whole], totals[is_whole]
+        sizes = totals[:, :, :1]
+        best[running], costs[running] = centres, totals[:, :, 1].sum(axis=1)
+        means = totals[:, :, 2:] / sizes
+        gains = (sizes * (means - centres) ** 2).sum(axis=(1, 2))
+        means = means.round(PLACES)
+        goes_on = (gains > TOLERANCE * costs[running]) & (means != centres).any(axis=(1, 2))
+        running, centres = running[goes_on], means[goes_on]
+    return best[np.argmax(costs <= costs.min() * (1 + 10.0**-PLACES))]
+
+
+def _cluster_totals(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each restart and cluster: its size, its cost and the sums of its coordinates."""
+    n_restarts, k, width = centres.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((n_restarts, k, width + 2))
+        for batch in batches:
+            matrix = _matrix(batch)
+            for own_totals, own in zip(totals, centres, strict=True):
+                costs = _costs(matrix, own)
+                terms = np.column_stack([np.ones(len(matrix)), costs.min(axis=0), matrix])
+                own_totals += np.eye(k)[:, costs.argmin(axis=0)] @ terms
+        yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
+
+    sums = points.mapInArrow(add_up, "place long, total double").groupBy("place").sum("total")
+    return sums.toArrow().sort_by("place")[1].to_numpy().reshape(n_restarts, k, width + 2)
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["point"].flatten().to_numpy().reshape(batch.num_rows, -1)
+
+
+def _costs(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
 
 
 def _squared_distances(vector: str, centres: np.ndarray) -> Column:
@@ -120,7 +130,3 @@ def _squared_distances(vector: str, centres: np.ndarray) -> Column:
 def _literal(centres: np.ndarray) -> str:
     arrays = [f"array({', '.join(f'{x}D' for x in centre)})" for centre in centres.tolist()]
     return f"array({', '.join(arrays)})"
-
-
-def _mean(vector: str, width: int) -> Column:
-    return F.expr(f"array({', '.join(f'avg({vector}[{i}])' for i in range(width))}) AS mean")
