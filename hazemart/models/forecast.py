@@ -20,8 +20,10 @@ from hazemart.operators.star import SERIES_IDS, Selection, Star
 from hazemart.sources.store import TableStore
 from hazemart.tables import POLLUTANTS, STATIONS, Table
 
-# What is known after an hour, coarsest first. Together they allow 2 × 24 × 6 × 8 situations.
-FEATURES = ("was_exceeded", "level_band", "level_step", "day_band", "time_of_day")
+# What is known after an hour, coarsest first. Together they allow 2 × 24 × 6 × 8 × 4 situations.
+FEATURES = ("was_exceeded", "level_band", "level_step", "day_band", "time_of_day", "weather")
+# Wind below this speed, in m/s, hardly clears the air.
+CALM_WIND = 3
 # How many examples a situation needs for its own rate to count as much as the coarser one's.
 PRIOR_WEIGHT = 30
 # The features of an hour reach back over the day that ends with the hour before it.
@@ -47,10 +49,13 @@ def hourly_situations(
     def history(order: WindowSpec) -> dict[str, Column]:
         day_total = trailing_total(F.sum("valeur"), order, DAY).cast("double")
         day_mean = (day_total / trailing_total(F.count("*"), order, DAY)).alias("day_mean")
-        state = F.struct("seuil_oms_depasse", "valeur", day_mean, "date_heure_utc")
+        state = F.struct("seuil_oms_depasse", "valeur", day_mean, "date_heure_utc", "weather")
         return {"state": state, "state_before": value_before("state", order, HOUR)}
 
-    facts = star.facts.select(*SERIES_IDS, "date_heure_utc", "valeur", "seuil_oms_depasse")
+    weather = f"2 * int(vitesse_vent_10m_ms < {CALM_WIND}) + int(rain_flag) AS weather"
+    facts = star.facts.selectExpr(
+        *SERIES_IDS, "date_heure_utc", "valeur", "seuil_oms_depasse", weather
+    )
     time = F.col("date_heure_utc")
     if before:
         facts = facts.where(time < instant(before))
@@ -100,7 +105,7 @@ def score(rows: DataFrame, model: DataFrame) -> DataFrame:
         estimate = F.expr(
             f"(coalesce(hits, 0) + {weight} * probability) / (coalesce(examples, 0) + {weight})"
         )
-        # The features are clamped to fixed ranges, which bounds the model at a few thousand rows.
+        # The features are clamped to fixed ranges, which bounds the model at 12,000 rows.
         scored = (
             scored.join(F.broadcast(counts), known, "left")
             .withColumn("probability", estimate)
@@ -121,6 +126,7 @@ def _situation(state: str) -> Column:
         band("valeur", width=0.1, count=24),
         band("day_mean", width=0.3, count=6),
         (F.hour(local_time(f"{state}.date_heure_utc", "zone")) / 3).cast("int"),
+        F.col(f"{state}.weather"),
     )
     named = [feature.alias(name) for name, feature in zip(FEATURES, features, strict=True)]
     return F.when(F.isnotnull(state), F.struct(*named))

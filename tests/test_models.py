@@ -139,7 +139,7 @@ def test_the_stored_forecast_beats_persistence_on_held_out_hours(spark, larger_s
 
 def test_a_forecast_does_not_see_its_own_hour_or_later_ones(spark, awkward, tmp_path):
     moment, tables = at("2024-12-20 12:00"), awkward_tables()
-    other = {"valeur": 777, "seuil_oms_depasse": True, "temperature_c": -40}
+    other = {"valeur": 777, "seuil_oms_depasse": True, "vitesse_vent_10m_ms": 0, "rain_flag": True}
     tables[HOURLY_FACT] = [
         fact | other if fact["date_heure_utc"] >= moment else fact for fact in tables[HOURLY_FACT]
     ]
@@ -151,6 +151,21 @@ def test_a_forecast_does_not_see_its_own_hour_or_later_ones(spark, awkward, tmp_
     assert min(changed) == moment + HOUR
 
 
+def test_the_forecast_learns_what_follows_calm_hours(spark, tmp_path):
+    is_calm = np.random.default_rng(0).random(4000) < 0.5
+    facts = [
+        {
+            "date_heure_utc": SPLIT + (step - 3800) * HOUR,
+            "vitesse_vent_10m_ms": 0 if is_calm[step] else 8,
+            "seuil_oms_depasse": bool(is_calm[step - 1]),
+        }
+        for step in range(len(is_calm))
+    ]
+    folder = write_tables(tmp_path, awkward_tables() | {HOURLY_FACT: facts})
+    scored = rows_of(statistics.exceedance_forecast(spark, folder), "exceeded", "probability")
+    assert all(abs(probability - exceeded) < 0.2 for exceeded, probability in scored)
+
+
 def test_the_outlook_covers_the_hour_after_each_series_ends(spark, larger_sample):
     sql = expand("""
         SELECT station_code, parameter_code, max(date_heure_utc) + INTERVAL 1 HOUR,
@@ -169,9 +184,9 @@ def squared_error(points: np.ndarray, labels: np.ndarray) -> float:
     return sum(((part - part.mean(axis=0)) ** 2).sum() for part in parts)
 
 
-def cluster_labels(spark, points: np.ndarray) -> np.ndarray:
+def cluster_labels(spark, points: np.ndarray, partitions: int = 1) -> np.ndarray:
     rows = spark.createDataFrame(pa.table({"id": range(len(points)), "v": points.tolist()}))
-    assigned, _ = clusters.k_means(rows, "v", width=points.shape[1], k=4)
+    assigned, _ = clusters.k_means(rows.repartition(partitions), "v", width=points.shape[1], k=4)
     return np.array([label for _, label in rows_of(assigned, "id", "cluster_no")])
 
 
@@ -182,8 +197,17 @@ def test_k_means_finds_the_best_of_all_splits_of_a_few_points(spark, seed):
     assert squared_error(points, cluster_labels(spark, points)) == pytest.approx(best)
 
 
-def test_k_means_keeps_small_remote_groups_when_it_has_to_sample(spark):
-    truth = np.repeat(range(4), [4 * clusters.SAMPLE_SIZE, clusters.SAMPLE_SIZE, 3, 2])
+def test_k_means_gives_one_grouping_however_the_rows_are_partitioned(spark):
+    random = np.random.default_rng(0)
+    truth = random.integers(4, size=1500)
+    points = random.normal(size=(4, 24))[truth] + random.normal(scale=2, size=(1500, 24))
+    labels = cluster_labels(spark, points)
+    assert squared_error(points, labels) <= squared_error(points, truth)
+    assert (cluster_labels(spark, points, partitions=3) == labels).all()
+
+
+def test_k_means_keeps_small_remote_groups_among_thousands_of_points(spark):
+    truth = np.repeat(range(4), [4096, 1024, 3, 2])
     centres = np.array([[0, 0], [1, 0], [0, 30], [-30, 0]])
     points = centres[truth] + np.random.default_rng(0).normal(scale=0.1, size=(len(truth), 2))
     error = squared_error(points, cluster_labels(spark, points))
