@@ -32,9 +32,9 @@ def chord_limit(metres: int) -> float:
     return 2 * EARTH_RADIUS_M * math.sin((metres + 0.5) / (2 * EARTH_RADIUS_M))
 
 
-def whole_metres(chord: str) -> Column:
+def whole_metres(chord: Column) -> Column:
     """The rounded great-circle distance that belongs to a straight-line distance."""
-    return F.expr(f"int(round({2 * EARTH_RADIUS_M} * asin({chord} / {2 * EARTH_RADIUS_M})))")
+    return F.round(2 * EARTH_RADIUS_M * F.asin(chord / (2 * EARTH_RADIUS_M))).cast("int")
 
 
 def cell_of(width: float) -> Column:
@@ -52,28 +52,28 @@ def cells_around(width: float, reach: float) -> Column:
     return F.expr(f"flatten(flatten({ids}))")
 
 
-def bounding_box() -> Column:
-    """Aggregates points to the smallest box around them."""
-    sides = ", ".join(f"min({axis}) AS min_{axis}, max({axis}) AS max_{axis}" for axis in AXES)
-    return F.expr(f"struct({sides})")
+def bounding_box() -> list[Column]:
+    """Aggregates points to the sides of the smallest box around them."""
+    return [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in AXES for end in ("min", "max")]
 
 
-def point_box() -> Column:
-    """The box that holds only the point."""
-    sides = ", ".join(f"{axis} AS min_{axis}, {axis} AS max_{axis}" for axis in AXES)
-    return F.expr(f"struct({sides})")
+def point_box() -> list[Column]:
+    """The sides of the box that holds only the point."""
+    return [F.col(axis).alias(f"{end}_{axis}") for axis in AXES for end in ("min", "max")]
 
 
-def box_distances() -> dict[str, Column]:
-    """The straight lines from the point to the ``nearest`` and ``farthest`` place in ``box``."""
-    nearest = [f"greatest(box.min_{axis} - {axis}, {axis} - box.max_{axis}, 0D)" for axis in AXES]
-    farthest = [f"greatest({axis} - box.min_{axis}, box.max_{axis} - {axis})" for axis in AXES]
-    return {"nearest": _length(nearest), "farthest": _length(farthest)}
+def nearest_in_box() -> Column:
+    """The straight line from the point to the nearest place in the box."""
+    return _length([f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)" for axis in AXES])
+
+
+def farthest_in_box() -> Column:
+    """The straight line from the point to the farthest place in the box."""
+    return _length([f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in AXES])
 
 
 def _length(sides: list[str]) -> Column:
-    squares = " + ".join(f"{side} * {side}" for side in sides)
-    return F.expr(f"if(box IS NULL, NULL, sqrt({squares}))")
+    return F.expr(f"sqrt({' + '.join(f'{side} * {side}' for side in sides)})")
 
 
 def _cell_id(i: str, j: str, k: str) -> str:

@@ -7,6 +7,7 @@ equal coordinates are folded into one point first.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
@@ -29,6 +30,11 @@ CELL_CAPACITY = 128
 REFINEMENT = 8
 NARROWEST_CELL_M = 8
 
+# The cells of so many points take some 50 MB and are broadcast. Those of more are shuffled, each to
+# several tasks that share its probes.
+MAX_BROADCAST_POINTS = 400_000
+TASKS_PER_CELL = 16
+
 
 def site_groups(
     stations: DataFrame, link_m: int = LINK_M, capacity: int = CELL_CAPACITY
@@ -48,6 +54,7 @@ def site_groups(
         .withColumns(geo.cartesian())
         .withColumn("home", geo.cell_of(width))
     )
+    points = materialize(points, "points")
     reached = materialize(_count_in_reach(points, link_m, width, capacity), "neighbours")
     totals = reached.groupBy(*POSITION, "home").agg(F.expr("sum(stations) - 1 AS neighbours"))
     located = with_component(totals, "home", reached.selectExpr("home AS a", "reached AS b"))
@@ -85,25 +92,26 @@ def borrow_weather(
         .agg(F.expr(f"min({offer}) AS offer"))
         .withColumns(geo.cartesian())
     )
-    in_cell, probe = ["bucket_utc", "cell"], [*STATION_HOUR, *geo.AXES]
-    frontier = _start_search(hours.join(located, "station_code").select(*probe), widths, limit)
+    donors = materialize(donors, "donors")
+    n_donors, probe = donors.count(), [*STATION_HOUR, *geo.AXES]
+    frontier = _start_search(hours.join(located, "station_code").select(*probe), widths[0], limit)
     for coarse, fine in pairwise(widths):
         boxes = donors.groupBy(
             "bucket_utc", geo.cell_of(coarse).alias("cell"), geo.cell_of(fine).alias("child")
-        ).agg(geo.bounding_box().alias("box"))
+        ).agg(*geo.bounding_box())
         # Some donor is no farther than this. Two metres of slack keep those that would tie with it.
-        bound = F.min("farthest").over(Window.partitionBy(*STATION_HOUR)) + 2
+        bound = F.min(geo.farthest_in_box()).over(Window.partitionBy(*probe)) + 2
         frontier = (
-            _in_reach(frontier.join(boxes, in_cell), limit)
-            .select(*probe, F.col("child").alias("cell"), "nearest", "farthest")
+            _in_reach(frontier, boxes, limit, n_donors, "bucket_utc")
             .withColumn("bound", bound)
-            .where("nearest <= bound")
+            .where(geo.nearest_in_box() <= F.col("bound"))
+            .select(*probe, F.col("child").alias("cell"))
         )
     offers = donors.select(
-        "bucket_utc", geo.cell_of(widths[-1]).alias("cell"), geo.point_box().alias("box"), "offer"
+        "bucket_utc", geo.cell_of(widths[-1]).alias("cell"), *geo.point_box(), "offer"
     )
-    bid = F.struct(geo.whole_metres("nearest").alias("distance_m"), "offer")
-    candidates = _in_reach(frontier.join(offers, in_cell), limit)
+    bid = F.struct(geo.whole_metres(geo.nearest_in_box()).alias("distance_m"), "offer")
+    candidates = _in_reach(frontier, offers, limit, n_donors, "bucket_utc")
     best = candidates.groupBy(*STATION_HOUR).agg(F.min(bid).alias("best"))
     return hours.join(best, STATION_HOUR, "left").select(
         *STATION_HOUR,
@@ -117,32 +125,40 @@ def _count_in_reach(points: DataFrame, reach_m: int, width: float, capacity: int
     """For each point and each ``reached`` home cell, how many of its stations are in reach."""
     limit = geo.chord_limit(reach_m)
     widths = [4 * width, *_cell_widths(points, width, capacity)]
-    probe = [*POSITION, "home", *geo.AXES]
-
-    def parts(coarse: float, fine: float | None) -> DataFrame:
-        """What each coarse cell is made of: finer cells or, in the end, single points."""
-        placed = points.withColumn("parent", geo.cell_of(coarse))
-        if fine is None:
-            placed = placed.withColumns({"cell": F.col("parent"), "box": geo.point_box()})
-        else:
-            placed = placed.groupBy("parent", "home", geo.cell_of(fine).alias("cell")).agg(
-                geo.bounding_box().alias("box"), F.sum("stations").alias("stations")
-            )
-        return placed.selectExpr("parent", "struct(cell, home AS reached, box, stations) AS part")
-
-    top, *lower = [parts(coarse, fine) for coarse, fine in pairwise([*widths, None])]
-    start = _start_search(points.select(*probe), widths, limit)
-    frontier = _in_reach(start.join(top, F.expr("cell = parent")).select(*probe, "part.*"), limit)
-    for level in lower:
-        # A cell that lies wholly in reach finds no partner and is carried along as one count.
-        opened = frontier.join(level, F.expr(f"cell = parent AND farthest >= {limit}D"), "left")
-        whole = F.expr("coalesce(part, struct(cell, reached, box, stations))")
-        frontier = _in_reach(opened.withColumn("part", whole).select(*probe, "part.*"), limit)
-    return frontier.groupBy(*POSITION, "home", "reached").agg(F.sum("stations").alias("stations"))
-
-
-def _in_reach(candidates: DataFrame, limit: float) -> DataFrame:
-    return candidates.withColumns(geo.box_distances()).where(F.col("nearest") < limit)
+    n_points, probe = points.count(), [*POSITION, "home", *geo.AXES]
+    homes = points.withColumnRenamed("home", "reached")
+    frontier, counted = _start_search(points.select(*probe), widths[0], limit), []
+    for coarse, fine in pairwise(widths):
+        boxes = homes.groupBy(
+            "reached", geo.cell_of(coarse).alias("cell"), geo.cell_of(fine).alias("child")
+        ).agg(F.sum("stations").alias("stations"), *geo.bounding_box())
+        met, is_inside = _in_reach(frontier, boxes, limit, n_points), geo.farthest_in_box() < limit
+        counted.append(met.where(is_inside).drop("child"))
+        frontier = met.where(~is_inside).select(*probe, F.col("child").alias("cell"))
+    singles = homes.select(
+        "reached", geo.cell_of(widths[-1]).alias("cell"), "stations", *geo.point_box()
+    )
+    every = reduce(DataFrame.unionByName, counted, _in_reach(frontier, singles, limit, n_points))
+    return every.groupBy(*POSITION, "home", "reached").agg(F.sum("stations").alias("stations"))
+
+
+def _in_reach(
+    probes: DataFrame, boxes: DataFrame, limit: float, n_points: int, *shared: str
+) -> DataFrame:
+    """Pair probes with the boxes of their ``cell`` that come within ``limit`` of them.
+
+    All the work lies with the probes, so they are always the streamed side and stay spread over
+    the cores, however few cells there are. ``n_points`` bounds the number of boxes.
+    """
+    key = ["cell", *shared]
+    if n_points <= MAX_BROADCAST_POINTS:
+        pairs = probes.join(F.broadcast(boxes), key)
+    else:
+        tasks, key = probes.sparkSession.sparkContext.defaultParallelism, [*key, "share"]
+        shares = probes.withColumn("share", F.pmod(F.hash(*geo.AXES), F.lit(TASKS_PER_CELL)))
+        copies = boxes.withColumn("share", F.explode(F.lit(list(range(TASKS_PER_CELL)))))
+        pairs = shares.repartition(tasks, *key).join(copies.hint("merge"), key).drop("share")
+    return pairs.where(geo.nearest_in_box() < limit)
 
 
 def _cell_widths(points: DataFrame, widest: float, capacity: int) -> list[float]:
@@ -155,10 +171,11 @@ def _cell_widths(points: DataFrame, widest: float, capacity: int) -> list[float]
     return widths
 
 
-def _start_search(probes: DataFrame, widths: list[float], limit: float) -> DataFrame:
+def _start_search(probes: DataFrame, width: float, limit: float) -> DataFrame:
     """Pair probes with the coarsest cells around them.
 
     Probes are small but fan out, so they are dealt to all cores instead of being packed by size.
     """
-    spread = probes.repartition(probes.sparkSession.sparkContext.defaultParallelism)
-    return spread.withColumn("cell", F.explode(geo.cells_around(widths[0], limit)))
+    cores = probes.sparkSession.sparkContext.defaultParallelism
+    spread = probes.repartition(cores, *probes.columns)
+    return spread.withColumn("cell", F.explode(geo.cells_around(width, limit)))

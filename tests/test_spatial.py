@@ -7,14 +7,21 @@ from random import Random
 
 import pytest
 
+from hazemart.operators import spatial
 from hazemart.operators.components import with_component
 from hazemart.operators.spatial import CELL_CAPACITY, borrow_weather, site_groups
 from hazemart.operators.weather import STATION_HOUR
+from hazemart.sources.scratch import materialize
 from hazemart.tables import STATIONS, WEATHER_HOURS
 from tests.support import at, frame, rows_of
 
-# With a capacity of two, the searches go down through every level of cells.
-with_and_without_crowding = pytest.mark.parametrize("capacity", [2, CELL_CAPACITY])
+
+@pytest.fixture(params=["sparse", "crowded", "too many to broadcast"])
+def capacity(request, monkeypatch) -> int:
+    """With a capacity of two, the searches go down through every level of cells."""
+    if request.param == "too many to broadcast":
+        monkeypatch.setattr(spatial, "MAX_BROADCAST_POINTS", 0)
+    return CELL_CAPACITY if request.param == "sparse" else 2
 
 
 def scatter() -> dict[str, tuple[float, float]]:
@@ -61,7 +68,6 @@ def stations(spark):
     return frame(spark, STATIONS, rows)
 
 
-@with_and_without_crowding
 def test_sites(stations, capacity):
     links = {one: {other for other in POSITIONS if metres(one, other) <= 2000} for one in POSITIONS}
     expected = []
@@ -73,7 +79,6 @@ def test_sites(stations, capacity):
     assert rows_of(site_groups(stations, capacity=capacity)) == expected
 
 
-@with_and_without_crowding
 def test_nearest_donor(spark, stations, capacity):
     random, covered, lacking, expected = Random(4), [], [], []
     for hour, share in ((at("2025-01-01"), 0.5), (at("2025-01-02"), 0.04), (at("2025-01-03"), 0)):
@@ -90,6 +95,19 @@ def test_nearest_donor(spark, stations, capacity):
     assert rows_of(found, *columns) == sorted(expected)
 
 
+def test_the_probes_are_streamed_and_only_cells_are_broadcast(stations, monkeypatch, capsys):
+    def explained(rows, purpose):
+        if purpose == "neighbours":
+            rows.explain()
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(spatial, "materialize", explained)
+    site_groups(stations, capacity=2)
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == plan.count("BuildRight") > 0
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_long_chains_become_one_component_each(spark):
     nodes = spark.range(1001)
     forward = nodes.where("id % 500 <> 0").selectExpr("id - 1 AS a", "id AS b")
