@@ -28,6 +28,19 @@ def number(text: str, sql_type: str) -> Column:
     return cast_matching(text, NUMBER, sql_type)
 
 
+def comparable_number(text: str) -> Column:
+    """Numeric text as a decimal with 35 places, to be compared with limits below 100.
+
+    A larger magnitude is cut to 100, and one too small for those places still differs from zero.
+    """
+    rough = f"try_cast({text} AS double)"
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{NUMBER}' THEN CASE
+            WHEN abs({rough}) BETWEEN 1e-30 AND 100 THEN try_cast({text} AS decimal(38,35))
+            ELSE CAST(sign({rough}) * if(abs({rough}) > 1, 100, 1e-30) AS decimal(38,35)) END END"""
+    )
+
+
 def iso_time(text: str) -> Column:
     """ISO 8601 text as a UTC timestamp. Text without an offset is UTC already."""
     # Spark reads an offset only after seconds, so a time that stops at the minute gains them.

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from hazemart.tables import REJECT_COLUMNS
 
-_END_MARK = '{"end_of_body":true}'
+# The mark comes from a digest of the body, so a body cannot hold its own mark.
+_DIGEST = "xxhash64(api_result)"
+_END_MARK = f"""',{{"end_of_body":', {_DIGEST}, '}}'"""
 # The direct reader takes numbers through doubles, which could change an array entry this long.
 _LONG_ENTRY = r"[\[,]\s*+-?[\d.]{17}"
 _STRICT_JSON = {
@@ -29,8 +31,9 @@ def with_document(responses: DataFrame, body: str = "api_result") -> DataFrame:
     Spark's parsers stop after the first value and ignore what follows. Parsing the body as the
     first element of an array whose second element is known forces them to read to the end.
     """
-    wrapped = F.expr(f"try_parse_json(concat('[', {body}, ',{_END_MARK}]'))")
-    whole = F.expr("if(try_variant_get(document, '$[1].end_of_body', 'boolean'), document, NULL)")
+    wrapped = F.expr(f"try_parse_json(concat('[', {body}, {_END_MARK}, ']'))")
+    mark = "try_variant_get(document, '$[1].end_of_body', 'bigint')"
+    whole = F.expr(f"if({mark} = {_DIGEST}, document, NULL)")
     return responses.withColumn("document", wrapped).withColumn("document", whole)
 
 
@@ -53,11 +56,11 @@ def with_field(responses: DataFrame, name: str, sql_type: str) -> DataFrame:
     """
     exact = f"if(api_result RLIKE r'{_LONG_ENTRY}', NULL, api_result)"
     direct = F.from_json(
-        F.expr(f"""concat('{{"items":[', {exact}, ',{_END_MARK}]}}')"""),
-        f"items array<struct<{name}: {sql_type}, end_of_body: boolean>>, fault string",
+        F.expr(f"""concat('{{"items":[', {exact}, {_END_MARK}, ']}}')"""),
+        f"items array<struct<{name}: {sql_type}, end_of_body: bigint>>, fault string",
         _STRICT_JSON,
     )
-    regular = "(direct.fault IS NULL AND get(direct.items, 1).end_of_body IS TRUE)"
+    regular = f"(direct.fault IS NULL AND get(direct.items, 1).end_of_body <=> {_DIGEST})"
     field = F.when(F.expr(regular), F.expr(f"direct.items[0].{name}")).otherwise(
         body_get(name, sql_type)
     )

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemart.functions.parsing import first_reason, iso_time, number
+from hazemart.functions.parsing import comparable_number, first_reason, iso_time, number
 from hazemart.functions.weather_bands import CLASS_SOURCE, weather_bands
 from hazemart.operators.merge import best_per_key
 from hazemart.operators.responses import accepted, with_columns_once, with_field
-from hazemart.tables import WEATHER_BANDS, WEATHER_HOURS
+from hazemart.tables import WEATHER_BANDS, WEATHER_CLASSES, WEATHER_HOURS
 
 # The service's hourly variables, and the columns that they become.
 VARIABLES = {
@@ -138,11 +140,11 @@ def weather_times(responses: DataFrame) -> DataFrame:
     return with_columns_once(entries, {"bucket_utc": iso_time("time")}).drop("time")
 
 
-def count_by_class(weather: DataFrame, count_column: str) -> DataFrame:
-    """The weather classes that occur, with how many rows fall in each."""
+def count_by_class(weather: DataFrame, count_column: str, per: Sequence[str] = ()) -> DataFrame:
+    """The weather classes that occur, with how many rows fall in each ``per`` further columns."""
     return (
         weather.withColumns(weather_bands())
-        .groupBy(*WEATHER_BANDS)
+        .groupBy(*per, *WEATHER_BANDS)
         .agg(F.lit(CLASS_SOURCE).alias("source_classe"), F.count("*").alias(count_column))
     )
 
@@ -151,11 +153,18 @@ def prefill_classes(responses: DataFrame) -> DataFrame:
     """The classes with which a rebuild seeds the dimension, and the ``positions`` in each.
 
     Unlike clean weather this ignores times, does not round and lets nulls fall in the last band,
-    so it can name classes that no fact uses. Each fetch counts once.
+    so it can name classes that no fact uses. Each fetch counts once: its copies have equal
+    positions, so their counts are divided by their number, and no body is shuffled.
     """
-    measures = {column: number(variable, "double") for variable, column in VARIABLES.items()}
+    measures = {column: comparable_number(variable) for variable, column in VARIABLES.items()}
     readable = " AND ".join(
         f"({variable} IS NULL OR {column} IS NOT NULL)" for variable, column in VARIABLES.items()
     )
-    entries = explode_weather(responses.dropDuplicates(["fetch_id"])).where("has_measures")
-    return count_by_class(with_columns_once(entries, measures).where(readable), "positions")
+    entries = with_columns_once(explode_weather(responses).where("has_measures"), measures)
+    copies = responses.groupBy("fetch_id").agg(F.count("*").alias("copies"))
+    return (
+        count_by_class(entries.where(readable), "positions", per=["fetch_id"])
+        .join(copies, "fetch_id")
+        .groupBy(*WEATHER_CLASSES.key)
+        .agg(F.expr("sum(ceil(positions / copies)) AS positions"))
+    )

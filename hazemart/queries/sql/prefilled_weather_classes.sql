@@ -1,9 +1,9 @@
 -- The classes of all unrounded weather positions. Their ids are not stated, and are null.
 WITH unrounded AS (
-    SELECT {{numeric_text(temperature)}}::DOUBLE AS temperature_c,
-        {{numeric_text(humidity)}}::DOUBLE AS humidite_relative_pct,
-        {{numeric_text(wind)}}::DOUBLE AS wind_speed_10m_kmh,
-        {{numeric_text(rain)}}::DOUBLE AS precipitation_mm
+    SELECT {{exact_number(temperature)}} AS temperature_c,
+        {{exact_number(humidity)}} AS humidite_relative_pct,
+        {{exact_number(wind)}} AS wind_speed_10m_kmh,
+        {{exact_number(rain)}} AS precipitation_mm
     FROM (SELECT DISTINCT * FROM {{weather_entries}})
     WHERE list_count([temperature, humidity, wind, rain])
         = list_count([temperature_c, humidite_relative_pct, wind_speed_10m_kmh, precipitation_mm])
