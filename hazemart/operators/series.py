@@ -121,14 +121,16 @@ def with_trailing(
     reach: timedelta,
     columns: Callable[[WindowSpec], dict[str, Column]],
     block: timedelta = BLOCK,
+    pace: Column | int = 1,
 ) -> DataFrame:
     """Add window columns that depend on nothing more than ``reach`` before each point.
 
     ``columns`` gets the series ordered by microseconds; a column may use those listed before it.
-    Points near the end of a block are also lent to the next block, as history only.
+    Points near the end of a block are also lent to the next block, as history only. A series'
+    times are multiplied by its ``pace``, which divides every span for it.
     """
     own, last = (f"(at + {ahead}) div {micros(block)}" for ahead in (0, micros(reach)))
-    lent = points.withColumn("at", epoch_micros(time)).withColumn(
+    lent = points.withColumn("at", epoch_micros(time) * pace).withColumn(
         "block", F.expr(f"explode(sequence({own}, {last}))")
     )
     for name, column in columns(Window.partitionBy(*key, "block").orderBy("at")).items():

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazemart.functions.pollutants import TRACKED, WHO_THRESHOLDS, by_pollutant
@@ -10,7 +10,7 @@ from hazemart.functions.times import HOUR
 from hazemart.operators.series import find_runs, trailing_total, with_trailing, within
 from hazemart.operators.star import SERIES_IDS, Selection, Star
 from hazemart.sources.store import TableStore
-from hazemart.tables import COUNTRIES, POLLUTANTS, STATIONS
+from hazemart.tables import COUNTRIES, HOURLY_FACT, POLLUTANTS, STATIONS
 
 # The pollutants whose guideline is a daily mean, and the hours that such a mean needs.
 DAILY_GUIDELINES = ("pm25", "pm10", "no2")
@@ -43,28 +43,27 @@ def rolling_means(spark: SparkSession, folder: str) -> DataFrame:
 
     The span is measured in time, so missing hours are not made up for by older ones.
     """
-    star = Star(TableStore(spark, folder), STATIONS, POLLUTANTS)
+    warehouse, span = TableStore(spark, folder), SPAN_HOURS * HOUR
 
     def totals(order: WindowSpec) -> dict[str, Column]:
-        def over(hours: int) -> Column:
-            total = trailing_total(F.sum("valeur"), order, hours * HOUR).alias("total")
-            present = trailing_total(F.count("*"), order, hours * HOUR).alias("present")
-            return F.struct(F.lit(hours).alias("hours"), total, present)
-
-        return {"ozone_span": over(OZONE_SPAN_HOURS), "other_span": over(SPAN_HOURS)}
-
-    facts = star.facts.select(*SERIES_IDS, "date_heure_utc", "valeur")
-    return (
-        star.label(with_trailing(facts, SERIES_IDS, "date_heure_utc", SPAN_HOURS * HOUR, totals))
-        .withColumn("span", F.expr("if(parameter_code = 'o3', ozone_span, other_span)"))
-        .selectExpr(
-            "station_code",
-            "date_heure_utc",
-            "parameter_code",
-            "span.hours AS span_hours",
-            "span.present AS hours_present",
-            "double(span.total) / span.present AS rolling_mean",
-        )
+        return {
+            "total": trailing_total(F.sum("valeur"), order, span),
+            "hours_present": trailing_total(F.count("*"), order, span),
+        }
+
+    hours = f"if(parameter_code = 'o3', {OZONE_SPAN_HOURS}, {SPAN_HOURS}) AS span_hours"
+    facts = Star(warehouse, POLLUTANTS).details()
+    facts = facts.selectExpr(*SERIES_IDS, "date_heure_utc", "parameter_code", "valeur", hours)
+    # Ozone's clock runs faster by the ratio of the spans, so that one frame serves all series.
+    pace = F.expr(f"{SPAN_HOURS} div span_hours")
+    smoothed = with_trailing(facts, SERIES_IDS, "date_heure_utc", span, totals, pace=pace)
+    return smoothed.join(warehouse.read(STATIONS), "id_station").selectExpr(
+        "station_code",
+        "date_heure_utc",
+        "parameter_code",
+        "span_hours",
+        "hours_present",
+        "double(total) / hours_present AS rolling_mean",
     )
 
 
@@ -110,17 +109,29 @@ def dominant_pollutant(spark: SparkSession, folder: str) -> DataFrame:
     values = [
         f"max(if(parameter_code = '{code}', valeur, NULL)) AS value_{code}" for code in TRACKED
     ]
-    hours = (
-        Star(warehouse, POLLUTANTS)
-        .details()
+    # The few codes are ranked, so that score and code fit one integer and no fact has to be sorted.
+    rank = F.dense_rank().over(Window.orderBy(F.desc("parameter_code")))
+    codes = warehouse.read(POLLUTANTS).withColumn("code_rank", rank)
+    return (
+        warehouse.read(HOURLY_FACT)
+        .join(codes, "id_polluant")
         .groupBy("id_station", "date_heure_utc")
         .agg(
             F.expr("count(*) AS pollutants"),
             F.expr("max(indice_aqi) AS overall_aqi"),
-            F.expr("min(struct(-int(indice_aqi), parameter_code)).parameter_code AS dominant_code"),
+            F.expr(f"pmod(max(indice_aqi * {2**32} + code_rank), {2**32}) AS code_rank"),
             F.expr("bool_or(seuil_oms_depasse) AS any_exceeded"),
             *map(F.expr, values),
         )
+        .join(codes.select("code_rank", "parameter_code").distinct(), "code_rank")
+        .join(warehouse.read(STATIONS), "id_station")
+        .selectExpr(
+            "station_code",
+            "date_heure_utc",
+            "pollutants",
+            "overall_aqi",
+            "parameter_code AS dominant_code",
+            "any_exceeded",
+            *(f"value_{code}" for code in TRACKED),
+        )
     )
-    named = hours.join(warehouse.read(STATIONS), "id_station")
-    return named.select("station_code", *hours.columns).drop("id_station")
