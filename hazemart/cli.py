@@ -11,16 +11,19 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemart.operators.request_windows import LOOK_BACK
-from hazemart.plans import harvest, maintenance, refresh, warehouse_setup
+from hazemart.plans import catalog, harvest, maintenance, refresh, warehouse_setup
+from hazemart.plans.preview import preview_refresh
 from hazemart.queries.monitoring import validation_report
+from hazemart.session import tune
 from hazemart.sources.registry import read_registry
 from hazemart.sources.services import Service, Transport
 from hazemart.sources.store import PERIOD_LENGTHS, TableStore
-from hazemart.streaming.alerts import update_alerts
-from hazemart.streaming.enrichment import update_enriched_readings
-from hazemart.streaming.hourly_means import update_hourly_means
+from hazemart.streaming.alerts import ALERTS, update_alerts
+from hazemart.streaming.enrichment import ENRICHED_READINGS, update_enriched_readings
+from hazemart.streaming.hourly_means import AVERAGED_READINGS, HOURLY_MEANS, update_hourly_means
 from hazemart.streaming.refresh import streaming_refresh
 from hazemart.streaming.sensor_status import update_sensor_states
+from hazemart.tables import SET_ASIDE, STAGING, WAREHOUSE
 
 READING_STREAMS = {
     "hourly-means": update_hourly_means,
@@ -28,14 +31,19 @@ READING_STREAMS = {
     "sensor-status": update_sensor_states,
     "alerts": update_alerts,
 }
+HISTORIES = [
+    *(table for table in WAREHOUSE if table.time_column),
+    *(AVERAGED_READINGS, HOURLY_MEANS, ENRICHED_READINGS, ALERTS),
+]
 SHOWN_ROWS = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"hazemart {options.command}").getOrCreate()
-    result = options.run(TableStore(spark, options.warehouse, options.period), options)
+    spark = tune(SparkSession.builder.appName(f"hazemart {options.command}").getOrCreate())
+    warehouse = TableStore(spark, options.warehouse, options.period, options.database)
+    result = options.run(warehouse, options)
     if result is not None:
         result.show(SHOWN_ROWS, truncate=False)
 
@@ -47,16 +55,18 @@ def _import(warehouse: TableStore, options: argparse.Namespace) -> None:
 
 def _harvest(warehouse: TableStore, options: argparse.Namespace) -> DataFrame:
     """Fetch all that is due from the services into a new delivery folder."""
-    credential = os.environ[options.credential_variable] if options.credential_variable else None
-    transport = Transport(connections=options.connections)
-    return harvest.harvest(
+    resumed = None if options.from_scratch else warehouse
+    sources = _sources(warehouse.spark, options)
+    return harvest.harvest(resumed, *sources, options.now, timedelta(days=options.look_back))
+
+
+def _refetch(warehouse: TableStore, options: argparse.Namespace) -> DataFrame:
+    """Fetch everything from scratch into a new delivery folder, and rebuild from that."""
+    return refresh.rebuild_from_services(
         warehouse,
-        TableStore(warehouse.spark, options.delivery),
-        read_registry(warehouse.spark, options.registry),
-        Service(options.air_url, credential, transport),
-        Service(options.weather_url, transport=transport),
+        *_sources(warehouse.spark, options),
+        TableStore(warehouse.spark, options.indicators),
         options.now,
-        options.backfill,
         timedelta(days=options.look_back),
     )
 
@@ -76,6 +86,13 @@ def _refresh(warehouse: TableStore, options: argparse.Namespace) -> None:
     )
 
 
+def _preview(warehouse: TableStore, options: argparse.Namespace) -> DataFrame | None:
+    """List the rows that a refresh with a delivery would add or alter, without changing any."""
+    delivery, indicators = _landed(warehouse.spark, options)
+    changes = preview_refresh(warehouse, delivery, options.now, indicators)
+    return _unless_written(changes, options.output)
+
+
 def _stream(warehouse: TableStore, options: argparse.Namespace) -> None:
     """Take in the files that have landed since a streaming job last ran."""
     landing = TableStore(warehouse.spark, options.landing)
@@ -90,6 +107,12 @@ def _retire(warehouse: TableStore, options: argparse.Namespace) -> None:
     maintenance.retire_stale_stations(warehouse, options.now)
 
 
+def _compact(warehouse: TableStore, options: argparse.Namespace) -> None:
+    """Merge the small files that loads and stream batches leave in the stored histories."""
+    for table in filter(warehouse.exists, HISTORIES):
+        maintenance.compact_history(warehouse, table)
+
+
 def _migrate(warehouse: TableStore, options: argparse.Namespace) -> None:
     """Give an insert time to facts that were stored without one."""
     maintenance.add_audit_column(warehouse, options.now)
@@ -113,8 +136,10 @@ def _query(warehouse: TableStore, options: argparse.Namespace) -> DataFrame | No
 
 
 def _sql(warehouse: TableStore, options: argparse.Namespace) -> DataFrame | None:
-    """Run a SQL statement over the published tables and views."""
-    warehouse_setup.publish_views(warehouse)
+    """Run a SQL statement over the published tables and views, the staging and the quarantine."""
+    catalog.publish_views(warehouse)
+    for table in filter(warehouse.exists, (*STAGING, *SET_ASIDE)):
+        warehouse.read(table).createOrReplaceTempView(table.name)
     return _unless_written(warehouse.spark.sql(options.statement), options.output)
 
 
@@ -125,6 +150,20 @@ def _unless_written(result: DataFrame, output: str | None) -> DataFrame | None:
     return None
 
 
+def _sources(
+    spark: SparkSession, options: argparse.Namespace
+) -> tuple[TableStore, DataFrame, Service, Service]:
+    """The delivery, the registry and both services of a harvest."""
+    credential = os.environ[options.credential_variable] if options.credential_variable else None
+    transport = Transport(connections=options.connections)
+    return (
+        TableStore(spark, options.delivery),
+        read_registry(spark, options.registry),
+        Service(options.air_url, credential, transport),
+        Service(options.weather_url, transport=transport),
+    )
+
+
 def _landed(spark: SparkSession, options: argparse.Namespace) -> tuple[TableStore, TableStore]:
     indicators = options.indicators or options.delivery
     return TableStore(spark, options.delivery), TableStore(spark, indicators)
@@ -149,26 +188,29 @@ def _parser() -> argparse.ArgumentParser:
         one.add_argument(
             "--period", choices=PERIOD_LENGTHS, default="month", help="partition span of new tables"
         )
+        one.add_argument("--database", help="where views are published, if not the current one")
         return one
 
     command(_import, "source")
-    fetching = command(_harvest, "delivery")
-    fetching.add_argument("--registry", required=True, help="CSV file of the stations to track")
-    fetching.add_argument("--air-url", required=True, help="base URL of the air-quality service")
-    fetching.add_argument("--weather-url", required=True, help="URL of the weather archive")
-    fetching.add_argument("--credential-variable", help="environment variable with the API key")
-    fetching.add_argument("--connections", type=int, help="requests under way at once per service")
-    fetching.add_argument("--backfill", action="store_true", help="fetch all due windows and pages")
-    fetching.add_argument(
-        "--look-back", type=int, default=LOOK_BACK.days, help="days of history for a new series"
-    )
-    for load in (command(_rebuild, "delivery"), command(_refresh, "delivery")):
+    harvesting, refetching = command(_harvest, "delivery"), command(_refetch, "delivery")
+    harvesting.add_argument("--from-scratch", action="store_true", help="ignore what is stored")
+    refetching.add_argument("--indicators", required=True, help="folder of the CSV files")
+    for option in (harvesting.add_argument, refetching.add_argument):
+        option("--registry", required=True, help="CSV file of the stations to track")
+        option("--air-url", required=True, help="base URL of the air-quality service")
+        option("--weather-url", required=True, help="URL of the weather archive")
+        option("--credential-variable", help="environment variable with the API key")
+        option("--connections", type=int, help="requests under way at once per service")
+        option("--look-back", type=int, default=LOOK_BACK.days, help="days of a new series")
+    previewing = command(_preview, "delivery")
+    for load in (command(_rebuild, "delivery"), command(_refresh, "delivery"), previewing):
         load.add_argument("--indicators", help="folder of the CSV files, if not the delivery")
     command(_stream, "landing").add_argument("job", choices=["refresh", *READING_STREAMS])
     command(_retire)
+    command(_compact)
     command(_migrate)
     command(_export, "output")
     command(_report, "output")
-    for reading in (command(_query, "name"), command(_sql, "statement")):
+    for reading in (command(_query, "name"), command(_sql, "statement"), previewing):
         reading.add_argument("--output", help="write all rows as Parquet instead of showing some")
     return parser

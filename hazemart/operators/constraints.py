@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemart.tables import Table
+from hazemart.tables import RULE_BREACHES, Table
 
 
 def null_cells(table: Table) -> str:
@@ -43,3 +43,27 @@ def violations(
     ).unpivot([], ["not_null", "length", "foreign_key"], "rule", "violations")
     repeats = rows.groupBy(*unique).count().selectExpr("'unique'", "coalesce(sum(count - 1), 0)")
     return per_row.union(repeats).selectExpr(f"'{table.name}' AS table_name", "*")
+
+
+def overlong_texts(dimension: Table, members: DataFrame) -> DataFrame:
+    """A breach of the rule ``length`` for each text of a member that exceeds its limit."""
+    lengths = ", ".join(
+        f"('{name}' AS column_name, length({name}) AS found, {limit} AS allowed)"
+        for name, limit in dimension.max_lengths.items()
+    )
+    return _breaches(dimension, members.selectExpr("*", f"inline(array({lengths}))"), "length")
+
+
+def shared_values(dimension: Table, members: DataFrame, column: str) -> DataFrame:
+    """A breach of the rule ``unique`` for each member that shares its ``column`` with another."""
+    sharers = members.groupBy(column).agg(F.count("*").alias("found"))
+    # Spark can split a hot value over tasks only if both sides of the join are shuffled anew.
+    counted = members.join(sharers.hint("rebalance"), column)
+    measured = counted.withColumns({"column_name": F.lit(column), "allowed": F.lit(1)})
+    return _breaches(dimension, measured, "unique")
+
+
+def _breaches(dimension: Table, measured: DataFrame, rule: str) -> DataFrame:
+    labels = {"table_name": F.lit(dimension.name), "row_code": F.col(*dimension.key)}
+    labelled = measured.withColumns(labels).withColumn("rule", F.lit(rule))
+    return labelled.where("found > allowed").select(*RULE_BREACHES.columns)

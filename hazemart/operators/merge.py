@@ -17,24 +17,43 @@ def surrogate_id(key: Sequence[str], salt: int = 0) -> Column:
     return F.expr(f"shiftrightunsigned(xxhash64({salt}, {', '.join(key)}), 1)")
 
 
-def upsert(
+def changed_rows(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], keep: Collection[str] = ()
 ) -> DataFrame:
-    """The stored rows with the batch merged in, one batch row per key.
+    """The batch rows that would add a key or alter a stored row. Nulls are equal.
 
-    A match takes the batch's values except in the ``keep`` columns, a new key is added, and all
-    other rows stay as they are.
+    A row that alters one takes the ``keep`` columns from it. Each row has the stored columns,
+    whether it ``is_new``, and the stored row as ``before``.
     """
-
-    def merged(column: str) -> str:
-        if column in key:
-            return column
-        first, second = ("stored", "batch") if column in keep else ("batch", "stored")
-        return f"if({first}.is_present, {first}.{column}, {second}.{column}) AS {column}"
-
-    old = stored.selectExpr("*", "true AS is_present").alias("stored")
-    new = batch.selectExpr("*", "true AS is_present").alias("batch")
-    return old.join(new, list(key), "full").selectExpr(*map(merged, stored.columns))
+    # Spark can broadcast a small batch to this join, and then nothing of the table is shuffled.
+    matches = stored.alias("a").join(batch.select(*key).alias("b"), _same(key), "left_semi")
+    old = matches.selectExpr(*key, "struct(*) AS before").alias("b")
+    compared = [column for column in stored.columns if column not in keep]
+    return (
+        batch.alias("a")
+        .join(old, _same(key), "left")
+        .where(" OR ".join(["before IS NULL", *(f"NOT a.{c} <=> before.{c}" for c in compared)]))
+        .selectExpr(
+            *(
+                f"if(before IS NULL, a.{name}, before.{name}) AS {name}"
+                if name in keep
+                else f"a.{name}"
+                for name in stored.columns
+            ),
+            "before IS NULL AS is_new",
+            "before",
+        )
+    )
+
+
+def without_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is not in the batch. Nulls are equal."""
+    return stored.alias("a").join(batch.select(*key).alias("b"), _same(key), "left_anti")
+
+
+def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows with the batch, which has one row per key, in place of its matches."""
+    return without_keys(stored, batch, key).union(batch.select(stored.columns))
 
 
 def unseen(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -53,3 +72,7 @@ def best_per_key(rows: DataFrame, key: Sequence[str], preference: Sequence[str])
     others = ", ".join(column for column in rows.columns if column not in key)
     best = F.expr(f"max_by(struct({others}), struct({', '.join(preference)})) AS best")
     return rows.groupBy(*key).agg(best).select(*key, "best.*")
+
+
+def _same(key: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"a.{column} <=> b.{column}" for column in key))

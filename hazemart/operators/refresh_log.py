@@ -12,6 +12,15 @@ from hazemart.functions.times import instant
 
 STARTED = "Incremental refresh started"
 FINISHED = "Incremental refresh finished successfully"
+STATUS_COLUMNS = (
+    *("id_refresh", "refresh_type", "status", "started_at_utc", "finished_at_utc"),
+    *(
+        column.format(fact)
+        for fact in ("pollution_rows", "annual_indicator_rows")
+        for column in ("{0}_before", "{0}_after", "{0}_after - {0}_before AS {0}_added")
+    ),
+    "message",
+)
 
 
 class FactSizes(NamedTuple):
@@ -69,17 +78,7 @@ def latest_running(log: DataFrame) -> DataFrame:
 
 def with_rows_added(log: DataFrame) -> DataFrame:
     """The log with what each run added to both facts. Replaced facts do not count."""
-    counts = [
-        column
-        for fact in ("pollution_rows", "annual_indicator_rows")
-        for column in (
-            f"{fact}_before",
-            f"{fact}_after",
-            f"{fact}_after - {fact}_before AS {fact}_added",
-        )
-    ]
-    run = ("id_refresh", "refresh_type", "status", "started_at_utc", "finished_at_utc")
-    return log.selectExpr(*run, *counts, "message")
+    return log.selectExpr(*STATUS_COLUMNS)
 
 
 def with_recency(log: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 from itertools import chain
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazemart.functions.times import calendar_attributes, instant, local_time, zone_or_utc
 from hazemart.sources.store import TableStore
-from hazemart.tables import COUNTRIES, HOURLY_FACT, POLLUTANTS, STATIONS, Table
+from hazemart.tables import ANNUAL_FACT, COUNTRIES, HOURLY_FACT, POLLUTANTS, STATIONS, Table
 
 SERIES_IDS = ["id_station", "id_polluant"]
 
@@ -46,7 +46,12 @@ EXACT_MEAN_AQI = "CAST(sum(aqi_sum) AS decimal(18,0)) / sum(facts)"
 
 @dataclass(frozen=True)
 class Selection:
-    """Dashboard filters. Each lists exact values; a fact must pass all that are set."""
+    """Dashboard filters. Each lists exact values; a fact must pass all that are set.
+
+    Attributes:
+        matched_only: also leave out facts and stations whose station, country or pollutant is not
+            stored, so that all cards count the same rows, whichever dimensions they show.
+    """
 
     pays_code: Collection[str] | None = None
     station_code: Collection[str] | None = None
@@ -54,6 +59,16 @@ class Selection:
     ville: Collection[str] | None = None
     annee: Collection[int] | None = None
     parameter_code: Collection[str] | None = None
+    matched_only: bool = False
+
+    def narrowed_to(self, pollutant: str) -> Selection:
+        """The part of this selection that is about one pollutant."""
+        is_selected = self.parameter_code is None or pollutant in self.parameter_code
+        return replace(self, parameter_code=[pollutant] if is_selected else [])
+
+    def restricts(self, dimension: Table) -> bool:
+        """Whether a row must find a selected member in the dimension."""
+        return self.matched_only or bool(self.on(dimension))
 
     def on(self, dimension: Table) -> dict[str, Collection]:
         """The filters that are set on columns of the dimension."""
@@ -86,9 +101,9 @@ class Star:
     def facts(self) -> DataFrame:
         """The selected facts, not yet matched to the dimensions."""
         selection, facts = self._selection, self._facts_of_selected_years()
-        if selection.on(POLLUTANTS):
+        if selection.restricts(POLLUTANTS):
             facts = facts.join(self._members(POLLUTANTS), "id_polluant", "left_semi")
-        if selection.on(STATIONS) or selection.on(COUNTRIES):
+        if selection.restricts(STATIONS) or selection.restricts(COUNTRIES):
             facts = facts.join(self.stations, "id_station", "left_semi")
         return facts
 
@@ -96,14 +111,36 @@ class Star:
     def stations(self) -> DataFrame:
         """The selected stations, whether or not they have facts."""
         stations = self._members(STATIONS)
-        if self._selection.on(COUNTRIES):
+        if self._selection.restricts(COUNTRIES):
             return stations.join(self._members(COUNTRIES), "id_pays", "left_semi")
         return stations
 
-    def label(self, rows: DataFrame) -> DataFrame:
-        """Add the dimensions' columns to rows that carry their ids; drop rows with unknown ids."""
+    @cached_property
+    def countries(self) -> DataFrame:
+        """The selected countries. A filter on stations keeps those that have such a station."""
+        countries = self._members(COUNTRIES)
+        if self._selection.on(STATIONS):
+            return countries.join(self._members(STATIONS), "id_pays", "left_semi")
+        return countries
+
+    @cached_property
+    def indicators(self) -> DataFrame:
+        """The annual facts of the selected countries and years, with their countries."""
+        facts, years = self._warehouse.read(ANNUAL_FACT), self._selection.annee
+        if years is not None:
+            facts = facts.where(F.col("annee").isin(list(years)))
+        return facts.join(self.countries, "id_pays")
+
+    def label(self, rows: DataFrame, **station_columns: Column) -> DataFrame:
+        """Add the dimensions' columns to rows that carry their ids; drop rows with unknown ids.
+
+        The ``station_columns`` are added too, and computed once per station.
+        """
         for dimension in self._dimensions:
-            rows = rows.join(self._members(dimension), dimension.id_column)
+            members = self._members(dimension)
+            if dimension is STATIONS:
+                members = members.withColumns(station_columns)
+            rows = rows.join(members, dimension.id_column)
         return rows
 
     def details(self) -> DataFrame:
@@ -112,8 +149,7 @@ class Star:
 
     def label_locally(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`label`, and add the station's valid time ``zone`` and the ``local_time``."""
-        zone = zone_or_utc(self._warehouse.spark, "timezone_name")
-        zoned = self.label(rows).withColumn("zone", zone)
+        zoned = self.label(rows, zone=zone_or_utc(self._warehouse.spark, "timezone_name"))
         return zoned.withColumn("local_time", local_time("date_heure_utc", "zone"))
 
     def subtotals(self, by: Sequence[str]) -> DataFrame:

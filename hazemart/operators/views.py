@@ -60,15 +60,12 @@ def annual_station_pollution(warehouse: TableStore, selection: Selection = EVERY
     )
 
 
-def active_country_indicators(warehouse: TableStore) -> DataFrame:
+def active_country_indicators(
+    warehouse: TableStore, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The annual indicators of the countries that have active stations."""
-    countries = warehouse.read(COUNTRIES).where("source_active_station")
-    return (
-        warehouse.read(ANNUAL_FACT)
-        .join(countries, "id_pays")
-        .select("pays_code", "pays_nom", *ANNUAL_FACT.columns)
-        .drop("id_pays")
-    )
+    indicators = Star(warehouse, selection=selection).indicators.where("source_active_station")
+    return indicators.select("pays_code", "pays_nom", *ANNUAL_FACT.columns).drop("id_pays")
 
 
 def country_year_pm25(warehouse: TableStore, selection: Selection = EVERYTHING) -> DataFrame:
@@ -95,8 +92,7 @@ def station_vs_country_pm25(warehouse: TableStore, selection: Selection = EVERYT
         .selectExpr("id_pays", "annee", "indicator_valeur AS country_pm25_exposure")
     )
     return (
-        country_year_pm25(warehouse, selection)
-        .where("station_pm25_nb_mesures > 0")
+        country_year_pm25(warehouse, selection.narrowed_to("pm25"))
         .join(exposure, ["id_pays", "annee"])
         .selectExpr(
             "pays_code",
@@ -121,13 +117,3 @@ def labelled_hourly_fact(warehouse: TableStore) -> DataFrame:
 def refresh_status(warehouse: TableStore) -> DataFrame:
     """Every refresh run with the rows that it added."""
     return with_rows_added(warehouse.read(REFRESH_LOG))
-
-
-ANALYTICAL_VIEWS = {
-    "vw_active_station_countries": active_station_countries,
-    "vw_pollution_annuelle_station": annual_station_pollution,
-    "vw_air_indicators_active_countries": active_country_indicators,
-    "vw_correlation_sante_pollution": station_vs_country_pm25,
-}
-STATUS_VIEW = "vw_etl_refresh_status"
-VIEWS = {**ANALYTICAL_VIEWS, STATUS_VIEW: refresh_status}

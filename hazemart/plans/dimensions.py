@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazemart.functions.pollutants import CATALOG
 from hazemart.functions.times import calendar_attributes
+from hazemart.operators.constraints import overlong_texts, shared_values
 from hazemart.operators.facts import with_member_id
 from hazemart.operators.stations import countries_of, country_name_conflicts
 from hazemart.plans.writes import append_unseen, merge_members
@@ -17,30 +18,28 @@ from hazemart.tables import (
     COUNTRY_NAME_CONFLICTS,
     HOURS,
     POLLUTANTS,
+    RULE_BREACHES,
     STATIONS,
     WEATHER_CLASSES,
 )
 
 
 def load_countries(warehouse: TableStore, stations: DataFrame) -> None:
-    """Upsert the countries of the active stations, and report codes with several names."""
-    active = stations.where("is_active")
-    in_parallel(
-        warehouse.spark,
-        lambda: merge_members(warehouse, COUNTRIES, countries_of(active)),
-        lambda: warehouse.replace(COUNTRY_NAME_CONFLICTS, country_name_conflicts(active)),
-    )
+    """Upsert the countries of the active stations, and report conflicts and broken rules."""
+    _merge_countries(warehouse, stations)
+    _report_breaches(warehouse)
 
 
 def load_stations(warehouse: TableStore, stations: DataFrame) -> None:
-    """Upsert the active stations, after their countries.
+    """Upsert the active stations, after their countries, and report conflicts and broken rules.
 
     A stored station that has fallen silent is not in the batch and so stays active until
     :func:`hazemart.plans.maintenance.retire_stale_stations` runs.
     """
-    load_countries(warehouse, stations)
+    _merge_countries(warehouse, stations)
     batch = with_member_id(stations.where("is_active"), warehouse.read(COUNTRIES), COUNTRIES)
     merge_members(warehouse, STATIONS, batch)
+    _report_breaches(warehouse)
 
 
 def load_pollutants(warehouse: TableStore) -> None:
@@ -61,3 +60,23 @@ def load_hours(warehouse: TableStore, rows: DataFrame) -> None:
     hours = rows.select(F.col("bucket_utc").alias("date_heure_utc")).dropna().distinct()
     calendar = hours.withColumns(calendar_attributes("date_heure_utc", HOURS.columns))
     append_unseen(warehouse, HOURS, calendar, HOURS.key)
+
+
+def _merge_countries(warehouse: TableStore, stations: DataFrame) -> None:
+    active = stations.where("is_active")
+    in_parallel(
+        warehouse.spark,
+        lambda: merge_members(warehouse, COUNTRIES, countries_of(active)),
+        lambda: warehouse.replace(COUNTRY_NAME_CONFLICTS, country_name_conflicts(active)),
+    )
+
+
+def _report_breaches(warehouse: TableStore) -> None:
+    """List over-long texts and shared location ids. The rows themselves are stored uncut."""
+    stations = warehouse.read_or_empty(STATIONS)
+    breaches = (
+        overlong_texts(COUNTRIES, warehouse.read(COUNTRIES))
+        .union(overlong_texts(STATIONS, stations))
+        .union(shared_values(STATIONS, stations, "location_id"))
+    )
+    warehouse.replace(RULE_BREACHES, breaches)

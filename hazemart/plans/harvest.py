@@ -16,22 +16,33 @@ from hazemart.operators.readings import PAGE_SIZE
 from hazemart.operators.responses import body_array_size, body_get, with_document
 from hazemart.operators.stations import best_locations, parse_locations, sensor_catalog
 from hazemart.operators.weather import VARIABLES
+from hazemart.plans.writes import latest_hours
 from hazemart.session import in_parallel
-from hazemart.sources.scratch import materialize
+from hazemart.sources.files import Location
+from hazemart.sources.scratch import materialize, work_folder
 from hazemart.sources.services import Service, fetch
 from hazemart.sources.store import TableStore
 from hazemart.tables import (
-    HOURLY_FACT,
+    FAILED_REQUESTS,
     LOCATION_RESPONSES,
     MEASUREMENT_RESPONSES,
     POLLUTANTS,
     STATIONS,
+    WEATHER_QUARANTINE,
     WEATHER_RESPONSES,
     Table,
 )
 
 SUCCESSFUL = "coalesce(http_status = 200 AND api_result IS NOT NULL, false)"
 WEATHER_PARAMETERS = ("latitude", "longitude", "start_date", "end_date", "hourly", "timezone")
+# Marks a delivery that holds only what came after the data of some warehouse.
+RESUMED_FILE = "_RESUMED"
+# For each source, the table in which its bodies land and the array that holds their elements.
+SOURCES = {
+    "location": (LOCATION_RESPONSES, None),
+    "measurement": (MEASUREMENT_RESPONSES, "results"),
+    "weather": (WEATHER_RESPONSES, "hourly.time"),
+}
 
 
 def fetch_locations(
@@ -82,15 +93,9 @@ def fetch_weather(
 
     Only answers with an array of times are staged, so an error never advances a station's mark.
     """
-    query = ", ".join(f"'{name}=' || url_encode(string({name}))" for name in WEATHER_PARAMETERS)
-    url = F.concat(F.lit(f"{service.base_url}?"), F.expr(f"concat_ws('&', {query})"))
-    constants = {"hourly": F.lit(",".join(VARIABLES)), "timezone": F.lit("GMT")}
-    requests = windows.withColumns(constants).withColumn("full_url", url)
-    if store.exists(WEATHER_RESPONSES):
-        last_fetch_id = max(last_fetch_id, _last_id(store.read(WEATHER_RESPONSES)))
     has_times = body_array_size("hourly.time").isNotNull()
     answers = (
-        with_document(fetch(requests, service, last_fetch_id))
+        with_document(_request_weather(store, windows, service, last_fetch_id))
         .withColumn("staged", F.expr(SUCCESSFUL) & has_times)
         .drop("document")
     )
@@ -99,64 +104,87 @@ def fetch_weather(
 
 
 def harvest(
-    warehouse: TableStore,
+    warehouse: TableStore | None,
     delivery: TableStore,
     registry: DataFrame,
     air_quality: Service,
     weather: Service,
     now: datetime,
-    backfill: bool = False,
     look_back: timedelta = request_windows.LOOK_BACK,
 ) -> DataFrame:
-    """Fetch all that is due into a delivery folder, for a refresh or a rebuild to load.
+    """Fetch every window and page that is due into a delivery folder, for a load to take in.
 
     Stations are fetched first, and windows are planned on the stored stations as that answer
-    updates them, so a new station is served at once. The warehouse is only read, and may be empty.
-    Returns the number of requests per source and HTTP status, and how many of them were landed.
+    updates them, so a new station is served at once. Every answer lands, whatever it holds, and
+    every request without one is recorded in the delivery's ``failed_requests``.
 
     Args:
-        backfill: ask for every due window and page of readings, not only each sensor's next.
+        warehouse: after whose data to resume. It is only read. Without one, everything is fetched
+            from scratch, as a rebuild needs it.
         look_back: how far back to start a series that has no facts yet.
+
+    Returns:
+        Per ``source`` and ``station_code`` the ``requests``, the bodies ``landed`` and the readings
+        or hours in them, as ``elements``.
     """
+    spark = delivery.spark
+    warehouse = warehouse or TableStore(spark, work_folder(spark, "no-warehouse"))
+    stored, staged = warehouse.read_or_empty(STATIONS), warehouse.read_or_empty(WEATHER_RESPONSES)
+    if not (stored.isEmpty() and staged.select("fetch_id").isEmpty()):
+        Location(spark, f"{delivery.root}/{RESUMED_FILE}").write_text(warehouse.root)
 
     def last_id(table: Table) -> int:
         return _last_id(warehouse.read_or_empty(table))
 
     locations = fetch_locations(delivery, registry, air_quality, last_id(LOCATION_RESPONSES))
     responses = delivery.read(LOCATION_RESPONSES)
-    stored = warehouse.read_or_empty(STATIONS)
     fresh = best_locations(parse_locations(responses), now).where("is_active")
     stations = materialize(
         upsert(stored.drop("id_station", "id_pays"), fresh, STATIONS.key), "stations"
     )
 
     def due_readings() -> DataFrame:
-        marks = request_windows.measurement_marks(
-            warehouse.read_or_empty(HOURLY_FACT), stored, warehouse.read_or_empty(POLLUTANTS)
-        )
+        pollutants = warehouse.read_or_empty(POLLUTANTS)
+        marks = request_windows.measurement_marks(latest_hours(warehouse), stored, pollutants)
         sensors = sensor_catalog(responses, stations)
         spans = request_windows.with_due_span(sensors, stations, marks, now, look_back)
-        plan = request_windows.backfill_windows if backfill else request_windows.next_windows
-        windows = request_windows.as_request_text(plan(spans))
+        windows = request_windows.as_request_text(request_windows.backfill_windows(spans))
         after = last_id(MEASUREMENT_RESPONSES)
-        return fetch_measurements(delivery, windows, air_quality, after, all_pages=backfill)
+        return fetch_measurements(delivery, windows, air_quality, after, all_pages=True)
 
     def due_weather() -> DataFrame:
-        staged = warehouse.read_or_empty(WEATHER_RESPONSES)
-        windows = request_windows.weather_windows(stations, staged, now)
-        return fetch_weather(delivery, windows, weather, _last_id(staged))
-
-    measurements, archives = in_parallel(warehouse.spark, due_readings, due_weather)
-    sources = {"location": locations, "measurement": measurements, "weather": archives}
-    outcomes = [
-        answers.selectExpr(f"'{source}' AS source", "http_status", "staged")
-        for source, answers in sources.items()
+        # A body that a load quarantined as a whole brought no weather, so its dates are still due.
+        unusable = warehouse.read_or_empty(WEATHER_QUARANTINE).where("position IS NULL")
+        usable = staged.join(unusable, ["fetch_id", "station_code"], "left_anti")
+        windows = request_windows.weather_windows(stations, usable, now)
+        answers = _request_weather(delivery, windows, weather, _last_id(staged))
+        delivery.append(WEATHER_RESPONSES, answers.where(SUCCESSFUL))
+        return answers
+
+    fetched = zip(SOURCES, [locations, *in_parallel(spark, due_readings, due_weather)], strict=True)
+    labelled = [
+        answers.withColumn("source", F.lit(name)).select(*FAILED_REQUESTS.columns, "api_result")
+        for name, answers in fetched
     ]
-    return (
-        reduce(DataFrame.unionByName, outcomes)
-        .groupBy("source", "http_status")
-        .agg(F.count("*").alias("requests"), F.count_if("staged").alias("landed"))
-    )
+    requests = reduce(DataFrame.union, labelled)
+    delivery.replace(FAILED_REQUESTS, requests.where(f"NOT {SUCCESSFUL}"))
+    return _summary(delivery, requests)
+
+
+def has_resumed(delivery: TableStore) -> bool:
+    """Whether the delivery was harvested after what a warehouse held, and so lacks that."""
+    return Location(delivery.spark, f"{delivery.root}/{RESUMED_FILE}").exists()
+
+
+def _request_weather(
+    store: TableStore, windows: DataFrame, service: Service, last_fetch_id: int
+) -> DataFrame:
+    query = ", ".join(f"'{name}=' || url_encode(string({name}))" for name in WEATHER_PARAMETERS)
+    url = F.concat(F.lit(f"{service.base_url}?"), F.expr(f"concat_ws('&', {query})"))
+    constants = {"hourly": F.lit(",".join(VARIABLES)), "timezone": F.lit("GMT")}
+    if store.exists(WEATHER_RESPONSES):
+        last_fetch_id = max(last_fetch_id, _last_id(store.read(WEATHER_RESPONSES)))
+    return fetch(windows.withColumns(constants).withColumn("full_url", url), service, last_fetch_id)
 
 
 def _further_pages(
@@ -165,17 +193,46 @@ def _further_pages(
     """The second, third and later pages, each for all windows whose page before was full."""
     readings = F.sha2(body_get("results", "string"), 256)
     for page_no in count(2):
-        full = with_document(page).where(body_array_size("results") >= PAGE_SIZE)
+        full = with_document(page.where(SUCCESSFUL)).where(body_array_size("results") >= PAGE_SIZE)
         unfinished = materialize(full.select(*window, readings.alias("readings")), "full-pages")
         if unfinished.isEmpty():
             return
         numbered = F.concat(url, F.lit(f"&page={page_no}"))
         answers = fetch(unfinished.withColumn("full_url", numbered), service, _last_id(page))
-        # A service that ignores the page number repeats its readings, which ends the window too.
-        page = with_document(answers).where(~readings.eqNullSafe(F.col("readings")))
-        page = page.drop("document", "readings")
+        # A service that ignores the page number would repeat its readings for ever.
+        is_numbered = body_get("meta.page", "int").eqNullSafe(page_no)
+        is_repeat = readings.eqNullSafe(F.col("readings")) & ~is_numbered
+        failing = {
+            "api_result": F.when(~is_repeat, F.col("api_result")),
+            "error": F.when(is_repeat, "RepeatedPage").otherwise(F.col("error")),
+        }
+        page = with_document(answers).withColumns(failing).drop("document", "readings")
         yield page
 
 
+def _summary(delivery: TableStore, requests: DataFrame) -> DataFrame:
+    """Count the requests, and what the delivery really holds."""
+    bodies = [
+        with_document(delivery.read(table)).select(
+            F.lit(source).alias("source"),
+            "station_code",
+            F.lit(True).alias("is_body"),
+            (F.zeroifnull(body_array_size(path)) if path else F.lit(None)).alias("elements"),
+        )
+        for source, (table, path) in SOURCES.items()
+    ]
+    no_elements = "if(source = 'location', NULL, 0)"
+    asked = requests.selectExpr("source", "station_code", "false AS is_body", no_elements)
+    return (
+        reduce(DataFrame.union, [*bodies, asked])
+        .groupBy("source", "station_code")
+        .agg(
+            F.expr("count_if(NOT is_body) AS requests"),
+            F.expr("count_if(is_body) AS landed"),
+            F.expr("sum(elements) AS elements"),
+        )
+    )
+
+
 def _last_id(responses: DataFrame) -> int:
     return responses.agg(F.max("fetch_id")).first()[0] or 0

@@ -99,14 +99,8 @@ def load_stations_and_readings(warehouse: TableStore, delivery: TableStore, now:
         staging.stage_readings(warehouse, parsed, warehouse.read(STATIONS), now)
 
 
-def load_hourly_facts(
-    warehouse: TableStore, readings: DataFrame, weather: DataFrame, now: datetime
-) -> None:
-    """Merge typed readings, with clean weather hours, into the hourly fact.
-
-    Pollutants, weather classes and hours are written first, so that a stop at any point leaves no
-    fact without its dimensions. A stored hour is replaced, not averaged with the new one.
-    """
+def hourly_fact_batch(warehouse: TableStore, readings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Store the pollutants, weather classes and hours that the facts need, and return the facts."""
     in_parallel(
         warehouse.spark,
         lambda: dimensions.load_pollutants(warehouse),
@@ -115,10 +109,20 @@ def load_hourly_facts(
     )
     stations = warehouse.read(STATIONS)
     facts = build_hourly_facts(hourly_means(readings), weather, stations)
-    batch = resolve_fact_keys(
+    return resolve_fact_keys(
         facts, stations, warehouse.read(POLLUTANTS), warehouse.read(WEATHER_CLASSES)
     )
-    merge_facts(warehouse, HOURLY_FACT, batch, now)
+
+
+def load_hourly_facts(
+    warehouse: TableStore, readings: DataFrame, weather: DataFrame, now: datetime
+) -> None:
+    """Merge typed readings, with clean weather hours, into the hourly fact.
+
+    Dimensions are written first, so that a stop at any point leaves no fact without its members.
+    A stored hour is replaced, not averaged with the new one.
+    """
+    merge_facts(warehouse, HOURLY_FACT, hourly_fact_batch(warehouse, readings, weather), now)
 
 
 def load_staged_readings(

@@ -1,8 +1,9 @@
-"""Occasional jobs: a schema migration, a slim export and retiring silent stations."""
+"""Occasional jobs: a schema migration, a slim export, compaction and retiring silent stations."""
 
 from __future__ import annotations
 
 import json
+import math
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hazemart.functions.times import instant
 from hazemart.operators.stations import ACTIVITY_HORIZON, seen_recently
+from hazemart.plans.catalog import republish_table
 from hazemart.plans.writes import days_of
 from hazemart.session import in_parallel
 from hazemart.sources.files import Location
@@ -27,6 +29,7 @@ from hazemart.tables import (
 )
 
 DESCRIPTIONS_FILE = "_column_descriptions.json"
+COMPACT_FILE_BYTES = 128 * 1024**2
 
 # The columns that no report reads. Some exist only in warehouses of an older schema.
 UNUSED_COLUMNS = {
@@ -55,6 +58,7 @@ def add_audit_column(warehouse: TableStore, now: datetime) -> None:
             warehouse.rewrite(fact, stored.withColumn(AUDIT_COLUMN, stamp))
         descriptions = Location(warehouse.spark, f"{warehouse.path(fact)}/{DESCRIPTIONS_FILE}")
         descriptions.write_text(json.dumps(fact.descriptions))
+        republish_table(warehouse, fact)
 
     warehouse.restore_lost_periods()
     in_parallel(warehouse.spark, *[partial(migrate, fact) for fact in FACTS])
@@ -74,6 +78,34 @@ def export_slim_tables(warehouse: TableStore, export: TableStore) -> None:
     in_parallel(warehouse.spark, *[partial(copy, table) for table in UNUSED_COLUMNS])
 
 
+def period_file_sizes(store: TableStore, table: Table) -> dict[str, list[int]]:
+    """The sizes of the data files in each period of a table."""
+    return {
+        period: Location(store.spark, store.period_path(table, period)).data_file_sizes()
+        for period in store.periods(table)
+    }
+
+
+def compact_history(
+    store: TableStore, table: Table, file_bytes: int = COMPACT_FILE_BYTES
+) -> dict[str, tuple[int, int]]:
+    """Merge a table's small files until each period has at most one per started ``file_bytes``.
+
+    No row changes, and periods that are compact are not touched. Each period is swapped as a whole,
+    so a stopped compaction can be run again. Returns each period's files before and after.
+    """
+    store.restore_lost_periods()
+    before = period_file_sizes(store, table)
+    previous, sizes = None, before
+    # Merged files take less room, which can lower a period's allowance once more.
+    while sizes != previous:
+        allowed = {name: math.ceil(sum(files) / file_bytes) for name, files in sizes.items()}
+        if scattered := {name: most for name, most in allowed.items() if len(sizes[name]) > most}:
+            store.rewrite(table, store.read_periods(table, scattered), files=scattered)
+        previous, sizes = sizes, period_file_sizes(store, table)
+    return {name: (len(before[name]), len(files)) for name, files in sizes.items()}
+
+
 def retire_stale_stations(
     warehouse: TableStore, now: datetime, horizon: timedelta = ACTIVITY_HORIZON
 ) -> None:

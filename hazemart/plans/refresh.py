@@ -1,19 +1,21 @@
-"""The two top-level jobs: the full rebuild and the logged incremental refresh."""
+"""The top-level jobs: the full rebuild and the logged incremental refresh."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from textwrap import shorten
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemart.operators.indicators import INDICATORS
 from hazemart.operators.refresh_log import FactSizes, close_run, latest_running, open_run
-from hazemart.operators.views import ANALYTICAL_VIEWS, STATUS_VIEW
-from hazemart.plans import loads, staging, warehouse_setup
+from hazemart.operators.request_windows import LOOK_BACK
+from hazemart.plans import catalog, harvest, loads, staging, warehouse_setup
 from hazemart.session import in_parallel
 from hazemart.sources.files import Location
+from hazemart.sources.services import Service
 from hazemart.sources.store import TableStore
 from hazemart.tables import FACTS, INDICATOR_RECORDS, REFRESH_LOG, RESPONSES
 
@@ -26,13 +28,15 @@ def full_rebuild(
 ) -> None:
     """Empty the warehouse, except for its run log, and load it from a delivery.
 
-    Nothing is emptied unless the delivery is complete. The job stops at the first step that
-    fails, and logs no run.
+    Nothing is emptied unless the delivery is complete, which a harvest that resumed after stored
+    data is not. The job stops at the first step that fails, and logs no run.
 
     Args:
         indicators: the folder with the annual CSV files, if they are not in the delivery.
     """
     _check_delivery(warehouse, delivery, indicators or delivery)
+    if harvest.has_resumed(delivery):
+        raise ValueError(f"{delivery.root} lacks what was stored before: harvest from scratch")
     warehouse.restore_lost_periods()
     warehouse_setup.reset(warehouse)
     in_parallel(
@@ -43,7 +47,26 @@ def full_rebuild(
     )
     loads.load_staged_readings(warehouse, now)
     loads.load_staged_indicators(warehouse, now)
-    warehouse_setup.publish_views(warehouse, ANALYTICAL_VIEWS)
+    catalog.publish_views(warehouse, catalog.ANALYTICAL_VIEWS)
+
+
+def rebuild_from_services(
+    warehouse: TableStore,
+    delivery: TableStore,
+    registry: DataFrame,
+    air_quality: Service,
+    weather: Service,
+    indicators: TableStore,
+    now: datetime,
+    look_back: timedelta = LOOK_BACK,
+) -> DataFrame:
+    """Fetch everything into a new delivery as if nothing were stored, and rebuild from that.
+
+    The warehouse is reset only once the answers have landed. Returns the harvest's summary.
+    """
+    summary = harvest.harvest(None, delivery, registry, air_quality, weather, now, look_back)
+    full_rebuild(warehouse, delivery, now, indicators)
+    return summary
 
 
 def incremental_refresh(
@@ -76,7 +99,7 @@ def incremental_refresh(
             lambda: staging.stage_indicators(warehouse, indicators or delivery),
         )
         loads.load_staged_indicators(warehouse, now)
-        warehouse_setup.publish_views(warehouse)
+        catalog.publish_views(warehouse)
         finish_run(warehouse, run_id, fact_sizes(warehouse), end_time())
     except Exception as error:
         cause = shorten(f"{type(error).__name__}: {error}", MESSAGE_LENGTH)
@@ -84,9 +107,6 @@ def incremental_refresh(
         failed = close_run(log, run_id, FactSizes(None, None), end_time(), "failed", cause)
         warehouse.rewrite(REFRESH_LOG, failed)
         raise
-    # A view is bound to the files that existed when it was made, and the log has changed since.
-    for name in (REFRESH_LOG.name, STATUS_VIEW):
-        warehouse.spark.catalog.refreshTable(name)
     return run_id
 
 

@@ -14,9 +14,14 @@ from hazemart.operators.readings import flatten_measurements
 from hazemart.operators.responses import accepted, rejected
 from hazemart.operators.stations import best_locations, parse_locations
 from hazemart.operators.weather import clean_weather, latest_weather
-from hazemart.plans.writes import append_unseen, days_of
+from hazemart.plans.writes import append_unseen, days_of, merge_rows
 from hazemart.session import in_parallel, precomputed
-from hazemart.sources.indicator_files import data_records, read_indicator_csv, write_indicator_csv
+from hazemart.sources.indicator_files import (
+    data_records,
+    read_indicator_csv,
+    read_records,
+    write_indicator_csv,
+)
 from hazemart.sources.scratch import materialize, scratch_folder
 from hazemart.sources.store import TableStore
 from hazemart.tables import (
@@ -32,12 +37,10 @@ from hazemart.tables import (
 
 
 def quarantine(warehouse: TableStore, table: Table, rejects: DataFrame) -> None:
-    """Add rejects to a quarantine table, unless an earlier run has done so.
-
-    Contents can be whole bodies, so they are compared by digest.
-    """
-    key = ["sha2(content, 256)" if name == "content" else name for name in table.columns]
-    append_unseen(warehouse, table, rejects, key)
+    """Add rejects to a quarantine table, unless an earlier run has. No stored content is read."""
+    key = [name for name in table.columns if name != "content"]
+    digested = rejects.withColumn("content_sha256", F.sha2("content", 256))
+    append_unseen(warehouse, table, digested, key)
 
 
 def choose_stations(warehouse: TableStore, responses: DataFrame, now: datetime) -> DataFrame:
@@ -73,8 +76,9 @@ def stage_weather_hours(warehouse: TableStore, parsed: DataFrame) -> list[str]:
 
     def merge() -> list[str]:
         days = days_of(accepted(parsed), "bucket_utc")
-        versions = warehouse.read_periods(WEATHER_HOURS, days).unionByName(clean_weather(parsed))
-        warehouse.rewrite(WEATHER_HOURS, latest_weather(versions))
+        hours = latest_weather(clean_weather(parsed))
+        is_later = "(fetch_id, position) >= (before.fetch_id, before.position)"
+        merge_rows(warehouse, WEATHER_HOURS, hours, days, replaces=is_later)
         return days
 
     days, _ = in_parallel(
@@ -91,9 +95,11 @@ def stage_indicators(warehouse: TableStore, delivery: TableStore) -> None:
     if delivery.exists(INDICATOR_RECORDS):
         _stage_indicator_records(warehouse, delivery.read(INDICATOR_RECORDS))
         return
-    for each in INDICATORS:
-        path = f"{delivery.root}/{each.file_name}"
-        warehouse.replace(each.staging, read_indicator_csv(warehouse.spark, path, each.staging))
+    files = [
+        read_records(warehouse.spark, f"{delivery.root}/{each.file_name}", each.dataset)
+        for each in INDICATORS
+    ]
+    _stage_indicator_records(warehouse, reduce(DataFrame.union, files))
 
 
 def staged_indicators(warehouse: TableStore) -> DataFrame:
@@ -114,8 +120,7 @@ def _stage_indicator_records(warehouse: TableStore, records: DataFrame) -> None:
     def stage(indicator: Indicator) -> None:
         path = f"{scratch_folder(spark, 'indicators')}/{indicator.file_name}"
         write_indicator_csv(records.where(F.col("dataset") == indicator.dataset), path)
-        fields = read_indicator_csv(spark, path, indicator.staging, header=False)
-        warehouse.replace(indicator.staging, fields)
+        warehouse.replace(indicator.staging, read_indicator_csv(spark, path, indicator.staging))
 
     datasets = tuple(indicator.dataset for indicator in INDICATORS)
     malformed = (

@@ -1,13 +1,11 @@
-"""Creating, resetting and importing a warehouse, and publishing it to SQL clients."""
+"""Creating, resetting and importing a warehouse."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from hazemart.operators.views import VIEWS
+from hazemart.plans.catalog import withdraw_views
 from hazemart.plans.loads import add_weather
 from hazemart.session import in_parallel
 from hazemart.sources.store import TableStore
@@ -36,8 +34,7 @@ def reset(warehouse: TableStore) -> None:
 
     Streaming jobs keep their progress, and go on with the files that land after the reset.
     """
-    for name in VIEWS:
-        warehouse.spark.catalog.dropTempView(name)
+    withdraw_views(warehouse)
     stored = [table for table in WAREHOUSE if warehouse.exists(table)]
     _create(warehouse, [table for table in stored if table is not REFRESH_LOG])
     create_missing_tables(warehouse)
@@ -50,8 +47,12 @@ def import_tables(warehouse: TableStore, source: TableStore, tables: Sequence[Ta
     """
     if taken := [table.name for table in tables if warehouse.exists(table)]:
         raise FileExistsError(f"{warehouse.root} already holds {', '.join(taken)}")
-    copies = [partial(warehouse.append, table, source.read(table)) for table in tables]
-    in_parallel(warehouse.spark, *copies)
+
+    def copy(table: Table) -> None:
+        warehouse.append(table, source.read(table))
+        warehouse.keep_schema(table)
+
+    in_parallel(warehouse.spark, *[partial(copy, table) for table in tables])
 
 
 def import_warehouse(warehouse: TableStore, source: TableStore) -> None:
@@ -67,24 +68,5 @@ def import_warehouse(warehouse: TableStore, source: TableStore) -> None:
         add_weather(warehouse, source)
 
 
-def publish_views(
-    warehouse: TableStore, views: Mapping[str, Callable[[TableStore], DataFrame]] = VIEWS
-) -> None:
-    """Make the stored tables and the views queryable by name in this session's SQL."""
-
-    def publish_table(table: Table) -> None:
-        if warehouse.exists(table):
-            warehouse.read(table).createOrReplaceTempView(table.name)
-
-    def publish_view(name: str) -> None:
-        views[name](warehouse).createOrReplaceTempView(name)
-
-    in_parallel(
-        warehouse.spark,
-        *[partial(publish_table, table) for table in WAREHOUSE],
-        *[partial(publish_view, name) for name in views],
-    )
-
-
 def _create(warehouse: TableStore, tables: list[Table]) -> None:
     in_parallel(warehouse.spark, *[partial(warehouse.create, table) for table in tables])

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemart.functions.times import instant, iso_day
-from hazemart.operators.merge import surrogate_id, unseen, upsert
+from hazemart.operators.merge import changed_rows, surrogate_id, unseen, upsert
 from hazemart.session import persisted
+from hazemart.sources.scratch import materialize
 from hazemart.sources.store import UNDATED, TableStore
-from hazemart.tables import Table
+from hazemart.tables import AUDIT_COLUMN, HOURLY_FACT, SERIES_MARKS, Table
 
 ID_DRAWS = 3
 
@@ -50,13 +51,17 @@ def check_rows(table: Table, rows: DataFrame, unique: Sequence[str]) -> list[str
 def merge_members(warehouse: TableStore, dimension: Table, members: DataFrame) -> None:
     """Upsert members on their natural key. Stored ones keep their ids, new ones get unused ones.
 
-    The merged ids are checked before they are written. If a new id happens to be taken, the new
-    ids are drawn again. A key that is repeated in the batch repeats its id in every draw.
+    A dimension in which nothing changes is not written. Otherwise the merged ids are checked first.
+    If a new id happens to be taken, the new ids are drawn again. A key that the batch changes twice
+    repeats its id in every draw.
     """
     stored, id_column = warehouse.read_or_empty(dimension), dimension.id_column
     for salt in range(ID_DRAWS):
         batch = members.withColumn(id_column, surrogate_id(dimension.key, salt))
-        with persisted(upsert(stored, batch, dimension.key, keep=[id_column])) as merged:
+        with persisted(changed_rows(stored, batch, dimension.key, [id_column])) as changes:
+            if changes.count() == 0 and warehouse.exists(dimension):
+                return
+            merged = upsert(stored, changes, dimension.key)
             try:
                 check_rows(dimension, merged, [id_column])
             except IntegrityError:
@@ -67,18 +72,68 @@ def merge_members(warehouse: TableStore, dimension: Table, members: DataFrame) -
                 return
 
 
-def merge_facts(warehouse: TableStore, fact: Table, rows: DataFrame, now: datetime) -> None:
-    """Upsert facts. A new key is stamped ``now``, and a stored one keeps its first insert time.
+def merge_rows(
+    store: TableStore,
+    table: Table,
+    batch: DataFrame,
+    days: Collection[str],
+    keep: Collection[str] = (),
+    replaces: str = "true",
+) -> None:
+    """Upsert a batch with one row per key, at a cost that follows what it changes.
 
-    Only the periods in which the batch has rows are read and rewritten.
+    A repeated batch touches no file, and one with only new keys rewrites none.
+
+    Args:
+        days: all days on which the batch has rows. Only their periods are read.
+        keep: the columns in which a stored row keeps its values.
+        replaces: the SQL condition under which a row replaces the stored one, called ``before``.
     """
-    stamped = rows.withColumn("inserted_at_utc", instant(now)).select(*fact.columns)
-    with persisted(stamped) as batch:
-        days = check_rows(fact, batch, fact.key)
-        stored = warehouse.read_periods(fact, days)
-        warehouse.rewrite(fact, upsert(stored, batch, fact.key, keep=["inserted_at_utc"]))
+    stored = store.read_periods(table, days)
+    if not stored.inputFiles():
+        store.append(table, batch)
+        return
+    changes = changed_rows(stored, batch, table.key, keep).where(f"is_new OR {replaces}")
+    store.apply_changes(table, materialize(changes.drop("before"), "changes"))
+
+
+def stamped(fact: Table, rows: DataFrame, now: datetime) -> DataFrame:
+    """The fact's columns of ``rows``, with ``now`` as their insert time."""
+    return rows.withColumn(AUDIT_COLUMN, instant(now)).select(*fact.columns)
+
+
+def merge_facts(warehouse: TableStore, fact: Table, rows: DataFrame, now: datetime) -> None:
+    """Upsert checked facts. A new key is stamped ``now``; a stored one keeps its insert time."""
+    with persisted(stamped(fact, rows, now)) as batch:
+        merge_rows(warehouse, fact, batch, check_rows(fact, batch, fact.key), [AUDIT_COLUMN])
+        if fact is HOURLY_FACT:
+            _advance_marks(warehouse, batch)
 
 
 def append_unseen(store: TableStore, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append the rows whose key the table lacks, so that a repeated load adds nothing."""
-    store.append(table, unseen(store.read(table), rows, key) if store.exists(table) else rows)
+    """Append the rows whose key the table lacks, so that a repeated load adds nothing.
+
+    If the key has a ``fetch_id``, only stored rows within the range of the new ones are read.
+    """
+    if store.exists(table):
+        stored = store.read(table)
+        if "fetch_id" in key:
+            first, last = rows.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+            if first is None:
+                return
+            stored = stored.where(F.col("fetch_id").between(first, last))
+        rows = unseen(stored, rows, key)
+    store.append(table, rows)
+
+
+def latest_hours(warehouse: TableStore) -> DataFrame:
+    """Rows that include each series' latest hour: its mark or, before any merge, all its facts."""
+    table = SERIES_MARKS if warehouse.periods(SERIES_MARKS) else HOURLY_FACT
+    return warehouse.read_or_empty(table).select(*SERIES_MARKS.columns)
+
+
+def _advance_marks(warehouse: TableStore, batch: DataFrame) -> None:
+    """Note each series' latest hour. This follows the facts, so a mark is never ahead of them."""
+    hours = latest_hours(warehouse).union(batch.select(*SERIES_MARKS.columns))
+    latest = F.max("date_heure_utc").alias("date_heure_utc")
+    warehouse.rewrite(SERIES_MARKS, hours.groupBy(*SERIES_MARKS.key).agg(latest))

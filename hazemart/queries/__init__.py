@@ -2,8 +2,9 @@
 
 Reports only read the folder. Entry points for jobs never change it either: they run the job in a
 new warehouse under ``spark.checkpoint.dir``, which starts from the folder's stored tables where
-the job needs them, and return what the job stored. That makes them a rehearsal of the same job in
-:mod:`hazemart.plans` or :mod:`hazemart.streaming`, which works in place.
+the job needs them and lasts as long as the application, and return what the job stored. That makes
+them a rehearsal of the same job in :mod:`hazemart.plans` or :mod:`hazemart.streaming`, which works
+in place.
 
 The ``sql`` folder states in DuckDB SQL what each query returns; see :mod:`hazemart.queries.specs`.
 """

@@ -1,10 +1,14 @@
-"""The data behind the dashboards. Cards over the hourly fact take the dashboard's filters.
+"""The data behind the dashboards. Every card takes the dashboard's filters.
 
 In every mean each fact weighs the same, and negative values count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,20 +31,17 @@ from hazemart.operators.star import (
     Selection,
     Star,
 )
+from hazemart.queries.views import station_vs_country_pm25
 from hazemart.sources.store import TableStore
-from hazemart.tables import (
-    COUNTRIES,
-    HOURLY_FACT,
-    POLLUTANTS,
-    STATIONS,
-    WEATHER_BANDS,
-    WEATHER_CLASSES,
-    Table,
-)
+from hazemart.tables import COUNTRIES, POLLUTANTS, STATIONS, WEATHER_BANDS, WEATHER_CLASSES, Table
 
 RECENT_EURASIAN_PM25 = Selection(
     continent=("Asia", "Europe"), annee=(2023, 2024), parameter_code=("pm25",)
 )
+DASHBOARDS = {
+    "region": Selection(continent=("Asia", "Europe"), annee=(2019, 2024), parameter_code=("pm25",)),
+    "city": Selection(ville=("Velmora", "Unknown")),
+}
 
 _LEVELS = {"fact_rows": FACT_ROWS, "mean_value": MEAN_VALUE, "mean_aqi": MEAN_AQI}
 _EXCEEDANCES = {
@@ -75,9 +76,9 @@ def filtered_star_extract(
     )
 
 
-def coverage_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_kpis(spark: SparkSession, folder: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The headline cards: active countries, active stations, stored facts and the last insert."""
-    warehouse = TableStore(spark, folder)
+    star = _star(spark, folder, selection)
     return spark.sql(
         """SELECT
             (SELECT count_if(source_active_station) FROM {countries}) AS active_countries,
@@ -85,9 +86,9 @@ def coverage_kpis(spark: SparkSession, folder: str) -> DataFrame:
             count(*) AS fact_rows,
             max(inserted_at_utc) AS latest_inserted_at_utc
         FROM {facts}""",
-        countries=warehouse.read(COUNTRIES),
-        stations=warehouse.read(STATIONS),
-        facts=warehouse.read(HOURLY_FACT),
+        countries=star.countries,
+        stations=star.stations,
+        facts=star.facts,
     )
 
 
@@ -221,20 +222,24 @@ def weather_class_impact(
     return classes.withColumn("relative_level", F.try_divide("mean_value", overall)).drop("total")
 
 
-def exposure_trend(spark: SparkSession, folder: str) -> DataFrame:
+def exposure_trend(
+    spark: SparkSession, folder: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Each active country's published PM2.5 exposure, with the change from the year before."""
     return (
-        views.active_country_indicators(TableStore(spark, folder))
+        views.active_country_indicators(TableStore(spark, folder), selection)
         .where(F.col("indicator_code") == EXPOSURE.code)
         .selectExpr("pays_code", "pays_nom", "annee", "indicator_valeur AS exposure")
         .withColumn("exposure_change", _change_from_year_before("exposure", "pays_code"))
     )
 
 
-def death_rate_comparison(spark: SparkSession, folder: str, year: int = 2019) -> DataFrame:
+def death_rate_comparison(
+    spark: SparkSession, folder: str, selection: Selection = EVERYTHING, year: int = 2019
+) -> DataFrame:
     """Active countries ranked by their death rate from air pollution. Ties share a rank."""
     return (
-        views.active_country_indicators(TableStore(spark, folder))
+        views.active_country_indicators(TableStore(spark, folder), selection)
         .where((F.col("indicator_code") == DEATH_RATE.code) & (F.col("annee") == year))
         .selectExpr(
             "pays_code",
@@ -274,6 +279,41 @@ def city_drilldown(
     return _drill_down(star, ["continent"], ["pays_code", "ville"])
 
 
+def filtered_dashboard(
+    spark: SparkSession, folder: str, selections: Mapping[str, Selection] = DASHBOARDS
+) -> DataFrame:
+    """The measures of the main cards under each named selection, one row per value.
+
+    The ``item`` is the card row's station or else its country, if it has either.
+    """
+    cards = {
+        coverage_kpis: ("active_countries", "active_stations", "fact_rows"),
+        quality_kpis: ("mean_aqi", "exceedance_rate"),
+        station_map: ("fact_rows",),
+        critical_stations: ("mean_aqi",),
+        station_vs_country_pm25: ("station_pm25_moyen",),
+        exposure_trend: ("exposure",),
+        death_rate_comparison: ("death_rate", "rank_no"),
+    }
+
+    def values(name: str, card: Callable[..., DataFrame]) -> DataFrame:
+        rows = card(spark, folder, replace(selections[name], matched_only=True))
+
+        def first_of(*columns: str) -> str:
+            return next((column for column in columns if column in rows.columns), "NULL")
+
+        measures = ", ".join(f"('{m}' AS measure, double({m}) AS value)" for m in cards[card])
+        return rows.select(
+            F.lit(name).alias("selection"),
+            F.lit(card.__name__).alias("card"),
+            F.expr(f"string({first_of('station_code', 'pays_code')}) AS item"),
+            F.expr(f"smallint({first_of('annee')}) AS annee"),
+            F.expr(f"inline(array({measures}))"),
+        )
+
+    return reduce(DataFrame.union, [values(name, card) for name in selections for card in cards])
+
+
 def _star(spark: SparkSession, folder: str, selection: Selection, *dimensions: Table) -> Star:
     return Star(TableStore(spark, folder), *dimensions, selection=selection)
 

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from hazemart.functions.times import instant
 from hazemart.operators import views
 from hazemart.operators.weather import weather_hours
-from hazemart.plans import loads, maintenance, refresh
+from hazemart.plans import catalog, loads, maintenance, refresh
+from hazemart.plans.preview import preview_refresh
+from hazemart.plans.warehouse_setup import import_tables
 from hazemart.queries.rehearsal import AS_OF, new_store
 from hazemart.session import persisted
+from hazemart.sources.scratch import materialize
 from hazemart.sources.store import TableStore
 from hazemart.tables import (
     ANNUAL_FACT,
@@ -30,6 +33,14 @@ from hazemart.tables import (
 
 HOURLY_STAR = (HOURLY_FACT, STATIONS, POLLUTANTS, WEATHER_CLASSES)
 STORED_WAREHOUSE = (*HOURLY_STAR, COUNTRIES, ANNUAL_FACT, REFRESH_LOG)
+# For each published view, a column whose sum shows what a client saw.
+VIEW_TOTALS = {
+    "vw_active_station_countries": "active_station_count",
+    "vw_pollution_annuelle_station": "nb_depassements",
+    "vw_air_indicators_active_countries": "indicator_valeur",
+    "vw_correlation_sante_pollution": "station_pm25_nb_mesures",
+    "vw_etl_refresh_status": "pollution_rows_added",
+}
 
 
 def full_rebuild(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
@@ -48,6 +59,36 @@ def incremental_refresh(spark: SparkSession, folder: str, now: datetime = AS_OF)
     return views.refresh_status(warehouse)
 
 
+def refresh_preview(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+    """The countries, stations and facts that a refresh with the landed data would add or alter."""
+    tables = TableStore(spark, folder)
+    return preview_refresh(tables, tables, now)
+
+
+def durable_views(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+    """What a new session sees in the views after publishing, a refresh and a retirement."""
+    source = TableStore(spark, folder)
+    warehouse = new_store(source, "views")
+    import_tables(warehouse, source, STORED_WAREHOUSE)
+    stages = {
+        "published": lambda: catalog.publish_views(warehouse),
+        "refreshed": lambda: refresh.incremental_refresh(warehouse, source, now),
+        "retired": lambda: maintenance.retire_stale_stations(warehouse, now),
+    }
+    seen = []
+    for stage, run in stages.items():
+        run()
+        client = spark.newSession()
+        client.catalog.setCurrentDatabase(warehouse.database)
+        sizes = [
+            f"""SELECT '{stage}' AS stage, '{view}' AS view_name, count(*) AS row_count,
+                coalesce(sum(CAST({column} AS decimal(38,6))), 0) AS total FROM {view}"""
+            for view, column in VIEW_TOTALS.items()
+        ]
+        seen += materialize(client.sql(" UNION ALL ".join(sizes)), "view-sizes").inputFiles()
+    return spark.read.parquet(*seen)
+
+
 def pollution_load(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Load stations, readings and weather from raw responses, and return the merged hourly fact."""
     source = TableStore(spark, folder)

@@ -2,19 +2,59 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Collection
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
+from hazemart.operators.merge import upsert
 from hazemart.plans.warehouse_setup import import_tables
-from hazemart.sources.scratch import work_folder
+from hazemart.sources.scratch import scratch_folder
 from hazemart.sources.store import TableStore
-from hazemart.tables import Table
+from hazemart.tables import HOURLY_FACT, Table
 
 # The moment that queries take as now unless they are given another, so that results repeat.
 AS_OF = datetime(2025, 1, 4, 2, 0)
 
 
+class Rehearsal(TableStore):
+    """A scratch warehouse with a database of its own, so that its views replace no others.
+
+    The ``borrowed`` tables are read from ``source`` until a batch is first merged into them. They
+    are then copied with the changes applied, so that no period is written twice.
+    """
+
+    def __init__(self, source: TableStore, purpose: str, borrowed: Collection[Table] = ()) -> None:
+        root = scratch_folder(source.spark, purpose)
+        super().__init__(source.spark, root, database=f"rehearsal_{uuid.uuid4().hex}")
+        self._source = source
+        self._borrowed = set(borrowed)
+
+    def exists(self, table: Table) -> bool:
+        return table in self._borrowed or super().exists(table)
+
+    def read(self, table: Table) -> DataFrame:
+        return (self._source if table in self._borrowed else super()).read(table)
+
+    def read_periods(self, table: Table, dates: Collection[str]) -> DataFrame:
+        if table in self._borrowed:
+            return self._source.read(table)
+        return super().read_periods(table, dates)
+
+    def apply_changes(self, table: Table, changes: DataFrame) -> None:
+        if table not in self._borrowed:
+            super().apply_changes(table, changes)
+            return
+        self.append(table, upsert(self.read(table), changes, table.key))
+        self._borrowed.remove(table)
+        self.keep_schema(table)
+
+
 def new_store(source: TableStore, purpose: str, *tables: Table) -> TableStore:
-    """A new folder on shared storage that starts with copies of the given tables of ``source``."""
-    store = TableStore(source.spark, work_folder(source.spark, purpose))
-    import_tables(store, source, tables)
+    """A new folder on shared storage that starts with the given tables of ``source``."""
+    has_history = HOURLY_FACT in tables and source.read(HOURLY_FACT).inputFiles()
+    borrowed = [HOURLY_FACT] if has_history else []
+    store = Rehearsal(source, purpose, borrowed)
+    import_tables(store, source, [table for table in tables if table not in borrowed])
     return store

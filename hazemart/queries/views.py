@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazemart.operators import views
 from hazemart.operators.refresh_log import with_recency
 from hazemart.operators.star import EVERYTHING, Selection
-from hazemart.plans import warehouse_setup
+from hazemart.plans import catalog
 from hazemart.sources.store import TableStore
 
 
@@ -23,9 +23,11 @@ def annual_station_pollution(
     return views.annual_station_pollution(TableStore(spark, folder), selection)
 
 
-def active_country_indicators(spark: SparkSession, folder: str) -> DataFrame:
+def active_country_indicators(
+    spark: SparkSession, folder: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Annual exposure and death rates of the countries that have active stations."""
-    return views.active_country_indicators(TableStore(spark, folder))
+    return views.active_country_indicators(TableStore(spark, folder), selection)
 
 
 def country_year_pm25(
@@ -49,10 +51,10 @@ def refresh_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the tables and the five views, then query each view by name for its size."""
-    warehouse_setup.publish_views(TableStore(spark, folder))
+    catalog.publish_views(TableStore(spark, folder))
     sizes = [
         f"""SELECT '{name}' AS view_name, count(*) AS row_count,
             {len(spark.table(name).columns)} AS column_count FROM {name}"""
-        for name in views.VIEWS
+        for name in catalog.VIEWS
     ]
     return spark.sql(" UNION ALL ".join(sizes))

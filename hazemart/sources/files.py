@@ -19,10 +19,13 @@ class Location:
         """Whether anything is stored here."""
         return self.file_system.exists(self.path)
 
+    def qualified(self) -> str:
+        """The path with its scheme and working directory, which means the same everywhere."""
+        return self.file_system.makeQualified(self.path).toString()
+
     def is_same(self, other: Location) -> bool:
-        """Whether both name one place, with or without a scheme and a working directory."""
-        qualified = self.file_system.makeQualified(self.path)
-        return qualified.equals(other.file_system.makeQualified(other.path))
+        """Whether both name one place."""
+        return self.qualified() == other.qualified()
 
     def children(self) -> Iterator[str]:
         """The names in this folder that Spark does not treat as hidden."""
@@ -40,6 +43,11 @@ class Location:
         summary = self.file_system.getContentSummary(self.path)
         return summary.getFileCount(), summary.getLength()
 
+    def data_file_sizes(self) -> list[int]:
+        """The size of each file in this folder that Spark does not treat as hidden."""
+        entries = self.file_system.globStatus(self.path.suffix("/[!_.]*")) or ()
+        return [entry.getLen() for entry in entries]
+
     def make_folder(self) -> None:
         """Create this folder and its parents, if they are missing."""
         self.file_system.mkdirs(self.path)

@@ -10,26 +10,33 @@ from hazemart.tables import Table
 _PADDING = " \t\r\n"
 # A field and the comma after it. Quotes may only enclose the whole field, and are doubled inside.
 _FIELD = r'\G(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+)),'
+# A record whose quotes are all in place, which may span lines, or failing that a single line.
+_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_RECORD = rf"\G(?!\z)({_CELL}(?:,{_CELL})*+|[^\r\n]*+)(?:\r\n?|\n|\z)"
 
 
-def read_indicator_csv(
-    spark: SparkSession, path: str, staging: Table, header: bool = True
-) -> DataFrame:
-    """Read UTF-8 CSV by position into the four text columns of a staging table.
+def read_records(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """Split a UTF-8 CSV file, or each in a folder, into numbered records of that ``dataset``.
 
-    Fields are trimmed, also inside quotes. Empty and missing fields are null, and extra ones are
-    ignored. Quoted fields may hold line breaks, so each file is read by one task.
+    A line with an unclosed or stray quote is a record of its own, and the next line starts afresh.
+    Where a record ends depends on all quotes before it, so one task splits each file.
     """
-    fields = spark.read.csv(
-        path,
-        schema=staging.schema,
-        header=header,
-        multiLine=True,
-        escape='"',
-        encoding="UTF-8",
-        # Files from outside may end their lines in any way, and Spark detects which.
-        lineSep=None if header else "\n",
+    text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD))).alias("place", "record_text")
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(F.lit(dataset).alias("dataset"), records)
+        .selectExpr("dataset", "place + 1L AS record_no", "record_text")
     )
+
+
+def read_indicator_csv(spark: SparkSession, path: str, staging: Table) -> DataFrame:
+    """Read what :func:`write_indicator_csv` wrote into the four text columns of a staging table.
+
+    Fields are taken by position and trimmed, also inside quotes. Empty and missing fields are null,
+    and extra ones are ignored.
+    """
+    fields = spark.read.csv(path, schema=staging.schema, multiLine=True, escape='"', lineSep="\n")
     return fields.select(
         *[
             F.nullif(F.btrim(name, F.lit(_PADDING)), F.lit("")).alias(name)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import http.client
 import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from email.utils import mktime_tz, parsedate_tz
 from http import HTTPStatus
-from http.client import HTTPException
-from typing import Any
+from typing import Any, NamedTuple
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,14 +28,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CREDENTIAL_HEADER = "X-API-Key"
 # Bodies can be hundreds of kilobytes each, so a task hands them on in small batches.
 ANSWERS_PER_BATCH = 64
+# The longest that a task waits when a service asks for a pause.
+MAX_PAUSE_SECONDS = 300.0
 
-# Sends one request row with the given headers and timeout, and returns the status and the body.
-Send = Callable[[Mapping[str, Any], Mapping[str, str], float], tuple[int, str | None]]
 
+class Answer(NamedTuple):
+    """A response, with the seconds for which it asks to be left alone."""
 
-def http_get(
-    request: Mapping[str, Any], headers: Mapping[str, str], timeout: float
-) -> tuple[int, str]:
+    status: int | None
+    body: str | None
+    retry_after: float = 0.0
+
+
+# Sends one request row with the given headers and timeout, and returns an answer's fields.
+Send = Callable[[Mapping[str, Any], Mapping[str, str], float], tuple]
+
+
+def http_get(request: Mapping[str, Any], headers: Mapping[str, str], timeout: float) -> Answer:
     """GET the request's ``full_url``. The headers are not passed on to a redirect's target."""
     message = urllib.request.Request(request["full_url"])
     for name, value in headers.items():
@@ -43,7 +54,33 @@ def http_get(
     except urllib.error.HTTPError as error:
         response = error
     with response:
-        return response.status, response.read().decode("utf-8", errors="replace")
+        return _read(response)
+
+
+class HttpSession:
+    """Like :func:`http_get`, over one open connection per host. Each task gets its own copy."""
+
+    def __init__(self) -> None:
+        self._connections: dict[tuple[str, str], http.client.HTTPConnection] = {}
+
+    def __call__(
+        self, request: Mapping[str, Any], headers: Mapping[str, str], timeout: float
+    ) -> Answer:
+        url = urlsplit(request["full_url"])
+        connect = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
+        if url.scheme not in connect or url.scheme in urllib.request.getproxies():
+            return http_get(request, headers, timeout)
+        host = url.scheme, url.netloc
+        connection = self._connections.get(host) or connect[url.scheme](url.netloc, timeout=timeout)
+        self._connections[host] = connection
+        try:
+            connection.request("GET", url._replace(scheme="", netloc="").geturl(), headers=headers)
+            answer = _read(connection.getresponse())
+        except Exception:
+            # The next request opens it again.
+            connection.close()
+            raise
+        return http_get(request, headers, timeout) if 300 <= answer.status < 400 else answer
 
 
 @dataclass(frozen=True)
@@ -55,7 +92,7 @@ class Transport:
         connections: how many requests may be under way at once; by default one per core.
     """
 
-    send: Send = http_get
+    send: Send = field(default_factory=HttpSession)
     connections: int | None = None
 
     def distribute(self, requests: DataFrame) -> DataFrame:
@@ -80,44 +117,47 @@ class Service:
 
 
 def fetch(requests: DataFrame, service: Service, last_fetch_id: int = 0) -> DataFrame:
-    """Send each row's ``full_url`` and add ``http_status``, ``api_result`` and ``fetch_id``.
+    """Send each ``full_url``; add ``http_status``, ``api_result``, ``error`` and ``fetch_id``.
 
-    Timeouts, broken connections, throttling and server errors are tried again. A request that is
-    never answered has a null status and does not stop the others. The answers are stored at once,
-    so that using the result, or losing an executor afterwards, repeats no request. Their ids are
-    distinct and greater than ``last_fetch_id``.
+    Errors, throttling and server faults are tried again, no sooner than the service asks. A request
+    that is never answered stops no other. It has a null status and the type of its last error, but
+    not the message, which might quote the credential. The answers are stored at once, so that using
+    the result, or losing an executor afterwards, repeats no request. Their ids are distinct and
+    greater than ``last_fetch_id``.
     """
     send, timeout = service.transport.send, service.timeout_seconds
     headers = {CREDENTIAL_HEADER: service.credential} if service.credential else {}
     pauses = [service.backoff_seconds * 2**retry for retry in range(service.attempts - 1)]
     columns = requests.columns
 
-    def answer(request: Mapping[str, Any]) -> tuple[int | None, str | None]:
+    def outcome(request: Mapping[str, Any]) -> tuple[int | None, str | None, str | None]:
         for pause in [*pauses, None]:
             try:
-                status, body = send(request, headers, timeout)
-            except (OSError, HTTPException):
-                status, body = None, None
-            if pause is None or not _may_recover(status):
+                answer, error = Answer(*send(request, headers, timeout)), None
+            except Exception as failure:
+                answer, error = Answer(None, None), type(failure).__name__
+            if pause is None or not _may_recover(answer.status):
                 break
-            time.sleep(pause)
-        return status, body
+            time.sleep(max(pause, min(answer.retry_after, MAX_PAUSE_SECONDS)))
+        return answer.status, answer.body, error
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ANSWERS_PER_BATCH):
                 asked = batch.slice(start, ANSWERS_PER_BATCH)
-                statuses, bodies = zip(*map(answer, asked.to_pylist()), strict=True)
+                statuses, bodies, errors = zip(*map(outcome, asked.to_pylist()), strict=True)
                 yield (
                     asked.select(columns)
                     .append_column("http_status", pa.array(statuses, pa.int32()))
                     .append_column("api_result", pa.array(bodies, pa.string()))
+                    .append_column("error", pa.array(errors, pa.string()))
                 )
 
     schema = (
         StructType(list(requests.schema))
         .add("http_status", IntegerType())
         .add("api_result", StringType())
+        .add("error", StringType())
     )
     answers = service.transport.distribute(requests).mapInArrow(answer_batches, schema)
     fetch_id = F.monotonically_increasing_id() + (last_fetch_id + 1)
@@ -126,3 +166,11 @@ def fetch(requests: DataFrame, service: Service, last_fetch_id: int = 0) -> Data
 
 def _may_recover(status: int | None) -> bool:
     return status in (None, HTTPStatus.TOO_MANY_REQUESTS) or status >= 500
+
+
+def _read(response: http.client.HTTPResponse) -> Answer:
+    body = response.read().decode("utf-8", errors="replace")
+    asked = response.headers.get("Retry-After", "")
+    if moment := parsedate_tz(asked):
+        return Answer(response.status, body, mktime_tz(moment) - time.time())
+    return Answer(response.status, body, float(asked) if asked.isdecimal() else 0.0)

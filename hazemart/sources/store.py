@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import secrets
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from hazemart.functions.times import iso_day
-from hazemart.session import configure
+from hazemart.operators.merge import without_keys
+from hazemart.session import configure, raise_if_cancelled
 from hazemart.sources.files import Location
 from hazemart.tables import Table
 
@@ -17,6 +19,8 @@ PERIOD = "period"
 PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
 # The only partition of a table that has no time column.
 UNDATED = "all"
+# The partition of the rows whose time is null.
+TIMELESS = "none"
 ROW_GROUP_BYTES = 128 * 1024**2
 MIN_TASK_BYTES = 128 * 1024
 
@@ -33,17 +37,40 @@ class TableStore:
     Args:
         period: how much time a partition of a new table spans: ``year``, ``month`` or ``day``.
             A table that already has partitions keeps their span.
+        database: where the tables are published to SQL; by default the session's current one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period: str = "month") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, period: str = "month", database: str | None = None
+    ) -> None:
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
+        self.database = database
         self._period_length = PERIOD_LENGTHS[period]
 
     def path(self, table: Table) -> str:
         """Where the table is stored."""
         return f"{self.root}/{table.name}.parquet"
 
+    def period_path(self, table: Table, period: str) -> str:
+        """Where one partition of the table is stored."""
+        return f"{self.path(table)}/{PERIOD}={period}"
+
+    def periods(self, table: Table) -> list[str]:
+        """The names of the table's partitions. A table laid out in another way is refused."""
+        periods = self._periods(table)
+        if periods is None:
+            raise ValueError(f"{self.path(table)} is not partitioned by period: import it first")
+        return periods
+
+    def period_of(self, table: Table) -> Column:
+        """The name of the partition in which a row of the table belongs."""
+        dated = [name for name in self.periods(table) if name not in (UNDATED, TIMELESS)]
+        if table.time_column is None:
+            return F.lit(UNDATED)
+        length = len(dated[0]) if dated else self._period_length
+        return F.coalesce(F.substring(iso_day(table.time_column), 1, length), F.lit(TIMELESS))
+
     def exists(self, table: Table) -> bool:
         """Whether the table has been created."""
         return self._location(table).exists()
@@ -75,7 +102,7 @@ class TableStore:
         starts = tuple(dates)
         covering = {date[:length] for date in dates for length in PERIOD_LENGTHS.values()}
         paths = [
-            f"{self.path(table)}/{PERIOD}={period}"
+            self.period_path(table, period)
             for period in periods
             if period in covering or period.startswith(starts)
         ]
@@ -94,13 +121,19 @@ class TableStore:
 
     def create(self, table: Table) -> None:
         """Leave the table empty, with one file that tells other readers its schema."""
+        raise_if_cancelled()
         nothing = self.empty(table)
         if not _is_partitioned(table):
             nothing.write.mode("overwrite").parquet(self.path(table))
             return
         if self.exists(table):
             self.replace(table, nothing)
-        nothing.write.parquet(f"{self.path(table)}/{PERIOD}={UNDATED}")
+        nothing.write.parquet(self.period_path(table, UNDATED))
+
+    def keep_schema(self, table: Table) -> None:
+        """Give a table that a write has left without any file one that tells its schema."""
+        if not any(self._location(table).children()):
+            self.create(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from the table, its whole content."""
@@ -110,16 +143,40 @@ class TableStore:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` as new files, creating the table if it is missing."""
-        self._writer(table, rows).mode("append").parquet(self.path(table))
+        # Under a shared attempt number, the commit would also take in what a killed append left.
+        self._writer(table, rows).mode("append").option(
+            "mapreduce.job.application.attempt.id", secrets.randbits(31)
+        ).parquet(self.path(table))
+
+    def rewrite(
+        self, table: Table, rows: DataFrame, files: Mapping[str, int] | None = None
+    ) -> None:
+        """Replace the partitions in which ``rows`` fall, and leave all others as they are.
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` fall, and leave all others as they are."""
+        Args:
+            files: the most files to write for each period. By default Spark sizes them.
+        """
         if not _is_partitioned(table):
             raise ValueError(f"{table.name} has no key or time column and cannot be rewritten")
-        self._writer(table, rows).mode("overwrite").option(
+        self._writer(table, rows, files).mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).parquet(self.path(table))
 
+    def apply_changes(self, table: Table, changes: DataFrame) -> None:
+        """Store rows that replace those of their keys or, if they are ``is_new``, add a key.
+
+        Only a period in which a row is replaced is rewritten. One that just gains keys gets new
+        files, and no other is touched. ``changes`` is read more than once, and must not be
+        computed from the table.
+        """
+        period, rows = self.period_of(table), changes.select(*table.columns)
+        only_gains = dict(changes.groupBy(period).agg(F.bool_and("is_new")).collect())
+        if altered := [name for name, gains in only_gains.items() if not gains]:
+            kept = without_keys(self.read_periods(table, altered), changes, table.key)
+            self.rewrite(table, kept.unionByName(rows.where(period.isin(altered))))
+        if any(only_gains.values()):
+            self.append(table, rows.where(~period.isin(altered)))
+
     def restore_lost_periods(self) -> None:
         """Repair what an application leaves if it dies in the very moment of a rewrite's commit.
 
@@ -150,7 +207,10 @@ class TableStore:
             periods.append(period)
         return periods
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+    def _writer(
+        self, table: Table, rows: DataFrame, files: Mapping[str, int] | None = None
+    ) -> DataFrameWriter:
+        raise_if_cancelled()
         typed = rows.selectExpr(
             *[f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
         )
@@ -158,19 +218,15 @@ class TableStore:
             typed = typed.withMetadata(name, {"comment": description})
         if not _is_partitioned(table):
             return typed.write
-        periods = self._periods(table)
-        if periods is None:
-            raise ValueError(f"{self.path(table)} is not partitioned by period: import it first")
-        if table.time_column is None:
-            return typed.withColumn(PERIOD, F.lit(UNDATED)).write.partitionBy(PERIOD)
-        length = next((len(name) for name in periods if name != UNDATED), self._period_length)
-        # Rebalancing packs quiet periods into few files and splits a busy one over many tasks.
-        return (
-            typed.withColumn(PERIOD, F.substring(iso_day(table.time_column), 1, length))
-            .hint("rebalance", PERIOD)
-            .sortWithinPartitions(PERIOD, *table.key)
-            .write.partitionBy(PERIOD)
-        )
+        placed = typed.withColumn(PERIOD, self.period_of(table))
+        if files:
+            n_files = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
+            file_no = F.pmod(F.xxhash64(*table.columns), n_files[F.col(PERIOD)])
+            placed = placed.repartition(sum(files.values()), PERIOD, file_no)
+        elif table.time_column:
+            # Rebalancing packs quiet periods into few files and splits a busy one over many tasks.
+            placed = placed.hint("rebalance", PERIOD)
+        return placed.sortWithinPartitions(PERIOD, *table.key).write.partitionBy(PERIOD)
 
 
 def _is_partitioned(table: Table) -> bool:

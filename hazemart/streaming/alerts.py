@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemart.functions.pollutants import exceeds_who_threshold
-from hazemart.functions.times import hour_start, instant, interval
+from hazemart.functions.times import hour_start, interval
 from hazemart.operators.merge import upsert
 from hazemart.operators.request_windows import SERIES
 from hazemart.operators.series import merge_spans, within
-from hazemart.plans.writes import days_of
+from hazemart.plans.writes import days_of, merge_rows
 from hazemart.session import persisted
 from hazemart.sources.store import TableStore
 from hazemart.streaming.landing import BATCH_BYTES, consume, landed
@@ -37,6 +37,9 @@ ALERTS = Table(
     key=(*SERIES, "start_utc"),
     time_column="start_utc",
 )
+# The most midnights that any alert has crossed, which bounds how far back a batch must look.
+LONGEST_ALERT = Table("exceedance_alert_reach", {"days": "int"}, key=("days",))
+_DAYS_CROSSED = "coalesce(max(datediff(end_utc, start_utc)), 0)"
 
 
 def update_alerts(target: TableStore, landing: TableStore, batch_bytes: int = BATCH_BYTES) -> None:
@@ -66,16 +69,18 @@ def _raise_alerts(target: TableStore, exceeding: DataFrame) -> None:
         F.expr("min(received_at_utc) AS first_received_utc"),
     )
     with persisted(by_hour.drop("hour")) as spans:
-        earliest = spans.agg(F.min("start_utc")).first()[0]
-        if earliest is None:
+        longest = _longest_alert(target)
+        days = spans.selectExpr("to_date(start_utc) AS day").distinct()
+        around = days.selectExpr(f"explode(sequence(day - {longest + 1}, day + 1)) AS day")
+        start_days = days_of(around, "day")
+        if not start_days:
             return
         reach = spans.groupBy(*SERIES).agg(
             (F.min("start_utc") - interval(SPELL_GAP)).alias("reach_from"),
             (F.max("end_utc") + interval(SPELL_GAP)).alias("reach_to"),
         )
         nearby = (
-            target.read_or_empty(ALERTS)
-            .where(F.col("end_utc") >= instant(earliest) - interval(SPELL_GAP))
+            target.read_periods(ALERTS, start_days)
             .join(reach, SERIES)
             .where("end_utc >= reach_from AND start_utc <= reach_to")
             .select(spans.columns)
@@ -85,5 +90,12 @@ def _raise_alerts(target: TableStore, exceeding: DataFrame) -> None:
         outdated = nearby.withColumn("is_superseded", F.lit(True))
         revised = upsert(outdated, spells.withColumn("is_superseded", F.lit(False)), ALERTS.key)
         with persisted(revised) as changes:
-            stored = target.read_periods(ALERTS, days_of(changes, "start_utc"))
-            target.rewrite(ALERTS, upsert(stored, changes, ALERTS.key))
+            longest = max(longest, *changes.selectExpr(_DAYS_CROSSED).first())
+            target.rewrite(LONGEST_ALERT, target.spark.sql(f"SELECT {longest} AS days"))
+            merge_rows(target, ALERTS, changes, start_days)
+
+
+def _longest_alert(target: TableStore) -> int:
+    if target.periods(LONGEST_ALERT):
+        return target.read(LONGEST_ALERT).first().days
+    return target.read_or_empty(ALERTS).selectExpr(_DAYS_CROSSED).first()[0]

@@ -27,6 +27,7 @@ from hazemart.tables import (
 ENRICHED_READINGS = Table(
     "enriched_readings",
     {**READING_COLUMNS, "has_weather": "boolean", **WEATHER_MEASURES, "rain_flag": "boolean"},
+    key=tuple(READING_COLUMNS),
     time_column="date_heure_utc",
 )
 
@@ -62,4 +63,4 @@ def _apply_batch(target: TableStore, readings: DataFrame, responses: DataFrame)
         .join(touched.rows(target, WEATHER_HOURS), STATION_HOUR, "left")
         .withColumn("has_weather", F.isnotnull("temperature_c"))
     )
-    touched.replace_rows(target, ENRICHED_READINGS, rejoined)
+    touched.merge(target, ENRICHED_READINGS, rejoined)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from hazemart.operators.readings import with_hour
 from hazemart.operators.weather import STATION_HOUR
-from hazemart.plans.writes import days_of
+from hazemart.plans.writes import days_of, merge_rows
+from hazemart.session import precomputed
 from hazemart.sources.scratch import materialize
 from hazemart.sources.store import TableStore
 from hazemart.tables import Table
@@ -33,13 +34,11 @@ class TouchedHours:
 
     def rows(self, store: TableStore, table: Table) -> DataFrame:
         """The table's rows in these hours."""
-        return self._nearby(store, table).join(self._hours, STATION_HOUR, "left_semi")
-
-    def replace_rows(self, store: TableStore, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content for these hours, and keep all other hours."""
-        others = self._nearby(store, table).join(self._hours, STATION_HOUR, "left_anti")
-        store.rewrite(table, others.select(*table.columns).union(rows.select(*table.columns)))
-
-    def _nearby(self, store: TableStore, table: Table) -> DataFrame:
         stored = store.read_periods(table, self._days)
-        return stored if "bucket_utc" in table.columns else with_hour(stored)
+        hourly = stored if "bucket_utc" in table.columns else with_hour(stored)
+        return hourly.join(self._hours, STATION_HOUR, "left_semi")
+
+    def merge(self, store: TableStore, table: Table, rows: DataFrame) -> None:
+        """Upsert recomputed rows of these hours. Only those that differ are written."""
+        with precomputed(rows.select(*table.columns)) as batch:
+            merge_rows(store, table, batch, self._days)

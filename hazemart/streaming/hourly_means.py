@@ -43,7 +43,7 @@ def update_hourly_means(
             lambda: target.append(AVERAGED_READINGS, readings),
         )
         means = hourly_means(touched.rows(target, AVERAGED_READINGS))
-        touched.replace_rows(target, HOURLY_MEANS, means)
+        touched.merge(target, HOURLY_MEANS, means)
 
     stream = countable_readings(landed(landing, READINGS, batch_bytes))
     consume(stream, apply_batch, target, HOURLY_MEANS.name)

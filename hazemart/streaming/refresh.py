@@ -61,9 +61,8 @@ def _apply_batch(
             lambda: stage_weather_hours(warehouse, parsed_weather),
             lambda: stage_weather_responses(warehouse, weather_responses),
         )
-    load_hourly_facts(
-        warehouse,
-        touched.rows(warehouse, STREAMED_READINGS),
-        touched.rows(warehouse, WEATHER_HOURS),
-        now,
-    )
+    with (
+        persisted(touched.rows(warehouse, STREAMED_READINGS)) as all_readings,
+        persisted(touched.rows(warehouse, WEATHER_HOURS)) as weather,
+    ):
+        load_hourly_facts(warehouse, all_readings, weather, now)

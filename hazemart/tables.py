@@ -99,6 +99,17 @@ WEATHER_RESPONSES = Table(
         "api_result": "string",
     },
 )
+# The requests of a harvest that landed nothing, with their status or else their kind of error.
+FAILED_REQUESTS = Table(
+    "failed_requests",
+    {
+        "source": "string",
+        "station_code": "string",
+        "full_url": "string",
+        "http_status": "int",
+        "error": "string",
+    },
+)
 READINGS = Table(
     "stg_pollution_mesure",
     {**READING_COLUMNS, "received_at_utc": "timestamp_ntz"},
@@ -150,6 +161,7 @@ COUNTRIES = Table(
     },
     key=("pays_code",),
     id_column="id_pays",
+    max_lengths={"pays_code": 3, "pays_nom": 100, "continent": 50},
 )
 STATIONS = Table(
     "dim_station",
@@ -255,6 +267,12 @@ ANNUAL_FACT = Table(
     max_lengths={"indicator_code": 50, "indicator_nom": 180, "unite": 80, "source_fichier": 120},
     descriptions={AUDIT_COLUMN: AUDIT_DESCRIPTION},
 )
+# The latest hour of each series in the hourly fact, after which a harvest resumes.
+SERIES_MARKS = Table(
+    "etl_series_marks",
+    {"id_station": "bigint", "id_polluant": "bigint", "date_heure_utc": "timestamp_ntz"},
+    key=("id_station", "id_polluant"),
+)
 REFRESH_LOG = Table(
     "etl_refresh_log",
     {
@@ -281,11 +299,26 @@ REJECT_COLUMNS = {
     "reason": "string",
     "content": "string",
 }
-LOCATION_QUARANTINE = Table("quarantine_locations", REJECT_COLUMNS)
-MEASUREMENT_QUARANTINE = Table("quarantine_measurements", REJECT_COLUMNS)
-WEATHER_QUARANTINE = Table("quarantine_weather", REJECT_COLUMNS)
+# Contents can be whole bodies, so a repeated load recognises them by this digest.
+CONTENT_DIGEST = {"content_sha256": "string"}
+LOCATION_QUARANTINE = Table("quarantine_locations", REJECT_COLUMNS | CONTENT_DIGEST)
+MEASUREMENT_QUARANTINE = Table("quarantine_measurements", REJECT_COLUMNS | CONTENT_DIGEST)
+WEATHER_QUARANTINE = Table("quarantine_weather", REJECT_COLUMNS | CONTENT_DIGEST)
 INDICATOR_QUARANTINE = Table(
-    "quarantine_indicators", {"dataset": "string", "reason": "string", "content": "string"}
+    "quarantine_indicators",
+    {"dataset": "string", "reason": "string", "content": "string", **CONTENT_DIGEST},
+)
+# Stored countries and stations that break a rule, as the latest load found them.
+RULE_BREACHES = Table(
+    "rule_breaches",
+    {
+        "table_name": "string",
+        "row_code": "string",
+        "column_name": "string",
+        "rule": "string",
+        "found": "bigint",
+        "allowed": "bigint",
+    },
 )
 COUNTRY_NAME_CONFLICTS = Table(
     "country_name_conflicts",
@@ -302,5 +335,6 @@ SET_ASIDE = (
     WEATHER_QUARANTINE,
     INDICATOR_QUARANTINE,
     COUNTRY_NAME_CONFLICTS,
+    RULE_BREACHES,
 )
-WAREHOUSE = (*DIMENSIONS, *FACTS, *STAGING, *SET_ASIDE, REFRESH_LOG)
+WAREHOUSE = (*DIMENSIONS, *FACTS, *STAGING, *SET_ASIDE, SERIES_MARKS, REFRESH_LOG)

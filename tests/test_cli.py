@@ -30,6 +30,10 @@ def test_import_refresh_and_read(spark, awkward, tmp_path, capsys):
     assert f"|{facts} " in run("sql", "SELECT count(*) FROM fait_pollution_heure")
     assert f"|{facts} " in run("report", tmp_path / "report")
 
+    run("preview", awkward, "--output", tmp_path / "preview")
+    assert pq.read_table(tmp_path / "preview").num_rows == 0
+
+    run("compact")
     run("migrate")
     run("retire")
     assert "false" in run("sql", "SELECT is_active FROM dim_station WHERE station_code = 'E'")
@@ -59,12 +63,17 @@ def test_harvest_and_rebuild(spark, warehouse, awkward, tmp_path, monkeypatch):
     common = [warehouse.root, delivery.root, "--now", "2025-01-04T02:00"]
     services = ["--air-url=air", "--weather-url=weather", "--credential-variable=AIR_API_KEY"]
 
-    main(["harvest", *common, *services, f"--registry={registry}", "--backfill", "--look-back=20"])
+    main(["harvest", *common, *services, f"--registry={registry}", "--look-back=20"])
     main(["rebuild", *common, "--indicators", awkward])
 
     assert delivery.read(MEASUREMENT_RESPONSES).count() == 3
     assert rows_of(warehouse.read(HOURLY_FACT), "valeur") == [(20,)]
 
+    facts = rows_of(warehouse.read(HOURLY_FACT))
+    again = [warehouse.root, str(tmp_path / "again"), *common[2:], f"--indicators={awkward}"]
+    main(["refetch", *again, *services, f"--registry={registry}"])
+    assert rows_of(warehouse.read(HOURLY_FACT)) == facts
+
 
 def test_stream(spark, warehouse, tmp_path):
     landing = TableStore(spark, str(tmp_path / "landing"))

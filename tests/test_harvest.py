@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import http.client
 import io
+import json
+import time
 import urllib.error
 import urllib.request
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import parse_qs, urlsplit
 
+import pytest
+
 from hazemart import tables
-from hazemart.operators.readings import PAGE_SIZE
+from hazemart.operators.readings import PAGE_SIZE, parse_measurements
 from hazemart.operators.stations import SENSOR
-from hazemart.plans import harvest, loads
-from hazemart.sources.services import Service, Transport, fetch, http_get
+from hazemart.plans import harvest, loads, refresh
+from hazemart.sources.services import HttpSession, Service, Transport, fetch, http_get
 from hazemart.sources.store import TableStore
 from tests.bodies import GATEWAY_ERROR, location, reading, results, weather
 from tests.support import at, frame, rows_of
@@ -35,17 +42,56 @@ def test_only_failures_that_may_pass_are_tried_again(spark):
         attempts[url] += 1
         if url == "dead" or (url == "slow" and attempts[url] == 1):
             raise TimeoutError
+        if url == "bug":
+            raise RuntimeError(headers)
         return {"gone": 404, "busy": 429, "slow": 200}[url], f"try {attempts[url]} in {timeout}"
 
-    requests = spark.sql("SELECT explode(array('busy', 'dead', 'gone', 'slow')) AS full_url")
-    answers = fetch(requests, service(send), last_fetch_id=41)
+    requests = spark.sql("SELECT explode(array('bug', 'busy', 'dead', 'gone', 'slow')) AS full_url")
+    answers = fetch(requests, service(send, CREDENTIAL), last_fetch_id=41)
     assert rows_of(answers.drop("fetch_id")) == [
-        ("busy", 429, "try 3 in 10.0"),
-        ("dead", None, None),
-        ("gone", 404, "try 1 in 10.0"),
-        ("slow", 200, "try 2 in 10.0"),
+        ("bug", None, None, "RuntimeError"),
+        ("busy", 429, "try 3 in 10.0", None),
+        ("dead", None, None, "TimeoutError"),
+        ("gone", 404, "try 1 in 10.0", None),
+        ("slow", 200, "try 2 in 10.0", None),
     ]
-    assert len({row.fetch_id for row in answers.collect() if row.fetch_id > 41}) == 4
+    assert len({row.fetch_id for row in answers.collect() if row.fetch_id > 41}) == 5
+
+
+def test_a_retry_waits_as_long_as_the_service_asks(spark):
+    times = []
+
+    def send(request, headers, timeout):
+        times.append(time.monotonic())
+        return (429, "", 0.5) if len(times) == 1 else (200, str(times[1] - times[0]))
+
+    [answer] = fetch(spark.sql("SELECT 'busy' AS full_url"), service(send)).collect()
+    assert float(answer.api_result) >= 0.5
+
+
+def test_a_session_keeps_its_connection_and_closes_it_after_an_error(monkeypatch):
+    events = []
+
+    def connect(host, timeout):
+        def request(method, target, headers):
+            events.append(target)
+            if target == "/broken":
+                raise ConnectionResetError
+
+        events.append((host, timeout))
+        response = SimpleNamespace(status=429, read=lambda: b"wait", headers={"Retry-After": "7"})
+        return SimpleNamespace(
+            request=request, getresponse=lambda: response, close=lambda: events.append("closed")
+        )
+
+    monkeypatch.setattr(http.client, "HTTPSConnection", connect)
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
+    session = HttpSession()
+    for target in ("/a?b=1", "/c"):
+        assert session({"full_url": f"https://service.example{target}"}, {}, 10) == (429, "wait", 7)
+    with pytest.raises(ConnectionResetError):
+        session({"full_url": "https://service.example/broken"}, {}, 10)
+    assert events == [("service.example", 10), "/a?b=1", "/c", "/broken", "closed"]
 
 
 def test_http_errors_keep_their_body_and_redirects_get_no_credential(monkeypatch):
@@ -55,7 +101,7 @@ def test_http_errors_keep_their_body_and_redirects_get_no_credential(monkeypatch
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     request = {"full_url": "https://service.example"}
-    assert http_get(request, {"X-API-Key": CREDENTIAL}, 10) == (503, "fermé")
+    assert http_get(request, {"X-API-Key": CREDENTIAL}, 10) == (503, "fermé", 0)
 
 
 def test_the_default_transport_runs_on_the_executors(spark):
@@ -104,7 +150,9 @@ def test_paging_ends_at_a_short_or_a_repeated_page(spark, warehouse):
     assert staged == [*((1, body) for body in pages.values()), (2, pages["1"])]
 
 
-def test_a_harvest_serves_a_new_station_and_the_next_resumes_after_it(spark, warehouse, tmp_path):
+def test_a_harvest_serves_a_new_station_and_the_next_resumes_after_it(
+    spark, warehouse, awkward, tmp_path
+):
     bodies = {
         "/locations/1": results(location()),
         "/sensors/11/measurements": results(reading(20)),
@@ -123,7 +171,7 @@ def test_a_harvest_serves_a_new_station_and_the_next_resumes_after_it(spark, war
 
         delivery = TableStore(spark, str(folder))
         summary = harvest.harvest(warehouse, delivery, registry, service(send), service(send), NOW)
-        assert set(rows_of(summary, "http_status", "requests", "landed")) == {(200, 1, 1)}
+        assert set(rows_of(summary, "station_code", "requests", "landed")) == {("A", 1, 1)}
         return delivery, sorted(log.read_text().split())
 
     delivery, asked = run(tmp_path / "first")
@@ -135,7 +183,43 @@ def test_a_harvest_serves_a_new_station_and_the_next_resumes_after_it(spark, war
     loads.load_pollution(warehouse, delivery, NOW)
     assert rows_of(warehouse.read(tables.HOURLY_FACT), "valeur") == [(20,)]
 
-    _, asked = run(tmp_path / "second")
+    resumed, asked = run(tmp_path / "second")
     assert asked == [
         "limit=1000&datetime_from=2025-01-01T01:00:00Z&datetime_to=2025-01-04T00:00:00Z"
     ]
+    with pytest.raises(ValueError, match="from scratch"):
+        refresh.full_rebuild(warehouse, resumed, NOW, TableStore(spark, awkward))
+    assert rows_of(warehouse.read(tables.HOURLY_FACT), "valeur") == [(20,)]
+
+
+def test_a_harvest_lands_every_page_of_a_backlog_and_records_failures(spark, warehouse, tmp_path):
+    start = at("2024-12-14 01:00")
+    times = [start + timedelta(minutes=1 + 5 * step) for step in range(1200)]
+    times += [start + timedelta(days=days) for days in (8, 15, 20)]
+    held = [reading(number, f"{moment.isoformat()}Z") for number, moment in enumerate(times)]
+    station = results(location())
+
+    def send(request, headers, timeout):
+        url = urlsplit(request["full_url"])
+        query = {name: value for name, (value,) in parse_qs(url.query).items()}
+        if "limit" not in query:
+            return 200, {"/locations/1": station}[url.path]
+        first, last = query["datetime_from"], query["datetime_to"]
+        due = [row for row in held if first <= row["period"]["datetimeFrom"]["utc"] <= last]
+        return 200, json.dumps({"results": due[1000 * (int(query.get("page", 1)) - 1) :][:1000]})
+
+    for table in (tables.STATIONS, tables.POLLUTANTS, tables.HOURLY_FACT):
+        warehouse.replace(table, frame(spark, table, [{"date_heure_utc": "2024-12-14"}]))
+    delivery = TableStore(spark, str(tmp_path / "delivery"))
+    registry = frame(spark, tables.STATION_REGISTRY, [{}])
+    summary = harvest.harvest(warehouse, delivery, registry, service(send), service(send), NOW)
+
+    assert rows_of(summary) == [
+        ("location", "A", 1, 1, None),
+        ("measurement", "A", 4, 4, 1203),
+        ("weather", "A", 1, 0, 0),
+    ]
+    landed = parse_measurements(delivery.read(tables.MEASUREMENT_RESPONSES))
+    assert rows_of(landed, "date_heure_utc") == [(moment,) for moment in times]
+    failed = delivery.read(tables.FAILED_REQUESTS)
+    assert rows_of(failed, "source", "http_status", "error") == [("weather", None, "KeyError")]

@@ -14,7 +14,7 @@ from hazemart import tables
 from hazemart.functions.times import HOUR
 from hazemart.operators.indicators import DEATH_RATE, EXPOSURE
 from hazemart.operators.views import labelled_hourly_fact
-from hazemart.plans import loads, maintenance, refresh, warehouse_setup
+from hazemart.plans import dimensions, loads, maintenance, refresh, staging, warehouse_setup
 from hazemart.queries import audits, monitoring
 from hazemart.sources.store import TableStore
 from tests.bodies import GATEWAY_ERROR, location, reading, results, weather
@@ -75,7 +75,8 @@ def test_a_rebuild_forgets_everything_but_the_log(spark, warehouse, delivery):
     gaps = spark.sql("SELECT ecart_station_vs_pays_pm25 FROM vw_correlation_sante_pollution")
     assert rows_of(gaps) == [(5.25,)]
     for table in tables.SET_ASIDE[:3]:
-        assert (0, "A", None, "not_json", GATEWAY_ERROR) in rows_of(warehouse.read(table))
+        rejects = rows_of(warehouse.read(table), *tables.REJECT_COLUMNS)
+        assert (0, "A", None, "not_json", GATEWAY_ERROR) in rejects
     assert rows_of(warehouse.read(tables.INDICATOR_QUARANTINE), "reason") == [("bad_country_code",)]
 
 
@@ -110,6 +111,63 @@ def test_a_failed_refresh_stops_and_is_logged(warehouse, delivery):
     assert refresh.fact_sizes(warehouse) == (0, 0)
 
 
+def test_a_rebuild_writes_no_station_or_reading_after_its_weather_fails(warehouse, delivery):
+    # The bytes are made up, and deliberately not Parquet.
+    Path(delivery.path(tables.WEATHER_RESPONSES)).write_text("not Parquet at all")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        refresh.full_rebuild(warehouse, delivery, NOW)
+    assert warehouse.read(tables.STATIONS).isEmpty() and not warehouse.exists(tables.READINGS)
+
+
+def test_a_bad_quote_in_a_real_file_loses_only_its_own_record(warehouse, delivery):
+    # Made up, with an unclosed and a stray quote.
+    bad = ['"France,FRA,2016,1', 'Fra"nce,FRA,2019,77']
+    lines = ["Header", bad[0], "France,FRA,2017,2", '"Fr,\nance",FRA,2018,3', bad[1]]
+    Path(delivery.root, EXPOSURE.file_name).write_text("\n".join([*lines, "France,FRA,2020,4"]))
+    staging.stage_indicators(warehouse, delivery)
+    assert rows_of(warehouse.read(EXPOSURE.staging), "year_value", "entity") == [
+        ("2017", "France"),
+        ("2018", "Fr,\nance"),
+        ("2020", "France"),
+    ]
+    rejects = warehouse.read(tables.INDICATOR_QUARANTINE)
+    assert rows_of(rejects, "reason", "content") == [("bad_quotes", record) for record in bad]
+
+
+def test_a_load_reads_no_old_body_or_fetch_of_the_quarantine(spark, warehouse, capsys):
+    table = tables.WEATHER_QUARANTINE
+    for fetch_id in (1, 5, 5):
+        staging.quarantine(warehouse, table, frame(spark, table, [{"fetch_id": fetch_id}]))
+    assert rows_of(warehouse.read(table), "fetch_id") == [(1,), (5,)]
+
+    warehouse.append = lambda table, rows: rows.explain("formatted")
+    staging.quarantine(warehouse, table, frame(spark, table, [{"fetch_id": 9}]))
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(fetch_id,9)" in plan and "content:string" not in plan
+
+
+def test_weather_of_a_new_day_rewrites_no_stored_hours(spark, warehouse, delivery, tmp_path):
+    loads.add_weather(warehouse, delivery)
+    before = data_files(warehouse, tables.WEATHER_HOURS)
+    loads.add_weather(warehouse, deliver(spark, tmp_path / "next", [], [weather(["2025-01-02"])]))
+    assert before < data_files(warehouse, tables.WEATHER_HOURS)
+
+
+def test_a_station_load_reports_breaches_and_stores_the_rows_uncut(spark, warehouse):
+    body = results(location(name="é" * 151, locality="é" * 100))
+    rows = [{"api_result": body, "pays_nom": "n" * 101}]
+    warehouse.replace(tables.STATIONS, frame(spark, tables.STATIONS, [{"station_code": "OLD"}]))
+    responses = frame(spark, tables.LOCATION_RESPONSES, rows)
+    dimensions.load_stations(warehouse, staging.choose_stations(warehouse, responses, NOW))
+    assert rows_of(warehouse.read(tables.RULE_BREACHES)) == [
+        ("dim_pays", "FRA", "pays_nom", "length", 101, 100),
+        ("dim_station", "A", "location_id", "unique", 2, 1),
+        ("dim_station", "A", "station_nom", "length", 151, 150),
+        ("dim_station", "OLD", "location_id", "unique", 2, 1),
+    ]
+    assert rows_of(warehouse.read(tables.STATIONS), "length(station_nom)") == [(1,), (151,)]
+
+
 def test_a_rebuild_empties_nothing_without_a_usable_delivery(spark, warehouse, delivery):
     warehouse.replace(tables.HOURLY_FACT, frame(spark, tables.HOURLY_FACT, [{}]))
     with pytest.raises(FileNotFoundError, match=EXPOSURE.file_name):

@@ -16,8 +16,8 @@ from hazemart.functions.parsing import iso_time, number
 from hazemart.operators.readings import parse_measurements
 from hazemart.operators.responses import accepted, rejected, with_document, with_field
 from hazemart.operators.stations import best_locations, country_name_conflicts, parse_locations
-from hazemart.operators.weather import parse_weather, weather_hours, weather_times
-from hazemart.sources.indicator_files import read_indicator_csv, write_indicator_csv
+from hazemart.operators.weather import parse_weather, prefill_classes, weather_hours, weather_times
+from hazemart.sources.indicator_files import read_indicator_csv, read_records, write_indicator_csv
 from hazemart.sources.registry import read_registry
 from hazemart.tables import (
     EXPOSURE_CSV,
@@ -206,15 +206,36 @@ def test_records_survive_being_laid_out_as_csv_files(spark, tmp_path):
         expected.append([field.strip(" \t\r\n") or None for field in [*fields, "", ""][:4]])
     records = frame(spark, INDICATOR_RECORDS, [{"record_no": 2, "record_text": t} for t in texts])
     write_indicator_csv(records, str(tmp_path / "csv"))
-    read = read_indicator_csv(spark, str(tmp_path / "csv"), EXPOSURE_CSV, header=False)
+    read = read_indicator_csv(spark, str(tmp_path / "csv"), EXPOSURE_CSV)
     assert_same_rows(read.collect(), expected)
 
 
+def test_a_body_cannot_pass_as_json_by_imitating_the_end_mark(spark):
+    # Made up: bodies that close the wrapper themselves and go on with junk.
+    endings = [f"{mark}}}{end}" for mark in ("true", "0", "42") for end in ("]", "]}")]
+    bodies = [f'{{"results":[]}},{{"end_of_body":{ending} junk' for ending in endings]
+    rows = responses(spark, WEATHER_RESPONSES, *bodies)
+    assert with_document(rows).where("document IS NOT NULL").isEmpty()
+    assert with_field(rows, "results", "array<string>").where("is_json").isEmpty()
+
+
+def test_prefilled_bands_are_settled_on_unrounded_values(spark):
+    body = """{"hourly": {
+        "temperature_2m": [9.99999999999999999, "-1e-300"],
+        "relative_humidity_2m": [70.000000000000001, "39.999999999999999999999999"],
+        "wind_speed_10m": [30.0000000000000000, 1e300], "precipitation": ["0e5", 1e-300]}}"""
+    assert rows_of(prefill_classes(responses(spark, WEATHER_RESPONSES, body))) == [
+        ("froid", "humide", "modere", "aucune", "archive", 1),
+        ("tres froid", "sec", "fort", "legere", "archive", 1),
+    ]
+
+
 def test_a_published_csv_file_is_read_by_position(spark, tmp_path):
     file = tmp_path / "exposure.csv"
     lines = ['Pays,Code,An,"Taux, moyen"', '" Côte ""Sud"" ",XCS,2019,1.5,x', "", "A,,1", ""]
     file.write_bytes("\r\n".join(lines).encode())
-    assert rows_of(read_indicator_csv(spark, str(file), EXPOSURE_CSV)) == [
+    write_indicator_csv(read_records(spark, str(file), "pm25"), str(tmp_path / "csv"))
+    assert rows_of(read_indicator_csv(spark, str(tmp_path / "csv"), EXPOSURE_CSV)) == [
         ("A", None, "1", None),
         ('Côte "Sud"', "XCS", "2019", "1.5"),
     ]

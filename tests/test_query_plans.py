@@ -38,6 +38,16 @@ def test_a_report_reads_only_the_fact_columns_that_it_uses(spark, awkward):
     assert "struct<id_station:bigint,id_polluant:bigint,seuil_oms_depasse:boolean>" in plan
 
 
+def test_the_pm25_comparison_filters_the_facts_before_it_aggregates(spark, awkward):
+    tree, _, details = plan_of(views.station_vs_country_pm25(spark, awkward)).partition("\n\n")
+    assert tree.index("LeftSemi") > tree.rindex("HashAggregate")
+    assert "EqualTo(parameter_code,pm25)" in details
+
+
+def test_the_dominant_pollutant_sorts_no_facts(spark, awkward):
+    assert "SortAggregate" not in plan_of(time_series.dominant_pollutant(spark, awkward))
+
+
 def test_weather_bodies_are_parsed_once(spark, awkward):
     plan = plan_of(transforms.hourly_fact_build(spark, awkward))
     assert (plan.count("from_json("), plan.count("parseJson(")) == (1, 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pkgutil
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
@@ -12,6 +13,7 @@ import pytest
 
 from hazemart import queries
 from hazemart.queries.specs import spec_sql
+from hazemart.session import tune
 from tests.support import assert_same_rows, functions_in, run_sql
 
 MODULES = [
@@ -36,13 +38,15 @@ pytestmark = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
     """The columns and rows of each selected case. Tiny queries mostly wait, so several run at once.
 
-    Each gets a session of its own, whose time zone is deliberately not UTC.
+    Each gets a session and a database of its own. The time zone is deliberately not UTC.
     """
 
     def run(name: str, folder: str) -> tuple[list[str], list]:
-        session = spark.newSession()
+        session, database = spark.newSession(), f"case_{uuid.uuid4().hex}"
+        session.sql(f"CREATE DATABASE {database}")
+        session.catalog.setCurrentDatabase(database)
         session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-        result = QUERIES[name](session, folder)
+        result = QUERIES[name](tune(session), folder)
         return result.columns, result.collect()
 
     selected = request.session.items

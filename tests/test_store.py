@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,13 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazemart.operators.merge import surrogate_id
+from hazemart.plans.maintenance import compact_history, period_file_sizes
 from hazemart.plans.warehouse_setup import import_tables
-from hazemart.plans.writes import IntegrityError, merge_facts, merge_members
-from hazemart.session import in_parallel
+from hazemart.plans.writes import IntegrityError, latest_hours, merge_facts, merge_members
+from hazemart.session import PREFERRED_SETTINGS, in_parallel
 from hazemart.sources.scratch import materialize, shared_folder
 from hazemart.sources.store import TableStore
-from hazemart.tables import HOURLY_FACT, POLLUTANTS, READINGS
-from tests.support import at, data_files, frame, rows_of, write_tables
+from hazemart.tables import HOURLY_FACT, POLLUTANTS, READINGS, STREAMED_READINGS
+from tests.support import arrow_table, at, data_files, frame, rows_of, write_tables
 
 STORED = ["2023-12-31 23:00", "2024-01-01 00:00", "2024-01-15 00:00", "2024-02-01 00:00"]
 NOW = at("2025-01-04 02:00")
@@ -53,6 +56,63 @@ def test_a_merge_rewrites_only_the_periods_of_its_batch(spark, warehouse, period
     ]
 
 
+def test_a_repeated_batch_touches_no_file_and_new_keys_rewrite_none(spark, warehouse):
+    warehouse.replace(HOURLY_FACT, facts_at(spark, STORED))
+    before = data_files(warehouse, HOURLY_FACT)
+    batch = facts_at(spark, [*STORED, "2024-01-20", "2024-05-01"])
+
+    merge_facts(warehouse, HOURLY_FACT, batch, NOW)
+    merged = data_files(warehouse, HOURLY_FACT)
+    merge_facts(warehouse, HOURLY_FACT, batch, at("2026-01-01"))
+
+    assert before < merged == data_files(warehouse, HOURLY_FACT)
+    assert warehouse.read(HOURLY_FACT).count() == 6
+    assert rows_of(latest_hours(warehouse)) == [(1, 1, at("2024-05-01"))]
+
+
+def test_an_append_does_not_take_in_what_a_killed_one_left(spark, warehouse):
+    warehouse.replace(HOURLY_FACT, facts_at(spark, STORED))
+    left = Path(warehouse.path(HOURLY_FACT), "_temporary/0/task_1_0000_m_000000/period=2024-05")
+    left.mkdir(parents=True)
+    pq.write_table(arrow_table(HOURLY_FACT, [{"date_heure_utc": "2024-05-01"}]), left / "0.parquet")
+    merge_facts(warehouse, HOURLY_FACT, facts_at(spark, ["2024-05-01"]), NOW)
+    assert warehouse.read(HOURLY_FACT).count() == 5
+
+
+def test_a_dimension_that_does_not_change_is_not_written(spark, warehouse):
+    members = frame(spark, POLLUTANTS, [{}])
+    merge_members(warehouse, POLLUTANTS, members)
+    before = data_files(warehouse, POLLUTANTS)
+    merge_members(warehouse, POLLUTANTS, members)
+    assert data_files(warehouse, POLLUTANTS) == before
+
+
+def test_compaction_keeps_every_row_and_leaves_compact_periods_alone(spark, warehouse):
+    history = STREAMED_READINGS
+    for times in (STORED, STORED[1:3], [None, STORED[1]], [None]):
+        warehouse.append(history, frame(spark, history, [{"date_heure_utc": t} for t in times]))
+    rows, before = rows_of(warehouse.read(history)), data_files(warehouse, history)
+
+    counts = compact_history(warehouse, history)
+    compacted = data_files(warehouse, history)
+    compact_history(warehouse, history)
+
+    assert counts == {"2023-12": (1, 1), "2024-01": (3, 1), "2024-02": (1, 1), "none": (2, 1)}
+    assert len(before & compacted) == 2 and data_files(warehouse, history) == compacted
+    assert rows_of(warehouse.read(history)) == rows
+
+
+def test_a_large_period_is_compacted_into_several_files(spark, warehouse):
+    history, file_bytes = STREAMED_READINGS, 30_000
+    for load in range(8):
+        rows = [{"sensor_id": load * 2000 + number} for number in range(2000)]
+        warehouse.append(history, frame(spark, history, rows))
+    compact_history(warehouse, history, file_bytes)
+    [sizes] = period_file_sizes(warehouse, history).values()
+    assert 1 < len(sizes) <= -(-sum(sizes) // file_bytes)
+    assert warehouse.read(history).distinct().count() == warehouse.read(history).count() == 16_000
+
+
 def test_periods_are_found_by_day_month_or_year(spark, warehouse):
     warehouse.replace(HOURLY_FACT, facts_at(spark, STORED))
     for dates, count in ((["2024-01-20"], 2), (["2024"], 3), (["2023-12", "2025"], 1), ([], 0)):
@@ -137,8 +197,26 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_parallel_steps_all_finish_before_an_error_is_raised(spark):
-    counts = []
+def test_a_failed_step_cancels_the_others_and_no_later_write_starts(spark, warehouse):
+    has_begun, rows = threading.Event(), frame(spark, POLLUTANTS, [{}])
+
+    def fail():
+        has_begun.wait()
+        raise ZeroDivisionError
+
+    def carry_on():
+        has_begun.set()
+        with suppress(Exception):
+            spark.range(10**15, numPartitions=1).selectExpr("max(xxhash64(id))").collect()
+        warehouse.replace(POLLUTANTS, rows)
+
     with pytest.raises(ZeroDivisionError):
-        in_parallel(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
-    assert counts == [5]
+        in_parallel(spark, lambda: in_parallel(spark, carry_on), fail)
+    assert not warehouse.exists(POLLUTANTS)
+    assert in_parallel(spark, rows.count) == [1]
+
+
+def test_opening_a_folder_leaves_the_tuning_of_a_session_alone(spark, tmp_path):
+    session = spark.newSession()
+    TableStore(session, str(tmp_path))
+    assert not any(session.conf.get(key, None) for key in PREFERRED_SETTINGS)
