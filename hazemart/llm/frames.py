@@ -42,9 +42,8 @@ def document_key() -> Column:
 
     Rows that agree in id and text are one document. A null id comes before all others.
     """
-    return F.struct(
-        F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest")
-    ).alias("doc")
+    # This is also its type when read back from files, so that joins on it can share a shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<id long, digest long>").alias("doc")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

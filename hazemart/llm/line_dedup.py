@@ -97,7 +97,8 @@ def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> Da
 
 def _shortened(rows: DataFrame, chunking: Chunking, digest_bits: int) -> DataFrame:
     chunks = chunking.chunks(F.col("text"))
-    marked = rows.join(_suspects(rows, chunks, digest_bits), "doc", "left")
+    # Both other sides grow with the corpus. As merge joins, the two read one shuffle of the texts.
+    marked = rows.join(_suspects(rows, chunks, digest_bits).hint("merge"), "doc", "left")
 
     def picked(all_chunks: Column) -> Column:
         return F.transform(
@@ -113,7 +114,7 @@ def _shortened(rows: DataFrame, chunking: Chunking, digest_bits: int) -> DataFra
         return F.array_join(F.transform(kept, lambda number: all_chunks[number]), "\n")
 
     is_touched = F.col("removed").isNotNull()
-    return rows.join(_later_copies(suspects), "doc", "left").select(
+    return rows.join(_later_copies(suspects).hint("merge"), "doc", "left").select(
         "doc",
         "extras",
         F.when(is_touched, let(chunks, remainder)).otherwise(F.col("text")).alias("text"),
