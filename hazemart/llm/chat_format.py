@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hazemart.llm.arrays import list_lengths, offsets_of, owners, ranges, starts_run, text_runs
 from hazemart.llm.frames import text_or_empty
-from hazemart.llm.tokenizer import Encoder, SharedTokenizer
+from hazemart.llm.tokenizer import SharedTokenizer
 
 _PLACE = "conv_id long, part int, n_parts long"
 FORMATTED = f"{_PLACE}, input_ids array<int>, loss_mask array<boolean>"
@@ -90,14 +90,12 @@ def format_conversations(
         ``turns_per_part`` turn numbers, so that an endless conversation is spread over tasks. Any
         other has the single part 0. Parts in order, end to end, are the whole conversation.
     """
-    first_reserved = tokenizer.n_ids
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
         for batch in batches:
             texts = pa.ListArray.from_arrays(batch["turns"].offsets, batch["turns"].values.field(3))
             for run in text_runs(pc.binary_join(texts, "")):
-                yield _assemble(batch[run], encoder, template, first_reserved)
+                yield _assemble(batch[run], tokenizer, template)
 
     number = F.col("turn").cast("long")
     section = F.struct("conv_id", F.floor(number / turns_per_part).alias("range")).alias("section")
@@ -162,14 +160,14 @@ def parse_conversations(
 
 
 def _assemble(
-    parts: pa.RecordBatch, encoder: Encoder, template: ChatTemplate, first_reserved: int
+    parts: pa.RecordBatch, tokenizer: SharedTokenizer, template: ChatTemplate
 ) -> pa.RecordBatch:
     """Lay out six segments per turn, and gather their ids from the reserved and the encoded ones."""
     _, _, roles, texts = parts["turns"].flatten().flatten()
     content = [template.escape(text) for text in roles.to_pylist() + texts.to_pylist()]
-    encoded, offsets = encoder.encode(pa.array(content, pa.string()))
+    encoded, offsets = tokenizer.encode(pa.array(content, pa.string()))
     n_controls = len(template.controls)
-    pool = np.concatenate([first_reserved + np.arange(n_controls), encoded], dtype=np.int32)
+    pool = np.concatenate([tokenizer.n_ids + np.arange(n_controls), encoded], dtype=np.int32)
     role_start, text_start = np.split(n_controls + offsets[:-1], 2)
     role_length, text_length = np.split(np.diff(offsets), 2)
     n_turns = list_lengths(parts["turns"])

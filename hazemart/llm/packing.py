@@ -16,11 +16,10 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from hazemart.llm.arrays import offsets_of, ranges, text_slices, to_binary
 from hazemart.llm.frames import text_or_empty
-from hazemart.llm.tokenizer import Encoder, SharedTokenizer
+from hazemart.llm.tokenizer import SharedTokenizer
 
 PIECES = (
     "doc_id long, row_id long, start long, length long, doc_tokens long, "
@@ -70,13 +69,12 @@ def pack_documents(
     """
     if order_by:
         docs = docs.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    roles = sentence_roles(tokenizer.model)
+    roles = sentence_roles(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
         next_row = next_sequence = TaskContext.get().partitionId() << 32
         for batch in text_slices(batches):
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = tokenizer.encode(batch["text"])
             token_roles = np.insert(roles[ids], offsets[1:], 0)
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             doc_tokens = np.diff(offsets) + 1
@@ -122,10 +120,9 @@ def assemble_sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -
     )
 
 
-def sentence_roles(model: Tokenizer) -> np.ndarray:
+def sentence_roles(tokenizer: SharedTokenizer) -> np.ndarray:
     """For each id, whether its token may end a sentence, surely ends one, or may start one."""
-    n_ids = max(model.get_vocab().values()) + 1
-    tokens = pa.array([model.decode([token_id]) for token_id in range(n_ids)])
+    tokens = pa.array([tokenizer.model.decode([token_id]) for token_id in range(tokenizer.n_ids)])
     return sum(
         bit * pc.match_substring_regex(tokens, pattern).to_numpy(zero_copy_only=False)
         for bit, pattern in _SENTENCE_PATTERNS.items()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hazemart.llm.arrays import text_slices
 from hazemart.llm.frames import text_or_empty
-from hazemart.llm.tokenizer import Encoder, SharedTokenizer
+from hazemart.llm.tokenizer import SharedTokenizer
 from hazemart.sources.files import Location
 
 KEY = ("source", "lang", "tokenizer_version")
@@ -33,9 +33,8 @@ def count_tokens(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
         for batch in text_slices(batches):
-            _, offsets = encoder.encode(batch["text"])
+            _, offsets = tokenizer.encode(batch["text"])
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets)))
 
     rows = docs.select("doc_id", "source", "lang", text_or_empty()).select(

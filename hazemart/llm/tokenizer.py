@@ -1,16 +1,22 @@
-"""Encoding texts with a ready-made tokenizer, given as a file of the ``tokenizers`` library."""
+"""Encoding texts with a ready-made tokenizer, given as a file of the ``tokenizers`` library.
+
+A plain byte-level BPE gives a text the ids of its words, one after the other, and those ids follow
+from the ranks of its tokens. For such a file each distinct word of a batch is encoded only once, by
+``tiktoken``, which gives the same ids several times faster. Any other file encodes whole texts.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import json
 import os
-from array import array
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -20,8 +26,8 @@ from hazemart.llm.arrays import from_binary, offsets_of, ranges, starts_run, to_
 DEFAULT_FILE = "byte_bpe_50k.json"
 # Tokenizers are broadcast. The largest public ones take about 35 MB.
 MAX_FILE_BYTES = 128 * 1024**2
-# A task forgets the words it has encoded when it knows more than these, or about 80 MB.
-MAX_CACHED_WORDS = 500_000
+# The pieces into which every byte-level tokenizer splits a text before it merges bytes.
+BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @dataclass(frozen=True)
@@ -31,13 +37,13 @@ class SharedTokenizer:
     Attributes:
         version: the file's name and a digest of its content.
         n_ids: the first id that no token of the file has, special or not.
-        splits_at_spaces: whether a text's ids are those of its words, one after the other.
+        ranked: the equivalent ``tiktoken`` encoding and the bytes in each token, if there is one.
     """
 
-    broadcast: Broadcast
     version: str
     n_ids: int
-    splits_at_spaces: bool
+    original: Broadcast
+    ranked: Broadcast | None
 
     @classmethod
     def load(
@@ -56,61 +62,57 @@ class SharedTokenizer:
         model = Tokenizer.from_str(json.dumps(definition))
         n_ids = max(model.get_vocab().values()) + 1
         if not match_special_tokens:
-            model = Tokenizer.from_str(json.dumps(definition | {"added_tokens": []}))
+            definition["added_tokens"] = []
+            model = Tokenizer.from_str(json.dumps(definition))
+        share = spark.sparkContext.broadcast
         return cls(
-            spark.sparkContext.broadcast(model),
             f"{file.stem}@{hashlib.sha256(content).hexdigest()[:12]}",
             n_ids,
-            _splits_at_spaces(definition),
+            share(model),
+            share(_ranked(definition, n_ids)) if _is_plain_bpe(definition, model) else None,
         )
 
     @property
     def model(self) -> Tokenizer:
         """The tokenizer itself."""
-        return self.broadcast.value
-
-
-class Encoder:
-    """Encodes the texts of one task, and each distinct word only once where that is exact."""
-
-    def __init__(self, tokenizer: SharedTokenizer) -> None:
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = tokenizer
-        self._cache: dict[str, bytes] = {}
+        return self.original.value
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of texts that are not null, and their offsets."""
-        if not self._tokenizer.splits_at_spaces:
-            return _concatenated(self._encode_each(texts.to_pylist()))
+        if self.ranked is None:
+            encoded = (self.model.encode(t, add_special_tokens=False) for t in texts.to_pylist())
+            lists = pa.array((encoding.ids for encoding in encoded), pa.large_list(pa.uint32()))
+            return lists.values.to_numpy(), lists.offsets.to_numpy()
         data, text_offsets = from_binary(texts, np.uint8)
         cuts = np.sort(np.concatenate([_word_ends(data), text_offsets]), kind="stable")
         cuts = cuts[starts_run(cuts)]
         words = to_binary(data, cuts).view(pa.string()).dictionary_encode()
-        ids, offsets = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
-        codes = words.indices.to_numpy()
+        codes, first_words = words.indices.to_numpy(), np.searchsorted(cuts, text_offsets)
+        inner_bounds = first_words[(first_words > 0) & (first_words < len(codes))]
+        stops = np.concatenate([codes[inner_bounds], codes[first_words[first_words > 0] - 1] + 1])
+        ids, offsets = self._encode_words(words.dictionary, stops)
         lengths = np.diff(offsets)[codes]
-        first_words = np.searchsorted(cuts, text_offsets)
         return ids[ranges(offsets[codes], lengths)], offsets_of(lengths)[first_words]
 
-    def _encode_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._cache) > MAX_CACHED_WORDS:
-            self._cache.clear()
-        new = [word for word in words if word not in self._cache]
-        self._cache.update(zip(new, self._encode_each(new), strict=True))
-        return _concatenated([self._cache[word] for word in words])
+    def _encode_words(self, words: pa.Array, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode the words in long runs, and find each one's ids by counting bytes.
 
-    def _encode_each(self, texts: list[str], at_once: int = 256) -> list[bytes]:
-        encode = self._tokenizer.model.encode_batch_fast
-        return [
-            array("I", encoding.ids).tobytes()
-            for first in range(0, len(texts), at_once)
-            for encoding in encode(texts[first : first + at_once], add_special_tokens=False)
-        ]
+        Runs end at the ``stops``, around the first and last words of texts, which might join their
+        neighbours.
+        """
+        encoding, token_bytes = self.ranked.value
+        data, offsets = from_binary(words, np.uint8)
+        runs = to_binary(data, offsets[np.sort([0, *stops, len(words)])]).view(pa.string())
 
+        def ids_of(run: str) -> np.ndarray:
+            try:
+                return encoding.encode_to_numpy(run, allowed_special="all")
+            except ValueError:
+                # Its regular expression gives up on a million spaces in a row.
+                return np.array(self.model.encode(run, add_special_tokens=False).ids, np.uint32)
 
-def _concatenated(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return from_binary(pa.array(encoded, pa.large_binary()), np.uint32)
+        ids = np.concatenate([ids_of(run) for run in runs.to_pylist()])
+        return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
@@ -123,16 +125,40 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return gaps[(last > 0x20) & ~may_be_space]
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose pieces end before white space."""
-    splitter = definition.get("pre_tokenizer") or {}
+def _is_plain_bpe(definition: dict, model: Tokenizer) -> bool:
+    """Whether pieces end before white space, and merging by the ids of tokens gives the same ids.
+
+    The latter holds if ids rise with the merges and every token is merged into just itself.
+    """
+    splitter, bpe = definition.get("pre_tokenizer") or {}, definition["model"]
+    if (splitter.get("type"), bpe["type"]) != ("ByteLevel", "BPE") or definition.get("normalizer"):
+        return False
+    merged = [bpe["vocab"]["".join(merge).replace(" ", "")] for merge in bpe["merges"]]
+    added = definition["added_tokens"]
+    specials = sorted(token["content"] for token in added)
     return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
+        splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in definition["added_tokens"]
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(map(str.isspace, "".join(specials)))
+        and not any(longer.startswith(text) for text, longer in pairwise(specials))
+        and merged == sorted(set(merged))
+        and len(bpe["vocab"].keys() - specials) == 256 + len(merged)
+        and all(len(model.model.tokenize(token)) == 1 for token in bpe["vocab"].keys() - specials)
+    )
+
+
+def _ranked(definition: dict, n_ids: int) -> tuple[tiktoken.Encoding, np.ndarray]:
+    # A vocabulary spells a visible byte as itself, and the others as the code points from 256 on.
+    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    to_byte = dict(enumerate(hidden, 256))
+    vocabulary = definition["model"]["vocab"]
+    ranks = {token.translate(to_byte).encode("latin-1"): rank for token, rank in vocabulary.items()}
+    special = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    token_bytes = np.zeros(n_ids, np.int64)
+    for token, token_id in [*ranks.items(), *((text.encode(), i) for text, i in special.items())]:
+        token_bytes[token_id] = len(token)
+    encoding = tiktoken.Encoding(
+        "ranked", pat_str=BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens=special
     )
+    return encoding, token_bytes

@@ -8,8 +8,6 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazemart.llm.tokenizer import Encoder
-
 PIECES = [" ", " ", "\n", "\t", "\r\n", "\x1f", "\x85", "\xa0", " ", " ", "　"]
 PIECES += ["the", "été", "'s", "'", "12", ".", "語", "🙂", "”", "<|endoftext|>", "\x00"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2)).map("".join), max_size=5)
@@ -18,7 +16,12 @@ TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2)).map("".
 @settings(max_examples=400, deadline=None, database=None)
 @given(texts=TEXTS)
 def test_ids_equal_those_of_the_plain_tokenizer(tokenizer, plain_tokenizer, texts):
-    assert tokenizer.splits_at_spaces
-    ids, offsets = Encoder(tokenizer).encode(pa.array(["skipped", *texts])[1:])
+    assert tokenizer.ranked is not None
+    ids, offsets = tokenizer.encode(pa.array(["skipped", *texts])[1:])
     found = [ids[start:end].tolist() for start, end in pairwise(offsets)]
     assert found == [plain_tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_a_run_of_spaces_that_is_too_long_for_the_fast_encoder(tokenizer, plain_tokenizer):
+    text = "a" + " " * 1_100_000 + "b"
+    assert tokenizer.encode(pa.array([text]))[0].tolist() == plain_tokenizer.encode(text).ids
