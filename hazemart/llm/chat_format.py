@@ -67,7 +67,7 @@ class ChatTemplate:
 
     @cached_property
     def _needs_escape(self) -> re.Pattern:
-        heads = [f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.controls]
+        heads = [f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in self.controls]
         return re.compile("|".join([re.escape(self.escape_char), *heads]))
 
 
@@ -81,9 +81,9 @@ def format_conversations(
 
     Load the tokenizer without ``match_special_tokens``, so that content cannot spell those either.
 
-    Rows are ordered by turn, a null last, and then by role and text. Repeated rows stay. A null role
-    or text is empty, and the rows without ``conv_id`` are one conversation. No rows give no rows.
-    Other columns are ignored.
+    Rows are ordered by turn, a null last, and then by role and text. Repeated rows stay. A null
+    role or text is empty, and the rows without ``conv_id`` are one conversation. Texts are encoded
+    whole, however long. No rows give no rows. Other columns are ignored.
 
     Returns:
         ``conv_id``, ``part``, ``n_parts``, ``input_ids`` and ``loss_mask``. A part covers at most
@@ -162,7 +162,7 @@ def parse_conversations(
 def _assemble(
     parts: pa.RecordBatch, tokenizer: SharedTokenizer, template: ChatTemplate
 ) -> pa.RecordBatch:
-    """Lay out six segments per turn, and gather their ids from the reserved and the encoded ones."""
+    """Lay out six segments per turn, and gather them from the reserved and the encoded ids."""
     _, _, roles, texts = parts["turns"].flatten().flatten()
     content = [template.escape(text) for text in roles.to_pylist() + texts.to_pylist()]
     encoded, offsets = tokenizer.encode(pa.array(content, pa.string()))

@@ -67,7 +67,8 @@ def embedding_groups(embeddings: DataFrame, settings: CapSettings = CapSettings(
         & F.forall(vector, lambda x: F.abs(x) < math.inf)
         & F.exists(vector, lambda x: x != 0)
     )
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.when(is_usable, vector).alias("vector"))
+    usable = F.when(is_usable, vector).alias("vector")
+    rows = embeddings.select(F.col("vec_id").cast("long"), usable)
     distinct, copies = _collapse_copies(rows.where("vector IS NOT NULL"))
     balls = stored(_balls(distinct, settings), "balls")
     found = stored(_verify(balls, _candidates(balls, settings), settings.cosine), "vector-links")
@@ -125,7 +126,8 @@ def _balls(vectors: DataFrame, settings: CapSettings) -> DataFrame:
             leaders = _leaders(points, np.flatnonzero(crowds), settings)
             order = np.argsort(leaders, kind="stable")
             sizes = np.unique(leaders, return_counts=True)[1]
-            yield _describe(rows.drop_columns("home").take(order), points[order], sizes, code, planes)
+            members = rows.drop_columns("home").take(order)
+            yield _describe(members, points[order], sizes, code, planes)
 
     # Balls only save work, so a crowd that is too large for one task may be cut anywhere.
     return (
@@ -160,7 +162,11 @@ def _leaders(points: np.ndarray, crowd_starts: np.ndarray, settings: CapSettings
 
 
 def _describe(
-    rows: pa.RecordBatch, points: np.ndarray, sizes: np.ndarray, code: ProductCode, planes: np.ndarray
+    rows: pa.RecordBatch,
+    points: np.ndarray,
+    sizes: np.ndarray,
+    code: ProductCode,
+    planes: np.ndarray,
 ) -> pa.RecordBatch:
     """A row for each ball of ``sizes`` consecutive vectors."""
     offsets, ball = offsets_of(sizes), owners(sizes)
@@ -238,8 +244,8 @@ def _verify(balls: DataFrame, candidates: DataFrame, cosine: float) -> DataFrame
         host = None
         for batch in batches:
             found = [np.zeros((0, 4), np.int64)]
-            rows = zip(*(batch[name].to_pylist() for name in ("host", "ball")), batch["members"])
-            for host_id, ball_id, members in rows:
+            host_ids, ball_ids = batch["host"].to_pylist(), batch["ball"].to_pylist()
+            for host_id, ball_id, members in zip(host_ids, ball_ids, batch["members"], strict=True):
                 ball = _Ball.read(ball_id, members.values)
                 host = ball if ball_id == host_id else host
                 found.extend(host.links(ball, cosine))

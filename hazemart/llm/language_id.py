@@ -1,8 +1,8 @@
 """Language identification by words, backing off to character n-grams for unseen words.
 
-The method follows Jauhiainen, Lindén and Jauhiainen, "HeLI, a word-based backoff method for language
-identification", 2016. A word that any language knows is scored by its log frequency in each. Any
-other is scored by its longest n-grams that some language knows.
+The method follows Jauhiainen, Lindén and Jauhiainen, "HeLI, a word-based backoff method for
+language identification", 2016. A word that any language knows is scored by its log frequency in
+each. Any other is scored by its longest n-grams that some language knows.
 """
 
 from __future__ import annotations

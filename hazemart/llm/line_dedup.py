@@ -129,8 +129,8 @@ def _suspects(rows: DataFrame, chunks: Column, digest_bits: int) -> DataFrame:
     places = stored(rows.select("doc", F.posexplode(digests).alias("number", "digest")), "chunks")
     # Stored, so that both sides of the join are shuffled and a hot digest can be split.
     repeated = stored(places.groupBy("digest").count().where("count > 1"), "repeated-chunks")
-    suspects = places.join(repeated, "digest", "left_semi")
-    return stored(suspects.groupBy("doc").agg(F.collect_set("number").alias("suspects")), "suspects")
+    by_document = places.join(repeated, "digest", "left_semi").groupBy("doc")
+    return stored(by_document.agg(F.collect_set("number").alias("suspects")), "suspects")
 
 
 def _later_copies(suspects: DataFrame) -> DataFrame:

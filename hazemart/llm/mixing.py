@@ -2,7 +2,8 @@
 
 Each source is a stream of its documents in a seeded random order, repeated as its target requires
 and divided into blocks of equal size. A splitting tree shares the blocks out among shards, and each
-shard is shuffled on its own. The plan is made from ids and sizes; texts move only when it is applied.
+shard is shuffled on its own. The plan is made from ids and sizes, and texts move only when it is
+applied.
 """
 
 from __future__ import annotations
@@ -73,9 +74,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     """Decide how often and where each document is taken, given a ``weight`` per ``source``.
 
     Sources share the mix by weight. No target exceeds ``max_repeats`` times its source's size; the
-    excess goes to the others. Documents are taken whole, and those of one source equally often, give
-    or take one. A source misses its target by at most half of its largest document. The same input
-    and seed give the same plan, however the rows are partitioned.
+    excess goes to the others. Documents are taken whole, however long, and those of one source
+    equally often, give or take one. A source misses its target by at most half of its largest
+    document. The same input and seed give the same plan, however the rows are partitioned.
 
     A null source is a source like any other, and one without a positive weight gets nothing. Null
     and empty texts have size 0 and are never taken. Rows equal in id and text are one document, of
@@ -107,7 +108,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
     filling = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "origin")
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
     every = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rest = F.sum("source_size").over(every) * settings.share - F.zeroifnull(F.sum(limit).over(before))
+    total = F.sum("source_size").over(every) * settings.share
+    rest = total - F.zeroifnull(F.sum(limit).over(before))
     sharers = F.sum(weight).over(every) - F.zeroifnull(F.sum(weight).over(before))
     return (
         sizes.groupBy("origin")
@@ -124,7 +126,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
 
 
 def _streams(documents: DataFrame, settings: MixSettings) -> DataFrame:
-    """Each taking of a document, with its ``epoch`` and the ``block`` of its source it starts in."""
+    """Each taking of a document, with its ``epoch`` and the ``block`` in which it starts."""
     drawn = documents.where("size > 0").selectExpr(
         "doc",
         "size",
@@ -163,7 +165,8 @@ def _with_words_before(rows: DataFrame) -> DataFrame:
     )
     within = Window.partitionBy("source_no", "lots").orderBy("lot", "doc")
     before = F.col("start") + F.sum("size").over(within) - F.col("size")
-    return rows.join(starts, ["source_no", "lots"]).withColumn("before", before).drop("lots", "start")
+    placed = rows.join(starts, ["source_no", "lots"]).withColumn("before", before)
+    return placed.drop("lots", "start")
 
 
 def _shuffle(streams: DataFrame, settings: MixSettings) -> DataFrame:
@@ -171,7 +174,8 @@ def _shuffle(streams: DataFrame, settings: MixSettings) -> DataFrame:
     quotas = stored(streams.groupBy("source_no").agg(F.expr("max(block) + 1 AS blocks")), "quotas")
     n_blocks = quotas.agg(F.sum("blocks")).first()[0] or 1
     shares = split_quotas(quotas, math.ceil(n_blocks / settings.blocks_per_shard), settings.seed)
-    permuted = f"CAST(slot AS decimal(18,0)) * {PERMUTING_PRIME} + xxhash64({settings.seed}, source_no)"
+    shift = f"xxhash64({settings.seed}, source_no)"
+    permuted = f"CAST(slot AS decimal(18,0)) * {PERMUTING_PRIME} + {shift}"
     blocks = (
         shares.join(quotas.withColumnRenamed("blocks", "quota"), "source_no")
         .withColumn("slot", F.explode(F.expr("sequence(first, first + blocks - 1)")))

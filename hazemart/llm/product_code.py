@@ -1,9 +1,9 @@
 """Spherical-cap filters whose directions are the words of a random product code.
 
-A vector passes a filter if its cosine with the direction exceeds a limit. A direction is made of one
-random word for each block of coordinates, so all that a vector passes can be listed without looking
-at the others (Becker, Ducas, Gama and Laarhoven, "New directions in nearest neighbor searching with
-applications to lattice sieving", 2016).
+A vector passes a filter if its cosine with the direction exceeds a limit. A direction is made of
+one random word for each block of coordinates, so all that a vector passes can be listed without
+looking at the others (Becker, Ducas, Gama and Laarhoven, "New directions in nearest neighbor
+searching with applications to lattice sieving", 2016).
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ class ProductCode:
 
     @classmethod
     def random(cls, dims: int, cap_share: float, per_vector: float, seed: int) -> ProductCode:
-        """A code whose caps each cover ``cap_share`` of the sphere, and all ``per_vector`` times."""
+        """Caps that each cover ``cap_share`` of the sphere, and together ``per_vector`` spheres."""
         n_filters = per_vector / cap_share
         n_blocks = max(2, math.ceil(math.log(n_filters, MAX_BLOCK_WORDS)))
         block_dims = max(MIN_BLOCK_DIMS, math.ceil(dims / n_blocks))
@@ -76,7 +76,7 @@ class ProductCode:
         return np.ravel_multi_index((vectors @ self.words).argmax(axis=2), [n_words] * n_blocks)
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a unit vector's row and a filter it passes. One that passes none gets its nearest.
+        """Each unit vector's row with every filter that it passes or, failing any, its nearest.
 
         Block by block, a partial direction takes exactly those words with which the best words of
         the remaining blocks would still exceed the limit. So no work is spent on a dead end.

@@ -53,7 +53,7 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, n: int) -> tuple[np.ndarray,
 
 
 def shingle_profiles(docs: DataFrame, n: int, threshold: Fraction, shard_bytes: int) -> DataFrame:
-    """Each row's ``id`` and ``n_shingles``, and what is needed to join those that can have partners.
+    """Each row's ``id`` and ``n_shingles``, and the sets of those that can have partners.
 
     A set has no partner if too many of its shingles occur nowhere else. Any other comes with its
     ``shingles``, the frequency of the ``rarest`` one, and ``routes``: a few of its shingles, chosen

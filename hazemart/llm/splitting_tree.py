@@ -76,7 +76,9 @@ def _children(seed: int) -> Column:
     share = F.call_function("div", total.cast("decimal(19,0)") * (middle - low), high - low)
 
     def urn(population: Column, draws: Column, counts: Column) -> Column:
-        return F.struct(population.alias("population"), draws.alias("draws"), counts.alias("counts"))
+        return F.struct(
+            population.alias("population"), draws.alias("draws"), counts.alias("counts")
+        )
 
     def draw(rest: Column, quota: Column) -> Column:
         key = F.xxhash64(F.lit(seed), low, high, quota["source_no"])

@@ -88,8 +88,8 @@ def remove_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings
 
     Every row is returned with its columns, the shortened ``text``, and ``n_words``, ``n_removed``
     and ``removed_spans`` (in words), which replace columns of these names. Kept words keep their
-    white space. Null, empty and short texts stay as they are. Rows equal in id and text count as one
-    document and get the same result. A null id is the smallest. No rows give no rows.
+    white space. Null, empty and short texts stay as they are. Rows equal in id and text count as
+    one document and get the same result. A null id is the smallest. No rows give no rows.
     """
     rows = keyed(docs).withColumns(
         {"id": F.coalesce("doc.id", F.lit(-(2**63))), "digest": F.col("doc.digest")}
@@ -226,11 +226,13 @@ def _parse_locally(
         yield _routed(batch, words, keys, starts, lengths).append_column("text", text)
 
 
-def _worth_parsing(segments: Segments, window_hashes: np.ndarray, batch: pa.RecordBatch) -> Segments:
+def _worth_parsing(
+    segments: Segments, window_hashes: np.ndarray, batch: pa.RecordBatch
+) -> Segments:
     """The segments with repeated anchors, those with hot anchors cut into single windows."""
-    is_repeated, is_hot = (
-        pd.Index(segments.keys).isin(batch[name].flatten().to_numpy()) for name in ("anchors", "hot")
-    )
+    keys = pd.Index(segments.keys)
+    is_repeated = keys.isin(batch["anchors"].flatten().to_numpy())
+    is_hot = keys.isin(batch["hot"].flatten().to_numpy())
     n_parts = np.where(is_hot, segments.n_windows, is_repeated)
     whole, starts = owners(n_parts), ranges(segments.starts, n_parts)
     return Segments(
@@ -269,9 +271,8 @@ def _parse_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         factors = factorize(words.codes, gram_hashes(words.hashes(), window), segments, window)
         origin = block.select(_SPAN).take(factors.segment)
         start = origin["start"].to_numpy() + factors.starts - segments.starts[factors.segment]
-        yield pa.record_batch(
-            [origin["id"], origin["digest"], start.astype("i4"), factors.lengths.astype("i4")], _SPAN
-        )
+        span = start.astype(np.int32), factors.lengths.astype(np.int32)
+        yield pa.record_batch([origin["id"], origin["digest"], *span], _SPAN)
         sources = [block.filter(factors.leave_open(segments, window) & (keys == keys[-1:]))]
 
 

@@ -78,17 +78,17 @@ class TokenLedger:
         return max((int(name.removeprefix("version-")) for name in names), default=0)
 
     def totals(self, version: int | None = None) -> DataFrame:
-        """The totals after so many batches, by default all. Keys whose sums are zero are left out."""
+        """The totals after so many batches, by default all. Keys with only zeros are left out."""
         version = self.version() if version is None else version
         if version == 0:
-            return self._spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{TOTALS}>>")))
+            return self._spark.createDataFrame([], TOTALS).limit(0)
         return self._spark.read.schema(TOTALS).parquet(self._path(version))
 
-    def commit(self, batch_id: str, deltas: DataFrame) -> bool:
+    def commit(self, batch_id: str | int, deltas: DataFrame) -> bool:
         """Add a batch's deltas to the totals, unless its id is known. Returns whether it was new.
 
         A batch that would make a total negative deletes what was never counted, and is refused.
-        This can serve as the function of a stream's ``foreachBatch``.
+        In a stream's ``foreachBatch``, commit under the stream's batch number.
         """
         marker = f"_batch-{hashlib.sha256(str(batch_id).encode()).hexdigest()}"
         if Location(self._spark, f"{self._folder}/version-*/{marker}").matches():

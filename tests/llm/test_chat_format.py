@@ -32,7 +32,8 @@ def test_escaping_hides_all_control_strings_and_is_reversible(content):
 @pytest.mark.parametrize("train_on_end", [False, True])
 def test_ids_and_mask_of_a_worked_example(spark, tokenizer, plain_tokenizer, train_on_end):
     turns = frame(spark, [(7, 1, "assistant", "Hello there"), (7, 0, "user", "Hi")], SCHEMA)
-    (row,) = format_conversations(turns, tokenizer, ChatTemplate(train_on_end=train_on_end)).collect()
+    template = ChatTemplate(train_on_end=train_on_end)
+    (row,) = format_conversations(turns, tokenizer, template).collect()
     user, hi, assistant, hello = (
         plain_tokenizer.encode(text).ids for text in ("user", "Hi", "assistant", "Hello there")
     )

@@ -13,6 +13,6 @@ def test_a_chain_a_star_and_a_sparse_graph(spark):
     rng = random.Random(1)
     edges = [*pairwise(rng.sample(range(100), 100)), *((150, leaf) for leaf in range(100, 200))]
     edges += [(rng.randrange(200, 600), rng.randrange(200, 600)) for _ in range(300)]
-    expected = {node: least for node, least in least_reachable(range(600), edges).items() if node > least}
+    expected = least_reachable(range(600), edges).items()
     found = components(frame(spark, edges + edges[:9], "a long, b long")).collect()
-    assert sorted(found) == sorted(expected.items())
+    assert sorted(found) == [(node, least) for node, least in expected if node > least]

@@ -67,8 +67,8 @@ def test_odd_rows(spark):
     long_text = " ".join(prose(random.Random(1), 300_000))
     rows = [(1, None), (2, ""), (3, "é"), (3, "é"), (None, long_text)]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("fingerprint", F.lit(1))
-    nothing = F.lit(None).cast("string")
-    scores = {"same": likeness("fingerprint", "fingerprint"), "none": likeness("fingerprint", nothing)}
+    own, nothing = F.col("fingerprint"), F.lit(None).cast("string")
+    scores = {"same": likeness(own, own), "none": likeness(own, nothing)}
     found = with_fingerprint(docs).withColumns(scores).collect()
     assert [(row.fingerprint, row.same, row.none) for row in found] == [
         (piecewise_hash((text or "").encode()), 1, 0) for _, text in rows

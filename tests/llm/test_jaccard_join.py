@@ -34,7 +34,7 @@ def brute_force(rows, settings):
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
-        if sets[a] and Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= settings.threshold
+        if sets[a] and len(sets[a] & sets[b]) >= settings.threshold * len(sets[a] | sets[b])
     ]
     component = least_reachable(sets, links)
     return sorted((doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets)
@@ -87,10 +87,12 @@ def test_odd_rows_and_the_exact_threshold(spark):
     long_words = prose(random.Random(2), 200_000, vocabulary=10**9)
     rows = [(1, None), (2, ""), (3, " \t"), (4, "A b"), (5, "a\nB "), (6, "É"), (7, "é")]
     rows += [(8, "1 2 3 4 5 6 7 8"), (9, "1 2 3 4 5 6 7 8 9"), (10, "1 2 3 4 5 6 7")]
-    rows += [(11, " ".join(long_words)), (12, " ".join(long_words[1000:])), (5, "a\nB "), (None, "a b")]
+    rows += [(11, " ".join(long_words)), (12, " ".join(long_words[1000:]))]
+    rows += [(5, "a\nB "), (None, "a b")]
     docs = with_clashing_columns(documents(spark, rows))
-    expected = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 7), (8, 4, 8)]
-    expected += [(9, 5, 8), (10, 3, 10), (11, 199_996, 11), (12, 198_996, 11), (5, 1, 4), (None, 1, None)]
+    expected = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 7)]
+    expected += [(8, 4, 8), (9, 5, 8), (10, 3, 10), (11, 199_996, 11), (12, 198_996, 11)]
+    expected += [(5, 1, 4), (None, 1, None)]
     found = map(tuple, similarity_groups(docs).collect())
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     kept = drop_near_duplicates(docs).collect()

@@ -67,7 +67,8 @@ def test_only_the_first_of_equal_chunks_stays_even_if_digests_collide(spark, dig
 def test_odd_rows(spark):
     long_text = "\n".join(f"line {number}" for number in range(60_000))
     rows = [(1, None), (2, ""), (3, "one"), (4, "one"), (5, "a\nb"), (5, "a\nb"), (6, "a\nb")]
-    rows += [(7, "c\nd"), (None, "c\nd"), (8, long_text), (9, long_text), (10, "a\nB"), (11, "\n\n")]
+    rows += [(7, "c\nd"), (None, "c\nd"), (8, long_text), (9, long_text)]
+    rows += [(10, "a\nB"), (11, "\n\n")]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("Removed_Lines", F.lit("own"))
     result = remove_repeated_chunks(docs).collect()
     emptied = {6: 2, 7: 2, 9: 60_000}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,7 +75,7 @@ def test_the_tree_splits_quotas_exactly_and_evenly(spark, n_shards):
     ends, shard_sizes = Counter(), Counter()
     for row in split_quotas(table, n_shards, seed=0).orderBy("first").collect():
         assert row.first == ends[row.source_no]
-        assert row.source_no == 3 or row.blocks == pytest.approx(quotas[row.source_no] / n_shards, 0.05)
+        assert row.blocks == pytest.approx(quotas[row.source_no] / n_shards, rel=0.05, abs=2)
         ends[row.source_no] += row.blocks
         shard_sizes[row.shard] += row.blocks
     assert ends == Counter(quotas)
@@ -92,7 +93,8 @@ def test_sources_reach_their_capped_targets(mix, rows):
         (doc_id, len(words_of(text))) for doc_id, text, _ in rows
     ]
     for row in usage:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         taken[row.source] += row.taken
         repeats[row.source] |= {row.taken / row.size} if row.size else set()
     assert all(abs(taken[source] - targets[source]) <= 40 for source in sizes)
@@ -114,10 +116,10 @@ def test_every_shard_is_a_shuffled_blend(mix, rows):
 
 def test_the_plan_depends_on_the_seed_and_not_on_partitions(docs, mix):
     def order(settings):
-        return sorted(plan_mix(docs.repartition(5), rotating_weights(docs), settings).order.collect())
+        other = plan_mix(docs.repartition(5), rotating_weights(docs), settings)
+        return sorted(other.order.collect())
 
-    assert order(SMALL_UNITS) == sorted(mix.order.collect())
-    assert order(MixSettings(block_words=50, blocks_per_shard=40, seed=1)) != order(SMALL_UNITS)
+    assert order(SMALL_UNITS) == sorted(mix.order.collect()) != order(replace(SMALL_UNITS, seed=1))
 
 
 def test_applying_gives_the_rows_in_the_planned_order(docs, mix):
@@ -132,8 +134,8 @@ def test_applying_gives_the_rows_in_the_planned_order(docs, mix):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "empty"), (2, " \n", "empty"), (3, "x " * 300_000, "a"), (3, "x " * 300_000, "b")]
-    rows += [(None, "y " * 300_000, None), (4, "not wanted", "other")]
+    rows = [(1, None, "empty"), (2, " \n", "empty"), (3, "x " * 300_000, "a")]
+    rows += [(3, "x " * 300_000, "b"), (None, "y " * 300_000, None), (4, "not wanted", "other")]
     docs = frame(spark, rows, SCHEMA)
     weights = frame(spark, [("empty", 5), ("a", 1), (None, 1)], "source string, weight int")
     mix = plan_mix(docs, weights)

@@ -21,6 +21,10 @@ def sentences(rng, n):
     return " ".join(" ".join(prose(rng, rng.randrange(2, 7))).capitalize() + "." for _ in range(n))
 
 
+def encoded(rows, plain_tokenizer):
+    return [(doc_id, [*plain_tokenizer.encode(text or "").ids, 0]) for doc_id, text in rows]
+
+
 def unpacked(pieces, length):
     """The ids of each row in the order of packing, after checking how the pieces lie."""
     filled, rows = defaultdict(int), defaultdict(list)
@@ -49,12 +53,12 @@ def test_the_cuts_are_the_cheapest_of_all(seed):
     assert cost(cheapest_cuts(positions, penalties, length)) == best
 
 
-def test_documents_come_back_in_order_and_are_cut_between_sentences(spark, tokenizer, plain_tokenizer):
+def test_documents_keep_their_order_and_their_sentences(spark, tokenizer, plain_tokenizer):
     rng = random.Random(1)
-    rows = [(doc_id, sentences(rng, rng.randrange(1, 150))) for doc_id in rng.sample(range(999), 150)]
+    rows = [(i, sentences(rng, rng.randrange(1, 150))) for i in rng.sample(range(999), 150)]
     packed = pack_documents(documents(spark, rows, parts=1), tokenizer)
     pieces = packed.collect()
-    assert unpacked(pieces, 1024) == [(i, [*plain_tokenizer.encode(text).ids, 0]) for i, text in rows]
+    assert unpacked(pieces, 1024) == encoded(rows, plain_tokenizer)
     assert {ids_of(piece)[-1] for piece in pieces} == {0, plain_tokenizer.token_to_id(".")}
     n_sequences = len({piece.sequence_id for piece in pieces})
     assert sum(piece.length for piece in pieces) > 0.98 * 1024 * n_sequences
@@ -75,7 +79,7 @@ def test_odd_rows(spark, tokenizer, plain_tokenizer):
     rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no stop 🙂 " * 60_000)]
     docs = with_clashing_columns(documents(spark, rows))
     pieces = pack_documents(docs, tokenizer, Windows(length=16)).collect()
-    assert unpacked(pieces, 16) == [(i, [*plain_tokenizer.encode(text or "").ids, 0]) for i, text in rows]
+    assert unpacked(pieces, 16) == encoded(rows, plain_tokenizer)
 
 
 def test_no_rows(spark, tokenizer):

@@ -34,7 +34,7 @@ def brute_force(rows, window):
 
 
 def tangled_texts(rng):
-    """Near copies, passages around the window's length, splices and texts that repeat themselves."""
+    """Near copies, passages around the window's length, splices and periodic texts."""
     base = prose(rng, 150)
     texts = [edited(rng, base, rng.randrange(6)) for _ in range(60)]
     for _ in range(80):

@@ -62,8 +62,8 @@ def test_a_batch_counts_once_also_for_a_new_writer(spark, counted, ledger, tmp_p
 
 def test_a_failed_commit_changes_nothing_and_can_be_repeated(counted, ledger):
     batch = counted([(1, "one two", "web", "en")])
-    with pytest.raises(Exception, match="executor lost"):
-        ledger.commit("a", batch.withColumn("n_tokens", F.raise_error("executor lost").cast("long")))
+    with pytest.raises(Exception, match="task lost"):
+        ledger.commit("a", batch.withColumn("n_tokens", F.raise_error("task lost").cast("long")))
     with pytest.raises(ValueError, match="deletes more"):
         ledger.commit("a", deleted(batch))
     assert ledger.version() == 0 and totals_of(ledger) == {}
