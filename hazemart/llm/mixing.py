@@ -20,6 +20,8 @@ from hazemart.llm.splitting_tree import split_quotas
 
 # A source's random order is summed in 2**14 ranges, so that no task sorts a whole source.
 RANGE_BITS = 14
+# How often the gap that whole documents leave to a target is narrowed, each time severalfold.
+CORRECTIONS = 2
 # A prime above any number of blocks, so that multiplying by it permutes them.
 PERMUTING_PRIME = 2**61 - 1
 
@@ -136,26 +138,34 @@ def _streams(documents: DataFrame, settings: MixSettings) -> DataFrame:
         "floor(target / source_size) AS epochs",
         "target - floor(target / source_size) * source_size AS rest",
     )
-    drawn = stored(_with_words_before(drawn), "drawn-documents")
-    fits = F.expr("before + size <= rest")
-    takings = F.col("epochs") + fits.cast("long")
-    regular = drawn.where(takings > 0).withColumn(
-        "epoch", F.explode(F.sequence(F.lit(0), takings - 1))
+    # A document with an extra taking is also in the last epoch, which is cut short at the target.
+    is_extra = F.expr("before + size / 2 < rest")
+    drawn = _with_words_before(drawn, "before").withColumn("is_extra", is_extra)
+    for _ in range(CORRECTIONS):
+        drawn = _corrected(stored(drawn, "drawn-documents"))
+    takings = F.col("epochs") + F.col("is_extra").cast("long")
+    start = "epoch * source_size + if(epoch < epochs, before, least(before, floor(rest)))"
+    return (
+        drawn.where(takings > 0)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), takings - 1)))
+        .selectExpr("doc", "source_no", "epoch", f"({start}) div {settings.block_words} AS block")
     )
-    # The first document that does not fit leaves a gap, which later and smaller ones fill.
-    gaps = drawn.where(~fits).groupBy("source_no").agg(F.expr("max(rest - before) AS gap"))
-    smaller = drawn.where(~fits).join(stored(gaps, "gaps"), "source_no").where("size < 2 * gap")
-    fillers = (
-        _with_words_before(smaller)
-        .where("before + size / 2 < gap")
-        .withColumns({"epoch": F.col("epochs"), "before": F.expr("before + floor(rest - gap)")})
+
+
+def _corrected(drawn: DataFrame) -> DataFrame:
+    """Narrow each source's gap to its target, by adding or leaving out smaller documents."""
+    gaps = drawn.groupBy("source_no").agg(F.expr("max(rest) - sum(if(is_extra, size, 0)) AS gap"))
+    # Stored, so that both sides of the join are shuffled and a hot source can be split.
+    rows = drawn.join(stored(gaps, "gaps"), "source_no")
+    helps = F.expr("is_extra = (gap < 0) AND size <= abs(gap)")
+    switched = _with_words_before(rows.where(helps), "switched").withColumn(
+        "is_extra", F.expr("is_extra <> (switched + size / 2 < abs(gap))")
     )
-    block = f"(epoch * source_size + before) div {settings.block_words} AS block"
-    return regular.unionByName(fillers.drop("gap")).selectExpr("doc", "source_no", "epoch", block)
+    return rows.where(~helps).select(drawn.columns).union(switched.select(drawn.columns))
 
 
-def _with_words_before(rows: DataFrame) -> DataFrame:
-    """Set ``before`` to the size of the source's documents that have a smaller ``lot``."""
+def _with_words_before(rows: DataFrame, name: str) -> DataFrame:
+    """Add the size of those rows of the source that have a smaller ``lot``."""
     rows = rows.withColumn("lots", F.shiftright("lot", 64 - RANGE_BITS))
     across = Window.partitionBy("source_no").orderBy("lots")
     starts = (
@@ -165,8 +175,7 @@ def _with_words_before(rows: DataFrame) -> DataFrame:
     )
     within = Window.partitionBy("source_no", "lots").orderBy("lot", "doc")
     before = F.col("start") + F.sum("size").over(within) - F.col("size")
-    placed = rows.join(starts, ["source_no", "lots"]).withColumn("before", before)
-    return placed.drop("lots", "start")
+    return rows.join(starts, ["source_no", "lots"]).withColumn(name, before).drop("lots", "start")
 
 
 def _shuffle(streams: DataFrame, settings: MixSettings) -> DataFrame:

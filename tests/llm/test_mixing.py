@@ -97,7 +97,7 @@ def test_sources_reach_their_capped_targets(mix, rows):
         assert row.target == pytest.approx(targets[row.source])
         taken[row.source] += row.taken
         repeats[row.source] |= {row.taken / row.size} if row.size else set()
-    assert all(abs(taken[source] - targets[source]) <= 40 for source in sizes)
+    assert all(abs(taken[source] - targets[source]) <= 10 for source in sizes)
     assert repeats["code"] == {3} and repeats["Web"] == {0, 1}
     assert all(max(own) - min(own) <= 1 and max(own) <= 3 for own in repeats.values())
     assert not any(word in plan_of(mix.usage()) for word in ("Python", "Pandas", "Arrow"))
