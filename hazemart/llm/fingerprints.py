@@ -23,7 +23,8 @@ MIN_BLOCK_BYTES = 3
 # The block size aims at this many chunks or half as many, and is corrected outside the limits.
 TARGET_SYMBOLS, MIN_SYMBOLS, MAX_SYMBOLS = 64, 16, 128
 # Signatures without so many consecutive symbols in common resemble each other only by chance.
-COMMON_RUN = 4
+# Short signatures have fewer chances, and need fewer.
+COMMON_RUN, SHORTEST_RUN = 4, 2
 
 
 def with_fingerprint(docs: DataFrame) -> DataFrame:
@@ -123,4 +124,5 @@ def _signatures(fingerprint: str) -> dict[int, str]:
 
 
 def _have_common_run(left: str, right: str) -> bool:
-    return any(left[i : i + COMMON_RUN] in right for i in range(len(left) - COMMON_RUN + 1))
+    run = min(COMMON_RUN, SHORTEST_RUN + len(left + right) // (2 * MIN_SYMBOLS))
+    return any(left[i : i + run] in right for i in range(len(left) - run + 1))
