@@ -94,13 +94,14 @@ def borrow_weather(
     )
     donors = materialize(donors, "donors")
     n_donors, probe = donors.count(), [*STATION_HOUR, *geo.AXES]
-    frontier = _start_search(hours.join(located, "station_code").select(*probe), widths[0], limit)
+    probes = hours.join(located, "station_code").select(*probe)
+    frontier = _start_search(probes, STATION_HOUR, widths[0], limit)
     for coarse, fine in pairwise(widths):
         boxes = donors.groupBy(
             "bucket_utc", geo.cell_of(coarse).alias("cell"), geo.cell_of(fine).alias("child")
         ).agg(*geo.bounding_box())
         # Some donor is no farther than this. Two metres of slack keep those that would tie with it.
-        bound = F.min(geo.farthest_in_box()).over(Window.partitionBy(*probe)) + 2
+        bound = F.min(geo.farthest_in_box()).over(Window.partitionBy(*STATION_HOUR)) + 2
         frontier = (
             _in_reach(frontier, boxes, limit, n_donors, "bucket_utc")
             .withColumn("bound", bound)
@@ -127,7 +128,7 @@ def _count_in_reach(points: DataFrame, reach_m: int, width: float, capacity: int
     widths = [4 * width, *_cell_widths(points, width, capacity)]
     n_points, probe = points.count(), [*POSITION, "home", *geo.AXES]
     homes = points.withColumnRenamed("home", "reached")
-    frontier, counted = _start_search(points.select(*probe), widths[0], limit), []
+    frontier, counted = _start_search(points.select(*probe), POSITION, widths[0], limit), []
     for coarse, fine in pairwise(widths):
         boxes = homes.groupBy(
             "reached", geo.cell_of(coarse).alias("cell"), geo.cell_of(fine).alias("child")
@@ -171,11 +172,10 @@ def _cell_widths(points: DataFrame, widest: float, capacity: int) -> list[float]
     return widths
 
 
-def _start_search(probes: DataFrame, width: float, limit: float) -> DataFrame:
+def _start_search(probes: DataFrame, key: list[str], width: float, limit: float) -> DataFrame:
     """Pair probes with the coarsest cells around them.
 
     Probes are small but fan out, so they are dealt to all cores instead of being packed by size.
     """
-    cores = probes.sparkSession.sparkContext.defaultParallelism
-    spread = probes.repartition(cores, *probes.columns)
+    spread = probes.repartition(probes.sparkSession.sparkContext.defaultParallelism, *key)
     return spread.withColumn("cell", F.explode(geo.cells_around(width, limit)))
