@@ -70,20 +70,18 @@ def _raise_alerts(target: TableStore, exceeding: DataFrame) -> None:
     )
     with persisted(by_hour.drop("hour")) as spans:
         longest = _longest_alert(target)
-        days = spans.selectExpr("to_date(start_utc) AS day").distinct()
+        days = spans.selectExpr(*SERIES, "to_date(start_utc) AS day").distinct()
         around = days.selectExpr(f"explode(sequence(day - {longest + 1}, day + 1)) AS day")
         start_days = days_of(around, "day")
         if not start_days:
             return
-        reach = spans.groupBy(*SERIES).agg(
-            (F.min("start_utc") - interval(SPELL_GAP)).alias("reach_from"),
-            (F.max("end_utc") + interval(SPELL_GAP)).alias("reach_to"),
-        )
+        reach = F.expr("explode(sequence(to_date(start_utc) - 1, to_date(end_utc) + 1))")
         nearby = (
             target.read_periods(ALERTS, start_days)
-            .join(reach, SERIES)
-            .where("end_utc >= reach_from AND start_utc <= reach_to")
+            .withColumn("day", reach)
+            .join(days, [*SERIES, "day"], "left_semi")
             .select(spans.columns)
+            .distinct()
         )
         measures = {"peak_value": "max", "first_received_utc": "min"}
         spells = merge_spans(nearby.unionByName(spans), SERIES, within(SPELL_GAP), measures)

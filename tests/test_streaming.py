@@ -12,7 +12,7 @@ from hazemart.streaming import alerts, enrichment, hourly_means, sensor_status
 from hazemart.streaming.landing import consume, landed, replay
 from hazemart.streaming.refresh import streaming_refresh
 from tests.bodies import GATEWAY_ERROR, reading, results, weather
-from tests.support import at, frame, land, rows_of
+from tests.support import at, data_files, frame, land, rows_of
 
 NOW = at("2025-01-04 02:00")
 MIDNIGHT = ["2025-01-01T00:00"]
@@ -84,6 +84,17 @@ def test_a_late_reading_joins_two_alerts_across_a_period_end(warehouse, landing)
     ]
 
 
+def test_a_superseded_alert_stays_so_when_its_successor_is_not_read(warehouse, landing):
+    for times in (["2024-10-31 23:00", "2024-11-01 02:00"], ["2024-11-01 00:30"]):
+        land(landing, tables.READINGS, [{"date_heure_utc": t, "valeur": 16} for t in times])
+        alerts.update_alerts(warehouse, landing)
+    before, far_apart = data_files(warehouse, alerts.ALERTS), ["2024-08-15", "2024-11-20"]
+    land(landing, tables.READINGS, [{"date_heure_utc": t, "valeur": 16} for t in far_apart])
+    alerts.update_alerts(warehouse, landing)
+    assert alerts.current_alerts(warehouse).count() == 3
+    assert before < data_files(warehouse, alerts.ALERTS)
+
+
 def test_a_reading_waits_for_its_weather_and_follows_revisions(warehouse, landing):
     job, table = enrichment.update_enriched_readings, enrichment.ENRICHED_READINGS
 
