@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hazemart.llm.arrays import list_lengths, offsets_of, owners, ranges, starts_run
 from hazemart.llm.frames import components, stored
-from hazemart.llm.product_code import ProductCode, unit
+from hazemart.llm.product_code import ProductCode, calibrated_codes, passed_filters, unit
 
 SKETCH_WORDS = 4
 SKETCH_BITS = 64 * SKETCH_WORDS
@@ -71,13 +71,16 @@ def embedding_groups(embeddings: DataFrame, settings: CapSettings = CapSettings(
     rows = embeddings.select(F.col("vec_id").cast("long"), usable)
     distinct, copies = _collapse_copies(rows.where("vector IS NOT NULL"))
     balls = stored(_balls(distinct, settings), "balls")
-    found = stored(_verify(balls, _candidates(balls, settings), settings.cosine), "vector-links")
+    candidates = stored(_candidates(balls, settings), "ball-pairs")
+    found = stored(_verify(balls, candidates, settings.cosine), "vector-links")
     groups = components(found).toDF("ball", "component")
     results = (
         balls.select("ball", F.inline(F.arrays_zip("members.id", "members.copies")))
-        .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id")
+        .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(groups, "ball", "left")
-        .selectExpr("id", "links + copies - 1 AS links", "coalesce(component, ball) AS component")
+        .selectExpr(
+            "id", "zeroifnull(links) + copies - 1 AS links", "nvl(component, ball) AS component"
+        )
     )
     per_id = copies.join(stored(results, "vector-groups"), "id")
     return (
@@ -107,8 +110,8 @@ def _balls(vectors: DataFrame, settings: CapSettings) -> DataFrame:
     """Gather crowds by their nearest filter, and list-decode every vector."""
     n_vectors, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     dims = max(longest or 0, 2)
-    code = ProductCode.calibrated(n_vectors, dims, settings.cosine, settings.recall, settings.seed)
-    planes = np.random.default_rng(settings.seed + 2).standard_normal((dims, SKETCH_BITS))
+    codes = calibrated_codes(n_vectors, dims, settings.cosine, settings.recall, settings.seed)
+    planes = np.random.default_rng(settings.seed + 1).standard_normal((dims, SKETCH_BITS))
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         for batch in batches:
@@ -118,7 +121,7 @@ def _balls(vectors: DataFrame, settings: CapSettings) -> DataFrame:
 
     def find_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, points in in_slices(batches):
-            yield rows.append_column("home", pa.array(code.nearest(points)))
+            yield rows.append_column("home", pa.array(codes[0].nearest(points)))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, points in in_slices(batches):
@@ -127,7 +130,7 @@ def _balls(vectors: DataFrame, settings: CapSettings) -> DataFrame:
             order = np.argsort(leaders, kind="stable")
             sizes = np.unique(leaders, return_counts=True)[1]
             members = rows.drop_columns("home").take(order)
-            yield _describe(members, points[order], sizes, code, planes)
+            yield _describe(members, points[order], sizes, codes, planes)
 
     # Balls only save work, so a crowd that is too large for one task may be cut anywhere.
     return (
@@ -165,7 +168,7 @@ def _describe(
     rows: pa.RecordBatch,
     points: np.ndarray,
     sizes: np.ndarray,
-    code: ProductCode,
+    codes: list[ProductCode],
     planes: np.ndarray,
 ) -> pa.RecordBatch:
     """A row for each ball of ``sizes`` consecutive vectors."""
@@ -173,11 +176,11 @@ def _describe(
     centres = unit(np.add.reduceat(points, offsets[:-1]))
     widest = np.minimum.reduceat((points * centres[ball]).sum(axis=1), offsets[:-1])
     sketches = np.packbits(centres @ planes > 0, axis=1).view(np.int64)
-    member, filters = code.decode(points)
+    member, filters = passed_filters(codes, points)
     order = np.lexsort((filters, ball[member]))
     holder, filters = ball[member][order], filters[order]
     is_new = starts_run(holder, filters)
-    filter_offsets = offsets_of(np.bincount(holder[is_new]))
+    filter_offsets = offsets_of(np.bincount(holder[is_new], minlength=len(sizes)))
     return pa.record_batch(
         {
             "ball": np.minimum.reduceat(rows["id"].to_numpy(), offsets[:-1]),
@@ -234,7 +237,7 @@ class _Ball(NamedTuple):
         for side, matrix, opposite in sides:
             counts = matrix @ opposite.copies
             rows = np.column_stack(np.broadcast_arrays(self.id, other.id, side.ids, counts))
-            yield rows[(counts > 0) | (self is other)]
+            yield rows[counts > 0]
 
 
 def _verify(balls: DataFrame, candidates: DataFrame, cosine: float) -> DataFrame:
@@ -251,10 +254,11 @@ def _verify(balls: DataFrame, candidates: DataFrame, cosine: float) -> DataFrame
                 found.extend(host.links(ball, cosine))
             yield pa.record_batch(list(np.concatenate(found).T), ["a", "b", "id", "links"])
 
-    contents = balls.select("ball", "members")
+    # A lone vector without candidates has nothing to be compared with.
+    hosts = candidates.select("host").union(balls.where("size > 1").select("ball")).distinct()
     return (
-        contents.withColumn("host", F.col("ball"))
-        .unionByName(candidates.join(contents, "ball"))
+        candidates.union(hosts.withColumn("ball", F.col("host")))
+        .join(balls.select("ball", "members"), "ball")
         .repartition("host")
         .sortWithinPartitions("host", F.expr("ball <> host"))
         .mapInArrow(compare, "a long, b long, id long, links long")

@@ -3,7 +3,8 @@
 A vector passes a filter if its cosine with the direction exceeds a limit. A direction is made of
 one random word for each block of coordinates, so all that a vector passes can be listed without
 looking at the others (Becker, Ducas, Gama and Laarhoven, "New directions in nearest neighbor
-searching with applications to lattice sieving", 2016).
+searching with applications to lattice sieving", 2016). The directions of one code share words and
+so tend to be passed together, which is why several small codes find more than one large one.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ MAX_BLOCK_WORDS = 256
 MIN_BLOCK_DIMS = 8
 # Caps are sized to hold this many evenly spread vectors, but no more than this share of the sphere.
 VECTORS_PER_CAP, MAX_CAP_SHARE = 8, 0.01
-# Beyond so many filters per vector, recall is raised by wider caps instead of more of them.
-MAX_FILTERS_PER_VECTOR = 256
+# How many of one code's filters a vector passes on average.
+PASSES_PER_CODE = 2
 CALIBRATION_PAIRS = 2000
 
 
 @dataclass(frozen=True)
 class ProductCode:
-    """The filters.
+    """One set of filters.
 
     Attributes:
         words: by block, coordinate and word. A word of each block add up to a unit direction.
@@ -51,41 +52,22 @@ class ProductCode:
         blocks = rotation[:dims].reshape(dims, n_blocks, block_dims).swapaxes(0, 1)
         return cls(blocks @ words, _cap_limit(cap_share, all_dims))
 
-    @classmethod
-    def calibrated(
-        cls, n_vectors: int, dims: int, cosine: float, recall: float, seed: int
-    ) -> ProductCode:
-        """The first of ever larger codes under which enough pairs at ``cosine`` share a filter."""
-        generator = np.random.default_rng(seed + 1)
-        first, other = unit(generator.standard_normal((2, CALIBRATION_PAIRS, dims)))
-        across = unit(other - first * (first * other).sum(axis=1, keepdims=True))
-        second = cosine * first + math.sqrt(1 - cosine**2) * across
-        cap_share, per_vector = min(VECTORS_PER_CAP / max(n_vectors, 1), MAX_CAP_SHARE), 8.0
-        while True:
-            code = cls.random(dims, cap_share, per_vector, seed)
-            if code.share_a_filter(first, second).mean() >= recall:
-                return code
-            if per_vector < MAX_FILTERS_PER_VECTOR:
-                per_vector *= 1.25
-            else:
-                cap_share *= 2
-
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """For each unit vector, the filter whose direction is closest."""
         n_blocks, _, n_words = self.words.shape
         return np.ravel_multi_index((vectors @ self.words).argmax(axis=2), [n_words] * n_blocks)
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each unit vector's row with every filter that it passes or, failing any, its nearest.
+        """Each unit vector's row with every filter that it passes.
 
         Block by block, a partial direction takes exactly those words with which the best words of
         the remaining blocks would still exceed the limit. So no work is spent on a dead end.
         """
         scores = vectors @ self.words
         best = scores.max(axis=2)
-        rows, filters = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-        slack = np.maximum(best.sum(axis=0) - self.limit, 0)
-        n_words = scores.shape[2]
+        slack = best.sum(axis=0) - self.limit
+        rows = np.flatnonzero(slack >= 0)
+        slack, filters, n_words = slack[rows], np.zeros_like(rows), scores.shape[2]
         for losses in best[:, :, None] - scores:
             words = np.argsort(losses, axis=1)
             losses = np.take_along_axis(losses, words, axis=1)
@@ -107,6 +89,33 @@ class ProductCode:
         return np.bincount(rows[1:][twice], minlength=len(first)) > 0
 
 
+def calibrated_codes(
+    n_vectors: int, dims: int, cosine: float, recall: float, seed: int
+) -> list[ProductCode]:
+    """So many independent codes that a pair at ``cosine`` shares a filter with chance ``recall``.
+
+    A code's own chance is measured on random pairs. Its rotation makes every pair a random one.
+    """
+    generator = np.random.default_rng(seed)
+    cap_share = min(VECTORS_PER_CAP / max(n_vectors, 1), MAX_CAP_SHARE)
+    first, other = unit(generator.standard_normal((2, CALIBRATION_PAIRS, dims)))
+    across = unit(other - first * (first * other).sum(axis=1, keepdims=True))
+    second = cosine * first + math.sqrt(1 - cosine**2) * across
+    codes, missed = [], 1.0
+    while missed > 1 - recall:
+        code = ProductCode.random(dims, cap_share, PASSES_PER_CODE, generator.integers(2**63))
+        codes.append(code)
+        missed *= 1 - code.share_a_filter(first, second).mean()
+    return codes
+
+
+def passed_filters(codes: list[ProductCode], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like :meth:`ProductCode.decode` for all codes, whose filters are numbered apart."""
+    rows, filters = zip(*(code.decode(vectors) for code in codes), strict=True)
+    numbered = [own * len(codes) + number for number, own in enumerate(filters)]
+    return np.concatenate(rows), np.concatenate(numbered)
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     """The vectors along the last axis, scaled to length 1."""
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)

@@ -40,7 +40,7 @@ def test_decoding_lists_exactly_the_directions_above_the_limit(cap_share):
     rows, filters = code.decode(vectors)
     for row, vector in enumerate(vectors):
         scores = reduce(np.add.outer, vector @ code.words).ravel()
-        expected = np.flatnonzero(scores >= min(code.limit, scores.max()))
+        expected = np.flatnonzero(scores >= code.limit)
         assert sorted(filters[rows == row]) == expected.tolist()
         assert code.nearest(vectors)[row] == scores.argmax()
 
