@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -30,7 +31,7 @@ SKETCH_BITS = 64 * SKETCH_WORDS
 SKETCH_TOLERANCE = 4
 _BALLS = (
     "ball long, size long, radius float, sketch array<long>, filters array<long>, "
-    "members array<struct<id long, copies long, vector array<double>>>"
+    "members array<struct<{member}>>"
 )
 
 
@@ -41,12 +42,15 @@ class CapSettings:
     Attributes:
         recall: the share of pairs right at the threshold that must meet in a filter. Closer pairs
             meet more often. The filters are sized for this on random pairs before each run.
+        filters_per_join: how many of a ball's filters are joined at once, on average. This bounds
+            the shuffle files that exist at one time, and does not affect the result.
     """
 
     cosine: float = 0.9
     recall: float = 0.99
     min_ball: int = 8
     max_ball: int = 1024
+    filters_per_join: int = 10
     seed: int = 0
 
 
@@ -61,7 +65,9 @@ def embedding_groups(embeddings: DataFrame, settings: CapSettings = CapSettings(
     any copies. Rows that share an id count as copies of one of their vectors. No rows give no rows.
     Other columns are ignored.
     """
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision is widened only inside tasks, which halves what is stored and shuffled.
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_usable = (
         F.col("vec_id").isNotNull()
         & F.forall(vector, lambda x: F.abs(x) < math.inf)
@@ -69,7 +75,7 @@ def embedding_groups(embeddings: DataFrame, settings: CapSettings = CapSettings(
     )
     usable = F.when(is_usable, vector).alias("vector")
     rows = embeddings.select(F.col("vec_id").cast("long"), usable)
-    distinct, copies = _collapse_copies(rows.where("vector IS NOT NULL"))
+    distinct, copies = _collapse_copies(_one_per_id(rows))
     balls = stored(_balls(distinct, settings), "balls")
     candidates = stored(_candidates(balls, settings), "ball-pairs")
     found = stored(_verify(balls, candidates, settings.cosine), "vector-links")
@@ -92,11 +98,18 @@ def embedding_groups(embeddings: DataFrame, settings: CapSettings = CapSettings(
     )
 
 
-def _collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """For each id with usable vectors, one of them and their number of ``rows``."""
+    usable = rows.where("vector IS NOT NULL")
+    if rows.groupBy("vec_id").count().where("count > 1 AND vec_id IS NOT NULL").isEmpty():
+        return usable.withColumn("rows", F.lit(1))
+    return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.count("*").alias("rows"))
+
+
+def _collapse_copies(by_id: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct vectors with their least ``id`` and ``copies``, and each ``vec_id``'s ``id``."""
-    by_id = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.count("*").alias("rows"))
     digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
-    by_id = stored(by_id.withColumn("digest", digest), "vectors")
+    by_id = by_id.withColumn("digest", digest)
     distinct = by_id.groupBy("digest", "vector").agg(
         F.min("vec_id").alias("id"), F.sum("rows").alias("copies")
     )
@@ -132,12 +145,13 @@ def _balls(vectors: DataFrame, settings: CapSettings) -> DataFrame:
             members = rows.drop_columns("home").take(order)
             yield _describe(members, points[order], sizes, codes, planes)
 
+    member = f"id long, copies long, vector {dict(vectors.dtypes)['vector']}"
     # Balls only save work, so a crowd that is too large for one task may be cut anywhere.
     return (
-        vectors.mapInArrow(find_homes, "id long, copies long, vector array<double>, home long")
+        vectors.mapInArrow(find_homes, f"{member}, home long")
         .hint("rebalance", "home")
         .sortWithinPartitions("home", "id")
-        .mapInArrow(gather, _BALLS)
+        .mapInArrow(gather, _BALLS.format(member=member))
     )
 
 
@@ -197,6 +211,15 @@ def _candidates(balls: DataFrame, settings: CapSettings) -> DataFrame:
     """Each ``host`` ball with the smaller ones that share a filter and may be within its reach."""
     sketch = [F.col("sketch")[i].alias(f"sketch{i}") for i in range(SKETCH_WORDS)]
     passes = balls.select("ball", "size", "radius", *sketch, F.explode("filters").alias("filter"))
+    per_ball = balls.agg(F.avg(F.size("filters"))).first()[0] or 1
+    n_joins = math.ceil(per_ball / settings.filters_per_join)
+    shares = (passes.where(F.col("filter") % n_joins == turn) for turn in range(n_joins))
+    met = [stored(_meetings(share, settings), "meetings") for share in shares]
+    return reduce(DataFrame.union, met).distinct()
+
+
+def _meetings(passes: DataFrame, settings: CapSettings) -> DataFrame:
+    """The candidates that meet in these filters."""
     differing = sum(F.expr(f"bit_count(a.sketch{i} ^ b.sketch{i})") for i in range(SKETCH_WORDS))
     reach = math.acos(settings.cosine) + F.col("a.radius") + F.col("b.radius")
     chance = F.least(reach / math.pi, F.lit(1.0))
