@@ -3,8 +3,9 @@
 Exact copies become one weighted vector, and crowds of near copies become balls of bounded size. Any
 other vector is a ball of its own. Every vector is list-decoded, and balls are joined on the filters
 that their members pass. The join carries a sign sketch in place of the vectors, which discards
-chance meetings. The surviving pairs of balls are verified by one matrix product each, and give link
-counts without any pair of vectors being listed.
+chance meetings. Two balls that lie wholly within each other's reach link without moving a vector.
+The other pairs are verified by one matrix product each. Both give link counts without any pair of
+vectors being listed. Busy filters and balls with many candidates are cut into tiles.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -29,9 +31,13 @@ SKETCH_WORDS = 4
 SKETCH_BITS = 64 * SKETCH_WORDS
 # Sketches may differ by so many standard deviations more than expected: a loss of 1 link in 10,000.
 SKETCH_TOLERANCE = 4
+# An angle that exceeds all rounding errors in the radii of two balls.
+ANGLE_MARGIN = 1e-5
+# Links leave a task in batches for so many balls.
+BALLS_PER_BATCH = 256
 _BALLS = (
     "ball long, size long, radius float, sketch array<long>, filters array<long>, "
-    "members array<struct<{member}>>"
+    "copies long, centre array<double>, members array<struct<{member}>>"
 )
 
 
@@ -44,6 +50,8 @@ class CapSettings:
             meet more often. The filters are sized for this on random pairs before each run.
         filters_per_join: how many of a ball's filters are joined at once, on average. This bounds
             the shuffle files that exist at one time, and does not affect the result.
+        part_balls: about how many balls of one filter stay together.
+        tile_balls: about how many candidates of one ball do. Neither affects the result.
     """
 
     cosine: float = 0.9
@@ -51,6 +59,8 @@ class CapSettings:
     min_ball: int = 8
     max_ball: int = 1024
     filters_per_join: int = 10
+    part_balls: int = 1024
+    tile_balls: int = 64
     seed: int = 0
 
 
@@ -77,15 +87,21 @@ def embedding_groups(embeddings: DataFrame, settings: CapSettings = CapSettings(
     rows = embeddings.select(F.col("vec_id").cast("long"), usable)
     distinct, copies = _collapse_copies(_one_per_id(rows))
     balls = stored(_balls(distinct, settings), "balls")
-    candidates = stored(_candidates(balls, settings), "ball-pairs")
-    found = stored(_verify(balls, candidates, settings.cosine), "vector-links")
-    groups = components(found).toDF("ball", "component")
+    pairs = stored(_mark_whole(balls, _candidates(balls, settings), settings.cosine), "ball-pairs")
+    found = stored(_verify(balls, pairs.where("NOT is_whole"), settings), "vector-links")
+    whole = pairs.where("is_whole")
+    edges = found.select("a", "b").union(whole.select("host", "ball"))
+    groups = components(edges).toDF("ball", "component")
+    shared = whole.select("host", "copies").union(whole.select("ball", "host_copies"))
     results = (
         balls.select("ball", F.inline(F.arrays_zip("members.id", "members.copies")))
         .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        .join(shared.groupBy("host").sum("copies").toDF("ball", "shared"), "ball", "left")
         .join(groups, "ball", "left")
         .selectExpr(
-            "id", "zeroifnull(links) + copies - 1 AS links", "nvl(component, ball) AS component"
+            "id",
+            "zeroifnull(links) + zeroifnull(shared) + copies - 1 AS links",
+            "nvl(component, ball) AS component",
         )
     )
     per_id = copies.join(stored(results, "vector-groups"), "id")
@@ -185,7 +201,7 @@ def _describe(
     codes: list[ProductCode],
     planes: np.ndarray,
 ) -> pa.RecordBatch:
-    """A row for each ball of ``sizes`` consecutive vectors."""
+    """A row for each ball of ``sizes`` consecutive vectors. A lone vector needs no ``centre``."""
     offsets, ball = offsets_of(sizes), owners(sizes)
     centres = unit(np.add.reduceat(points, offsets[:-1]))
     widest = np.minimum.reduceat((points * centres[ball]).sum(axis=1), offsets[:-1])
@@ -195,6 +211,8 @@ def _describe(
     holder, filters = ball[member][order], filters[order]
     is_new = starts_run(holder, filters)
     filter_offsets = offsets_of(np.bincount(holder[is_new], minlength=len(sizes)))
+    centre_dims = np.where(sizes > 1, list_lengths(rows["vector"])[offsets[:-1]], 0)
+    in_centre = np.arange(points.shape[1]) < centre_dims[:, None]
     return pa.record_batch(
         {
             "ball": np.minimum.reduceat(rows["id"].to_numpy(), offsets[:-1]),
@@ -202,6 +220,8 @@ def _describe(
             "radius": np.arccos(np.minimum(widest, 1)).astype(np.float32),
             "sketch": pa.array(list(sketches)),
             "filters": pa.ListArray.from_arrays(filter_offsets, filters[is_new]),
+            "copies": np.add.reduceat(rows["copies"].to_numpy(), offsets[:-1]),
+            "centre": pa.ListArray.from_arrays(offsets_of(centre_dims), centres[in_centre]),
             "members": pa.ListArray.from_arrays(offsets, rows.to_struct_array()),
         }
     )
@@ -219,14 +239,23 @@ def _candidates(balls: DataFrame, settings: CapSettings) -> DataFrame:
 
 
 def _meetings(passes: DataFrame, settings: CapSettings) -> DataFrame:
-    """The candidates that meet in these filters."""
+    """The candidates that meet in these filters. A busy one has a tile for each pair of parts."""
+    parts = passes.groupBy("filter").agg(F.floor(F.count("*") / settings.part_balls).alias("parts"))
+    tiles = (
+        passes.join(stored(parts.where("parts > 1"), "busy-filters"), "filter", "left")
+        .withColumn("part", F.expr("pmod(xxhash64(ball), nvl(parts, 1))"))
+        .withColumn("other", F.expr("explode(sequence(0, nvl(parts, 1) - 1))"))
+        .withColumn("tile", F.expr("xxhash64(filter, least(part, other), greatest(part, other))"))
+        .withColumn("side", F.expr("part - other"))
+    )
     differing = sum(F.expr(f"bit_count(a.sketch{i} ^ b.sketch{i})") for i in range(SKETCH_WORDS))
     reach = math.acos(settings.cosine) + F.col("a.radius") + F.col("b.radius")
     chance = F.least(reach / math.pi, F.lit(1.0))
     allowed = SKETCH_BITS * chance + SKETCH_TOLERANCE * F.sqrt(SKETCH_BITS * chance * (1 - chance))
     return (
-        passes.alias("a")
-        .join(passes.alias("b"), "filter")
+        tiles.alias("a")
+        .join(tiles.alias("b"), "tile")
+        .where("a.side + b.side = 0")
         .where("a.size > b.size OR (a.size = b.size AND a.ball < b.ball)")
         .where(differing <= allowed)
         .selectExpr("a.ball AS host", "b.ball AS ball")
@@ -234,6 +263,25 @@ def _meetings(passes: DataFrame, settings: CapSettings) -> DataFrame:
     )
 
 
+def _mark_whole(balls: DataFrame, candidates: DataFrame, cosine: float) -> DataFrame:
+    """A pair ``is_whole`` if, by the triangle inequality, all members of its two balls link."""
+    crowds = balls.where("size > 1").select("ball", F.struct("centre", "radius", "copies"))
+    products = F.zip_with("ours.centre", "theirs.centre", lambda x, y: x * y)
+    closeness = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    room = math.acos(cosine) - ANGLE_MARGIN - F.col("ours.radius") - F.col("theirs.radius")
+    return (
+        candidates.join(crowds.toDF("host", "ours"), "host", "left")
+        .join(crowds.toDF("ball", "theirs"), "ball", "left")
+        .select(
+            "host",
+            "ball",
+            F.coalesce((room > 0) & (closeness > F.cos(room)), F.lit(False)).alias("is_whole"),
+            F.col("ours.copies").alias("host_copies"),
+            "theirs.copies",
+        )
+    )
+
+
 class _Ball(NamedTuple):
     id: int
     ids: np.ndarray
@@ -248,41 +296,56 @@ class _Ball(NamedTuple):
         norms = np.linalg.norm(vectors, axis=1)
         return cls(ball_id, ids.to_numpy(), copies.to_numpy(), vectors, norms)
 
-    def links(self, other: _Ball, cosine: float) -> Iterator[np.ndarray]:
-        """Rows of both balls' ids, a member and its number of links into the other ball."""
+    def links(self, other: _Ball, cosine: float) -> np.ndarray:
+        """Whether each member links with each of the other ball's. None links with itself."""
         if self.vectors.shape[1] != other.vectors.shape[1]:
-            return
-        linked = self.vectors @ other.vectors.T / np.outer(self.norms, other.norms) >= cosine
-        sides = [(self, linked, other), (other, linked.T, self)]
-        if self is other:
-            np.fill_diagonal(linked, False)
-            sides.pop()
-        for side, matrix, opposite in sides:
-            counts = matrix @ opposite.copies
-            rows = np.column_stack(np.broadcast_arrays(self.id, other.id, side.ids, counts))
-            yield rows[counts > 0]
+            return np.zeros((len(self.ids), len(other.ids)), bool)
+        cosines = self.vectors @ other.vectors.T / np.outer(self.norms, other.norms)
+        return (cosines >= cosine) & (self.ids[:, None] != other.ids)
 
 
-def _verify(balls: DataFrame, candidates: DataFrame, cosine: float) -> DataFrame:
-    """Compare each host with itself, and then with its candidates as they stream past it."""
+def _tile_links(balls: Iterator[_Ball], cosine: float) -> Iterator[np.ndarray]:
+    """Compare the first ball with the others: rows of host, ball, member and number of links."""
+    host = next(balls)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        host = None
+    def rows(ball: _Ball, counts: np.ndarray) -> np.ndarray:
+        return np.column_stack(np.broadcast_arrays(host.id, ball.id, ball.ids, counts))[counts > 0]
+
+    gained = np.zeros(len(host.ids), np.int64)
+    for ball in balls:
+        linked = host.links(ball, cosine)
+        gained += linked @ ball.copies
+        if ball.id != host.id:
+            yield rows(ball, host.copies @ linked)
+    yield rows(host, gained)
+
+
+def _verify(balls: DataFrame, candidates: DataFrame, settings: CapSettings) -> DataFrame:
+    """Compare each host with itself and its candidates, which stream past it tile by tile."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, _Ball]]:
         for batch in batches:
-            found = [np.zeros((0, 4), np.int64)]
-            host_ids, ball_ids = batch["host"].to_pylist(), batch["ball"].to_pylist()
-            for host_id, ball_id, members in zip(host_ids, ball_ids, batch["members"], strict=True):
-                ball = _Ball.read(ball_id, members.values)
-                host = ball if ball_id == host_id else host
-                found.extend(host.links(ball, cosine))
-            yield pa.record_batch(list(np.concatenate(found).T), ["a", "b", "id", "links"])
-
-    # A lone vector without candidates has nothing to be compared with.
-    hosts = candidates.select("host").union(balls.where("size > 1").select("ball")).distinct()
+            places = (batch[name].to_pylist() for name in ("host", "tile", "ball"))
+            for host, tile, ball, members in zip(*places, batch["members"], strict=True):
+                yield host, tile, _Ball.read(ball, members.values)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = (map(itemgetter(2), tile) for _, tile in groupby(read(batches), itemgetter(0, 1)))
+        found = (rows for tile in tiles for rows in _tile_links(tile, settings.cosine))
+        while some := list(islice(found, BALLS_PER_BATCH)):
+            yield pa.record_batch(list(np.concatenate(some).T), ["a", "b", "id", "links"])
+
+    # A lone vector has nothing of its own to be compared with.
+    pairs = candidates.select("host", "ball").union(balls.where("size > 1").select("ball", "ball"))
+    n_tiles = F.ceil(F.count("*") / settings.tile_balls).alias("n_tiles")
+    # Stored, so that both sides of the join are shuffled and a busy host can be split.
+    hosts = stored(pairs.groupBy("host").agg(n_tiles), "hosts")
     return (
-        candidates.union(hosts.withColumn("ball", F.col("host")))
+        pairs.join(hosts, "host")
+        .selectExpr("host", "pmod(xxhash64(ball), n_tiles) AS tile", "ball", "true AS is_guest")
+        .union(hosts.selectExpr("host", "explode(sequence(0, n_tiles - 1))", "host", "false"))
         .join(balls.select("ball", "members"), "ball")
-        .repartition("host")
-        .sortWithinPartitions("host", F.expr("ball <> host"))
+        .repartition("host", "tile")
+        .sortWithinPartitions("host", "tile", "is_guest")
         .mapInArrow(compare, "a long, b long, id long, links long")
     )

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hazemart.llm import embedding_dedup
 from hazemart.llm.embedding_dedup import CapSettings, embedding_groups
 from hazemart.llm.product_code import ProductCode, unit
 from tests.llm.corpus import frame, least_reachable, with_clashing_columns
@@ -28,8 +29,8 @@ def brute_force(vectors):
     return linked.sum(axis=1), least_reachable(range(len(vectors)), np.argwhere(linked).tolist())
 
 
-def groups_of(spark, vectors, settings=CapSettings()):
-    rows = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+def groups_of(spark, vectors, settings=CapSettings(), schema=SCHEMA):
+    rows = frame(spark, enumerate(vectors.tolist()), schema)
     return sorted(embedding_groups(rows, settings).collect())
 
 
@@ -71,6 +72,44 @@ def test_crowds_chains_and_copies_equal_brute_force(spark):
     assert groups_of(spark, vectors, CapSettings(recall=0.999, max_ball=64)) == expected
 
 
+def test_a_crowd_cut_into_small_balls_and_tiles_equals_brute_force(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    centre = unit(rng.standard_normal((1, 32)))
+    core = at_cosine(rng, np.repeat(centre, 300, axis=0), 0.999)
+    fringe = at_cosine(rng, np.repeat(centre, 40, axis=0), 0.93)
+    vectors = np.concatenate([core, core[:25], fringe])
+    n_links, component = brute_force(vectors)
+    verify, verified = embedding_dedup._verify, []
+
+    def watched(balls, pairs, settings):
+        verified.extend(pairs.collect())
+        return verify(balls, pairs, settings)
+
+    monkeypatch.setattr(embedding_dedup, "_verify", watched)
+    settings = CapSettings(
+        recall=0.9999, min_ball=2, max_ball=16, filters_per_join=99, part_balls=4, tile_balls=4
+    )
+    longer = [(1000 + i, [*vector, 0.0]) for i, vector in enumerate(core[:20].tolist())]
+    rows = frame(spark, [*enumerate(vectors.tolist()), *longer], SCHEMA)
+    expected = [(i, n_links[i], component[i], component[i] == i) for i in range(len(vectors))]
+    expected += [(i, 19, 1000, i == 1000) for i, _ in longer]
+    assert sorted(embedding_groups(rows, settings).collect()) == expected
+    n_core_balls = len(core) // settings.max_ball
+    within_core = [pair for pair in verified if max(pair.host, pair.ball) < len(core)]
+    assert len(within_core) < math.comb(n_core_balls, 2) / 2
+
+
+def test_single_precision_is_compared_in_double_however_the_filters_are_joined(spark):
+    rng = np.random.default_rng(5)
+    originals = unit(rng.standard_normal((150, 16)))
+    vectors = np.concatenate([originals, at_cosine(rng, originals, 0.9)]).astype(np.float32)
+    narrow = groups_of(spark, vectors, schema="vec_id long, embedding array<float>")
+    assert narrow == groups_of(spark, vectors, CapSettings(filters_per_join=1000))
+    n_links, _ = brute_force(vectors.astype(np.float64))
+    found = np.array([row.n_links for row in narrow])
+    assert (found <= n_links).all() and found.sum() >= 0.9 * n_links.sum() > 0
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 0.0]]
     rows = [*enumerate(alone + alone[:-1]), (None, [1.0, 2.0])]
