@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemart.llm.arrays import list_lengths, offsets_of, owners, ranges, starts_run, text_runs
-from hazemart.llm.frames import text_or_empty
+from hazemart.llm.frames import stored, text_or_empty
 from hazemart.llm.tokenizer import SharedTokenizer
 
+# A part is split further if its turn numbers have more than so many rows each, on average.
+MAX_TIES = 16
 _PLACE = "conv_id long, part int, n_parts long"
 FORMATTED = f"{_PLACE}, input_ids array<int>, loss_mask array<boolean>"
 PARSED = f"{_PLACE}, turns array<struct<role string, text string>>, loss_text string, text string"
@@ -83,7 +85,8 @@ def format_conversations(
 
     Rows are ordered by turn, a null last, and then by role and text. Repeated rows stay. A null
     role or text is empty, and the rows without ``conv_id`` are one conversation. Texts are encoded
-    whole, however long. No rows give no rows. Other columns are ignored.
+    whole, however long. No rows give no rows. Other columns are ignored. If masses of rows share a
+    turn number, they are dealt out to consecutive parts by a hash, and ordered within each.
 
     Returns:
         ``conv_id``, ``part``, ``n_parts``, ``input_ids`` and ``loss_mask``. A part covers at most
@@ -93,26 +96,21 @@ def format_conversations(
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.ListArray.from_arrays(batch["turns"].offsets, batch["turns"].values.field(3))
+            texts = pa.ListArray.from_arrays(batch["turns"].offsets, batch["turns"].values.field(2))
             for run in text_runs(pc.binary_join(texts, "")):
                 yield _assemble(batch[run], tokenizer, template)
 
     number = F.col("turn").cast("long")
     section = F.struct("conv_id", F.floor(number / turns_per_part).alias("range")).alias("section")
-    turn = F.struct(number.isNull(), number, F.coalesce("role", F.lit("")), text_or_empty())
-    parts = turns.groupBy(section).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    moment = F.struct(number.isNull().alias("is_last"), number.alias("number"))
+    turn = F.struct(moment.alias("moment"), F.coalesce("role", F.lit("")), text_or_empty())
+    rows = _with_shares(turns.select(section, turn.alias("turn")), turns_per_part)
+    parts = rows.groupBy("section", "share").agg(F.expr("sort_array(collect_list(turn)) AS turns"))
     conversation = Window.partitionBy("section.conv_id")
-    places = (
-        turns.select(section)
-        .distinct()
-        .withColumns(
-            {
-                "part": F.rank().over(conversation.orderBy(F.asc_nulls_last("section.range"))) - 1,
-                "n_parts": F.count("*").over(conversation),
-            }
-        )
-    )
-    placed = parts.join(places, "section")
+    in_order = conversation.orderBy(F.asc_nulls_last("section.range"), "share")
+    numbers = {"part": F.rank().over(in_order) - 1, "n_parts": F.count("*").over(conversation)}
+    places = rows.select("section", "share").distinct().withColumns(numbers)
+    placed = parts.join(places, ["section", "share"])
     return placed.selectExpr(
         "CAST(section.conv_id AS long) AS conv_id", "part", "n_parts", "turns"
     ).mapInArrow(assemble, FORMATTED)
@@ -159,11 +157,40 @@ def parse_conversations(
     return formatted.mapInArrow(parse, PARSED)
 
 
+def _with_shares(rows: DataFrame, size: int) -> DataFrame:
+    """Add each row's ``share`` of its section, which rises with the turns.
+
+    A section is one share unless it is crowded. Then each turn number has shares of about ``size``
+    rows: distinct ones are spread by their hashes, and copies by counting them off.
+    """
+    counts = rows.groupBy("section").count()
+    crowded = stored(counts.where(F.col("count") > MAX_TIES * size), "crowded-turns")
+    if crowded.isEmpty():
+        return rows.withColumn("share", F.lit(0))
+    distinct = rows.join(crowded, "section", "left_semi").groupBy("section", "turn").count()
+    distinct = stored(distinct.select("*", "turn.moment"), "tied-turns")
+    buckets = distinct.groupBy("section", "moment").agg(F.expr(f"ceil(count(*) / {size}) AS n"))
+    # Stored, so that both sides of the join are shuffled and a hot turn number can be split.
+    runs = distinct.join(stored(buckets, "turn-buckets"), ["section", "moment"]).withColumn(
+        "first", F.explode(F.expr(f"sequence(0, count - 1, {size})"))
+    )
+    share = F.expr("struct(moment, pmod(xxhash64(turn), n) AS bucket, first)")
+    copies = F.expr(f"array_repeat(turn, int(least(count - first, {size})))")
+    dealt = (
+        runs.withColumn("share", share)
+        .repartition("section", "share")
+        .select("section", F.explode(copies).alias("turn"), "share")
+    )
+    others = rows.join(crowded, "section", "left_anti").withColumn("share", F.lit(None))
+    # Unlike plain values, structs that hold a null are equal in a join.
+    return others.unionByName(dealt).withColumn("share", F.struct("share"))
+
+
 def _assemble(
     parts: pa.RecordBatch, tokenizer: SharedTokenizer, template: ChatTemplate
 ) -> pa.RecordBatch:
     """Lay out six segments per turn, and gather them from the reserved and the encoded ids."""
-    _, _, roles, texts = parts["turns"].flatten().flatten()
+    _, roles, texts = parts["turns"].flatten().flatten()
     content = [template.escape(text) for text in roles.to_pylist() + texts.to_pylist()]
     encoded, offsets = tokenizer.encode(pa.array(content, pa.string()))
     n_controls = len(template.controls)

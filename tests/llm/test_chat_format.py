@@ -79,6 +79,20 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, tokenizer):
     assert sum((part.loss_mask for part in parts), []) == whole.loss_mask
 
 
+def test_masses_of_rows_under_one_turn_number_fill_small_parts(spark, tokenizer):
+    tied = [("user", f"text {i}") for i in range(300)] + [("assistant", "again")] * 203
+    rows = [(None, 1, *turn) for turn in tied] + [(5, 0, "user", "b"), (5, 0, "user", "a")]
+    rows += [(None, turn, "user", str(turn)) for turn in (0, 2, 9, None)]
+    formatted = format_conversations(frame(spark, rows, SCHEMA), tokenizer, turns_per_part=8)
+    *parts, other = parse_conversations(formatted, tokenizer).orderBy("conv_id", "part").collect()
+    assert (other.n_parts, other.turns) == (1, [("user", "a"), ("user", "b")])
+    assert [part[1:3] for part in parts] == [(i, len(parts)) for i in range(len(parts))]
+    assert max(len(part.turns) for part in parts) <= 32
+    said = [tuple(turn) for part in parts for turn in part.turns]
+    assert sorted(said[1:-3]) == sorted(tied)
+    assert [text for _, text in said[:1] + said[-3:]] == ["0", "2", "9", "None"]
+
+
 def test_no_rows(spark, tokenizer):
     formatted = format_conversations(frame(spark, [], SCHEMA), tokenizer)
     assert parse_conversations(formatted, tokenizer).collect() == []
