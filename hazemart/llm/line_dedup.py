@@ -2,6 +2,7 @@
 
 Texts are cut into chunks of a few lines where a rolling hash over the line hashes has a local
 minimum. A cut depends only on the lines next to it, so a passage is cut alike wherever it stands.
+A run of one repeated line has no minimum, and is cut into equal chunks of the least length.
 Everything here is a built-in Spark expression.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +69,9 @@ class Chunking:
         def place_if_least(value: Column, i: Column) -> Column:
             around = [F.get(rolling, i + d) for d in range(-self.radius, self.radius + 1) if d]
             has_room = i.between(self.radius, F.size(rolling) - self.radius - 2)
-            return F.when(has_room & (value < F.least(*around)), i)
+            is_level = reduce(and_, (value == other for other in around))
+            is_cut = (value < F.least(*around)) | (is_level & (i % (self.radius + 1) == 0))
+            return F.when(has_room & is_cut, i)
 
         return F.array_compact(F.transform(rolling, place_if_least))
 

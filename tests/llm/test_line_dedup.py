@@ -64,6 +64,17 @@ def test_only_the_first_of_equal_chunks_stays_even_if_digests_collide(spark, dig
     assert not any(word in plan_of(result) for word in ("Python", "Pandas", "Arrow"))
 
 
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, radius=2)])
+def test_a_run_of_one_line_shrinks_to_a_few_lines(spark, chunking):
+    rng = random.Random(4)
+    head, tail = lines(rng, 5), lines(rng, 5)
+    docs = documents(spark, [(1, "\n".join([*head, *["again"] * 5000, *tail]))])
+    (row,) = remove_repeated_chunks(docs, chunking).collect()
+    n_left = 5000 - row.removed_lines
+    assert row.text.split("\n") == [*head, *["again"] * n_left, *tail]
+    assert chunking.radius < n_left < 20
+
+
 def test_odd_rows(spark):
     long_text = "\n".join(f"line {number}" for number in range(60_000))
     rows = [(1, None), (2, ""), (3, "one"), (4, "one"), (5, "a\nb"), (5, "a\nb"), (6, "a\nb")]
