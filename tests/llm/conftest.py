@@ -13,6 +13,8 @@ from hazemart.llm.tokenizer import DEFAULT_FILE, SharedTokenizer
 
 @pytest.fixture(scope="session")
 def tokenizer_folder() -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.fail(f"set TOKENIZER_DIR to the folder that holds {DEFAULT_FILE}", pytrace=False)
     return Path(os.environ["TOKENIZER_DIR"])
 
 
@@ -23,5 +25,5 @@ def plain_tokenizer(tokenizer_folder) -> Tokenizer:
 
 
 @pytest.fixture(scope="session")
-def tokenizer(spark) -> SharedTokenizer:
+def tokenizer(spark, tokenizer_folder) -> SharedTokenizer:
     return SharedTokenizer.load(spark)
