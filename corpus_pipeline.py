@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every stage reads
+whole texts, however long, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -18,27 +19,44 @@ from hazemart.llm.queries import HELD_OUT, piece_checksums, rotating_weights
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages of the corpus."""
+    """Keep the documents that are clearly in one of the languages of the corpus.
+
+    Null and empty texts go, like all without letters. A row without ``lang`` or id is not learned
+    from, but is judged like any other. Repeated rows stay or go together.
+    """
     return keep_identified(docs, train_language_model(docs.where(f"NOT ({HELD_OUT})")))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated chunks of lines. A document that consisted of nothing else goes."""
+    """Cut out repeated chunks of lines. A document that consisted of nothing else goes.
+
+    The least id, a null before all, keeps a chunk. Null and empty texts stay, and repeated rows
+    are cut alike. ``n_chars`` is counted anew.
+    """
     return drop_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Rows without id or without words stay, and so do all repeats of a row that stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the documents, each as often as the mix takes it: up to three times, or never."""
+    """Shuffle the documents, each as often as the mix takes it: up to three times, or never.
+
+    Null and empty texts go. A null source is a source, and repeated rows are one document.
+    """
     return plan_mix(docs, rotating_weights(docs)).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the rows into sequences of 1,024 ids, in the order in which the mix stored them."""
+    """Pack the rows into sequences of 1,024 ids, in the order in which the mix stored them.
+
+    Every row is packed, also a repeated one or one without id. A null or empty text is one end id.
+    """
     return piece_checksums(docs)
 
 
