@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,12 +63,18 @@ def explode_weather(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_weather(responses: DataFrame) -> DataFrame:
+def parse_weather(responses: DataFrame, with_bands: bool = False) -> DataFrame:
     """Every array position as a typed row, with a ``reason`` on those that are unusable.
 
     A position needs a time, temperature, humidity and wind. Rain may be null or empty, which means
     none, but a rain array that ends early does not make the remaining hours dry.
+
+    Args:
+        with_bands: also give the ``exact_bands`` that :func:`prefill_classes` counts.
     """
+    entries = explode_weather(responses)
+    if with_bands:
+        entries = _with_exact_bands(entries)
     measures = {
         column: number(variable, WEATHER_HOURS.columns[column])
         for variable, column in VARIABLES.items()
@@ -87,7 +91,7 @@ def parse_weather(responses: DataFrame) -> DataFrame:
     )
     as_given = f"to_json(struct({', '.join(_ARRAYS)}))"
     return (
-        with_columns_once(explode_weather(responses), {"bucket_utc": iso_time("time"), **measures})
+        with_columns_once(entries, {"bucket_utc": iso_time("time"), **measures})
         .withColumn("reason", reason)
         .selectExpr(
             *STATION_HOUR,
@@ -99,6 +103,7 @@ def parse_weather(responses: DataFrame) -> DataFrame:
             "position",
             "reason",
             f"if(reason IS NULL, NULL, coalesce(unreadable_body, {as_given})) AS content",
+            *(["exact_bands"] if with_bands else []),
         )
     )
 
@@ -140,31 +145,45 @@ def weather_times(responses: DataFrame) -> DataFrame:
     return with_columns_once(entries, {"bucket_utc": iso_time("time")}).drop("time")
 
 
-def count_by_class(weather: DataFrame, count_column: str, per: Sequence[str] = ()) -> DataFrame:
-    """The weather classes that occur, with how many rows fall in each ``per`` further columns."""
+def count_by_class(weather: DataFrame, count_column: str) -> DataFrame:
+    """The weather classes that occur, with how many rows fall in each."""
     return (
         weather.withColumns(weather_bands())
-        .groupBy(*per, *WEATHER_BANDS)
+        .groupBy(*WEATHER_BANDS)
         .agg(F.lit(CLASS_SOURCE).alias("source_classe"), F.count("*").alias(count_column))
     )
 
 
-def prefill_classes(responses: DataFrame) -> DataFrame:
+def prefill_classes(responses: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """The classes with which a rebuild seeds the dimension, and the ``positions`` in each.
 
     Unlike clean weather this ignores times, does not round and lets nulls fall in the last band,
     so it can name classes that no fact uses. Each fetch counts once: its copies have equal
     positions, so their counts are divided by their number, and no body is shuffled.
+
+    Args:
+        parsed: the responses parsed ``with_bands``, if the caller has them already.
     """
-    measures = {column: comparable_number(variable) for variable, column in VARIABLES.items()}
-    readable = " AND ".join(
-        f"({variable} IS NULL OR {column} IS NOT NULL)" for variable, column in VARIABLES.items()
-    )
-    entries = with_columns_once(explode_weather(responses).where("has_measures"), measures)
+    if parsed is None:
+        parsed = parse_weather(responses, with_bands=True)
     copies = responses.groupBy("fetch_id").agg(F.count("*").alias("copies"))
     return (
-        count_by_class(entries.where(readable), "positions", per=["fetch_id"])
+        parsed.where("exact_bands IS NOT NULL")
+        .select("fetch_id", "exact_bands.*")
+        .groupBy("fetch_id", *WEATHER_BANDS)
+        .agg(F.lit(CLASS_SOURCE).alias("source_classe"), F.count("*").alias("positions"))
         .join(copies, "fetch_id")
         .groupBy(*WEATHER_CLASSES.key)
         .agg(F.expr("sum(ceil(positions / copies)) AS positions"))
     )
+
+
+def _with_exact_bands(entries: DataFrame) -> DataFrame:
+    """Add the bands of each position's unrounded measures; null if one of them is unreadable."""
+    measures = {column: comparable_number(variable) for variable, column in VARIABLES.items()}
+    readable = " AND ".join(
+        f"({variable} IS NULL OR {column} IS NOT NULL)" for variable, column in VARIABLES.items()
+    )
+    bands = F.struct(*[band.alias(name) for name, band in weather_bands().items()])
+    exact = F.when(F.expr(f"has_measures AND {readable}"), bands)
+    return with_columns_once(entries, measures).withColumn("exact_bands", exact).drop(*measures)

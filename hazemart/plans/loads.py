@@ -43,21 +43,25 @@ def add_weather(warehouse: TableStore, delivery: TableStore) -> list[str]:
     Only the delivery is parsed. Earlier weather is already stored as clean hours.
     """
     with precomputed(parse_weather(delivery.read_spread(WEATHER_RESPONSES))) as parsed:
-        days, *_ = in_parallel(
-            warehouse.spark,
-            lambda: staging.stage_weather_hours(warehouse, parsed),
-            lambda: dimensions.load_hours(warehouse, parsed),
-            lambda: staging.stage_weather_responses(warehouse, delivery.read(WEATHER_RESPONSES)),
-        )
+        return _stage_weather(warehouse, delivery.read(WEATHER_RESPONSES), parsed)
+
+
+def _stage_weather(warehouse: TableStore, responses: DataFrame, parsed: DataFrame) -> list[str]:
+    days, *_ = in_parallel(
+        warehouse.spark,
+        lambda: staging.stage_weather_hours(warehouse, parsed),
+        lambda: dimensions.load_hours(warehouse, parsed),
+        lambda: staging.stage_weather_responses(warehouse, responses),
+    )
     return days
 
 
-def prefill_weather_classes(warehouse: TableStore, delivery: TableStore) -> DataFrame:
+def _prefill_classes(warehouse: TableStore, responses: DataFrame, parsed: DataFrame) -> DataFrame:
     """Add the class of every delivered weather position, taking each fetch once.
 
     Returns those classes with the number of positions in each.
     """
-    classes = materialize(prefill_classes(delivery.read(WEATHER_RESPONSES)), "classes")
+    classes = materialize(prefill_classes(responses, parsed), "classes")
     dimensions.load_weather_classes(warehouse, classes)
     return classes
 
@@ -70,11 +74,13 @@ def load_weather(warehouse: TableStore, delivery: TableStore) -> DataFrame:
     for table in (WEATHER_RESPONSES, WEATHER_HOURS):
         if warehouse.exists(table):
             warehouse.create(table)
-    classes, _ = in_parallel(
-        warehouse.spark,
-        lambda: prefill_weather_classes(warehouse, delivery),
-        lambda: add_weather(warehouse, delivery),
-    )
+    responses, spread = delivery.read(WEATHER_RESPONSES), delivery.read_spread(WEATHER_RESPONSES)
+    with precomputed(parse_weather(spread, with_bands=True)) as parsed:
+        classes, _ = in_parallel(
+            warehouse.spark,
+            lambda: _prefill_classes(warehouse, responses, parsed),
+            lambda: _stage_weather(warehouse, responses, parsed),
+        )
     return classes
 
 
