@@ -232,7 +232,9 @@ def _candidates(balls: DataFrame, settings: CapSettings) -> DataFrame:
     sketch = [F.col("sketch")[i].alias(f"sketch{i}") for i in range(SKETCH_WORDS)]
     passes = balls.select("ball", "size", "radius", *sketch, F.explode("filters").alias("filter"))
     per_ball = balls.agg(F.avg(F.size("filters"))).first()[0] or 1
-    n_joins = math.ceil(per_ball / settings.filters_per_join)
+    n_joins = max(round(per_ball / settings.filters_per_join), 1)
+    parts = passes.groupBy("filter").agg(F.floor(F.count("*") / settings.part_balls).alias("parts"))
+    passes = passes.join(stored(parts.where("parts > 1"), "busy-filters"), "filter", "left")
     shares = (passes.where(F.col("filter") % n_joins == turn) for turn in range(n_joins))
     met = [stored(_meetings(share, settings), "meetings") for share in shares]
     return reduce(DataFrame.union, met).distinct()
@@ -240,12 +242,10 @@ def _candidates(balls: DataFrame, settings: CapSettings) -> DataFrame:
 
 def _meetings(passes: DataFrame, settings: CapSettings) -> DataFrame:
     """The candidates that meet in these filters. A busy one has a tile for each pair of parts."""
-    parts = passes.groupBy("filter").agg(F.floor(F.count("*") / settings.part_balls).alias("parts"))
     tiles = (
-        passes.join(stored(parts.where("parts > 1"), "busy-filters"), "filter", "left")
-        .withColumn("part", F.expr("pmod(xxhash64(ball), nvl(parts, 1))"))
+        passes.withColumn("part", F.expr("pmod(xxhash64(ball), nvl(parts, 1))"))
         .withColumn("other", F.expr("explode(sequence(0, nvl(parts, 1) - 1))"))
-        .withColumn("tile", F.expr("xxhash64(filter, least(part, other), greatest(part, other))"))
+        .withColumn("tile", F.expr("least(part, other) * nvl(parts, 1) + greatest(part, other)"))
         .withColumn("side", F.expr("part - other"))
     )
     differing = sum(F.expr(f"bit_count(a.sketch{i} ^ b.sketch{i})") for i in range(SKETCH_WORDS))
@@ -254,7 +254,7 @@ def _meetings(passes: DataFrame, settings: CapSettings) -> DataFrame:
     allowed = SKETCH_BITS * chance + SKETCH_TOLERANCE * F.sqrt(SKETCH_BITS * chance * (1 - chance))
     return (
         tiles.alias("a")
-        .join(tiles.alias("b"), "tile")
+        .join(tiles.alias("b"), ["filter", "tile"])
         .where("a.side + b.side = 0")
         .where("a.size > b.size OR (a.size = b.size AND a.ball < b.ball)")
         .where(differing <= allowed)
