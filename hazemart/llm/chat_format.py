@@ -104,13 +104,13 @@ def format_conversations(
     section = F.struct("conv_id", F.floor(number / turns_per_part).alias("range")).alias("section")
     moment = F.struct(number.isNull().alias("is_last"), number.alias("number"))
     turn = F.struct(moment.alias("moment"), F.coalesce("role", F.lit("")), text_or_empty())
-    rows = _with_shares(turns.select(section, turn.alias("turn")), turns_per_part)
-    parts = rows.groupBy("section", "share").agg(F.expr("sort_array(collect_list(turn)) AS turns"))
+    rows = _split_crowded(turns.select(section, turn.alias("turn")), turns_per_part)
+    parts = rows.groupBy("section").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     conversation = Window.partitionBy("section.conv_id")
-    in_order = conversation.orderBy(F.asc_nulls_last("section.range"), "share")
+    in_order = conversation.orderBy(F.asc_nulls_last("section.range"), "section")
     numbers = {"part": F.rank().over(in_order) - 1, "n_parts": F.count("*").over(conversation)}
-    places = rows.select("section", "share").distinct().withColumns(numbers)
-    placed = parts.join(places, ["section", "share"])
+    places = rows.select("section").distinct().withColumns(numbers)
+    placed = parts.join(places, "section")
     return placed.selectExpr(
         "CAST(section.conv_id AS long) AS conv_id", "part", "n_parts", "turns"
     ).mapInArrow(assemble, FORMATTED)
@@ -157,16 +157,16 @@ def parse_conversations(
     return formatted.mapInArrow(parse, PARSED)
 
 
-def _with_shares(rows: DataFrame, size: int) -> DataFrame:
-    """Add each row's ``share`` of its section, which rises with the turns.
+def _split_crowded(rows: DataFrame, size: int) -> DataFrame:
+    """Divide each section that has too many rows into shares, which sort like their turns.
 
-    A section is one share unless it is crowded. Then each turn number has shares of about ``size``
-    rows: distinct ones are spread by their hashes, and copies by counting them off.
+    Each of its turn numbers gets shares of about ``size`` rows: distinct ones are spread by their
+    hashes, and copies by counting them off.
     """
     counts = rows.groupBy("section").count()
     crowded = stored(counts.where(F.col("count") > MAX_TIES * size), "crowded-turns")
     if crowded.isEmpty():
-        return rows.withColumn("share", F.lit(0))
+        return rows
     distinct = rows.join(crowded, "section", "left_semi").groupBy("section", "turn").count()
     distinct = stored(distinct.select("*", "turn.moment"), "tied-turns")
     buckets = distinct.groupBy("section", "moment").agg(F.expr(f"ceil(count(*) / {size}) AS n"))
@@ -182,8 +182,8 @@ def _with_shares(rows: DataFrame, size: int) -> DataFrame:
         .select("section", F.explode(copies).alias("turn"), "share")
     )
     others = rows.join(crowded, "section", "left_anti").withColumn("share", F.lit(None))
-    # Unlike plain values, structs that hold a null are equal in a join.
-    return others.unionByName(dealt).withColumn("share", F.struct("share"))
+    section = F.col("section").withField("share", F.col("share"))
+    return others.unionByName(dealt).select(section.alias("section"), "turn")
 
 
 def _assemble(

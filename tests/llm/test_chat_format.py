@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hazemart.llm.chat_format import ChatTemplate, format_conversations, parse_conversations
 from hazemart.llm.tokenizer import SharedTokenizer
-from tests.llm.corpus import frame
+from hazemart.session import setting
+from tests.llm.corpus import frame, plan_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 BEGIN, ROLE_START, ROLE_END, TURN_END = range(50257, 50261)
@@ -93,6 +94,13 @@ def test_masses_of_rows_under_one_turn_number_fill_small_parts(spark, tokenizer)
     assert [text for _, text in said[:1] + said[-3:]] == ["0", "2", "9", "None"]
 
 
+def test_the_texts_are_shuffled_once(spark, tokenizer):
+    turns = frame(spark, [(1, 0, "user", "Hi"), (2, 0, "user", "Ho")], SCHEMA)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(format_conversations(turns, tokenizer))
+    assert plan[: plan.index("partial_collect_list")].count("Exchange") == 1
+
+
 def test_no_rows(spark, tokenizer):
     formatted = format_conversations(frame(spark, [], SCHEMA), tokenizer)
     assert parse_conversations(formatted, tokenizer).collect() == []
