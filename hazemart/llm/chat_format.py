@@ -9,10 +9,9 @@ escaped, so that the decoded form is unambiguous too.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -130,20 +129,20 @@ def parse_conversations(
     turn_pattern = re.compile(f"{start}(.*?){middle}(.*?){end}", re.DOTALL)
     turns_type = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
-    def decode(ids: Sequence[int]) -> str:
-        return "".join(
-            "".join(template.controls[token - first_reserved] for token in run)
-            if is_reserved
-            else tokenizer.model.decode(list(run), skip_special_tokens=False)
-            for is_reserved, run in groupby(ids, first_reserved.__le__)
-        )
+    def decode(ids: np.ndarray) -> str:
+        tokens, pieces, first = ids.tolist(), [], 0
+        for place in np.flatnonzero(ids >= first_reserved).tolist():
+            pieces.append(tokenizer.decode(tokens[first:place]))
+            pieces.append(template.controls[tokens[place] - first_reserved])
+            first = place + 1
+        return "".join(pieces) + tokenizer.decode(tokens[first:])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             turns, losses, texts = [], [], []
             for ids, mask in zip(batch["input_ids"], batch["loss_mask"], strict=True):
-                texts.append(decode(ids.values.to_numpy().tolist()))
-                trained = ids.values.filter(mask.values).to_numpy().tolist()
+                texts.append(decode(ids.values.to_numpy()))
+                trained = ids.values.filter(mask.values).to_numpy()
                 losses.append(template.unescape(decode(trained)))
                 found = turn_pattern.findall(texts[-1])
                 turns.append([tuple(map(template.unescape, turn)) for turn in found])

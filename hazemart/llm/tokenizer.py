@@ -94,6 +94,12 @@ class SharedTokenizer:
         lengths = np.diff(offsets)[codes]
         return ids[ranges(offsets[codes], lengths)], offsets_of(lengths)[first_words]
 
+    def decode(self, ids: list[int]) -> str:
+        """The text that these ids spell, special tokens included."""
+        if self.ranked is None:
+            return self.model.decode(ids, skip_special_tokens=False)
+        return self.ranked.value[0].decode(ids)
+
     def _encode_words(self, words: pa.Array, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode the words in long runs, and find each one's ids by counting bytes.
 

@@ -20,6 +20,7 @@ def test_ids_equal_those_of_the_plain_tokenizer(tokenizer, plain_tokenizer, text
     ids, offsets = tokenizer.encode(pa.array(["skipped", *texts])[1:])
     found = [ids[start:end].tolist() for start, end in pairwise(offsets)]
     assert found == [plain_tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [tokenizer.decode(own) for own in found] == texts
 
 
 def test_a_run_of_spaces_that_is_too_long_for_the_fast_encoder(tokenizer, plain_tokenizer):
