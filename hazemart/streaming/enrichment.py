@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemart.operators.readings import countable_readings, with_hour
 from hazemart.operators.responses import accepted
 from hazemart.operators.weather import STATION_HOUR, parse_weather
 from hazemart.plans.staging import stage_weather_hours
-from hazemart.session import in_parallel, precomputed
-from hazemart.sources.store import TableStore
-from hazemart.streaming.history import TouchedHours
+from hazemart.session import in_parallel
+from hazemart.sources.scratch import materialize
+from hazemart.sources.store import PERIOD, TableStore
+from hazemart.streaming.history import TouchedHours, TouchedPeriods
 from hazemart.streaming.landing import BATCH_BYTES, consume_pair, landed
 from hazemart.tables import (
     READING_COLUMNS,
@@ -51,12 +52,47 @@ def update_enriched_readings(
 
 
 def _apply_batch(target: TableStore, readings: DataFrame, responses: DataFrame) -> None:
-    with precomputed(parse_weather(responses)) as parsed:
-        touched, _ = in_parallel(
-            target.spark,
-            lambda: TouchedHours(with_hour(readings), accepted(parsed)),
-            lambda: stage_weather_hours(target, parsed),
-        )
+    parsed = materialize(parse_weather(responses), "weather")
+    period = target.period_of(ENRICHED_READINGS, "bucket_utc")
+    revised = accepted(parsed).where(period.isin(target.periods(ENRICHED_READINGS)))
+    hourly = with_hour(readings)
+    periods, _ = in_parallel(
+        target.spark,
+        lambda: TouchedPeriods(target, ENRICHED_READINGS, hourly, revised),
+        lambda: stage_weather_hours(target, parsed),
+    )
+    if periods.busy:
+        _rejoin_periods(target, periods.of_busy(hourly), periods)
+    if periods.quiet or not target.exists(ENRICHED_READINGS):
+        _rejoin_hours(target, periods.of_quiet(hourly), periods.of_quiet(revised))
+
+
+def _rejoin_periods(target: TableStore, hourly: DataFrame, periods: TouchedPeriods) -> None:
+    """Rewrite the busy periods from their stored readings, the new ones and the latest weather.
+
+    Within a station-hour the weather, which has no reading time, sorts first, and copies of a
+    reading follow each other. So one sort serves both to attach the weather and to drop copies.
+    """
+    measures = [*WEATHER_MEASURES, "rain_flag"]
+    stored = target.read_periods(ENRICHED_READINGS, periods.busy).select(*READING_COLUMNS)
+    weather = target.read_periods(WEATHER_HOURS, periods.busy).select(*STATION_HOUR, *measures)
+    readings = with_hour(stored).unionByName(hourly)
+    rows = readings.unionByName(weather.where("station_code IS NOT NULL"), allowMissingColumns=True)
+    hour = Window.partitionBy(*STATION_HOUR, PERIOD).orderBy("date_heure_utc", *READING_COLUMNS)
+    so_far = hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    attached = {name: F.first(name).over(so_far) for name in measures}
+    rejoined = (
+        periods.dealt(rows, stored.count() + weather.count() + periods.busy_rows)
+        .withColumns({**attached, "is_copy": F.row_number().over(hour) > F.rank().over(hour)})
+        .where("date_heure_utc IS NOT NULL AND NOT is_copy")
+        .withColumn("has_weather", F.isnotnull("temperature_c"))
+    )
+    target.rewrite(ENRICHED_READINGS, rejoined)
+
+
+def _rejoin_hours(target: TableStore, hourly: DataFrame, weather: DataFrame) -> None:
+    """Merge in the hours that have new readings or weather, and leave all others as they are."""
+    touched, readings = TouchedHours(hourly, weather), hourly.select(*READING_COLUMNS)
     affected = touched.rows(target, ENRICHED_READINGS).select(*READING_COLUMNS)
     rejoined = (
         with_hour(affected.unionByName(readings).distinct())

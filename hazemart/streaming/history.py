@@ -8,6 +8,7 @@ and a batch reads only the periods in which it has rows.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,45 @@ from hazemart.operators.weather import STATION_HOUR
 from hazemart.plans.writes import days_of, merge_rows
 from hazemart.session import precomputed
 from hazemart.sources.scratch import materialize
-from hazemart.sources.store import TableStore
+from hazemart.sources.store import TableStore, in_period_order
 from hazemart.tables import Table
 
+# The keys of so many rows can be broadcast, so that a merge finds them without moving the table.
+MAX_MERGED_ROWS = 50_000
+
+
+class TouchedPeriods:
+    """The periods of a table in which a batch has rows, told apart by the cheaper way to update.
+
+    The ``quiet`` ones get few rows in all, which are merged in. A merge into the ``busy`` ones
+    would shuffle their stored rows several times, so they are computed anew in a single shuffle.
+    """
+
+    def __init__(self, store: TableStore, table: Table, *batches: DataFrame) -> None:
+        self._period = store.period_of(table, "bucket_utc")
+        hours = reduce(DataFrame.union, [batch.select("bucket_utc") for batch in batches])
+        per_hour = hours.groupBy("bucket_utc").count()
+        sizes = dict(per_hour.groupBy(self._period).sum("count").collect())
+        names = sorted(sizes, key=sizes.get)
+        n_quiet = sum(total <= MAX_MERGED_ROWS for total in accumulate(map(sizes.get, names)))
+        self.quiet = set(names[:n_quiet])
+        if n_quiet < len(names):
+            self.quiet &= set(store.periods(table))
+        self.busy = sizes.keys() - self.quiet
+        self.busy_rows = sum(map(sizes.get, self.busy))
+
+    def of_quiet(self, rows: DataFrame) -> DataFrame:
+        """The rows that fall in quiet periods."""
+        return rows.where(self._period.isin(self.quiet))
+
+    def of_busy(self, rows: DataFrame) -> DataFrame:
+        """The rows that fall in busy periods."""
+        return rows.where(self._period.isin(self.busy))
+
+    def dealt(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """About ``n_rows`` rows dealt out by period and station-hour, ready to group and write."""
+        return in_period_order(rows, self._period, n_rows, *STATION_HOUR)
+
 
 class TouchedHours:
     """The station-hours in which a batch has rows, and what is stored for them.

@@ -103,11 +103,18 @@ def replay(
 
 
 def _cut(source: TableStore, table: Table, deliveries: int, path: str) -> None:
+    """Write each delivery by itself, since one partitioned write would sort all rows first."""
+    stored = source.read(table)
     if table in RESPONSES:
         rows, arrival = source.read_spread(table), F.col("fetch_id")
     else:
-        rows, arrival = source.read(table), epoch_micros("received_at_utc")
+        rows, arrival = stored, epoch_micros("received_at_utc")
     shares = [number / deliveries for number in range(1, deliveries)]
-    ends = source.read(table).select(arrival.alias("at")).approxQuantile("at", shares, 0.01)
-    number = sum((F.when(arrival > end, 1).otherwise(0) for end in ends), F.lit(0))
-    rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(path)
+    ends = stored.select(arrival.alias("at")).approxQuantile("at", shares, 0.01)
+    delivery = sum((F.when(arrival > end, 1).otherwise(0) for end in ends), F.lit(0))
+
+    def write(number: int) -> None:
+        if not stored.where(delivery == number).isEmpty():
+            rows.where(delivery == number).write.parquet(f"{path}/delivery={number}")
+
+    in_parallel(source.spark, *[partial(write, number) for number in range(deliveries)])
