@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hazemart.functions import geo
 from hazemart.operators.components import with_component
 from hazemart.operators.weather import STATION_HOUR
+from hazemart.session import tasks_for
 from hazemart.sources.scratch import materialize
 from hazemart.tables import WEATHER_MEASURES
 
@@ -30,8 +31,8 @@ CELL_CAPACITY = 128
 REFINEMENT = 8
 NARROWEST_CELL_M = 8
 
-# The cells of so many points take some 50 MB and are broadcast. Those of more are shuffled, each to
-# several tasks that share its probes.
+# The cells of so many points take some 50 MB and are broadcast. Those of more are shuffled: by cell
+# and hour in a search for weather, and otherwise each to several tasks that share its probes.
 MAX_BROADCAST_POINTS = 400_000
 TASKS_PER_CELL = 16
 
@@ -84,10 +85,13 @@ def borrow_weather(
     """
     limit = geo.chord_limit(reach_m)
     located = stations.select("station_code", *POSITION).withColumns(geo.cartesian())
-    widths = _cell_widths(located.drop("station_code").distinct(), 2 * limit, capacity)
+    points = located.drop("station_code").distinct()
+    widths = _cell_widths(points, 2 * limit, capacity)
+    wanted = F.broadcast(hours.select("bucket_utc").distinct())
     offer = f"struct(station_code AS donor_code, {', '.join(WEATHER_MEASURES)})"
     donors = (
-        weather.join(stations, "station_code")
+        weather.join(wanted, "bucket_utc", "left_semi")
+        .join(stations, "station_code")
         .groupBy("bucket_utc", *POSITION)
         .agg(F.expr(f"min({offer}) AS offer"))
         .withColumns(geo.cartesian())
@@ -95,25 +99,44 @@ def borrow_weather(
     donors = materialize(donors, "donors")
     n_donors, probe = donors.count(), [*STATION_HOUR, *geo.AXES]
     probes = hours.join(located, "station_code").select(*probe)
-    frontier = _start_search(probes, STATION_HOUR, widths[0], limit)
+    tasks = tasks_for(hours.sparkSession, n_donors + hours.count() * capacity)
+
+    def in_reach(searching: DataFrame, boxes: DataFrame) -> DataFrame:
+        """The hour spreads a busy cell over the tasks, so no box has to be copied."""
+        key = ["cell", "bucket_utc"]
+        if n_donors <= MAX_BROADCAST_POINTS:
+            pairs = searching.join(F.broadcast(boxes), key)
+        else:
+            dealt = boxes.repartition(tasks, *key).hint("merge")
+            pairs = searching.repartition(tasks, *key).join(dealt, key)
+        return pairs.where(geo.nearest_in_box() < limit)
+
+    def bids(searching: DataFrame, placed: DataFrame) -> DataFrame:
+        offers = placed.select("bucket_utc", "cell", *geo.point_box(), "offer")
+        bid = F.struct(geo.whole_metres(geo.nearest_in_box()).alias("distance_m"), "offer")
+        return in_reach(searching, offers).select(*STATION_HOUR, bid.alias("bid"))
+
+    frontier, settled = _start_search(probes, STATION_HOUR, widths[0], limit), []
+    donors = donors.withColumn("cell", geo.cell_of(widths[0]))
     for coarse, fine in pairwise(widths):
-        boxes = donors.groupBy(
-            "bucket_utc", geo.cell_of(coarse).alias("cell"), geo.cell_of(fine).alias("child")
-        ).agg(*geo.bounding_box())
+        # Only crowded cells are refined, so one dense town adds no work for the rest of the world.
+        crowded = materialize(_crowded_cells(points, coarse, capacity), "crowded")
+        sparse = [rows.join(crowded, "cell", "left_anti") for rows in (frontier, donors)]
+        settled.append(bids(*sparse))
+        frontier, donors = (rows.join(crowded, "cell", "left_semi") for rows in (frontier, donors))
+        children = donors.groupBy("bucket_utc", "cell", geo.cell_of(fine).alias("child"))
         # Some donor is no farther than this. Two metres of slack keep those that would tie with it.
         bound = F.min(geo.farthest_in_box()).over(Window.partitionBy(*STATION_HOUR)) + 2
-        frontier = (
-            _in_reach(frontier, boxes, limit, n_donors, "bucket_utc")
+        frontier = materialize(
+            in_reach(frontier, children.agg(*geo.bounding_box()))
             .withColumn("bound", bound)
             .where(geo.nearest_in_box() <= F.col("bound"))
-            .select(*probe, F.col("child").alias("cell"))
+            .select(*probe, F.col("child").alias("cell")),
+            "frontier",
         )
-    offers = donors.select(
-        "bucket_utc", geo.cell_of(widths[-1]).alias("cell"), *geo.point_box(), "offer"
-    )
-    bid = F.struct(geo.whole_metres(geo.nearest_in_box()).alias("distance_m"), "offer")
-    candidates = _in_reach(frontier, offers, limit, n_donors, "bucket_utc")
-    best = candidates.groupBy(*STATION_HOUR).agg(F.min(bid).alias("best"))
+        donors = donors.withColumn("cell", geo.cell_of(fine))
+    candidates = reduce(DataFrame.union, settled, bids(frontier, donors))
+    best = candidates.groupBy(*STATION_HOUR).agg(F.min("bid").alias("best"))
     return hours.join(best, STATION_HOUR, "left").select(
         *STATION_HOUR,
         "best.offer.donor_code",
@@ -143,15 +166,13 @@ def _count_in_reach(points: DataFrame, reach_m: int, width: float, capacity: int
     return every.groupBy(*POSITION, "home", "reached").agg(F.sum("stations").alias("stations"))
 
 
-def _in_reach(
-    probes: DataFrame, boxes: DataFrame, limit: float, n_points: int, *shared: str
-) -> DataFrame:
+def _in_reach(probes: DataFrame, boxes: DataFrame, limit: float, n_points: int) -> DataFrame:
     """Pair probes with the boxes of their ``cell`` that come within ``limit`` of them.
 
     All the work lies with the probes, so they are always the streamed side and stay spread over
     the cores, however few cells there are. ``n_points`` bounds the number of boxes.
     """
-    key = ["cell", *shared]
+    key = ["cell"]
     if n_points <= MAX_BROADCAST_POINTS:
         pairs = probes.join(F.broadcast(boxes), key)
     else:
@@ -166,12 +187,18 @@ def _cell_widths(points: DataFrame, widest: float, capacity: int) -> list[float]
     """Widths from ``widest`` down to the first at which no cell has over ``capacity`` points."""
     widths = [widest]
     while widths[-1] / REFINEMENT >= NARROWEST_CELL_M:
-        if points.groupBy(geo.cell_of(widths[-1])).count().where(f"count > {capacity}").isEmpty():
+        if _crowded_cells(points, widths[-1], capacity).isEmpty():
             break
         widths.append(widths[-1] / REFINEMENT)
     return widths
 
 
+def _crowded_cells(points: DataFrame, width: float, capacity: int) -> DataFrame:
+    """Each ``cell`` of this width that has over ``capacity`` points."""
+    cells = points.groupBy(geo.cell_of(width).alias("cell")).count()
+    return cells.where(f"count > {capacity}").select("cell")
+
+
 def _start_search(probes: DataFrame, key: list[str], width: float, limit: float) -> DataFrame:
     """Pair probes with the coarsest cells around them.
 
