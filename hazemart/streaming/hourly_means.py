@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hazemart.operators.readings import SERIES_HOUR, countable_readings, hourly_means, with_hour
+from hazemart.operators.readings import (
+    SERIES_HOUR,
+    countable_readings,
+    hourly_means,
+    means_of_distinct,
+    with_hour,
+)
 from hazemart.session import in_parallel
-from hazemart.sources.store import TableStore
-from hazemart.streaming.history import TouchedHours
+from hazemart.sources.store import PERIOD, TableStore
+from hazemart.streaming.history import TouchedHours, TouchedPeriods
 from hazemart.streaming.landing import BATCH_BYTES, consume, landed
 from hazemart.tables import READING_COLUMNS, READINGS, Table
 
@@ -37,13 +43,20 @@ def update_hourly_means(
     """
 
     def apply_batch(readings: DataFrame) -> None:
-        touched, _ = in_parallel(
+        hourly = with_hour(readings)
+        periods, _ = in_parallel(
             target.spark,
-            lambda: TouchedHours(with_hour(readings)),
+            lambda: TouchedPeriods(target, HOURLY_MEANS, hourly),
             lambda: target.append(AVERAGED_READINGS, readings),
         )
-        means = hourly_means(touched.rows(target, AVERAGED_READINGS))
-        touched.merge(target, HOURLY_MEANS, means)
+        if periods.busy:
+            stored = target.read_periods(AVERAGED_READINGS, periods.busy)
+            distinct = periods.dealt(with_hour(stored), stored.count()).distinct()
+            target.rewrite(HOURLY_MEANS, means_of_distinct(distinct, PERIOD))
+        if periods.quiet or not target.exists(HOURLY_MEANS):
+            touched = TouchedHours(periods.of_quiet(hourly))
+            means = hourly_means(touched.rows(target, AVERAGED_READINGS))
+            touched.merge(target, HOURLY_MEANS, means)
 
     stream = countable_readings(landed(landing, READINGS, batch_bytes))
     consume(stream, apply_batch, target, HOURLY_MEANS.name)
