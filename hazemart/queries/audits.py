@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazemart.functions.parsing import first_reason
@@ -14,6 +14,7 @@ from hazemart.operators.readings import (
     IS_COMPLETE,
     PAGE_SIZE,
     SERIES_HOUR,
+    distinct_by_hour,
     distinct_readings,
     parse_measurements,
     with_hour,
@@ -24,6 +25,7 @@ from hazemart.operators.series import find_gaps, find_runs, unchanged
 from hazemart.operators.star import SERIES_IDS, Star
 from hazemart.operators.stations import parse_locations
 from hazemart.operators.weather import STATION_HOUR, VARIABLES, parse_weather, weather_positions
+from hazemart.session import tasks_for
 from hazemart.sources.scratch import materialize
 from hazemart.sources.store import TableStore
 from hazemart.tables import (
@@ -245,20 +247,18 @@ def sensor_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How far each sensor lies from the others that measure its pollutant at its station.
 
     The mean of the others comes from the hour's total less the sensor's own level, so no pairs of
-    sensors are formed, however many a station has.
+    sensors are formed, however many a station has. The readings are shuffled once.
     """
-    levels = (
-        with_hour(distinct_readings(TableStore(spark, folder).read(READINGS)))
+    readings, hour = TableStore(spark, folder).read(READINGS), Window.partitionBy(*SERIES_HOUR)
+    tasks = tasks_for(spark, readings.count())
+    return (
+        distinct_by_hour(readings.where("station_code IS NOT NULL"), tasks)
         .groupBy(*SERIES_HOUR, "sensor_id")
         .agg((F.sum(standard_value()) / F.count("*")).cast("decimal(22,13)").alias("level"))
-    )
-    shared = (
-        levels.groupBy(*SERIES_HOUR)
-        .agg(F.expr("sum(level) AS total"), F.expr("int(count(*)) AS sensors"))
+        .withColumns(
+            {"total": F.sum("level").over(hour), "sensors": F.count("*").over(hour).cast("int")}
+        )
         .where("sensors > 1")
-    )
-    return (
-        levels.join(shared, list(SERIES_HOUR))
         .withColumn("difference", F.expr("double(level * sensors - total) / (sensors - 1)"))
         .groupBy(*SERIES, "sensor_id")
         .agg(
