@@ -9,10 +9,9 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from hazemart.functions.times import instant
+from hazemart.functions.times import days_of, instant
 from hazemart.operators.stations import ACTIVITY_HORIZON, seen_recently
 from hazemart.plans.catalog import republish_table
-from hazemart.plans.writes import days_of
 from hazemart.session import in_parallel
 from hazemart.sources.files import Location
 from hazemart.sources.store import TableStore

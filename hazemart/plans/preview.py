@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from hazemart.functions.times import days_of
 from hazemart.operators.indicators import annual_facts, validate_indicators
 from hazemart.operators.merge import changed_rows
 from hazemart.operators.readings import flatten_measurements, parse_measurements
@@ -15,7 +16,7 @@ from hazemart.operators.weather import latest_weather, weather_positions
 from hazemart.plans import dimensions, staging
 from hazemart.plans.loads import hourly_fact_batch
 from hazemart.plans.warehouse_setup import import_tables
-from hazemart.plans.writes import days_of, stamped
+from hazemart.plans.writes import stamped
 from hazemart.session import in_parallel
 from hazemart.sources.scratch import materialize, scratch_folder
 from hazemart.sources.store import TableStore

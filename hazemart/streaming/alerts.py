@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemart.functions.pollutants import exceeds_who_threshold
-from hazemart.functions.times import hour_start
+from hazemart.functions.times import days_of, hour_start
 from hazemart.operators.merge import upsert
 from hazemart.operators.request_windows import SERIES
 from hazemart.operators.series import merge_spans, within
-from hazemart.plans.writes import days_of, merge_rows
+from hazemart.plans.writes import merge_rows
 from hazemart.session import persisted
 from hazemart.sources.store import TableStore
 from hazemart.streaming.landing import BATCH_BYTES, consume, landed

@@ -12,9 +12,10 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
+from hazemart.functions.times import days_of
 from hazemart.operators.readings import with_hour
 from hazemart.operators.weather import STATION_HOUR
-from hazemart.plans.writes import days_of, merge_rows
+from hazemart.plans.writes import merge_rows
 from hazemart.session import precomputed
 from hazemart.sources.scratch import materialize
 from hazemart.sources.store import TableStore, in_period_order
