@@ -14,6 +14,7 @@ from hazemart.operators.weather import parse_weather
 from hazemart.plans.loads import load_hourly_facts
 from hazemart.plans.staging import quarantine, stage_weather_hours, stage_weather_responses
 from hazemart.session import in_parallel, persisted
+from hazemart.sources.scratch import materialize
 from hazemart.sources.store import TableStore
 from hazemart.streaming.history import TouchedHours
 from hazemart.streaming.landing import BATCH_BYTES, consume_pair, landed
@@ -48,19 +49,20 @@ def streaming_refresh(
 def _apply_batch(
     warehouse: TableStore, now: datetime, measurements: DataFrame, weather_responses: DataFrame
 ) -> None:
-    with (
-        persisted(parse_measurements(measurements)) as parsed_readings,
-        persisted(parse_weather(weather_responses)) as parsed_weather,
-    ):
-        readings = of_active_stations(accepted(parsed_readings), warehouse.read(STATIONS))
-        touched = TouchedHours(with_hour(readings), accepted(parsed_weather))
-        in_parallel(
-            warehouse.spark,
-            lambda: warehouse.append(STREAMED_READINGS, readings),
-            lambda: quarantine(warehouse, MEASUREMENT_QUARANTINE, rejected(parsed_readings)),
-            lambda: stage_weather_hours(warehouse, parsed_weather),
-            lambda: stage_weather_responses(warehouse, weather_responses),
-        )
+    parsed_readings, parsed_weather = in_parallel(
+        warehouse.spark,
+        lambda: materialize(parse_measurements(measurements), "readings"),
+        lambda: materialize(parse_weather(weather_responses), "weather"),
+    )
+    readings = of_active_stations(accepted(parsed_readings), warehouse.read(STATIONS))
+    touched, *_ = in_parallel(
+        warehouse.spark,
+        lambda: TouchedHours(with_hour(readings), accepted(parsed_weather)),
+        lambda: warehouse.append(STREAMED_READINGS, readings),
+        lambda: quarantine(warehouse, MEASUREMENT_QUARANTINE, rejected(parsed_readings)),
+        lambda: stage_weather_hours(warehouse, parsed_weather),
+        lambda: stage_weather_responses(warehouse, weather_responses),
+    )
     with (
         persisted(touched.rows(warehouse, STREAMED_READINGS)) as all_readings,
         persisted(touched.rows(warehouse, WEATHER_HOURS)) as weather,
