@@ -29,6 +29,8 @@ from hazemart.tables import (
 
 DESCRIPTIONS_FILE = "_column_descriptions.json"
 COMPACT_FILE_BYTES = 128 * 1024**2
+# Sorting rows takes some twenty times their stored size in memory, so large periods are spared it.
+MAX_SORTED_BYTES = 4 * 1024**2
 
 # The columns that no report reads. Some exist only in warehouses of an older schema.
 UNUSED_COLUMNS = {
@@ -99,8 +101,14 @@ def compact_history(
     # Merged files take less room, which can lower a period's allowance once more.
     while sizes != previous:
         allowed = {name: math.ceil(sum(files) / file_bytes) for name, files in sizes.items()}
-        if scattered := {name: most for name, most in allowed.items() if len(sizes[name]) > most}:
-            store.rewrite(table, store.read_periods(table, scattered), files=scattered)
+        scattered = {name: most for name, most in allowed.items() if len(sizes[name]) > most}
+        large = [name for name in scattered if sum(sizes[name]) > MAX_SORTED_BYTES]
+        if small := {name: most for name, most in scattered.items() if name not in large}:
+            store.rewrite(table, store.read_periods(table, small), files=small)
+        steps = [partial(store.concatenate, table, name, scattered[name]) for name in sorted(large)]
+        at_once = store.spark.sparkContext.defaultParallelism
+        for first in range(0, len(steps), at_once):
+            in_parallel(store.spark, *steps[first : first + at_once])
         previous, sizes = sizes, period_file_sizes(store, table)
     return {name: (len(before[name]), len(files)) for name, files in sizes.items()}
 
