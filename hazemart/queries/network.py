@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hazemart.operators.readings import countable_readings, with_hour
 from hazemart.operators.spatial import LINK_M, REACH_M, borrow_weather, site_groups
 from hazemart.operators.stations import of_active_stations
-from hazemart.operators.weather import STATION_HOUR, weather_hours
+from hazemart.operators.weather import STATION_HOUR
+from hazemart.plans.loads import delivered_weather
 from hazemart.sources.scratch import materialize
 from hazemart.sources.store import TableStore
-from hazemart.tables import READINGS, STATIONS, WEATHER_RESPONSES
+from hazemart.tables import READINGS, STATIONS
 
 
 def station_site_groups(spark: SparkSession, folder: str, link_m: int = LINK_M) -> DataFrame:
@@ -26,7 +27,7 @@ def nearest_station_weather(spark: SparkSession, folder: str, reach_m: int = REA
     """Rescue the hours that the load drops for lack of weather, with the nearest station's."""
     tables = TableStore(spark, folder)
     stations = tables.read(STATIONS)
-    weather = materialize(weather_hours(tables.read_spread(WEATHER_RESPONSES)), "weather")
+    weather = materialize(delivered_weather(tables), "weather")
     measured = with_hour(countable_readings(tables.read(READINGS))).select(STATION_HOUR).distinct()
     lacking = of_active_stations(measured, stations).join(weather, STATION_HOUR, "left_anti")
     return borrow_weather(materialize(lacking, "hours"), weather, stations, reach_m)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazemart.operators import readings, weather
 from hazemart.operators.facts import build_hourly_facts
 from hazemart.operators.responses import rejected
-from hazemart.plans import dimensions, staging
+from hazemart.plans import dimensions, loads, staging
 from hazemart.queries.rehearsal import AS_OF, new_store
 from hazemart.session import in_parallel, precomputed
 from hazemart.sources.scratch import materialize
@@ -81,7 +81,7 @@ def harmonized_hourly_means(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_fact_build(spark: SparkSession, folder: str) -> DataFrame:
     """Each hourly mean of an active station with its weather, bands, score and threshold flag."""
     source = TableStore(spark, folder)
-    hours = weather.weather_hours(source.read_spread(WEATHER_RESPONSES))
+    hours = loads.delivered_weather(source)
     return build_hourly_facts(hourly_means(spark, folder), hours, source.read(STATIONS))
 
 
@@ -120,7 +120,7 @@ def weather_class_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Add unseen combinations of weather bands to their dimension, and count each one's hours."""
     source = TableStore(spark, folder)
     warehouse = new_store(source, "weather-classes", WEATHER_CLASSES)
-    hours = weather.weather_hours(source.read_spread(WEATHER_RESPONSES))
+    hours = loads.delivered_weather(source)
     classes = materialize(weather.count_by_class(hours, "hours"), "classes")
     dimensions.load_weather_classes(warehouse, classes)
     return (

@@ -21,3 +21,15 @@ def test_weather_is_classed_in_tasks_of_bounded_size(spark, tmp_path, monkeypatc
     assert rows_of(weather_class_upsert(spark, folder), "temp_bande", "hours") == [("froid", 50)]
     [[classes]] = [frames for path, frames in written.items() if "/classes-" in path]
     assert int(re.search(r"hashpartitioning\(fetch_id.*, (\d+)\)", plan_of(classes))[1]) >= 20
+
+
+def test_more_weather_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch, written):
+    body = weather(["2025-01-01T00:00"])
+    rows = [{"fetch_id": n, "station_code": f"S{n % 50}", "api_result": body} for n in range(100)]
+    folder = write_tables(tmp_path, {WEATHER_RESPONSES: rows, WEATHER_CLASSES: []})
+    size = (tmp_path / f"{WEATHER_RESPONSES.name}.parquet").stat().st_size
+    monkeypatch.setattr(store, "MAX_TASK_BYTES", size // 20)
+    assert rows_of(weather_class_upsert(spark, folder), "hours") == [(50,)]
+    [[classes]] = [frames for path, frames in written.items() if "/classes-" in path]
+    [tasks] = re.findall(r"hashpartitioning\(station_code\S* bucket_utc\S* (\d+)", plan_of(classes))
+    assert int(tasks) >= 20
